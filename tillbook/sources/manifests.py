@@ -1,0 +1,61 @@
+"""Numbered manifests that say which files of a folder are current.
+
+Jobs write data under new names and then add one small manifest. Readers follow the newest
+manifest, so they see all of a job's output or none of it, and nothing is overwritten or deleted.
+"""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+Manifest = dict[str, Any]
+
+
+class PublishConflict(RuntimeError):
+    """Another writer published the version that this one was about to publish."""
+
+
+def latest_manifest(spark: SparkSession, folder: str) -> tuple[int, Manifest]:
+    """The newest version's number and manifest; version 0 is the empty one before any other."""
+    file_system, pattern = _locate(spark, f"{folder}/_versions/[0-9]*.json")
+    found = file_system.globStatus(pattern)
+    if not found:
+        return 0, {}
+    newest = found[len(found) - 1].getPath()
+    stream = file_system.open(newest)
+    try:
+        return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def commit_manifest(spark: SparkSession, folder: str, version: int, manifest: Manifest) -> None:
+    """Make ``manifest`` visible as ``version`` with one rename.
+
+    Raises:
+        PublishConflict: if that version exists. Stores without an atomic rename can miss a
+            simultaneous commit, so give each folder one writer at a time.
+    """
+    file_system, draft = _locate(spark, f"{folder}/_versions/draft-{uuid.uuid4().hex}")
+    _, final = _locate(spark, f"{folder}/_versions/{version:012d}.json")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(manifest, indent=1).encode())
+    finally:
+        stream.close()
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise PublishConflict(f"version {version} of {folder} is already published")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path, so that every store Spark can write to works."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
