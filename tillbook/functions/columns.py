@@ -19,6 +19,14 @@ def total(value: Expression, data_type: str, where: Expression | None = None) ->
     return F.zeroifnull(F.sum(counted)).cast(data_type)
 
 
+def list_total(values: str, data_type: str) -> Column:
+    """Sum the elements of an array, skipping nulls; 0 when there is nothing to add."""
+    return F.expr(
+        f"""aggregate(coalesce({values}, array()), CAST(0 AS {data_type}),
+                      (so_far, value) -> CAST(so_far + coalesce(value, 0) AS {data_type}))"""
+    )
+
+
 def unanimous(value: Expression, otherwise: object = None) -> Column:
     """Aggregate to the value that a whole group shares, or to ``otherwise`` if it has several."""
     lowest, highest = F.min(as_column(value)), F.max(as_column(value))

@@ -7,7 +7,7 @@ cast back to the types below before they take part in further arithmetic.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import Expression, as_column
+from tillbook.functions.columns import Expression, as_column, list_total
 
 MONEY = "decimal(18,2)"
 PRICE = "decimal(18,6)"
@@ -47,10 +47,7 @@ def line_tax() -> Column:
 
 def tax_percent(taxes: str) -> Column:
     """Add up a list of tax percentages. Taxes do not compound, and no taxes means 0."""
-    return F.expr(
-        f"""aggregate(coalesce({taxes}, array()), CAST(0 AS {PERCENT}),
-                      (so_far, tax) -> CAST(so_far + coalesce(tax, 0) AS {PERCENT}))"""
-    )
+    return list_total(taxes, PERCENT)
 
 
 def divide_rounded(dividend: Expression, divisor: Expression, places: int) -> Column:

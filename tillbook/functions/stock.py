@@ -3,19 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import list_total
+
 QUANTITY = "decimal(18,3)"
 QUANTITY_TOTAL = "decimal(28,3)"
 
 
 def done_quantity() -> Column:
     """What a move really moved: the sum over its ``move_lines`` that are done."""
-    return F.expr(
-        f"""aggregate(
-              coalesce(zip_with(move_lines.state, move_lines.qty_done,
-                                (line_state, qty) -> IF(line_state = 'done', qty, NULL)), array()),
-              CAST(0 AS {QUANTITY_TOTAL}),
-              (so_far, qty) -> CAST(so_far + coalesce(qty, 0) AS {QUANTITY_TOTAL}))"""
-    )
+    # Two arrays instead of the structs, so that lot numbers are never read.
+    done = "zip_with(move_lines.state, move_lines.qty_done, (s, qty) -> IF(s = 'done', qty, 0))"
+    return list_total(done, QUANTITY_TOTAL)
 
 
 def has_done_line() -> Column:

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.feed.records import check_records
 from tillbook.session import scratch_folder
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import FEED_RESPONSE
@@ -23,3 +24,8 @@ def working_ledger(spark: SparkSession, data_folder: str) -> Ledger:
 def landed_responses(spark: SparkSession, data_folder: str) -> DataFrame:
     """The feed that lies beside the dump."""
     return FEED_RESPONSE.read(spark, FEED_RESPONSE.path_in(data_folder))
+
+
+def landed_records(spark: SparkSession, data_folder: str, entity: str) -> DataFrame:
+    """That feed's checked records of one entity."""
+    return check_records(landed_responses(spark, data_folder), entity)

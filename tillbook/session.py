@@ -1,12 +1,13 @@
 """Spark sessions, the shared scratch space, and cutting lineage in it."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -58,3 +59,22 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows from a few files over all cores before costly work on each row.
+
+    Input that comes in enough files to keep the cores busy is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that run them.
+
+    Executors then need numpy and pyarrow, but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

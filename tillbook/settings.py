@@ -1,6 +1,7 @@
 """Conventions of the business that keeps a ledger."""
 
 from dataclasses import dataclass
+from zoneinfo import ZoneInfo
 
 
 @dataclass(frozen=True)
@@ -17,5 +18,9 @@ class Settings:
     time_zone: str = "Asia/Tokyo"
     date_pattern: str = "yyyy/MM/dd"
 
+    def __post_init__(self) -> None:
+        """Refuse an unknown time zone now rather than in the middle of a job."""
+        ZoneInfo(self.time_zone)
+
 
 DEFAULT_SETTINGS = Settings()

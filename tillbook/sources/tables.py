@@ -259,20 +259,17 @@ INVOICE_PAYMENT = Table(
     "invoice_payment", {"invoice_id": ID, "payment_id": ID}, key=("invoice_id", "payment_id")
 )
 
-FEED_RESPONSE = Table(
-    "feed_response",
-    {
-        "id": ID,
-        "run_id": ID,
-        "backend_id": ID,
-        "entity": TEXT,
-        "page": "int",
-        "external_id": TEXT,
-        "ingest_ts": TIME,
-        "http_status": "int",
-        "body": TEXT,
-    },
-)
+RESPONSE_FIELDS = {
+    "run_id": ID,
+    "backend_id": ID,
+    "entity": TEXT,
+    "page": "int",
+    "external_id": TEXT,
+    "ingest_ts": TIME,
+    "http_status": "int",
+    "body": TEXT,
+}
+FEED_RESPONSE = Table("feed_response", {"id": ID, **RESPONSE_FIELDS})
 
 # Which ledger row a shop's record was imported into, and from which response.
 BINDING = Table(
@@ -291,7 +288,9 @@ BINDING = Table(
 )
 
 # Responses that could not be used, kept whole so that they can be looked at and tried again.
-QUARANTINE = Table("quarantine", FEED_RESPONSE.columns | {"reason": TEXT})
+QUARANTINE = Table(
+    "quarantine", {"response_id": ID, **RESPONSE_FIELDS, "reason": TEXT}, key=("response_id",)
+)
 
 DUMP_TABLES = (
     LEDGER_SETUP,
