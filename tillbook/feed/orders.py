@@ -46,6 +46,24 @@ def first_eligible(records: DataFrame, *fields: str) -> DataFrame:
     return first_per_key(eligible(records).select(*KEY, *FETCH_ORDER, *fields), KEY, FETCH_ORDER)
 
 
+def order_states(records: DataFrame, *fields: str) -> DataFrame:
+    """One row per order with a sound record, from a table or a stream.
+
+    ``first`` holds the named fields of its first eligible record, and ``cancel_ts`` is the first
+    cancellation among its eligible records. Later edits and uncancellations change neither.
+    """
+    position = f"struct({', '.join(FETCH_ORDER)})"
+    cancels = "is_eligible AND cancel_ts IS NOT NULL"
+    return (
+        sound(records)
+        .groupBy(*KEY)
+        .agg(
+            F.min_by(F.struct(*fields), F.expr(f"IF(is_eligible, {position}, NULL)")).alias("first"),
+            F.expr(f"min_by(cancel_ts, IF({cancels}, {position}, NULL)) AS cancel_ts"),
+        )
+    )
+
+
 def unbound_orders(ledger: Ledger, records: DataFrame, *fields: str) -> DataFrame:
     """The first eligible record of each order that the ledger does not have yet."""
     return first_eligible(records, *fields).join(bound_sales(ledger), KEY, "left_anti")

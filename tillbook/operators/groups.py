@@ -1,6 +1,10 @@
-"""Picking one row per key. Each task picks among its own rows first, so no key piles up."""
+"""Gathering rows and picking one per key.
+
+Each task picks among its own rows before the shuffle, so a hot key never piles up.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,11 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import Keys, key_list
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name, with nulls where a part lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ascending ``order``, in which nulls come first."""
     return _pick(rows, key_list(keys), order, F.min_by)
