@@ -4,7 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
-import pytest
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tillbook.sources.tables import DUMP_TABLES, FEED_RESPONSE
@@ -35,5 +35,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
     order = [(name, "ascending") for name in exact]
     for name in inexact:
-        values = expected.sort_by(order)[name].to_pylist()
-        assert found.sort_by(order)[name].to_pylist() == pytest.approx(values, rel=1e-9)
+        ours, theirs = (table.sort_by(order)[name] for table in (found, expected))
+        assert ours.is_null() == theirs.is_null()
+        np.testing.assert_allclose(ours.drop_null(), theirs.drop_null(), rtol=1e-9)

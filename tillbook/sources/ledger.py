@@ -103,12 +103,24 @@ class Ledger(Snapshot):
         lines = self._view("order_line", "purchase_line_id")
         return lines.withColumnRenamed("order_id", "purchase_id")
 
+    @cached_property
+    def confirmed_purchase_lines(self) -> DataFrame:
+        """The lines of confirmed or closed purchases, with their ``supplier_id``."""
+        confirmed = self.purchases.where("state IN ('purchase', 'done')")
+        suppliers = confirmed.selectExpr("purchase_id", "partner_id AS supplier_id")
+        return self.purchase_lines.join(suppliers, "purchase_id")
+
     @cached_property
     def done_moves(self) -> DataFrame:
         """Completed stock moves, by ``move_id``, with what they moved as ``done_qty``."""
         moves = self._view("stock_move", "move_id", "state = 'done'")
         return moves.withColumn("done_qty", done_quantity())
 
+    @cached_property
+    def external_moves(self) -> DataFrame:
+        """Completed moves into or out of the company, unlike transfers and stock counts."""
+        return self.done_moves.where("direction IN ('incoming', 'outgoing')")
+
     @cached_property
     def invoices(self) -> DataFrame:
         """Invoices, vendor bills and refunds in any state, by ``invoice_id``."""
