@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feed.records import KEY
-from tillbook.operators.groups import first_per_key
+from tillbook.operators.groups import first_per_key, union_all
 from tillbook.sources.ledger import Ledger
 
 # Per entity: the table it is imported into, which of its rows qualify, and their sync time.
@@ -68,3 +68,27 @@ def vendors(ledger: Ledger) -> DataFrame:
         .groupBy(F.expr("external_id AS source_supplier_id"))
         .agg(F.expr("min(partner_id) AS vendor_id"))
     )
+
+
+def binding_summary(before: Ledger, after: Ledger) -> DataFrame:
+    """Every key bound in ``after``: if it ``is_new``, the ``name`` an import gave it, and if it
+    is an order that ``is_cancelled``."""
+    shown = {
+        "supplier": after["partner"].selectExpr("id", "name", "false AS is_cancelled"),
+        "item": after["product"].selectExpr("id", "string(NULL) AS name", "false AS is_cancelled"),
+        "order": after["trade_order"].select("id", "name", "is_cancelled"),
+    }
+
+    def describe(entity: str) -> DataFrame:
+        known = bindings(before, entity).selectExpr(*KEY, "true AS was_bound")
+        keys = bindings(after, entity).join(known, KEY, "left").withColumnRenamed("ledger_id", "id")
+        return keys.join(shown[entity], "id").selectExpr(
+            "backend_id",
+            f"'{entity}' AS entity",
+            "external_id",
+            "was_bound IS NULL AS is_new",
+            "IF(applied_id IS NULL, NULL, name) AS name",
+            "is_cancelled",
+        )
+
+    return union_all(*map(describe, shown))

@@ -42,8 +42,13 @@ class Snapshot:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The latest published state of ``folder``; all tables are empty before the first."""
-        version, manifest = latest_manifest(spark, folder)
-        return cls(spark, folder, version, manifest.get("files", {}), manifest.get("notes", {}))
+        return cls(spark, folder, version=0, files={}, notes={}).latest()
+
+    def latest(self) -> Self:
+        """What has been published in this snapshot's folder by now."""
+        version, manifest = latest_manifest(self.spark, self._own_folder())
+        files, notes = manifest.get("files", {}), manifest.get("notes", {})
+        return dataclasses.replace(self, version=version, files=files, notes=notes)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows in this state."""
