@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.feed.records import KEY
 from tillbook.operators.groups import first_per_key, union_all
 from tillbook.sources.ledger import Ledger
+from tillbook.sources.tables import BINDINGS
 
 # Per entity: the table it is imported into, which of its rows qualify, and their sync time.
 IMPORTED_INTO = {
@@ -34,10 +35,8 @@ def bindings(ledger: Ledger, entity: str) -> DataFrame:
         .where(f"{condition} AND backend_id IS NOT NULL AND external_id IS NOT NULL")
         .selectExpr(*KEY, "id AS ledger_id", sync_time, "CAST(NULL AS bigint) AS applied_id")
     )
-    recorded = (
-        ledger["binding"]
-        .where(f"entity = '{entity}'")
-        .selectExpr(*KEY, "ledger_id", "sync_ts", "response_id AS applied_id")
+    recorded = ledger.read(BINDINGS[entity]).selectExpr(
+        *KEY, "ledger_id", "ingest_ts AS sync_ts", "response_id AS applied_id"
     )
     return first_per_key(carried.unionByName(recorded), KEY, [F.isnull("applied_id"), "ledger_id"])
 
@@ -54,13 +53,6 @@ def bound_sales(ledger: Ledger) -> DataFrame:
     )
 
 
-def bound_items(ledger: Ledger) -> DataFrame:
-    """The ``product_id`` per ``backend_id`` and ``item_number``, as order lines name items."""
-    return bindings(ledger, "item").selectExpr(
-        "backend_id", "external_id AS item_number", "ledger_id AS product_id"
-    )
-
-
 def vendors(ledger: Ledger) -> DataFrame:
     """The ``vendor_id`` that a product's ``source_supplier_id`` stands for, in whichever shop."""
     return (

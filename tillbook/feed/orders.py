@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feed.bindings import bound_items, bound_sales
+from tillbook.feed.bindings import bindings, bound_sales
 from tillbook.feed.records import FETCH_ORDER, KEY, sound
 from tillbook.functions.columns import list_total, total
 from tillbook.functions.payload import ZERO_TIME
@@ -75,6 +75,14 @@ def explode_lines(orders: DataFrame, *carried: str) -> DataFrame:
     return lines.selectExpr(*KEY, *carried, "place + 1 AS line_no", "line.*")
 
 
+def product_lines(ledger: Ledger, orders: DataFrame, *carried: str) -> DataFrame:
+    """The orders' lines with the ``product_id`` that their item is bound to, null if unbound."""
+    products = bindings(ledger, "item").selectExpr(
+        "backend_id", "external_id AS item_number", "ledger_id AS product_id"
+    )
+    return lookup(explode_lines(orders, *carried), products, ["backend_id", "item_number"])
+
+
 def with_journal(orders: DataFrame, ledger: Ledger) -> DataFrame:
     """Add the ``journal_id`` that takes each order's ``payment_method``; null if there is none."""
     journals = ledger.journals.groupBy("payment_kind").agg(F.expr("min(journal_id) AS journal_id"))
@@ -104,10 +112,8 @@ def decode_orders(ledger: Ledger, records: DataFrame) -> DataFrame:
 def resolved_order_lines(ledger: Ledger, records: DataFrame) -> DataFrame:
     """The lines of every eligible order with the product and sale they are bound to, if any."""
     orders = first_eligible(records, "lines").join(bound_sales(ledger), KEY, "left")
-    products = bound_items(ledger).join(ledger.products.select("product_id", "uom"), "product_id")
-    lines = materialize(
-        lookup(explode_lines(orders, "sale_id"), products, ["backend_id", "item_number"])
-    )
+    units = ledger.products.select("product_id", "uom")
+    lines = materialize(product_lines(ledger, orders, "sale_id").join(units, "product_id", "left"))
     whole = lines.groupBy(*KEY).agg(F.expr("every(product_id IS NOT NULL) AS all_bound"))
     return lookup(lines, whole, KEY, "inner").select(
         *KEY,

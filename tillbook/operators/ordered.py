@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import Expression, as_column
 from tillbook.operators.joins import Keys, key_list
-from tillbook.session import materialize
+from tillbook.session import checkpoint
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -107,6 +107,7 @@ class Ordered:
         count: how many rows were sorted.
         shifts: per slice, what turns a sequence number into a position.
         split_groups: hashes of the groups that cross a cut, at most one per slice.
+        is_clustered: whether Spark knows that a partition is a slice, and needs no shuffle.
     """
 
     sliced: DataFrame
@@ -114,6 +115,7 @@ class Ordered:
     count: int
     shifts: list[int]
     split_groups: frozenset[int]
+    is_clustered: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, order: Sequence[Column | str], per: Keys = ()) -> Ordered:
@@ -122,7 +124,7 @@ class Ordered:
         Spark draws the cuts from a sample, so the sorted rows are stored to fix them.
         """
         keys = key_list(per)
-        sliced = materialize(
+        sliced = checkpoint(
             rows.orderBy(*keys, *order).selectExpr(
                 "*",
                 f"spark_partition_id() AS {SLICE}",
@@ -171,8 +173,11 @@ class Ordered:
     def scan(self, **measures: Measure) -> Ordered:
         """Add one column per measure, worked out over each group in order."""
         window = Window.partitionBy(SLICE, *self.keys).orderBy(SEQUENCE)
-        aligned = self.sliced.repartitionById(len(self.shifts) + 1, SLICE)
-        scanned = aligned.withColumns({name: m.inside(window) for name, m in measures.items()})
+        rows = self.sliced
+        if not self.is_clustered:
+            # Each slice goes to one task whole, so this shuffle has one block per slice.
+            rows = rows.repartitionById(len(self.shifts) + 1, SLICE)
+        scanned = rows.withColumns({name: m.inside(window) for name, m in measures.items()})
 
         if self.split_groups:
             scanned = scanned.withColumn("_group", self._group()).join(
@@ -182,7 +187,8 @@ class Ordered:
         else:
             outside = dict.fromkeys(measures, F.lit(None))
         combined = {name: m.combine(F.col(name), outside[name]) for name, m in measures.items()}
-        return replace(self, sliced=scanned.withColumns(combined).drop("_group", "_outside"))
+        scanned = scanned.withColumns(combined).drop("_group", "_outside")
+        return replace(self, sliced=scanned, is_clustered=True)
 
     def map_slices(
         self,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feed.orders import unbound_orders
+from tillbook.feed.orders import product_lines, unbound_orders
 from tillbook.feed.records import KEY, check_entities
 from tillbook.operators.groups import union_all
 from tillbook.plans.close import (
@@ -125,7 +125,7 @@ def new_supplier_prices(spark: SparkSession, data_folder: str) -> DataFrame:
     """Add the supplier prices that the new orders reveal, and return them."""
     ledger = working_ledger(spark, data_folder)
     new_orders = unbound_orders(ledger, landed_records(spark, data_folder, "order"), "lines")
-    return orders.add_supplier_prices(ledger, new_orders).publish().rows
+    return orders.add_supplier_prices(ledger, product_lines(ledger, new_orders)).publish().rows
 
 
 def order_booking(spark: SparkSession, data_folder: str) -> DataFrame:

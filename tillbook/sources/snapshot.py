@@ -37,7 +37,9 @@ class Snapshot:
     version: int
     files: Mapping[str, list[str]]
     notes: Mapping[str, Any]
-    _frames: dict[str, DataFrame] = dataclasses.field(default_factory=dict, init=False, repr=False)
+    _scans: dict[str, tuple[list[str], DataFrame]] = dataclasses.field(
+        default_factory=dict, repr=False, compare=False, kw_only=True
+    )
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
@@ -52,9 +54,12 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows in this state."""
-        if table.name not in self._frames:
-            self._frames[table.name] = table.read(self.spark, *self.files.get(table.name, ()))
-        return self._frames[table.name]
+        paths = self.files.get(table.name, [])
+        listed, scan = self._scans.get(table.name, (None, None))
+        if listed != paths:
+            scan = table.read(self.spark, *paths)
+            self._scans[table.name] = paths, scan
+        return scan
 
     def stage(
         self,
@@ -73,22 +78,36 @@ class Snapshot:
             replace: whole new contents.
             notes: facts to add or overwrite.
         """
-        writes = [
-            (table, partial(write, table, rows))
-            for write, changes in [
-                (self._replace, replace),
-                (self._merge, merge),
-                (self._append, append),
-            ]
+        kinds = {self._replace: replace, self._merge: merge, self._append: append}
+        writes = (
+            partial(write, table, rows)
+            for write, changes in kinds.items()
             for table, rows in (changes or {}).items()
-        ]
-        results = concurrently(self.spark, (action for _, action in writes))
+        )
+        staged = self.combined(*concurrently(self.spark, writes))
+        return dataclasses.replace(staged, notes={**self.notes, **(notes or {})})
 
-        files = dict(self.files)
-        for (table, _), (added, dropped) in zip(writes, results):
-            kept = [path for path in files.get(table.name, ()) if path not in dropped]
-            files[table.name] = kept + added
-        return dataclasses.replace(self, files=files, notes={**self.notes, **(notes or {})})
+    def combined(self, *siblings: Self) -> Self:
+        """This state plus all that ``siblings`` staged on it independently of one another.
+
+        Raises:
+            ValueError: if two of them rewrote the same file or changed the same note.
+        """
+        files, notes = dict(self.files), dict(self.notes)
+        for sibling in siblings:
+            for name, paths in sibling.files.items():
+                base, current = set(self.files.get(name, ())), files.get(name, [])
+                rewritten = base.difference(paths)
+                if not rewritten.issubset(current):
+                    raise ValueError(f"two steps changed the same rows of {name}")
+                kept = [path for path in current if path not in rewritten]
+                files[name] = kept + [path for path in paths if path not in base]
+            for name, value in sibling.notes.items():
+                if value != self.notes.get(name):
+                    if notes.get(name) != self.notes.get(name):
+                        raise ValueError(f"two steps changed the note {name}")
+                    notes[name] = value
+        return dataclasses.replace(self, files=files, notes=notes)
 
     def publish(self) -> Self:
         """Make this state the folder's next version."""
@@ -101,30 +120,32 @@ class Snapshot:
             raise ValueError("a dump is read-only; load or branch it into a folder of its own")
         return self.folder
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, beside: list[str]) -> Self:
         path = f"{self._own_folder()}/{table.name}/{uuid.uuid4().hex}"
         table.conform(rows).write.parquet(path)
-        return list_files(table.read(self.spark, path))
+        paths = beside + list_files(table.read(self.spark, path))
+        return dataclasses.replace(self, files={**self.files, table.name: paths})
 
-    def _append(self, table: Table, rows: DataFrame) -> tuple[list[str], set[str]]:
-        return self._write(table, rows), set()
+    def _append(self, table: Table, rows: DataFrame) -> Self:
+        return self._write(table, rows, beside=self.files.get(table.name, []))
 
-    def _replace(self, table: Table, rows: DataFrame) -> tuple[list[str], set[str]]:
-        return self._write(table, rows), set(self.files.get(table.name, ()))
+    def _replace(self, table: Table, rows: DataFrame) -> Self:
+        return self._write(table, rows, beside=[])
 
-    def _merge(self, table: Table, changes: DataFrame) -> tuple[list[str], set[str]]:
+    def _merge(self, table: Table, changes: DataFrame) -> Self:
         changes = table.conform(changes, fill=False)
         touched = self._files_holding(table, changes)
         if touched:
-            changes = upsert(table.read(self.spark, *touched), changes, table.key)
-        return self._write(table, changes), set(touched)
+            changes = upsert(table.read(self.spark, *sorted(touched)), changes, table.key)
+        untouched = [path for path in self.files.get(table.name, []) if path not in touched]
+        return self._write(table, changes, beside=untouched)
 
-    def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
+    def _files_holding(self, table: Table, keys: DataFrame) -> set[str]:
         if not self.files.get(table.name):
-            return []
+            return set()
         stored = self.read(table).select(*table.key, "_metadata.file_path")
         hits = stored.join(keys, list(table.key), "left_semi").select("file_path").distinct()
-        return sorted(_plain_path(row.file_path) for row in hits.collect())
+        return {_plain_path(row.file_path) for row in hits.collect()}
 
 
 def list_files(scan: DataFrame) -> list[str]:

@@ -271,21 +271,23 @@ RESPONSE_FIELDS = {
 }
 FEED_RESPONSE = Table("feed_response", {"id": ID, **RESPONSE_FIELDS})
 
-# Which ledger row a shop's record was imported into, and from which response.
-BINDING = Table(
-    "binding",
-    {
-        "backend_id": ID,
-        "entity": TEXT,
-        "external_id": TEXT,
-        "ledger_id": ID,
-        "response_id": ID,
-        "sync_ts": TIME,
-        "created_on": DATE,
-        "updated_on": DATE,
-    },
-    key=("backend_id", "entity", "external_id"),
-)
+# Per entity: which ledger row a shop's key was imported into, and from which response.
+BINDINGS = {
+    entity: Table(
+        f"{entity}_binding",
+        {
+            "backend_id": ID,
+            "external_id": TEXT,
+            "ledger_id": ID,
+            "response_id": ID,
+            "ingest_ts": TIME,
+            "created_on": DATE,
+            "updated_on": DATE,
+        },
+        key=("backend_id", "external_id"),
+    )
+    for entity in ("supplier", "item", "order")
+}
 
 # Responses that could not be used, kept whole so that they can be looked at and tried again.
 QUARANTINE = Table(
@@ -305,4 +307,4 @@ DUMP_TABLES = (
     PAYMENT,
     INVOICE_PAYMENT,
 )
-LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, BINDING, QUARANTINE)}
+LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, *BINDINGS.values(), QUARANTINE)}

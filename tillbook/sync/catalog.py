@@ -9,7 +9,7 @@ from tillbook.operators.groups import last_per_key
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 from tillbook.sources.ledger import Ledger
-from tillbook.sources.tables import BINDING, PARTNER, PRODUCT, QUARANTINE
+from tillbook.sources.tables import BINDINGS, PARTNER, PRODUCT, QUARANTINE
 from tillbook.sync.ids import PARTNER_IDS, PRODUCT_IDS, TEMPLATE_IDS, Ids
 from tillbook.sync.outcome import Outcome
 
@@ -44,11 +44,8 @@ def import_suppliers(ledger: Ledger, records: DataFrame) -> Outcome:
         *KEY,
         "ingest_ts AS sync_ts",
     )
-    bound = imported.selectExpr(
-        *KEY, "'supplier' AS entity", "ledger_id", "response_id", "ingest_ts AS sync_ts"
-    )
     ledger = ledger.stage(
-        merge={PARTNER: partners, BINDING: bound},
+        merge={PARTNER: partners, BINDINGS["supplier"]: imported},
         append={QUARANTINE: new_rejects(ledger, records)},
         notes=ids.notes,
     )
@@ -82,11 +79,11 @@ def import_products(ledger: Ledger, records: DataFrame, force: bool = False) ->
     new_products = new.selectExpr(
         *values, *KEY, "template_id", "'unit' AS uom", "true AS purchase_ok"
     )
-    bound = rewrites.unionByName(created.drop("identity")).withColumns(
-        {"entity": F.lit("item"), "sync_ts": F.col("ingest_ts")}
-    )
     staged = ledger.stage(
-        merge={PRODUCT: _last_rewrites(ledger, rewrites).selectExpr(*values, *KEY), BINDING: bound},
+        merge={
+            PRODUCT: _last_rewrites(ledger, rewrites).selectExpr(*values, *KEY),
+            BINDINGS["item"]: rewrites.unionByName(created.drop("identity")),
+        },
         append={PRODUCT: new_products, QUARANTINE: new_rejects(ledger, records)},
         notes=ids.notes,
     )
