@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.feed.cursors import poll_bounds
-from tillbook.feed.listings import PAGE_SIZE, check_pages, listed_ids, run_outcomes
+from tillbook.feed.listings import PAGE_SIZE, check_pages, listed_ids, run_outcomes, stored_pages
 from tillbook.feed.records import SHAPES
 from tillbook.functions.dates import to_local
 from tillbook.functions.payload import Field, ObjectList, with_payload
@@ -74,7 +74,7 @@ def poll_shops(
     while not going_on.isEmpty():
         readable = pages.where("reason IS NULL")
         landing.call(lacking(_page_requests(going_on, reach), readable, ["run_id", "page"]))
-        pages = materialize(check_pages(landing.read().where(own)))
+        pages = stored_pages(landing.read().where(own))
         all_full = run_outcomes(pages).where(f"last_page IS NULL AND readable_pages >= {reach}")
         reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(all_full, "run_id", "semi"))
 

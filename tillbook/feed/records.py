@@ -6,18 +6,19 @@ shop's id. Polls overlap and rows land late or twice, so a key has many records;
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, PRICE
 from tillbook.functions.payload import (
+    Amount,
     Field,
     Identifier,
+    Integer,
     Kind,
     LocalTime,
-    Number,
     ObjectList,
     Shape,
     Text,
@@ -25,7 +26,7 @@ from tillbook.functions.payload import (
     with_payload,
 )
 from tillbook.functions.stock import QUANTITY
-from tillbook.operators.groups import last_per_key
+from tillbook.operators.groups import last_per_key, union_all
 from tillbook.operators.joins import lacking
 from tillbook.session import concurrently, materialize, use_all_cores
 from tillbook.settings import DEFAULT_SETTINGS, Settings
@@ -42,9 +43,9 @@ ORDER_LINE_SHAPE = Shape(
         Field("ORDER_D_NO", "line_number", Identifier()),
         Field("ITEM_ID", "item_number", Identifier()),
         Field("ITEM_NAME", "name", Text()),
-        Field("QUANTITY", "quantity", Number(QUANTITY)),
-        Field("TEIKA", "price_unit", Number(PRICE)),
-        Field("SHIRE_PRICE", "cost", Number(PRICE)),
+        Field("QUANTITY", "quantity", Amount(QUANTITY)),
+        Field("TEIKA", "price_unit", Amount(PRICE)),
+        Field("SHIRE_PRICE", "cost", Amount(PRICE)),
     ]
 )
 SHAPES = {
@@ -60,8 +61,8 @@ SHAPES = {
             Field("ITEM_ID", "item_number", Identifier()),
             Field("ITEM_CD", "code", Text()),
             Field("ITEM_NAME", "name", Text(), required=True),
-            Field("TEIKA", "list_price", Number(PRICE)),
-            Field("SHIRE_PRICE", "cost", Number(PRICE)),
+            Field("TEIKA", "list_price", Amount(PRICE)),
+            Field("SHIRE_PRICE", "cost", Amount(PRICE)),
             Field("TORIHIKISAKI_ID", "source_supplier_id", Identifier()),
             Field("REGIST_DATE", "registered_ts", LocalTime()),
             Field("UPDATE_DATE", "updated_ts", LocalTime()),
@@ -71,14 +72,14 @@ SHAPES = {
         [
             Field("ORDER_NO", "order_number", Identifier()),
             Field("ORDER_DISP_NO", "name", Text()),
-            Field("KESSAI_ID", "payment_method", Number()),
+            Field("KESSAI_ID", "payment_method", Integer()),
             Field("SEND_DATE", "send_ts", LocalTime()),
             Field("CANCEL_DATE", "cancel_ts", LocalTime()),
             Field("FREE_ITEM1", "has_free_item", Kind()),
             Field("IS_TEIKI_HEADER_FLG", "is_subscription_header", Kind()),
             Field("REGIST_DATE", "registered_ts", LocalTime()),
             Field("UPDATE_DATE", "updated_ts", LocalTime()),
-            Field("COUPON_WARIBIKI", "coupon", Number(MONEY)),
+            Field("COUPON_WARIBIKI", "coupon", Amount(MONEY)),
             Field("order_details", "lines", ObjectList(ORDER_LINE_SHAPE), required=True),
         ]
     ),
@@ -108,15 +109,16 @@ def check_records(
         WHEN http_status != 200 THEN 'http_error'
         WHEN payload IS NULL THEN 'not_an_object'
         WHEN NOT ({shape.is_complete("payload")}) THEN 'missing_field'
-        WHEN NOT ({shape.fits("payload")}) THEN 'wrong_type'
-        WHEN NOT ({shape.makes_sense("payload")}) THEN 'bad_time' END"""
-    fields = shape.decode("payload", settings.time_zone)
+        WHEN NOT ({shape.fits("payload", "typed")}) THEN 'wrong_type'
+        WHEN NOT ({shape.makes_sense("typed")}) THEN 'bad_time' END"""
+    fields = shape.decode("payload", "typed", settings.time_zone)
     if entity == "order":
         fields.append(f"{order_verdict('payload')} = 'eligible' AS is_eligible")
 
     records = responses.where(f"entity = '{entity}' AND external_id IS NOT NULL")
     return (
-        with_payload(use_all_cores(records.withColumnRenamed("id", "response_id")), shape.data_type)
+        with_payload(use_all_cores(records.withColumnRenamed("id", "response_id")), shape.raw_type)
+        .withColumn("typed", F.from_json("body", shape.value_type))
         .selectExpr("*", f"explode(array({reason})) AS reason")
         .withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
         .selectExpr(*RESPONSE_COLUMNS, "reason", *fields)
@@ -144,7 +146,7 @@ def last_sound(records: DataFrame, *fields: str) -> DataFrame:
 def rejects(*checked: DataFrame) -> DataFrame:
     """The checked responses that failed, whole and each once."""
     failed = (rows.where("reason IS NOT NULL").select(*QUARANTINE.columns) for rows in checked)
-    return reduce(DataFrame.unionByName, failed).distinct()
+    return union_all(*failed).distinct()
 
 
 def new_rejects(snapshot: Snapshot, *checked: DataFrame) -> DataFrame:

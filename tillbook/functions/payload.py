@@ -1,7 +1,8 @@
 """Strict decoding of JSON response bodies, entirely inside the JVM.
 
-Spark's typed JSON reader coerces: it takes ``"12"`` for a decimal and ``12`` for a string. Fields
-are therefore read as variants, which remember their JSON type, and are then checked and converted.
+Spark's typed JSON reader coerces: it takes ``"12"`` for a decimal and ``12`` for a string. So a
+body is also read as variants, which remember their JSON type. The checks look at a field's *raw*
+variant and its typed *value* together; parsing twice is much cheaper than casting the variants.
 These functions take and return SQL text, because it has to nest inside lambdas over arrays.
 """
 
@@ -34,84 +35,89 @@ def with_payload(responses: DataFrame, data_type: str) -> DataFrame:
     )
 
 
-def is_present(value: str) -> str:
+def is_present(raw: str) -> str:
     """Whether a variant is neither missing nor JSON null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+    return f"({raw} IS NOT NULL AND NOT is_variant_null({raw}))"
 
 
-def is_set(value: str) -> str:
+def is_set(raw: str) -> str:
     """Whether a variant holds anything but one of the shops' ways of saying "nothing"."""
     unset = ", ".join(f"'{text}'" for text in UNSET_VALUES)
-    return f"coalesce(to_json({value}) NOT IN ({unset}), false)"
-
-
-def all_of(conditions: Iterable[str]) -> str:
-    """The conjunction of SQL conditions; true if there are none."""
-    return " AND ".join(f"({condition})" for condition in conditions) or "true"
+    return f"coalesce(to_json({raw}) NOT IN ({unset}), false)"
 
 
 class Kind:
     """What a field may hold. This base kind accepts anything and tells whether it is set."""
 
-    def fits(self, value: str) -> str:
-        """Whether a variant that is present has the right JSON type."""
+    parsed_as = "string"
+
+    def fits(self, raw: str, value: str) -> str:
+        """Whether a field that is present has the right JSON type."""
         return "true"
 
     def makes_sense(self, value: str) -> str:
-        """Whether a variant of the right JSON type can be understood."""
+        """Whether a field that is present and fits can be understood."""
         return "true"
 
-    def decode(self, value: str, time_zone: str) -> str:
-        """The typed value of a variant that passed both checks."""
-        return is_set(value)
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        """What a field that passed both checks stands for."""
+        return is_set(raw)
 
 
 class Text(Kind):
     """A JSON string."""
 
-    def fits(self, value: str) -> str:
-        return f"schema_of_variant({value}) = 'STRING'"
+    def fits(self, raw: str, value: str) -> str:
+        return f"schema_of_variant({raw}) = 'STRING'"
 
-    def decode(self, value: str, time_zone: str) -> str:
-        return f"try_cast({value} AS string)"
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        return value
 
 
 class LocalTime(Text):
     """A time on the shop's clock, decoded to UTC."""
 
     def makes_sense(self, value: str) -> str:
-        text = f"try_cast({value} AS string)"
-        real = f"{text} RLIKE r'{TIME_PATTERN}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL"
-        return f"{text} = '{ZERO_TIME}' OR ({real})"
+        real = f"{value} RLIKE r'{TIME_PATTERN}' AND try_cast({value} AS timestamp_ntz) IS NOT NULL"
+        return f"{value} = '{ZERO_TIME}' OR ({real})"
 
-    def decode(self, value: str, time_zone: str) -> str:
-        text = f"nullif(try_cast({value} AS string), '{ZERO_TIME}')"
-        return f"convert_timezone('{time_zone}', 'UTC', try_cast({text} AS timestamp_ntz))"
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        local = f"try_cast(nullif({value}, '{ZERO_TIME}') AS timestamp_ntz)"
+        return f"convert_timezone('{time_zone}', 'UTC', {local})"
 
 
-@dataclass(frozen=True)
-class Number(Kind):
-    """A JSON number that ``data_type`` holds without loss."""
+class Integer(Kind):
+    """A JSON number without a fraction that fits 64 bits."""
 
-    data_type: str = "bigint"
+    parsed_as = "bigint"
 
-    def fits(self, value: str) -> str:
-        narrowed = f"try_cast({value} AS {self.data_type})"
-        return f"""CASE
-            WHEN schema_of_variant({value}) = 'BIGINT' THEN {narrowed} IS NOT NULL
-            WHEN schema_of_variant({value}) LIKE ANY ('DECIMAL%', 'DOUBLE')
-                THEN coalesce({narrowed} = try_cast({value} AS decimal(38,18)), false)
-            ELSE false END"""
+    def fits(self, raw: str, value: str) -> str:
+        return f"{value} IS NOT NULL"
 
-    def decode(self, value: str, time_zone: str) -> str:
-        return f"try_cast({value} AS {self.data_type})"
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        return value
 
 
-class Identifier(Number):
+class Identifier(Integer):
     """A shop's integer id, decoded to the decimal text that the ledger stores."""
 
-    def decode(self, value: str, time_zone: str = "") -> str:
-        return f"CAST(try_cast({value} AS bigint) AS string)"
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        return f"CAST({value} AS string)"
+
+
+@dataclass(frozen=True)
+class Amount(Kind):
+    """A JSON number that the decimal ``data_type`` holds without loss."""
+
+    data_type: str
+    parsed_as = "decimal(28,10)"
+
+    def fits(self, raw: str, value: str) -> str:
+        lossless = f"coalesce(try_cast({value} AS {self.data_type}) = {value}, false)"
+        return f"schema_of_variant({raw}) != 'STRING' AND {lossless}"
+
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        return f"try_cast({value} AS {self.data_type})"
 
 
 @dataclass(frozen=True)
@@ -126,42 +132,41 @@ class Field:
 
 @dataclass(frozen=True)
 class Shape:
-    """The fields of a JSON object that matter. Its methods take a struct of variants."""
+    """The fields of a JSON object that matter. Any others are ignored."""
 
     fields: Sequence[Field]
 
     @property
-    def data_type(self) -> str:
-        """The struct of variants that such an object is parsed to."""
+    def raw_type(self) -> str:
+        """The struct of such an object's variants."""
         return f"struct<{', '.join(f'{field.source}: variant' for field in self.fields)}>"
 
-    def is_complete(self, value: str) -> str:
+    @property
+    def value_type(self) -> str:
+        """The struct of such an object's typed values."""
+        return f"struct<{', '.join(f'{f.source}: {f.kind.parsed_as}' for f in self.fields)}>"
+
+    def is_complete(self, raw: str) -> str:
         """Whether every required field is present."""
-        return all_of(is_present(f"{value}.{f.source}") for f in self.fields if f.required)
+        return _all_of(is_present(f"{raw}.{f.source}") for f in self.fields if f.required)
 
-    def fits(self, value: str) -> str:
+    def fits(self, raw: str, values: str) -> str:
         """Whether every present field has the right JSON type."""
-        return all_of(
-            f"NOT {is_present(part)} OR ({kind.fits(part)})" for part, kind in self._parts(value)
-        )
+        parts = ((f.kind, f"{raw}.{f.source}", f"{values}.{f.source}") for f in self.fields)
+        return _all_of(f"NOT {is_present(r)} OR ({kind.fits(r, v)})" for kind, r, v in parts)
 
-    def makes_sense(self, value: str) -> str:
+    def makes_sense(self, values: str) -> str:
         """Whether every present field can be understood."""
-        return all_of(
-            f"NOT {is_present(part)} OR ({kind.makes_sense(part)})"
-            for part, kind in self._parts(value)
-        )
+        parts = ((field.kind, f"{values}.{field.source}") for field in self.fields)
+        return _all_of(f"{value} IS NULL OR ({kind.makes_sense(value)})" for kind, value in parts)
 
-    def decode(self, value: str, time_zone: str) -> list[str]:
+    def decode(self, raw: str, values: str, time_zone: str) -> list[str]:
         """One named expression per field."""
         return [
-            f"{field.kind.decode(f'{value}.{field.source}', time_zone)} AS {field.name}"
-            for field in self.fields
+            f"{f.kind.decode(f'{raw}.{f.source}', f'{values}.{f.source}', time_zone)} AS {f.name}"
+            for f in self.fields
         ]
 
-    def _parts(self, value: str) -> list[tuple[str, Kind]]:
-        return [(f"{value}.{field.source}", field.kind) for field in self.fields]
-
 
 @dataclass(frozen=True)
 class ObjectList(Kind):
@@ -169,16 +174,25 @@ class ObjectList(Kind):
 
     shape: Shape
 
-    def fits(self, value: str) -> str:
-        each = f"entry IS NOT NULL AND {self.shape.fits('entry')}"
-        return f"coalesce(forall({self._entries(value)}, entry -> {each}), false)"
+    @property
+    def parsed_as(self) -> str:
+        return f"array<{self.shape.value_type}>"
+
+    def fits(self, raw: str, value: str) -> str:
+        each = f"entry IS NOT NULL AND {self.shape.fits('entry', f'get({value}, place)')}"
+        checks = f"transform({self._entries(raw)}, (entry, place) -> {each})"
+        return f"coalesce(NOT array_contains({checks}, false), false)"
 
     def makes_sense(self, value: str) -> str:
-        return f"forall({self._entries(value)}, entry -> {self.shape.makes_sense('entry')})"
+        return f"forall({value}, entry -> {self.shape.makes_sense('entry')})"
+
+    def decode(self, raw: str, value: str, time_zone: str) -> str:
+        fields = self.shape.decode(f"get({self._entries(raw)}, place)", "entry", time_zone)
+        return f"transform({value}, (entry, place) -> struct({', '.join(fields)}))"
 
-    def decode(self, value: str, time_zone: str) -> str:
-        fields = ", ".join(self.shape.decode("entry", time_zone))
-        return f"transform({self._entries(value)}, entry -> struct({fields}))"
+    def _entries(self, raw: str) -> str:
+        return f"try_cast({raw} AS array<{self.shape.raw_type}>)"
 
-    def _entries(self, value: str) -> str:
-        return f"try_cast({value} AS array<{self.shape.data_type}>)"
+
+def _all_of(conditions: Iterable[str]) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"

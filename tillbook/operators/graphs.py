@@ -9,7 +9,7 @@ from tillbook.session import materialize
 
 def tagged_node(id_column: str, tag: int) -> str:
     """SQL for one node per id and ``tag`` (0 or 1), so that two tables can share a graph."""
-    return f"CAST(CAST({id_column} AS decimal(19,0)) * 2 + {tag} AS decimal(20,0))"
+    return f"shiftleft({id_column}, 1) + {tag}"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Plans for the reconciliation reports and the rows behind them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.groups import union_all
 from tillbook.plans.close import COMPANY, HALF_YEAR_END, HALF_YEAR_START
 from tillbook.reports import billing, deliveries, filters, payments, receipts, supplier_codes
 from tillbook.reports.exporting import export_report
@@ -150,7 +149,7 @@ def report_filter_summary(spark: SparkSession, data_folder: str) -> DataFrame:
         )
         for report, request in requests.items()
     )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(*parts)
 
 
 def _export(ledger: Ledger, request: ReportRequest) -> DataFrame:
