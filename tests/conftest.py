@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tillbook import build_session
+from tests.books import write_dump, write_rows
+from tillbook import Ledger, build_session
+from tillbook.sources.tables import FEED_RESPONSE
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -52,3 +54,21 @@ def spread_out(spark):
     yield
     for name in SPREAD_OUT:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def make_ledger(spark, tmp_path_factory):
+    """Open a read-only ledger of the given rows per table."""
+    return lambda **tables: Ledger.open(spark, write_dump(tmp_path_factory.mktemp("dump"), **tables))
+
+
+@pytest.fixture(scope="session")
+def make_feed(spark, tmp_path_factory):
+    """Land the given responses and read them."""
+
+    def land(*responses: dict):
+        path = tmp_path_factory.mktemp("feed") / "responses.parquet"
+        write_rows(FEED_RESPONSE, list(responses), path)
+        return FEED_RESPONSE.read(spark, str(path))
+
+    return land

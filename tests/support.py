@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from tillbook.sources.tables import DUMP_TABLES, FEED_RESPONSE
 
 
+def rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
+    """The blank-separated ``columns`` of a small result, in the order it has."""
+    selected = frame.select(*columns.split()) if columns else frame
+    return [tuple(row) for row in selected.collect()]
+
+
+def sorted_rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
+    """Like ``rows``, in ascending order with nulls first."""
+    return sorted(rows(frame, columns), key=lambda row: [(v is not None, v) for v in row])
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process SQL engine with a view for each table of a dump."""
     connection = duckdb.connect()

@@ -9,6 +9,27 @@ from tillbook.functions.stock import has_done_line
 from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lookup
 from tillbook.sources.ledger import Ledger
+from tillbook.sources.tables import LINKS_TO
+
+
+def dangling_links(ledger: Ledger) -> DataFrame:
+    """Every id that a link column names although no such row exists, and how many rows name it."""
+
+    def missing(target: str, columns: list[str]) -> DataFrame:
+        named = (
+            ledger[table].selectExpr(f"'{table}.{column}' AS link", f"{column} AS id")
+            for table, column in (name.split(".") for name in columns)
+        )
+        return (
+            union_all(*named)
+            .dropna()
+            .groupBy("link", "id")
+            .count()
+            .join(ledger[target], "id", "left_anti")
+            .selectExpr("link", "id AS missing_id", "count AS row_count")
+        )
+
+    return union_all(*(missing(target, columns) for target, columns in LINKS_TO.items()))
 
 
 def delivery_dropouts(ledger: Ledger) -> DataFrame:

@@ -1,0 +1,76 @@
+SELECT link, missing_id, count(*) AS row_count
+FROM (
+  SELECT 'trade_order.journal_id' AS link, journal_id AS missing_id
+  FROM trade_order WHERE journal_id NOT IN (SELECT id FROM ledger_setup)
+  UNION ALL
+  SELECT 'trade_order.workflow_id', workflow_id
+  FROM trade_order WHERE workflow_id NOT IN (SELECT id FROM ledger_setup)
+  UNION ALL
+  SELECT 'payment.journal_id', journal_id
+  FROM payment WHERE journal_id NOT IN (SELECT id FROM ledger_setup)
+  UNION ALL
+  SELECT 'ledger_setup.sale_partner_id', sale_partner_id
+  FROM ledger_setup WHERE sale_partner_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'supplier_info.supplier_id', supplier_id
+  FROM supplier_info WHERE supplier_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'trade_order.partner_id', partner_id
+  FROM trade_order WHERE partner_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'stock_move.partner_id', partner_id
+  FROM stock_move WHERE partner_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'invoice.partner_id', partner_id
+  FROM invoice WHERE partner_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'payment.partner_id', partner_id
+  FROM payment WHERE partner_id NOT IN (SELECT id FROM partner)
+  UNION ALL
+  SELECT 'ledger_setup.coupon_product_id', coupon_product_id
+  FROM ledger_setup WHERE coupon_product_id NOT IN (SELECT id FROM product)
+  UNION ALL
+  SELECT 'order_line.product_id', product_id
+  FROM order_line WHERE product_id NOT IN (SELECT id FROM product)
+  UNION ALL
+  SELECT 'stock_move.product_id', product_id
+  FROM stock_move WHERE product_id NOT IN (SELECT id FROM product)
+  UNION ALL
+  SELECT 'invoice_line.product_id', product_id
+  FROM invoice_line WHERE product_id NOT IN (SELECT id FROM product)
+  UNION ALL
+  SELECT 'order_line.order_id', order_id
+  FROM order_line WHERE order_id NOT IN (SELECT id FROM trade_order)
+  UNION ALL
+  SELECT 'stock_move.order_id', order_id
+  FROM stock_move WHERE order_id NOT IN (SELECT id FROM trade_order)
+  UNION ALL
+  SELECT 'stock_move.group_sale_id', group_sale_id
+  FROM stock_move WHERE group_sale_id NOT IN (SELECT id FROM trade_order)
+  UNION ALL
+  SELECT 'stock_move.sale_line_id', sale_line_id
+  FROM stock_move WHERE sale_line_id NOT IN (SELECT id FROM order_line)
+  UNION ALL
+  SELECT 'stock_move.purchase_line_id', purchase_line_id
+  FROM stock_move WHERE purchase_line_id NOT IN (SELECT id FROM order_line)
+  UNION ALL
+  SELECT 'invoice_line.sale_line_id', sale_line_id
+  FROM invoice_line WHERE sale_line_id NOT IN (SELECT id FROM order_line)
+  UNION ALL
+  SELECT 'invoice_line.purchase_line_id', purchase_line_id
+  FROM invoice_line WHERE purchase_line_id NOT IN (SELECT id FROM order_line)
+  UNION ALL
+  SELECT 'invoice.refund_invoice_id', refund_invoice_id
+  FROM invoice WHERE refund_invoice_id NOT IN (SELECT id FROM invoice)
+  UNION ALL
+  SELECT 'invoice_line.invoice_id', invoice_id
+  FROM invoice_line WHERE invoice_id NOT IN (SELECT id FROM invoice)
+  UNION ALL
+  SELECT 'invoice_payment.invoice_id', invoice_id
+  FROM invoice_payment WHERE invoice_id NOT IN (SELECT id FROM invoice)
+  UNION ALL
+  SELECT 'invoice_payment.payment_id', payment_id
+  FROM invoice_payment WHERE payment_id NOT IN (SELECT id FROM payment)
+)
+WHERE missing_id IS NOT NULL
+GROUP BY ALL

@@ -1,10 +1,11 @@
 """Polling the shops: list what changed since each cursor, fetch it, and land every response."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.feed.cursors import poll_bounds
@@ -42,47 +43,59 @@ class Run:
     record: dict[str, str]
 
 
+RUNS_TYPE = """array<struct<run_id: bigint, backend_id: bigint, entity: string, path: string,
+                            listing: map<string, string>, record: map<string, string>>>"""
+
+
 def poll_shops(
-    ledger: Ledger, api: ShopApi, folder: str, calls_per_commit: int = 1_000_000
+    ledger: Ledger,
+    api: ShopApi,
+    folder: str,
+    backends: Sequence[int] = (),
+    calls_per_commit: int = 1_000_000,
 ) -> DataFrame:
-    """Poll every shop, append the responses to ``folder``, and return this poll's responses.
+    """Poll the shops, append the responses to ``folder``, and return this poll's responses.
 
     If the last poll was stopped, it is resumed instead: what it landed is not asked for again. The
     cursors are left alone. They advance when an import publishes what a complete listing brought.
 
     Args:
+        backends: the shops to poll; all of them if empty.
         calls_per_commit: the most calls whose responses a stop can lose.
     """
     spark = ledger.spark
-    landing = _Landing(spark, api, folder, calls_per_commit)
     version, poll = latest_manifest(spark, folder)
+    landing = _Landing(spark, api, folder, calls_per_commit)
     if poll.get("finished", True):
         version += 1
-        poll = {"runs": [asdict(run) for run in _new_runs(ledger, landing.last_run_id + 1)]}
-        commit_manifest(spark, folder, version, poll | {"finished": False})
+        new_runs = _new_runs(ledger, backends, landing.last_run_id + 1)
+        poll = {"runs": [asdict(run) for run in new_runs], "finished": False}
+        commit_manifest(spark, folder, version, poll)
 
     runs = spark.sql(
-        """SELECT inline(from_json(:runs, 'array<struct<run_id: bigint, backend_id: bigint,
-               entity: string, path: string, listing: map<string, string>,
-               record: map<string, string>>>'))""",
-        {"runs": json.dumps(poll["runs"])},
+        f"SELECT inline(from_json(:runs, '{RUNS_TYPE}'))", {"runs": json.dumps(poll["runs"])}
     )
     own = F.col("run_id").isin([run["run_id"] for run in poll["runs"]])
+    pages = _fetch_listings(landing, runs, own)
 
+    answered = landing.read().where(own).where("external_id IS NOT NULL AND http_status = 200")
+    fetched = with_payload(answered, "variant").where("payload IS NOT NULL")
+    landing.call(lacking(_record_requests(runs, pages), fetched, ["run_id", "external_id"]))
+    commit_manifest(spark, folder, version + 1, poll | {"finished": True})
+    return landing.read().where(own)
+
+
+def _fetch_listings(landing: "_Landing", runs: DataFrame, own: Column) -> DataFrame:
+    """Fetch waves of pages until every run has ended or failed, and return all their pages."""
     reach, going_on = WAVE_GROWTH, runs
     pages = check_pages(landing.read().where(own))
     while not going_on.isEmpty():
         readable = pages.where("reason IS NULL")
         landing.call(lacking(_page_requests(going_on, reach), readable, ["run_id", "page"]))
         pages = stored_pages(landing.read().where(own))
-        all_full = run_outcomes(pages).where(f"last_page IS NULL AND readable_pages >= {reach}")
-        reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(all_full, "run_id", "semi"))
-
-    answered = landing.read().where(own).where("external_id IS NOT NULL AND http_status = 200")
-    fetched = with_payload(answered, "variant").where("payload IS NOT NULL")
-    landing.call(lacking(_record_requests(runs, pages), fetched, ["run_id", "external_id"]))
-    commit_manifest(spark, folder, version + 1, poll | {"finished": True})
-    return landing.read().where(own)
+        longer = run_outcomes(pages).where(f"NOT is_complete AND readable_pages >= {reach}")
+        reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(longer, "run_id", "semi"))
+    return pages
 
 
 class _Landing:
@@ -108,9 +121,11 @@ class _Landing:
             self.api.call(part).write.mode("append").parquet(self.folder)
 
 
-def _new_runs(ledger: Ledger, first_run_id: int) -> list[Run]:
+def _new_runs(ledger: Ledger, backends: Sequence[int], first_run_id: int) -> list[Run]:
     """A run per configured shop and entity, listing from the shop's cursor."""
     bounds = poll_bounds(ledger).withColumn("since", to_local("since", ledger.settings.time_zone))
+    if backends:
+        bounds = bounds.where(F.col("backend_id").isin(*backends))
     runs = []
     for run_id, (backend_id, entity, since) in enumerate(sorted(bounds.collect()), first_run_id):
         path, listed_fields = ENDPOINTS[entity]
@@ -122,7 +137,7 @@ def _new_runs(ledger: Ledger, first_run_id: int) -> list[Run]:
     return runs
 
 
-def _selection(fields: list[Field]) -> str:
+def _selection(fields: Sequence[Field]) -> str:
     return ",".join(
         f"{field.source}({_selection(field.kind.shape.fields)})"
         if isinstance(field.kind, ObjectList)

@@ -1,13 +1,4 @@
-WITH RECURSIVE pages AS (
-  SELECT id, run_id, page, len(elements) AS size FROM @readable_pages
-  QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY ingest_ts DESC, id DESC) = 1
-),
-walked AS (
-  SELECT * FROM pages WHERE page = 1
-  UNION ALL
-  SELECT p.* FROM walked w JOIN pages p ON p.run_id = w.run_id AND p.page = w.page + 1
-  WHERE w.size >= 100
-)
+WITH walked AS @walked_pages
 SELECT run_id, page, slot, backend_id, entity, external_id
 FROM @page_elements
 WHERE id IN (SELECT id FROM walked) AND run_id IN (SELECT run_id FROM walked WHERE size < 100)

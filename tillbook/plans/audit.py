@@ -41,6 +41,11 @@ def delivery_report_dropouts(spark: SparkSession, data_folder: str) -> DataFrame
     return links.delivery_dropouts(Ledger.open(spark, data_folder))
 
 
+def dangling_link_audit(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Ids that rows point at although the ledger has no such row."""
+    return links.dangling_links(Ledger.open(spark, data_folder))
+
+
 def origin_link_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """Origin texts that do not name exactly one sale."""
     return links.doubtful_origins(Ledger.open(spark, data_folder))

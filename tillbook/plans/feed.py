@@ -17,6 +17,11 @@ def feed_listing_scan(spark: SparkSession, data_folder: str) -> DataFrame:
     return scanned.read(listings.LISTED_ID)
 
 
+def failed_polls(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The polls whose listing lost a page, and which may therefore have missed records."""
+    return listings.failed_runs(listings.check_pages(landed_responses(spark, data_folder)))
+
+
 def feed_keyed_fetch(spark: SparkSession, data_folder: str) -> DataFrame:
     """Whether each listed id was fetched in its poll."""
     return listings.fetch_outcomes(landed_responses(spark, data_folder))

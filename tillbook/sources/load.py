@@ -1,6 +1,7 @@
 """Loading a dump into a published ledger, with checks before and control totals after."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillbook.session import concurrently
 from tillbook.settings import DEFAULT_SETTINGS, Settings
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.manifests import latest_manifest
-from tillbook.sources.tables import DUMP_TABLES, Table
+from tillbook.sources.tables import DUMP_TABLES, LEDGER_TABLES, Table
 
 
 class LoadError(ValueError):
@@ -21,23 +22,18 @@ class LoadError(ValueError):
 
 
 def read_dump(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
-    """The tables of a dump.
+    """The tables of a dump, read by their declared schemas.
 
     Raises:
-        LoadError: if a declared column is missing or has another type. Reading by the declared
+        LoadError: if the files lack a column or give it another type. Reading by a declared
             schema alone would turn a missing column into nulls.
     """
 
-    def mismatches(table: Table) -> list[str]:
-        found = dict(spark.read.option("mergeSchema", True).parquet(table.path_in(folder)).dtypes)
-        return [
-            f"{table.name}.{name} is {found.get(name, 'missing')}, expected {data_type}"
-            for name, data_type in table.columns.items()
-            if found.get(name) != data_type
-        ]
+    def stored_as(table: Table) -> DataFrame:
+        return spark.read.option("mergeSchema", True).parquet(table.path_in(folder))
 
-    checks = concurrently(spark, (lambda table=table: mismatches(table) for table in DUMP_TABLES))
-    _refuse([problem for problems in checks for problem in problems])
+    found = concurrently(spark, (partial(stored_as, table) for table in DUMP_TABLES))
+    _check_columns(dict(zip(DUMP_TABLES, found)))
     return {table: table.read(spark, table.path_in(folder)) for table in DUMP_TABLES}
 
 
@@ -49,24 +45,26 @@ def load_ledger(
 ) -> Ledger:
     """Publish ``tables`` as the next version of ``folder``, in place of all that it held.
 
-    Dated tables are written in date order, so that a report on one period skips most files.
+    They may come from ``read_dump`` or from any other source, such as a database over JDBC.
 
     Raises:
-        LoadError: if an id is repeated or a required value is missing.
+        LoadError: if a column is missing or mistyped, an id repeated or a required value null.
     """
+    _check_columns(tables)
     empty = Ledger(spark, folder, latest_manifest(spark, folder)[0], {}, {}, settings)
-    ledger = empty.stage(
-        replace={
-            table: rows.orderBy(*table.cluster_by, *table.key) if table.cluster_by else rows
-            for table, rows in tables.items()
-        }
-    )
+    ledger = empty.stage(replace={table: _clustered(table, rows) for table, rows in tables.items()})
     # The written files are checked, as they are what will be read and are cheap to scan.
     found = union_all(*(_violations(table, ledger.read(table)) for table in tables))
-    _refuse([row.problem for row in found.collect()])
+    _refuse([f"{rule} ({count})" for rule, count in found.groupBy("rule").count().collect()])
     return ledger.publish()
 
 
+def compact(ledger: Ledger) -> Ledger:
+    """Publish the same rows in few, ordered files, in place of the many that imports leave."""
+    tables = LEDGER_TABLES.values()
+    return ledger.stage(replace={t: _clustered(t, ledger.read(t)) for t in tables}).publish()
+
+
 def control_totals(ledger: Ledger) -> DataFrame:
     """Row counts and sums per table and month, to compare with those of the source system."""
     zone = ledger.settings.time_zone
@@ -98,17 +96,34 @@ def control_totals(ledger: Ledger) -> DataFrame:
     return union_all(*(totals(table.name) for table in DUMP_TABLES))
 
 
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Dated tables in date order, so that a report on one period skips most of their files."""
+    return rows.orderBy(*table.cluster_by, *table.key) if table.cluster_by else rows
+
+
+def _check_columns(tables: Mapping[Table, DataFrame]) -> None:
+    types = {table: dict(rows.dtypes) for table, rows in tables.items()}
+    _refuse(
+        [
+            f"{table.name}.{name} is {found.get(name, 'missing')}, expected {data_type}"
+            for table, found in types.items()
+            for name, data_type in table.columns.items()
+            if found.get(name) != data_type
+        ]
+    )
+
+
 def _violations(table: Table, rows: DataFrame) -> DataFrame:
-    """At most one row per rule that the table breaks."""
+    """The ``rule`` that is broken, once per null value or repeated id."""
     nulls = ", ".join(
         f"IF({name} IS NULL, '{table.name}.{name} is null', NULL)"
         for name in (*table.key, *table.required)
     )
-    broken = rows.selectExpr(f"explode(array_compact(array({nulls}))) AS rule")
-    if table.key == ("id",):
-        repeated = rows.groupBy("id").count().where("count > 1")
-        broken = broken.unionByName(repeated.selectExpr(f"'{table.name}.id is repeated' AS rule"))
-    return broken.groupBy("rule").agg(F.expr("rule || ' (' || count(*) || ')' AS problem"))
+    broken = rows.selectExpr(f"explode(array({nulls})) AS rule").dropna()
+    if table.key != ("id",):
+        return broken
+    repeated = rows.groupBy("id").count().where("count > 1")
+    return broken.unionByName(repeated.selectExpr(f"'{table.name}.id is repeated' AS rule"))
 
 
 def _refuse(problems: list[str]) -> None:

@@ -308,3 +308,35 @@ DUMP_TABLES = (
     INVOICE_PAYMENT,
 )
 LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, *BINDINGS.values(), QUARANTINE)}
+
+# Per table, the columns that hold its ids. None of them is sure to find a row.
+LINKS_TO = {
+    "ledger_setup": ["trade_order.journal_id", "trade_order.workflow_id", "payment.journal_id"],
+    "partner": [
+        "ledger_setup.sale_partner_id",
+        "supplier_info.supplier_id",
+        "trade_order.partner_id",
+        "stock_move.partner_id",
+        "invoice.partner_id",
+        "payment.partner_id",
+    ],
+    "product": [
+        "ledger_setup.coupon_product_id",
+        "order_line.product_id",
+        "stock_move.product_id",
+        "invoice_line.product_id",
+    ],
+    "trade_order": ["order_line.order_id", "stock_move.order_id", "stock_move.group_sale_id"],
+    "order_line": [
+        "stock_move.sale_line_id",
+        "stock_move.purchase_line_id",
+        "invoice_line.sale_line_id",
+        "invoice_line.purchase_line_id",
+    ],
+    "invoice": [
+        "invoice.refund_invoice_id",
+        "invoice_line.invoice_id",
+        "invoice_payment.invoice_id",
+    ],
+    "payment": ["invoice_payment.payment_id"],
+}

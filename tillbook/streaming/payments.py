@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import signed
 from tillbook.functions.money import CONVERTED, MONEY_TOTAL, document_in_home_currency
 from tillbook.operators.groups import union_all
-from tillbook.operators.joins import having
+from tillbook.operators.joins import having, lookup
 from tillbook.session import materialize
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.snapshot import Snapshot
@@ -36,7 +36,8 @@ def track_residuals(payments: DataFrame, ledger: Ledger, folder: str) -> DataFra
     home = ledger.settings.home_currency
 
     def merge(stored: Snapshot, batch: DataFrame) -> Snapshot:
-        changes = materialize(batch.join(ledger["invoice_payment"], "payment_id").distinct())
+        linked = lookup(ledger["invoice_payment"], batch, "payment_id", "inner")
+        changes = materialize(linked.distinct())
         known = stored.read(INVOICE_RESIDUAL)
         invoices = ledger.invoices.where("type IN ('out_invoice', 'out_refund')")
         opening = signed("amount_total", "type = 'out_invoice'")

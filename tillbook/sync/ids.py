@@ -4,7 +4,7 @@ New rows are sorted by their natural key and counted on from the highest id in u
 gaps, sort after all older ones, and come out the same when a stopped run is repeated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,72 +12,40 @@ from pyspark.sql import Column, DataFrame
 from tillbook.operators.groups import union_all
 from tillbook.operators.ordered import Ordered
 from tillbook.sources.ledger import Ledger
+from tillbook.sources.tables import LINKS_TO
 
 
 @dataclass(frozen=True)
 class IdSpace:
-    """One run of ids, with an expression per table for those that the table uses.
-
-    Links count as uses too: a new invoice must not inherit lines that point at a missing one.
-    """
+    """One run of ids, and where they are in use: pairs of a table and an expression over it."""
 
     name: str
-    used_by: Mapping[str, str]
+    uses: Sequence[Sequence[str]]
 
 
-PARTNER_IDS = IdSpace(
-    "partner",
-    {
-        "partner": "id",
-        "ledger_setup": "sale_partner_id",
-        "supplier_info": "supplier_id",
-        **dict.fromkeys(["trade_order", "stock_move", "invoice", "payment"], "partner_id"),
-    },
-)
-PRODUCT_IDS = IdSpace(
-    "product",
-    {
-        "product": "id",
-        "ledger_setup": "coupon_product_id",
-        **dict.fromkeys(["order_line", "stock_move", "invoice_line"], "product_id"),
-    },
-)
-TEMPLATE_IDS = IdSpace("template", dict.fromkeys(["product", "supplier_info"], "template_id"))
-SUPPLIER_INFO_IDS = IdSpace("supplier_info", {"supplier_info": "id"})
-ORDER_IDS = IdSpace(
-    "order",
-    {
-        "trade_order": "id",
-        "order_line": "order_id",
-        "stock_move": "greatest(order_id, group_sale_id)",
-    },
-)
-ORDER_LINE_IDS = IdSpace(
-    "order_line",
-    {
-        "order_line": "id",
-        **dict.fromkeys(["stock_move", "invoice_line"], "greatest(sale_line_id, purchase_line_id)"),
-    },
-)
-MOVE_IDS = IdSpace("move", {"stock_move": "id"})
-PICKING_IDS = IdSpace("picking", {"stock_move": "greatest(picking_id, reverses_id)"})
-GROUP_IDS = IdSpace("group", {"stock_move": "group_id"})
-INVOICE_IDS = IdSpace(
-    "invoice",
-    {
-        "invoice": "greatest(id, refund_invoice_id)",
-        **dict.fromkeys(["invoice_line", "invoice_payment"], "invoice_id"),
-    },
-)
-INVOICE_LINE_IDS = IdSpace("invoice_line", {"invoice_line": "id"})
+def row_ids(table: str) -> IdSpace:
+    """A table's ids. Links count as uses: a new invoice must not inherit a missing one's lines."""
+    return IdSpace(table, [(table, "id"), *(link.split(".") for link in LINKS_TO.get(table, ()))])
 
 
 def number_series(prefix: str) -> IdSpace:
     """The serials of the invoice numbers ``<prefix>/<serial>``."""
     serial = f"try_cast(substr(number, {len(prefix) + 2}) AS bigint)"
-    return IdSpace(prefix, {"invoice": f"IF(startswith(number, '{prefix}/'), {serial}, NULL)"})
+    return IdSpace(prefix, [("invoice", f"IF(startswith(number, '{prefix}/'), {serial}, NULL)")])
 
 
+PARTNER_IDS = row_ids("partner")
+PRODUCT_IDS = row_ids("product")
+SUPPLIER_INFO_IDS = row_ids("supplier_info")
+ORDER_IDS = row_ids("trade_order")
+ORDER_LINE_IDS = row_ids("order_line")
+MOVE_IDS = row_ids("stock_move")
+INVOICE_IDS = row_ids("invoice")
+INVOICE_LINE_IDS = row_ids("invoice_line")
+TEMPLATE_IDS = IdSpace("template", [("product", "template_id"), ("supplier_info", "template_id")])
+PICKING_IDS = IdSpace("picking", [("stock_move", "picking_id"), ("stock_move", "reverses_id")])
+GROUP_IDS = IdSpace("group", [("stock_move", "group_id")])
+
 CUSTOMER_INVOICE_SERIES = number_series("AUTO-CI")
 VENDOR_BILL_SERIES = number_series("AUTO-VB")
 CREDIT_NOTE_SERIES = number_series("AUTO-CN")
@@ -126,11 +94,13 @@ class Ids:
 
 
 def _highest_in_use(ledger: Ledger, spaces: Sequence[IdSpace]) -> dict[str, int]:
+    """One scan of each table involved, reading only its id columns."""
+
     def in_use(table: str) -> DataFrame:
-        return ledger[table].selectExpr(
-            *(f"CAST({s.used_by.get(table, 'NULL')} AS bigint) AS `{s.name}`" for s in spaces)
-        )
+        values = ([value for used_in, value in space.uses if used_in == table] for space in spaces)
+        highest = (f"greatest({', '.join(['0L', '0L', *used])})" for used in values)
+        return ledger[table].selectExpr(*highest).toDF(*names)
 
-    tables = sorted({table for space in spaces for table in space.used_by})
-    highest = (f"greatest(max(`{space.name}`), 0) AS `{space.name}`" for space in spaces)
-    return union_all(*map(in_use, tables)).selectExpr(*highest).first().asDict()
+    names = [space.name for space in spaces]
+    tables = sorted({table for space in spaces for table, _ in space.uses})
+    return dict(zip(names, union_all(*map(in_use, tables)).groupBy().max().first()))
