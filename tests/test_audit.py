@@ -1,7 +1,6 @@
 """The audits that plain SQL cannot state, and odd cases of the others."""
 
 import unicodedata
-from collections import defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest

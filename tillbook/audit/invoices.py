@@ -50,11 +50,14 @@ def number_gaps(ledger: Ledger) -> DataFrame:
         )
         .count()
     )
-    neighbours = Ordered.by(serials, ["serial"], per="series").scan(before=previous("serial")).rows
-    findings = """stack(2,
-        before.serial + 1, serial - 1, 'gap', 0L,
-        serial, serial, 'repeat', count) AS (first_serial, last_serial, finding, invoice_count)"""
-    return neighbours.selectExpr("series", findings).where(
+    neighbours = (
+        Ordered.by(serials, ["serial"], per="series")
+        .scan(before=previous("serial"))
+        .with_columns(expected="before.serial + 1")
+    )
+    findings = """stack(2, expected, serial - 1, 'gap', 0L, serial, serial, 'repeat', count)
+                  AS (first_serial, last_serial, finding, invoice_count)"""
+    return neighbours.rows.selectExpr("series", findings).where(
         "first_serial <= last_serial AND invoice_count != 1"
     )
 

@@ -56,7 +56,7 @@ def poll_shops(
 ) -> DataFrame:
     """Poll the shops, append the responses to ``folder``, and return this poll's responses.
 
-    If the last poll was stopped, it is resumed instead: what it landed is not asked for again. The
+    If the last poll was stopped, it is resumed instead, asking only for what is unanswered. The
     cursors are left alone. They advance when an import publishes what a complete listing brought.
 
     Args:
@@ -78,9 +78,9 @@ def poll_shops(
     own = F.col("run_id").isin([run["run_id"] for run in poll["runs"]])
     pages = _fetch_listings(landing, runs, own)
 
-    answered = landing.read().where(own).where("external_id IS NOT NULL AND http_status = 200")
-    fetched = with_payload(answered, "variant").where("payload IS NOT NULL")
-    landing.call(lacking(_record_requests(runs, pages), fetched, ["run_id", "external_id"]))
+    records = with_payload(landing.read().where(own).where("external_id IS NOT NULL"), "variant")
+    answered = records.where("http_status = 404 OR (http_status = 200 AND payload IS NOT NULL)")
+    landing.call(lacking(_record_requests(runs, pages), answered, ["run_id", "external_id"]))
     commit_manifest(spark, folder, version + 1, poll | {"finished": True})
     return landing.read().where(own)
 

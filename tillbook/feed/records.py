@@ -116,10 +116,15 @@ def check_records(
         fields.append(f"{order_verdict('payload')} = 'eligible' AS is_eligible")
 
     records = responses.where(f"entity = '{entity}' AND external_id IS NOT NULL")
-    return (
+    checked = (
         with_payload(use_all_cores(records.withColumnRenamed("id", "response_id")), shape.raw_type)
         .withColumn("typed", F.from_json("body", shape.value_type))
-        .selectExpr("*", f"explode(array({reason})) AS reason")
+        .withColumn("reason", F.expr(reason))
+    )
+    # The generator keeps filters on the reason from repeating the checks. It must be given a plain
+    # column: if it reads struct fields, Spark's nested pruning adds them to its output.
+    return (
+        checked.withColumn("reason", F.explode(F.array("reason")))
         .withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
         .selectExpr(*RESPONSE_COLUMNS, "reason", *fields)
     )

@@ -27,6 +27,9 @@ Fetch = Callable[[int, str, Mapping[str, str]], tuple[int, str | None]]
 # The status recorded when no response came at all.
 NO_RESPONSE = 0
 
+# Failures that may pass: no response, overload and outages. Others are not retried.
+PASSING_FAILURES = (NO_RESPONSE, 408, 429, 500, 502, 503, 504)
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -108,9 +111,9 @@ class ShopApi:
 
 
 def _worth_retrying(status: int, body: str | None) -> bool:
-    """Overload, outages and bodies that were cut off pass; other refusals do not."""
+    """Whether a call failed in a way that may pass, or its body was cut off."""
     if status != 200:
-        return status in (NO_RESPONSE, 429) or status >= 500
+        return status in PASSING_FAILURES
     try:
         json.loads(body or "")
     except ValueError:
