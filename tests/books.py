@@ -24,7 +24,7 @@ DEFAULTS = {
         **{"kind": "sale", "name": "SO1", "partner_id": 1, "company": "JP01", "currency": "JPY"},
         **{"state": "sale", "is_cancelled": False, "journal_id": 1},
     },
-    "order_line": {"order_id": 1, "product_id": 1, "name": "Widget", "quantity": 1, "price_unit": 1},
+    "order_line": {"order_id": 1, "product_id": 1, "name": "Line", "quantity": 1, "price_unit": 1},
     "stock_move": {
         **{"product_id": 1, "company": "JP01", "state": "done", "quantity": 1, "partner_id": 1},
         **{"picking_id": 1, "picking_state": "done", "group_id": 1, "direction": "outgoing"},

@@ -59,7 +59,11 @@ def spread_out(spark):
 @pytest.fixture(scope="session")
 def make_ledger(spark, tmp_path_factory):
     """Open a read-only ledger of the given rows per table."""
-    return lambda **tables: Ledger.open(spark, write_dump(tmp_path_factory.mktemp("dump"), **tables))
+
+    def make(**tables: list[dict]) -> Ledger:
+        return Ledger.open(spark, write_dump(tmp_path_factory.mktemp("dump"), **tables))
+
+    return make
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,7 @@ def one_by_one(folder: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def tangle(tmp_path_factory):
-    """A payment on thirty invoices, an invoice with twenty payments, a chain, and small clusters."""
+    """A payment on thirty invoices, an invoice with twenty payments, a chain and small clusters."""
     chance = random.Random(5)
     links = {(invoice, 10) for invoice in range(30)} | {(3, payment) for payment in range(20)}
     links |= {(29 + step + ahead, 20 + step) for step in range(4) for ahead in (0, 1)}

@@ -44,7 +44,8 @@ def test_doubtful_origins_equal_a_search_of_all_sales(spark, folder):
     tidied = [(id, tidy(name)) for id, name in sales]
     documents = data.sql(
         """SELECT 'invoice', id, origin FROM invoice WHERE type = 'out_invoice' AND origin <> ''
-           UNION ALL SELECT kind, id, origin FROM trade_order WHERE kind = 'purchase' AND origin <> ''"""
+           UNION ALL
+           SELECT kind, id, origin FROM trade_order WHERE kind = 'purchase' AND origin <> ''"""
     )
     expected = []
     for kind, document, origin in documents.fetchall():
@@ -59,7 +60,9 @@ def test_doubtful_origins_equal_a_search_of_all_sales(spark, folder):
 
 def test_families_equal_merging_sets_tie_by_tie(spark, folder):
     data = duck(folder)
-    documents = data.sql("SELECT 'order', id FROM trade_order UNION SELECT 'invoice', id FROM invoice")
+    documents = data.sql(
+        "SELECT 'order', id FROM trade_order UNION SELECT 'invoice', id FROM invoice"
+    )
     family = {document: {document} for document in documents.fetchall()}
     ties = data.sql(
         """SELECT 'order', p.id, 'order', s.id FROM trade_order p JOIN trade_order s
@@ -98,7 +101,8 @@ def test_a_chain_is_netted_and_a_cycle_has_no_root(make_ledger):
 
 
 def test_serials_are_numbers_and_only_ascii_digits_count(make_ledger, spread_out):
-    numbers = ["A/1", "A/001", "A/2", f"A/{'9' * 18}", f"A/{'1' * 19}", "A/３", "A/4\n", "/1", "/3", None]
+    ignored = [f"A/{'1' * 19}", "A/３", "A/4\n", None]
+    numbers = ["A/1", "A/001", "A/2", f"A/{'9' * 18}", "/1", "/3", *ignored]
     ledger = make_ledger(invoice=[{"id": id, "number": n} for id, n in enumerate(numbers)])
     assert sorted_rows(number_gaps(ledger)) == [
         ("", 2, 2, "gap", 0),
@@ -111,7 +115,9 @@ def test_a_burst_runs_on_while_gaps_are_short_and_invoices_are_the_same(make_led
     days = [1, 4, 7, 11, 11, 11, 12, 12]
     ledger = make_ledger(
         payment=[{"id": id, "payment_date": f"2024-01-{day:02}"} for id, day in enumerate(days)],
-        invoice_payment=table("payment_id invoice_id", (5, 1), (5, 2), (6, 1), (7, 2), (7, 1), (7, 1)),
+        invoice_payment=table(
+            "payment_id invoice_id", (5, 1), (5, 2), (6, 1), (7, 2), (7, 1), (7, 1)
+        ),
     )
     found = sorted_rows(duplicate_payments(ledger), "payment_id original_id days_after")
     assert found == [(1, 0, 3), (2, 0, 6), (4, 3, 0), (7, 5, 1)]

@@ -29,7 +29,8 @@ def test_a_dump_is_loaded_and_a_translated_report_exported(spark, dump, tmp_path
     assert "5000.000" in capsys.readouterr().out
     main(
         ["--date-pattern", "dd.MM.yyyy", "payments", "--ledger", ledger, "--out", out]
-        + ["--company", "JP01", "--date-from", "2024-01-01", "--stores", "1", "--labels", str(labels)]
+        + ["--company", "JP01", "--date-from", "2024-01-01", "--stores", "1"]
+        + ["--labels", str(labels)]
     )
     assert capsys.readouterr().out.startswith(out)
     exported = read_export(spark, PAYMENT_LAYOUT, out)

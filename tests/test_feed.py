@@ -59,7 +59,7 @@ def test_each_bad_record_gets_the_first_reason_that_applies(make_feed):
         *(response(id, "order", body, external_id="1") for id, (_, body) in enumerate(cases)),
         response(len(cases), "order", SOUND_BODY, external_id="1", http_status=503),
     )
-    found = [reason for _, reason in sorted_rows(check_records(feed, "order"), "response_id reason")]
+    _, found = zip(*sorted_rows(check_records(feed, "order"), "response_id reason"))
     assert list(zip(found, (body for _, body in cases))) == cases
     assert found[-1] == "http_error"
 
@@ -70,7 +70,8 @@ def test_sound_fields_are_decoded_exactly(make_feed):
         SEND_DATE="2025-01-01 08:00:00.5",
         CANCEL_DATE="0000-00-00 00:00:00",
     ).replace('"PRICE"', "999999999999.999999")
-    (order,) = check_records(make_feed(response(1, "order", body, external_id="1")), "order").collect()
+    feed = make_feed(response(1, "order", body, external_id="1"))
+    (order,) = check_records(feed, "order").collect()
     assert (order.send_ts, order.cancel_ts) == (datetime(2024, 12, 31, 23, 0, 0, 500_000), None)
     assert order.lines == [(None, "7", ' 灯"\\ ', None, Decimal("999999999999.999999"), None)]
 
@@ -107,7 +108,8 @@ def test_a_listing_ends_at_its_first_short_page_and_fails_on_a_gap(listings, tmp
     scanned = scan_listings(listings, str(tmp_path))
     per_run = scanned.read(LISTED_ID).groupBy("run_id").count()
     assert sorted_rows(per_run) == [(2, 100), (3, 99), (4, 150)]
-    assert sorted_rows(scanned.read(FAILED_RUN), "run_id readable_pages") == [(5, 2), (6, 1), (7, 0)]
+    failed = sorted_rows(scanned.read(FAILED_RUN), "run_id readable_pages")
+    assert failed == [(5, 2), (6, 1), (7, 0)]
     assert sorted_rows(scanned.read(QUARANTINE), "response_id body") == [(8, "["), (13, "[")]
 
 
@@ -132,7 +134,7 @@ def test_a_poll_reaches_back_one_day_to_the_whole_second(make_ledger, make_feed)
 
 
 @pytest.mark.parametrize("typical_lag", [2, 15, 200])
-def test_freshness_decisions_equal_a_replay_in_one_loop(make_ledger, make_feed, spread_out, typical_lag):
+def test_freshness_decisions_equal_one_loop(make_ledger, make_feed, spread_out, typical_lag):
     chance = random.Random(typical_lag)
     synced = {1: FIRST_FETCH + timedelta(minutes=120), 2: None, 3: FIRST_FETCH + timedelta(days=9)}
     products = [

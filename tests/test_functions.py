@@ -23,8 +23,8 @@ from tillbook.functions.stock import done_quantity, has_done_line
 def test_division_rounds_halves_away_from_zero_and_only_once(spark):
     chance = random.Random(3)
     pairs = [
-        (Decimal(chance.randint(-(10**20), 10**20)) / 10**5, Decimal(chance.randint(1, 10**7)) / 1000)
-        for _ in range(300)
+        (Decimal(chance.randint(-(10**20), 10**20)) / 10**5, Decimal(divisor) / 1000)
+        for divisor in chance.sample(range(1, 10**7), 300)
     ]
     halves = [("1", "200"), ("-1", "200"), ("1", "-200"), ("0", "3")]
     just_under_half = [("4999999999999.99999", "1000000000000000")]
@@ -59,7 +59,9 @@ def test_documents_and_lines_treat_missing_rates_differently(spark):
         """VALUES ('JPY', 9.0), ('USD', 110.5), ('USD', 0.0), ('USD', NULL)
            AS t(currency, exchange_rate)"""
     )
-    converted = frame.select(document_in_home_currency("2", "JPY"), line_in_home_currency("2", "JPY"))
+    converted = frame.select(
+        document_in_home_currency("2", "JPY"), line_in_home_currency("2", "JPY")
+    )
     assert rows(converted) == [(2, 2), (221, 221), (0, 2), (None, 2)]
 
 
@@ -81,5 +83,6 @@ def test_labels_show_the_local_calendar_year(spark):
 
 def test_only_done_move_lines_count(spark):
     lines = [[("done", 2.0), ("cancel", 5.0), None, ("done", None), ("done", 1.5)], [], None]
-    frame = spark.createDataFrame(zip(lines), "move_lines array<struct<state string, qty_done double>>")
-    assert rows(frame.select(done_quantity(), has_done_line())) == [(3.5, True), (0, False), (0, False)]
+    schema = "move_lines array<struct<state string, qty_done double>>"
+    found = spark.createDataFrame(zip(lines), schema).select(done_quantity(), has_done_line())
+    assert rows(found) == [(3.5, True), (0, False), (0, False)]

@@ -90,7 +90,11 @@ def test_demand_forecasts_use_history_only(make_ledger, tmp_path):
     ledger = make_ledger(
         trade_order=table("id date_order", (1, "2024-09-30 14:59:59"), (2, "2024-09-30 15:00:00")),
         order_line=table(
-            "id order_id product_id quantity", (1, 1, 1, 55), (2, 2, 1, 900), (3, 2, 2, 5), (4, 1, 3, -3)
+            "id order_id product_id quantity",
+            (1, 1, 1, 55),
+            (2, 2, 1, 900),
+            (3, 2, 2, 5),
+            (4, 1, 3, -3),
         ),
     )
     forecasts = forecast_demand(ledger, OCTOBER, str(tmp_path), weeks=2)
@@ -110,7 +114,8 @@ def test_segments_are_tighter_than_a_split_by_shipments(spark, sample, tmp_path)
 
     by_shipments = np.array_split(points[np.argsort(stores[:, 1], kind="stable")], 4)
     assert set(stores[:, 4]) == {1, 2, 3, 4}
-    assert spread([points[stores[:, 4] == number] for number in (1, 2, 3, 4)]) < spread(by_shipments)
+    segments = [points[stores[:, 4] == number] for number in (1, 2, 3, 4)]
+    assert spread(segments) < spread(by_shipments)
     assert np.shape(Snapshot.open(spark, str(tmp_path)).notes["centres"]) == (4, 3)
 
 
@@ -122,5 +127,6 @@ def test_equal_stores_share_a_segment_and_no_segment_is_wasted(
 ):
     stores = [store for store, count in enumerate(shipments) for _ in range(count)]
     moves = [{"id": id, "partner_id": store, "sale_line_id": 1} for id, store in enumerate(stores)]
-    found = set(rows(segment_stores(make_ledger(stock_move=moves), str(tmp_path)), "shipment_count segment"))
+    segmented = segment_stores(make_ledger(stock_move=moves), str(tmp_path))
+    found = set(rows(segmented, "shipment_count segment"))
     assert len(found) == len({segment for _, segment in found}) == segments

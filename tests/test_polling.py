@@ -29,7 +29,8 @@ def made_up_shop(log: Path, outage: Path):
         if path in SIZES:
             first = (int(parameters["page"]) - 1) * 100
             id_field = parameters["select"].split(",")[0]
-            return 200, json.dumps([{id_field: id} for id in range(SIZES[path])[first : first + 100]])
+            listed = range(SIZES[path])[first : first + 100]
+            return 200, json.dumps([{id_field: id} for id in listed])
         if path.startswith("/orders") and outage.exists():
             raise RuntimeError("made-up crash")
         if path == "/items/8":
@@ -77,7 +78,8 @@ def test_http_failures_become_responses(monkeypatch):
         status = 200
 
     sent = []
-    outcomes = [Answer("灯".encode()), HTTPError("", 429, "", None, io.BytesIO(b"busy")), TimeoutError()]
+    refusal = HTTPError("", 429, "", None, io.BytesIO(b"busy"))
+    outcomes = [Answer("灯".encode()), refusal, TimeoutError()]
 
     def urlopen(request, timeout):
         sent.append(request)

@@ -22,7 +22,8 @@ def store(spark, tmp_path):
     """A published table of two files, in a folder whose name needs escaping in a URI."""
     snapshot = Snapshot.open(spark, str(tmp_path / "帳簿 100%"))
     for id in (1, 2):
-        snapshot = snapshot.stage(append={NOTES: spark.sql(f"SELECT {id} id, 'old' text, 'me' owner")})
+        note = spark.sql(f"SELECT {id} AS id, 'old' AS text, 'me' AS owner")
+        snapshot = snapshot.stage(append={NOTES: note})
     return snapshot.publish()
 
 
@@ -51,7 +52,8 @@ def test_two_writers_cannot_publish_the_same_version(store):
 
 def test_steps_that_rewrite_the_same_file_cannot_be_combined(spark, store):
     first, again, second = (
-        store.stage(merge={NOTES: spark.sql(f"SELECT {id} AS id, 'new' AS text")}) for id in (1, 1, 2)
+        store.stage(merge={NOTES: spark.sql(f"SELECT {id} AS id, 'new' AS text")})
+        for id in (1, 1, 2)
     )
     assert rows(store.combined(first, second).read(NOTES), "text") == [("new",), ("new",)]
     with pytest.raises(ValueError, match="same rows"):
@@ -72,7 +74,7 @@ def test_a_failed_load_leaves_the_previous_version_readable(spark, tmp_path):
 
     # Made up to be invalid: a repeated id and a partner without a name.
     broken = write_dump(tmp_path / "bad", partner=[{"id": 5}, {"id": 5}, {"id": 6, "name": None}])
-    with pytest.raises(LoadError, match=r"partner.id is repeated \(1\); partner.name is null \(1\)"):
+    with pytest.raises(LoadError, match=r"id is repeated \(1\); partner.name is null \(1\)"):
         load_ledger(spark, {PARTNER: read_dump(spark, broken)[PARTNER]}, folder)
 
     ledger = Ledger.open(spark, folder)
@@ -84,7 +86,7 @@ def test_a_dump_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
     path = PARTNER.path_in(write_dump(tmp_path))
     partners = pq.read_table(path).drop_columns("ref")
     pq.write_table(partners.set_column(0, "id", partners["id"].cast("string")), path)
-    with pytest.raises(LoadError, match="partner.id is string, expected bigint; partner.ref is miss"):
+    with pytest.raises(LoadError, match="id is string, expected bigint; partner.ref is missing"):
         read_dump(spark, str(tmp_path))
 
 

@@ -1,4 +1,4 @@
-"""Streams give the batch answer whatever the arrival order, across restarts and replayed batches."""
+"""Streams give the batch answer in any arrival order, across restarts and replayed batches."""
 
 import random
 from datetime import datetime, timedelta

@@ -22,7 +22,13 @@ SENT, CANCELLED = datetime(2025, 1, 10), datetime(2025, 1, 20)
 SETUP = [
     {"id": 1, "name": "Slip", "payment_kind": "payment_slip"},
     {"id": 2, "name": "Card", "payment_kind": "credit_card"},
-    {"id": SHOP, "kind": "backend", "company": "JP01", "sale_partner_id": 1, "coupon_product_id": 1},
+    {
+        "id": SHOP,
+        "kind": "backend",
+        "company": "JP01",
+        "sale_partner_id": 1,
+        "coupon_product_id": 1,
+    },
     *table("id kind name", (31, "route", "Buy"), (32, "route", "Make To Order")),
     {"id": 41, "kind": "workflow", "name": "Storefront Sale Automatic"},
 ]
@@ -85,7 +91,8 @@ def test_each_key_gets_an_action_and_bad_records_do_not_stop_the_rest(first):
 
 def test_an_order_is_bought_received_billed_shipped_and_invoiced(first):
     ledger = first.ledger
-    assert sorted_rows(ledger["trade_order"], "name state journal_id date_order invoice_status") == [
+    orders = sorted_rows(ledger["trade_order"], "name state journal_id date_order invoice_status")
+    assert orders == [
         ("P_W1", "purchase", None, SENT, None),
         ("W1", "sale", 2, SENT, "invoiced"),
     ]
@@ -154,7 +161,8 @@ def test_new_ids_do_not_depend_on_row_order_and_a_stale_fetch_changes_nothing(
     start, make_feed, spread_out
 ):
     records = [supplier_record(id, 100 + id) for id in range(1, 40)]
-    one, other = (sync_suppliers(start, make_feed(*batch)).ledger for batch in (records, records[::-1]))
+    one = sync_suppliers(start, make_feed(*records)).ledger
+    other = sync_suppliers(start, make_feed(*reversed(records))).ledger
     late = sync_suppliers(other, make_feed(supplier_record(0, 101, TORIHIKISAKI_NAME="Old"))).ledger
     assert sorted_rows(one["partner"]) == sorted_rows(late["partner"])
     assert sorted_rows(one["partner"], "id") == [(id,) for id in range(1, 41)]

@@ -41,7 +41,8 @@ def delivery_dropouts(ledger: Ledger) -> DataFrame:
     orders = present(ledger.orders, "order_id", "has_order", "journal_id").join(
         present(ledger.journals, "journal_id", "has_journal"), "journal_id", "left"
     )
-    lines = ledger["order_line"].selectExpr("id AS sale_line_id", "order_id").join(orders, "order_id")
+    lines = ledger["order_line"].selectExpr("id AS sale_line_id", "order_id")
+    lines = lines.join(orders, "order_id")
     sale_groups = ledger.done_moves.where("group_sale_id IS NOT NULL")
     reason = """CASE WHEN picking_id IS NULL THEN 'no_picking'
                      WHEN group_id IS NULL THEN 'no_group'
@@ -79,7 +80,9 @@ def doubtful_origins(ledger: Ledger) -> DataFrame:
     invoices = ledger.invoices.where("type = 'out_invoice'")
     documents = union_all(
         invoices.selectExpr("'invoice' AS document_kind", "invoice_id AS document_id", "origin"),
-        ledger.purchases.selectExpr("'purchase' document_kind", "purchase_id document_id", "origin"),
+        ledger.purchases.selectExpr(
+            "'purchase' AS document_kind", "purchase_id AS document_id", "origin"
+        ),
     )
     matched = lookup(documents.where("origin != ''"), by_name, "origin")
     ambiguous = matched.where("candidate_count > 1").withColumn("finding", F.lit("ambiguous"))
@@ -94,7 +97,8 @@ def doubtful_origins(ledger: Ledger) -> DataFrame:
         .agg(F.expr("coalesce(sum(candidate_count), 0) AS candidate_count"), candidates[1])
         .withColumn("finding", F.expr("IF(candidate_count > 0, 'repairable', 'unknown')"))
     )
-    return union_all(ambiguous, unmatched).select(*document, "finding", "candidate_count", "sale_id")
+    findings = union_all(ambiguous, unmatched)
+    return findings.select(*document, "finding", "candidate_count", "sale_id")
 
 
 def _tidied(text: str) -> str:

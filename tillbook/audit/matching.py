@@ -96,7 +96,9 @@ def _side_amounts(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """Signed amounts of the invoices that bill ``lines`` and of their reversals, each once."""
     side = ["sale_id", "side"]
     amounts = ledger.booked_invoices.select(
-        "invoice_id", "refund_invoice_id", signed("amount_total", f"NOT {IS_REFUND}").alias("amount")
+        "invoice_id",
+        "refund_invoice_id",
+        signed("amount_total", f"NOT {IS_REFUND}").alias("amount"),
     )
     own = materialize(
         ledger["invoice_line"]
@@ -110,5 +112,8 @@ def _side_amounts(ledger: Ledger, lines: DataFrame) -> DataFrame:
     reversals = amounts.groupBy("refund_invoice_id").agg(F.expr("sum(amount) AS amount"))
     return union_all(
         lookup(originals, reversals, "refund_invoice_id", "inner"),
-        lacking(lookup(own, amounts, "invoice_id", "inner"), originals, [*side, "refund_invoice_id"]),
+        # An own invoice that reverses another is already among the reversals.
+        lookup(own, amounts, "invoice_id", "inner").transform(
+            lacking, originals, [*side, "refund_invoice_id"]
+        ),
     )

@@ -151,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "landing", "out")
     stream.add_argument("table", choices=STREAMS)
-    for streamer in (sync_new, stream, command("residuals", _residuals, "landing", "ledger", "out")):
+    residuals = command("residuals", _residuals, "landing", "ledger", "out")
+    for streamer in (sync_new, stream, residuals):
         streamer.add_argument("--files-per-batch", type=int)
 
     for name, request_type in REQUESTS.items():

@@ -52,13 +52,13 @@ def order_states(records: DataFrame, *fields: str) -> DataFrame:
     ``first`` holds the named fields of its first eligible record, and ``cancel_ts`` is the first
     cancellation among its eligible records. Later edits and uncancellations change neither.
     """
-    position = f"struct({', '.join(FETCH_ORDER)})"
+    content, position = (f"struct({', '.join(names)})" for names in (fields, FETCH_ORDER))
     cancels = "is_eligible AND cancel_ts IS NOT NULL"
     return (
         sound(records)
         .groupBy(*KEY)
         .agg(
-            F.min_by(F.struct(*fields), F.expr(f"IF(is_eligible, {position}, NULL)")).alias("first"),
+            F.expr(f"min_by({content}, IF(is_eligible, {position}, NULL)) AS first"),
             F.expr(f"min_by(cancel_ts, IF({cancels}, {position}, NULL)) AS cancel_ts"),
         )
     )

@@ -10,7 +10,9 @@ replay AS (
   UNION ALL
   SELECT
     i.id, i.backend_id, i.external_id,
-    CASE WHEN NOT r.is_bound THEN 'bind' WHEN i.updated_ts < r.sync_ts THEN 'skip' ELSE 'update' END,
+    CASE
+      WHEN NOT r.is_bound THEN 'bind' WHEN i.updated_ts < r.sync_ts THEN 'skip' ELSE 'update'
+    END,
     if(i.updated_ts < r.sync_ts, r.sync_ts, i.ingest_ts), i.nth, true
   FROM replay r
   JOIN items i

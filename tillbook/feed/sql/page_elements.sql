@@ -2,7 +2,9 @@ SELECT
   *,
   json_extract_string(
     element,
-    CASE entity WHEN 'supplier' THEN 'TORIHIKISAKI_ID' WHEN 'item' THEN 'ITEM_ID' ELSE 'ORDER_NO' END
+    CASE entity
+      WHEN 'supplier' THEN 'TORIHIKISAKI_ID' WHEN 'item' THEN 'ITEM_ID' ELSE 'ORDER_NO'
+    END
   ) AS external_id
 FROM (
   SELECT

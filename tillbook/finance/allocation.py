@@ -71,7 +71,8 @@ def _eligible_links(ledger: Ledger) -> DataFrame:
         "currency",
         "CAST(amount_total * 100 AS bigint) AS billed",
     )
-    return ledger.payment_links.join(payments, "payment_id").join(invoices, ["invoice_id", "currency"])
+    links = ledger.payment_links.join(payments, "payment_id")
+    return links.join(invoices, ["invoice_id", "currency"])
 
 
 def _settle_in_tasks(links: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def _work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             owed = balances.get(invoice_id, billed)
             before.append((payment_id, invoice_id, owed, offered))
             balances[invoice_id], offered = max(owed - offered, 0), max(offered - owed, 0)
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*before)], BEFORE_LINK)
+        columns = [pa.array(column, pa.int64()) for column in zip(*before)]
+        yield pa.record_batch(columns, BEFORE_LINK)
 
 
 def _settle_by_running_sums(links: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from tillbook.sources.ledger import Ledger
 def order_to_cash_times(ledger: Ledger) -> DataFrame:
     """When each confirmed sale was first shipped, first invoiced and last paid."""
     zone = ledger.settings.time_zone
-    paid = customer_payments(ledger).groupBy("invoice_id").agg(F.expr("max(payment_date) AS paid_on"))
+    last_paid = F.expr("max(payment_date) AS paid_on")
+    paid = customer_payments(ledger).groupBy("invoice_id").agg(last_paid)
     invoices = customer_invoices(ledger).select("invoice_id", "date_invoice")
-    billing = lookup(ledger["invoice_line"], invoices.join(paid, "invoice_id", "left"), "invoice_id", "inner")
+    settled = invoices.join(paid, "invoice_id", "left")
+    billing = lookup(ledger["invoice_line"], settled, "invoice_id", "inner")
     events = union_all(
         ledger.done_moves.where("direction = 'outgoing'").select("sale_line_id", "scheduled_ts"),
         billing.select("sale_line_id", "date_invoice", "paid_on"),

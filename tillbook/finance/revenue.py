@@ -73,7 +73,9 @@ def order_margins(ledger: Ledger) -> DataFrame:
     No invoice line counts twice: a refund of an invoice that covers several sales, and the
     purchases for a name that several sales share, go to the lowest sale id.
     """
-    headers = ledger.booked_invoices.select("invoice_id", "type", "exchange_rate", "refund_invoice_id")
+    headers = ledger.booked_invoices.select(
+        "invoice_id", "type", "exchange_rate", "refund_invoice_id"
+    )
     amount = line_in_home_currency("price_subtotal", ledger.settings.home_currency)
     lines = ledger["invoice_line"].join(headers, "invoice_id").withColumn("amount", amount)
     sale_lines = ledger.sale_lines.select("sale_line_id", "sale_id")
@@ -97,7 +99,7 @@ def order_margins(ledger: Ledger) -> DataFrame:
         .transform(lookup, namesakes, "origin", "inner")
     )
 
-    entries = union_all(*(part.select("sale_id", "type", "amount") for part in (revenue, refunds, costs)))
+    entries = union_all(revenue, refunds, costs)
     purchased = "type IN ('in_invoice', 'in_refund')"
     earned = "type IN ('out_invoice', 'in_refund')"
     margins = entries.groupBy("sale_id").agg(
@@ -140,7 +142,7 @@ def unbilled_deliveries(ledger: Ledger, year: int) -> DataFrame:
     # Narrowed first, so that the product with a price keeps all nine decimal places.
     value = "CAST(excess AS decimal(19,3)) * price_unit"
     return (
-        open_lines.join(ledger.sale_lines.select("sale_line_id", "sale_id", "price_unit"), "sale_line_id")
+        open_lines.join(ledger.sale_lines, "sale_line_id")
         .join(ledger.sales.select("sale_id", "company", "currency"), "sale_id")
         .selectExpr("*", "inline(months)")
         .groupBy("month_end", "company", "currency")

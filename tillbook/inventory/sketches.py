@@ -29,7 +29,7 @@ def monthly_reach_sketches(ledger: Ledger) -> DataFrame:
         .groupBy("company", month.alias("month"))
         .agg(
             F.expr("count(*) AS move_count"),
-            *(F.hll_sketch_agg(column, REGISTER_BITS).alias(name) for name, column in REACH.items()),
+            *(F.hll_sketch_agg(ids, REGISTER_BITS).alias(name) for name, ids in REACH.items()),
         )
     )
 
@@ -44,7 +44,10 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
         .groupBy("company", "month")
         .agg(
             F.expr("sum(move_count) AS move_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_count") for name in REACH),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_count")
+                for name in REACH
+            ),
         )
     )
 

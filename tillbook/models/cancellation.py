@@ -1,4 +1,4 @@
-"""Which shop orders are likely to be cancelled, so that they can be held before goods are bought."""
+"""Which shop orders are likely to be cancelled, so they can be held before goods are bought."""
 
 import uuid
 from datetime import date

@@ -65,7 +65,8 @@ def observed_delays(ledger: Ledger) -> DataFrame:
 def train(invoices: DataFrame) -> DataFrame:
     """The exact median delay of every peer group, from counts per whole day."""
     peers = F.expr(f"explode(array_compact(array({', '.join(PEER_GROUPS)})))")
-    return invoices.withColumn("peers", peers).groupBy("peers").agg(F.expr("median(actual_days) days"))
+    members = invoices.withColumn("peers", peers)
+    return members.groupBy("peers").agg(F.expr("median(actual_days) AS days"))
 
 
 def predict(

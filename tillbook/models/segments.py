@@ -81,7 +81,7 @@ def _point(scaling: dict[str, Point]) -> Column:
 
 
 def _nearest(centres: list[Point]) -> Column:
-    """The squared ``distance`` from a row's point to its nearest centre, and that one's ``index``."""
+    """The squared ``distance`` to, and the ``index`` of, the centre nearest to a row's point."""
 
     def distance(centre: Point) -> str:
         return " + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
@@ -93,7 +93,7 @@ def _nearest(centres: list[Point]) -> Column:
 def _refine(points: DataFrame, first_guess: Column, segments: int) -> list[Point]:
     """Move each centre to the mean of its points, one aggregation per pass."""
     means = F.array(*(F.round(F.avg(F.col("point")[a]), DIGITS) for a in range(len(COUNTS))))
-    centres = [group.centre for group in points.groupBy(first_guess).agg(means.alias("centre")).collect()]
+    centres = [centre for _, centre in points.groupBy(first_guess).agg(means).collect()]
     spread = float("inf")
     for _ in range(MAX_PASSES):
         centres.sort()

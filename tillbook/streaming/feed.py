@@ -69,7 +69,8 @@ HEALTH_COUNTS = {
 }
 FEED_HEALTH = Table(
     "feed_health",
-    {"backend_id": ID, "entity": TEXT, "window_start": TIME} | dict.fromkeys(HEALTH_COUNTS, "bigint"),
+    {"backend_id": ID, "entity": TEXT, "window_start": TIME}
+    | dict.fromkeys(HEALTH_COUNTS, "bigint"),
     key=("backend_id", "entity", "window_start"),
 )
 
@@ -84,7 +85,7 @@ def sync_stream(responses: DataFrame, ledger: Ledger, run_time: datetime) -> Led
 
 
 def drop_replays(responses: DataFrame, folder: str) -> DataFrame:
-    """Keep each key's distinct bodies, once, out of what overlapping polls fetch again and again."""
+    """Keep each key's distinct bodies once, however often overlapping polls fetch them."""
     records = responses.where(
         f"{KNOWN_ENTITY} AND external_id IS NOT NULL AND http_status = 200 AND body IS NOT NULL"
     ).withColumn("body_sha256", F.sha2("body", 256))
@@ -144,7 +145,9 @@ def watch_feed_health(responses: DataFrame, folder: str) -> DataFrame:
     """Keep hourly counts of responses and failures per shop and entity."""
     origin = ["backend_id", "entity", "ingest_ts"]
     counted = responses.selectExpr(
-        "id AS response_id", *origin, *(f"{value} AS {name}" for name, value in HEALTH_COUNTS.items())
+        "id AS response_id",
+        *origin,
+        *(f"{value} AS {name}" for name, value in HEALTH_COUNTS.items()),
     )
     unsound = (
         check_records(responses, entity)
@@ -157,4 +160,5 @@ def watch_feed_health(responses: DataFrame, folder: str) -> DataFrame:
         .groupBy("backend_id", "entity", F.window("ingest_ts", "1 hour"))
         .agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS))
     )
-    return keep_aggregate(hours.withColumn("window_start", F.col("window.start")), FEED_HEALTH, folder)
+    hours = hours.withColumn("window_start", F.col("window.start"))
+    return keep_aggregate(hours, FEED_HEALTH, folder)

@@ -102,4 +102,5 @@ def track_store_shipments(
             total("done_qty", QUANTITY_TOTAL, "direction = 'incoming'").alias("returned_qty"),
         )
     )
-    return keep_aggregate(weeks.withColumn("window_start", F.col("window.start")), STORE_WEEK, folder)
+    weeks = weeks.withColumn("window_start", F.to_date("window.start"))
+    return keep_aggregate(weeks, STORE_WEEK, folder)

@@ -1,6 +1,7 @@
 WITH fed AS (
   SELECT
-    backend_id, entity, external_id, if(entity = 'supplier', doc->>'TORIHIKISAKI_NAME', NULL) AS name
+    backend_id, entity, external_id,
+    if(entity = 'supplier', doc->>'TORIHIKISAKI_NAME', NULL) AS name
   FROM @sound_records
   WHERE entity <> 'order' AND is_last
   UNION ALL

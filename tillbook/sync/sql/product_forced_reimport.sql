@@ -5,7 +5,8 @@ SELECT
   p.id AS product_id, true AS rewritten, p.template_id, p.uom, i.name, i.code, i.list_price, i.cost,
   i.source_supplier_id, i.ingest_ts AS sync_ts, 'delivery' AS invoice_policy,
   if(
-    (SELECT list_has_all(list(name), ['Buy', 'Make To Order']) FROM ledger_setup WHERE kind = 'route'),
+    list_has_all(
+      (SELECT list(name) FROM ledger_setup WHERE kind = 'route'), ['Buy', 'Make To Order']),
     'Buy,Make To Order',
     if(p.routes IS NULL, NULL, coalesce(array_to_string(p.routes, ','), ''))) AS route_names
 FROM product p
