@@ -34,6 +34,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the ledger's zone, to show that results do not depend on it.
             "spark.sql.session.timeZone": "America/New_York",
+            # Python workers cannot import from the working folder, as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

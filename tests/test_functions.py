@@ -7,7 +7,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 from tests.support import rows
-from tillbook.functions.dates import date_label, local_date, within_local_days
+from tillbook.functions.dates import date_label, epoch_micros, local_date, within_local_days
 from tillbook.functions.money import (
     divide_rounded,
     document_in_home_currency,
@@ -81,6 +81,11 @@ def test_labels_show_the_local_calendar_year(spark):
     assert rows(labels) == [("2024/12/30",), ("",)]
 
 
+def test_a_time_that_the_session_zone_skips_is_still_counted_as_utc(spark):
+    micros = epoch_micros("TIMESTAMP_NTZ '2024-03-10 02:30:00.5'")
+    assert rows(spark.sql(f"SELECT {micros}")) == [(1_710_037_800_500_000,)]
+
+
 def test_only_done_move_lines_count(spark):
     lines = [[("done", 2.0), ("cancel", 5.0), None, ("done", None), ("done", 1.5)], [], None]
     schema = "move_lines array<struct<state string, qty_done double>>"

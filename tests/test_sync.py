@@ -8,7 +8,7 @@ from tests.books import SHOP, item_record, order_record, response, supplier_reco
 from tests.support import rows, sorted_rows
 from tillbook import Ledger
 from tillbook.audit.invoices import number_gaps, total_mismatches
-from tillbook.audit.links import dangling_links
+from tillbook.audit.links import link_integrity
 from tillbook.audit.matching import cancellation_balances, three_way_match
 from tillbook.reports import DeliveryRequest, ReceiptRequest, delivery_report, receipt_report
 from tillbook.sources.tables import LEDGER_TABLES
@@ -135,7 +135,8 @@ def test_cancelled_sales_net_to_zero_and_the_books_stay_consistent(second):
     ]
     assert rows(total_mismatches(ledger)) == rows(number_gaps(ledger)) == []
     # The orphan line that the ledger started with was not adopted by a new invoice.
-    assert rows(dangling_links(ledger)) == [("invoice_line.invoice_id", 1, 1)]
+    dangling = link_integrity(ledger).where("dangling_rows > 0")
+    assert rows(dangling, "link dangling_rows") == [("invoice_line.invoice_id", 1)]
 
 
 def test_the_new_documents_show_in_both_stock_reports(second):

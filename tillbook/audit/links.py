@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import total
 from tillbook.functions.stock import has_done_line
 from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lookup
@@ -12,24 +13,28 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import LINKS_TO
 
 
-def dangling_links(ledger: Ledger) -> DataFrame:
-    """Every id that a link column names although no such row exists, and how many rows name it."""
+def link_integrity(ledger: Ledger) -> DataFrame:
+    """For each link column that has rows: how many are null, and how many name a missing row."""
 
-    def missing(target: str, columns: list[str]) -> DataFrame:
+    def resolved(target: str, columns: list[str]) -> DataFrame:
         named = (
             ledger[table].selectExpr(f"'{table}.{column}' AS link", f"{column} AS id")
             for table, column in (name.split(".") for name in columns)
         )
-        return (
-            union_all(*named)
-            .dropna()
-            .groupBy("link", "id")
-            .count()
-            .join(ledger[target], "id", "left_anti")
-            .selectExpr("link", "id AS missing_id", "count AS row_count")
-        )
+        existing = ledger[target].selectExpr("id", "true AS found")
+        return union_all(*named).groupBy("link", "id").count().join(existing, "id", "left")
 
-    return union_all(*(missing(target, columns) for target, columns in LINKS_TO.items()))
+    dangles = "id IS NOT NULL AND found IS NULL"
+    return (
+        union_all(*(resolved(target, columns) for target, columns in LINKS_TO.items()))
+        .groupBy("link")
+        .agg(
+            total("count", "bigint").alias("row_count"),
+            total("count", "bigint", where="id IS NULL").alias("null_rows"),
+            total("count", "bigint", where=dangles).alias("dangling_rows"),
+            F.expr(f"min(IF({dangles}, id, NULL)) AS first_missing_id"),
+        )
+    )
 
 
 def delivery_dropouts(ledger: Ledger) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.feed.bindings import bindings
 from tillbook.feed.records import KEY, sound
+from tillbook.functions.dates import EPOCH, epoch_micros
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import SEQUENCE, SLICE, Ordered
 from tillbook.session import ship_with_tasks
@@ -23,7 +24,6 @@ from tillbook.sources.ledger import Ledger
 
 ship_with_tasks(__name__)
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 # Stand-ins for missing times, in microseconds, with which a record is always accepted.
 NEVER_SYNCED, UNKNOWN_UPDATE = -(2**62), 2**62
 
@@ -33,13 +33,13 @@ def sync_decisions(ledger: Ledger, items: DataFrame) -> DataFrame:
     fetches = sound(items).selectExpr(
         *KEY,
         "response_id",
-        f"{_micros('ingest_ts')} AS fetched",
-        f"coalesce({_micros('updated_ts')}, {UNKNOWN_UPDATE}) AS updated",
+        f"{epoch_micros('ingest_ts')} AS fetched",
+        f"coalesce({epoch_micros('updated_ts')}, {UNKNOWN_UPDATE}) AS updated",
     )
     rows = lookup(fetches.distinct(), bindings(ledger, "item"), KEY).selectExpr(
         *fetches.columns,
         "ledger_id IS NOT NULL AS is_bound",
-        f"coalesce({_micros('sync_ts')}, {NEVER_SYNCED}) AS opening",
+        f"coalesce({epoch_micros('sync_ts')}, {NEVER_SYNCED}) AS opening",
     )
     ordered = Ordered.by(rows, ["fetched", "response_id"], per=KEY)
     decided = ordered.map_slices(
@@ -51,10 +51,6 @@ def sync_decisions(ledger: Ledger, items: DataFrame) -> DataFrame:
     return decided.selectExpr("response_id", *KEY, "action", sync_time)
 
 
-def _micros(time: str) -> str:
-    return f"timestampdiff(MICROSECOND, {EPOCH}, {time})"
-
-
 def _replay(
     carried: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import Expression, as_column
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+
+def epoch_micros(utc: str) -> str:
+    """SQL for the microseconds from 1970 to a UTC time.
+
+    ``timestampdiff`` and ``unix_micros`` would both read the time in the session's zone.
+    """
+    return f"CAST(CAST({utc} - {EPOCH} AS decimal(18,6)) * 1000000 AS bigint)"
+
 
 def timestamp(moment: datetime) -> Column:
     """A naive ``datetime`` as a literal without time zone."""

@@ -4,6 +4,8 @@ This is k-means started from equal groups by shipment count rather than from ran
 makes it repeatable, and never worse than that simple split.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def _refine(points: DataFrame, first_guess: Column, segments: int) -> list[Point
     means = F.array(*(F.round(F.avg(F.col("point")[a]), DIGITS) for a in range(len(COUNTS))))
     centres = [centre for _, centre in points.groupBy(first_guess).agg(means).collect()]
     spread = float("inf")
-    for _ in range(MAX_PASSES):
+    for passes in count(1):
         centres.sort()
         groups = (
             points.withColumn("nearest", _nearest(centres))
@@ -110,8 +112,7 @@ def _refine(points: DataFrame, first_guess: Column, segments: int) -> list[Point
         earlier, spread = spread, sum(group.spread for group in groups)
         outlier = max(group.farthest for group in groups)
         vacant = len(groups) < segments and outlier.distance > 10**-DIGITS
-        if not vacant and spread >= earlier * (1 - MIN_GAIN):
-            break
+        if not vacant and (passes >= MAX_PASSES or spread >= earlier * (1 - MIN_GAIN)):
+            return centres
         # A segment that lost all its points restarts at the one that fits worst.
         centres = [group.centre for group in groups] + ([outlier.point] if vacant else [])
-    return sorted(centres)

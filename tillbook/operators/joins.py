@@ -44,10 +44,20 @@ def upsert(target: DataFrame, changes: DataFrame, on: Keys, keep: Sequence[str]
     A change overwrites the columns it has, even with null, and leaves the others alone. Columns
     named in ``keep`` are set only when the change creates the row.
     """
-    keys = key_list(on)
+    return _apply_changes(target, changes, key_list(on), "full", keep)
+
+
+def update(target: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
+    """Like ``upsert``, but creates no rows. With few changes, ``target`` is then not shuffled."""
+    return _apply_changes(target, changes, key_list(on), "left", keep=())
+
+
+def _apply_changes(
+    target: DataFrame, changes: DataFrame, keys: list[str], how: str, keep: Sequence[str]
+) -> DataFrame:
     changed = [name for name in changes.columns if name not in keys]
     packed = changes.select(*keys, F.struct(*changed).alias("_change"))
-    merged = target.withColumn("_stored", F.lit(True)).join(packed, keys, "full")
+    merged = target.withColumn("_stored", F.lit(True)).join(packed, keys, how)
 
     def value(name: str) -> str:
         if name not in changed:

@@ -41,9 +41,9 @@ def delivery_report_dropouts(spark: SparkSession, data_folder: str) -> DataFrame
     return links.delivery_dropouts(Ledger.open(spark, data_folder))
 
 
-def dangling_link_audit(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Ids that rows point at although the ledger has no such row."""
-    return links.dangling_links(Ledger.open(spark, data_folder))
+def link_integrity_audit(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How often each link between the ledger's tables is empty or leads nowhere."""
+    return links.link_integrity(Ledger.open(spark, data_folder))
 
 
 def origin_link_audit(spark: SparkSession, data_folder: str) -> DataFrame:

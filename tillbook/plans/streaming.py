@@ -64,8 +64,7 @@ def store_shipments_stream(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_folder: str, table: Table) -> DataFrame:
-    rows = table.read(spark, table.path_in(data_folder))
-    return replayed_stream(rows, table, scratch_folder(spark, "landing"), BATCHES)
+    return replayed_stream(spark, table, table.path_in(data_folder), BATCHES)
 
 
 def _output(spark: SparkSession) -> str:

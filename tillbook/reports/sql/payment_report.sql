@@ -9,6 +9,7 @@ selected AS (
   WHERE payment_id IN (
     SELECT payment_id FROM seeds
     UNION
-    SELECT payment_id FROM settled WHERE raw.refund_invoice_id IN (SELECT invoice_id FROM seeds))
+    SELECT payment_id FROM invoice_payment JOIN invoice ON id = invoice_id
+    WHERE refund_invoice_id IN (SELECT invoice_id FROM seeds))
 )
 SELECT * FROM @payment_report_rows

@@ -86,28 +86,29 @@ class ShopApi:
         """
         schema = StructType.fromDDL(FEED_RESPONSE.schema)
         spread = requests.repartition(self.connections, "id").sortWithinPartitions("id")
-        return spread.mapInArrow(partial(self._call_batches, to_arrow_schema(schema)), schema)
-
-    def _call_batches(
-        self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            responses = [row for request in batch.to_pylist() for row in self._attempts(request)]
-            yield pa.RecordBatch.from_pylist(responses, schema)
-
-    def _attempts(self, request: dict) -> Iterator[dict]:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            # Taken before the call, so that a change made during it does not look imported.
-            started = datetime.now(UTC).replace(tzinfo=None)
-            status, body = self.fetch(
-                request["backend_id"], request["path"], dict(request["parameters"])
-            )
-            outcome = {"ingest_ts": started, "http_status": status, "body": body}
-            yield request | outcome | {"id": request["id"] + attempt}
-            if not _worth_retrying(status, body):
-                return
+        waits = [0, *(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1))]
+        calls = partial(_call_batches, self.fetch, waits, to_arrow_schema(schema))
+        return spread.mapInArrow(calls, schema)
+
+
+def _call_batches(
+    fetch: Fetch, waits: list[float], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [row for request in batch.to_pylist() for row in _attempts(fetch, waits, request)]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _attempts(fetch: Fetch, waits: list[float], request: dict) -> Iterator[dict]:
+    for attempt, wait in enumerate(waits):
+        time.sleep(wait)
+        # Taken before the call, so that a change made during it does not look imported.
+        started = datetime.now(UTC).replace(tzinfo=None)
+        status, body = fetch(request["backend_id"], request["path"], dict(request["parameters"]))
+        outcome = {"ingest_ts": started, "http_status": status, "body": body}
+        yield request | outcome | {"id": request["id"] + attempt}
+        if not _worth_retrying(status, body):
+            return
 
 
 def _worth_retrying(status: int, body: str | None) -> bool:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any, Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.joins import upsert
+from tillbook.operators import joins
 from tillbook.session import concurrently
 from tillbook.sources.manifests import commit_manifest, latest_manifest
 from tillbook.sources.tables import Table
@@ -65,6 +65,7 @@ class Snapshot:
         self,
         *,
         append: Rows | None = None,
+        update: Rows | None = None,
         merge: Rows | None = None,
         replace: Rows | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -73,12 +74,18 @@ class Snapshot:
 
         Args:
             append: new rows. Columns they lack are null.
-            merge: changes by key, which overwrite only the columns they have. Only the files
-                that hold one of their keys are rewritten.
+            update: changes to stored rows by key, which overwrite only the columns they have.
+                Only the files that hold one of their keys are rewritten.
+            merge: like ``update``, but a change with a new key is added.
             replace: whole new contents.
             notes: facts to add or overwrite.
         """
-        kinds = {self._replace: replace, self._merge: merge, self._append: append}
+        kinds = {
+            self._replace: replace,
+            partial(self._rewrite, joins.update): update,
+            partial(self._rewrite, joins.upsert): merge,
+            self._append: append,
+        }
         writes = (
             partial(write, table, rows)
             for write, changes in kinds.items()
@@ -132,13 +139,14 @@ class Snapshot:
     def _replace(self, table: Table, rows: DataFrame) -> Self:
         return self._write(table, rows, beside=[])
 
-    def _merge(self, table: Table, changes: DataFrame) -> Self:
+    def _rewrite(self, apply: Callable[..., DataFrame], table: Table, changes: DataFrame) -> Self:
         changes = table.conform(changes, fill=False)
         touched = self._files_holding(table, changes)
-        if touched:
-            changes = upsert(table.read(self.spark, *sorted(touched)), changes, table.key)
-        untouched = [path for path in self.files.get(table.name, []) if path not in touched]
-        return self._write(table, changes, beside=untouched)
+        if not touched:
+            return self if apply is joins.update else self._append(table, changes)
+        rows = apply(table.read(self.spark, *sorted(touched)), changes, table.key)
+        untouched = [path for path in self.files[table.name] if path not in touched]
+        return self._write(table, rows, beside=untouched)
 
     def _files_holding(self, table: Table, keys: DataFrame) -> set[str]:
         if not self.files.get(table.name):

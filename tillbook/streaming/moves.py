@@ -1,10 +1,10 @@
 """Streams over stock moves. Every move must land once, when it is done."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import total
-from tillbook.functions.dates import to_local
+from tillbook.functions.dates import epoch_micros, to_local
 from tillbook.functions.stock import QUANTITY_TOTAL, done_quantity
 from tillbook.settings import DEFAULT_SETTINGS, Settings
 from tillbook.sources.snapshot import Snapshot
@@ -60,8 +60,15 @@ def match_returns(moves: DataFrame, folder: str, return_period_hours: int = 720)
     """
     period = f"INTERVAL {return_period_hours} HOURS"
 
+    def period_of(time: str) -> Column:
+        return F.expr(f"{epoch_micros(time)} DIV {return_period_hours * 3_600_000_000}")
+
     def pairs(returns: DataFrame, shipments: DataFrame) -> DataFrame:
-        matched = returns.join(shipments, list(MATCH_KEY))
+        # A return is only compared with the shipments of its own period and the one before.
+        reach = F.explode(F.array(period_of("returned_ts"), period_of("returned_ts") - 1))
+        matched = returns.withColumn("period", reach).join(
+            shipments.withColumn("period", period_of("shipped_ts")), [*MATCH_KEY, "period"]
+        )
         return matched.where(f"returned_ts BETWEEN shipped_ts AND shipped_ts + {period}")
 
     def match(stored: Snapshot, batch: DataFrame) -> Snapshot:

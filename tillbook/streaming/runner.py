@@ -8,7 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import materialize
+from tillbook.functions.dates import epoch_micros
+from tillbook.session import materialize, scratch_folder
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import Table
 
@@ -29,22 +30,27 @@ def landed_stream(
     return spark.readStream.schema(table.schema).options(**limits).parquet(folder)
 
 
-def replayed_stream(rows: DataFrame, table: Table, folder: str, batches: int) -> DataFrame:
-    """Backfill: land a stored table in the new ``folder`` and stream it in about ``batches``."""
-    spark = rows.sparkSession
-    files_per_batch = math.ceil(rows.rdd.getNumPartitions() / batches) or 1
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return landed_stream(spark, table, folder, files_per_batch)
+def replayed_stream(spark: SparkSession, table: Table, path: str, batches: int) -> DataFrame:
+    """Backfill: a stored table as a stream of about ``batches`` batches, in no particular order.
+
+    A table is streamed where it lies, unless it has too few files and must first be split.
+    """
+    rows = table.read(spark, path)
+    files = len(rows.inputFiles())
+    if files < batches:
+        path, files = scratch_folder(spark, "replay"), max(rows.rdd.getNumPartitions(), batches)
+        rows.repartition(files).write.parquet(path)
+    return landed_stream(spark, table, path, math.ceil(files / batches))
 
 
 def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """Cut rows into consecutive periods of about equal size, for a backfill that needs order."""
-    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
-    shares = [part / parts for part in range(1, parts + 1)]
-    ends = sorted(set(rows.select(F.percentile_approx(second, shares)).first()[0] or ()))
+    moment = F.expr(epoch_micros(time))
+    shares = [part / parts for part in range(1, parts)]
+    cuts = sorted(set(rows.select(F.percentile_approx(moment, shares)).first()[0] or ()))
     return [
-        rows.where(second <= end if start is None else (second > start) & (second <= end))
-        for start, end in pairwise([None, *ends])
+        rows.where((moment > start) & (moment <= end))
+        for start, end in pairwise([-(2**62), *cuts, 2**62])
     ]
 
 

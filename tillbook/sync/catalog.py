@@ -80,10 +80,8 @@ def import_products(ledger: Ledger, records: DataFrame, force: bool = False) ->
         *values, *KEY, "template_id", "'unit' AS uom", "true AS purchase_ok"
     )
     staged = ledger.stage(
-        merge={
-            PRODUCT: _last_rewrites(ledger, rewrites).selectExpr(*values, *KEY),
-            BINDINGS["item"]: rewrites.unionByName(created.drop("identity")),
-        },
+        update={PRODUCT: _last_rewrites(ledger, rewrites).selectExpr(*values, *KEY)},
+        merge={BINDINGS["item"]: rewrites.unionByName(created.drop("identity"))},
         append={PRODUCT: new_products, QUARANTINE: new_rejects(ledger, records)},
         notes=ids.notes,
     )
