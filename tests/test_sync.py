@@ -169,6 +169,12 @@ def test_new_ids_do_not_depend_on_row_order_and_a_stale_fetch_changes_nothing(
     assert sorted_rows(one["partner"], "id") == [(id,) for id in range(1, 41)]
 
 
+def test_ids_start_at_one_in_an_empty_ledger(make_ledger, make_feed, tmp_path):
+    empty = make_ledger(partner=[], ledger_setup=[]).branch(str(tmp_path))
+    ledger = sync_suppliers(empty, make_feed(supplier_record(1, 50))).ledger
+    assert rows(ledger["partner"], "id ref") == [(1, "S50_P")]
+
+
 def test_items_with_one_code_share_a_product_and_unmapped_columns_stay(
     make_ledger, make_feed, tmp_path
 ):

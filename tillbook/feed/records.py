@@ -156,7 +156,7 @@ def rejects(*checked: DataFrame) -> DataFrame:
 
 def new_rejects(snapshot: Snapshot, *checked: DataFrame) -> DataFrame:
     """The rejects that are not yet in the snapshot's quarantine."""
-    return lacking(rejects(*checked), snapshot.read(QUARANTINE), "response_id")
+    return lacking(rejects(*checked), snapshot.read(QUARANTINE), QUARANTINE.key)
 
 
 def validate_feed(

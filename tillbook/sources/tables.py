@@ -291,7 +291,9 @@ BINDINGS = {
 
 # Responses that could not be used, kept whole so that they can be looked at and tried again.
 QUARANTINE = Table(
-    "quarantine", {"response_id": ID, **RESPONSE_FIELDS, "reason": TEXT}, key=("response_id",)
+    "quarantine",
+    {"response_id": ID, **RESPONSE_FIELDS, "reason": TEXT},
+    key=("response_id", "reason"),
 )
 
 DUMP_TABLES = (

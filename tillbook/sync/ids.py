@@ -103,4 +103,5 @@ def _highest_in_use(ledger: Ledger, spaces: Sequence[IdSpace]) -> dict[str, int]
 
     names = [space.name for space in spaces]
     tables = sorted({table for space in spaces for table, _ in space.uses})
-    return dict(zip(names, union_all(*map(in_use, tables)).groupBy().max().first()))
+    found = union_all(*map(in_use, tables)).groupBy().max().first()
+    return {name: highest or 0 for name, highest in zip(names, found)}
