@@ -69,7 +69,9 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Import a feed folder into a ledger and derive all documents."""
-    outcome = run_sync(spark, args.feed, args.ledger, args.run_time, args.backends, args.settings)
+    outcome = run_sync(
+        spark, args.feed, args.ledger, args.run_time, args.backends, args.settings, args.catch_up
+    )
     outcome.rows.groupBy("entity", "action").count().orderBy("entity", "action").show()
 
 
@@ -145,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = command("sync", _sync, "feed", "ledger")
     sync.add_argument("--backends", type=int, nargs="+", default=(), metavar="ID")
+    sync.add_argument("--catch-up", action="store_true", help="also book and reverse older sales")
     sync_new = command("sync-new", _sync_new, "feed", "ledger")
     for importer in (sync, sync_new):
         importer.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC).isoformat())

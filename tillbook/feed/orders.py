@@ -117,8 +117,16 @@ def resolved_order_lines(ledger: Ledger, records: DataFrame) -> DataFrame:
     whole = lines.groupBy(*KEY).agg(F.expr("every(product_id IS NOT NULL) AS all_bound"))
     return lookup(lines, whole, KEY, "inner").select(
         *KEY,
-        *("line_no", "line_number", "name", "quantity", "price_unit", "cost"),
-        *("product_id", "uom", "sale_id", "all_bound"),
+        "line_no",
+        "line_number",
+        "name",
+        "quantity",
+        "price_unit",
+        "cost",
+        "product_id",
+        "uom",
+        "sale_id",
+        "all_bound",
     )
 
 

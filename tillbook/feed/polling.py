@@ -154,7 +154,11 @@ def _changed_since(local_time: datetime) -> str:
 
 def _page_requests(runs: DataFrame, reach: int) -> DataFrame:
     return runs.withColumn("page", F.expr(f"explode(sequence(1, {reach}))")).selectExpr(
-        *("run_id", "backend_id", "entity", "page", "path"),
+        "run_id",
+        "backend_id",
+        "entity",
+        "page",
+        "path",
         "CAST(NULL AS string) AS external_id",
         "map_concat(listing, map('page', string(page))) AS parameters",
     )
@@ -163,7 +167,10 @@ def _page_requests(runs: DataFrame, reach: int) -> DataFrame:
 def _record_requests(runs: DataFrame, pages: DataFrame) -> DataFrame:
     listed = listed_ids(pages).select("run_id", "external_id").dropna().distinct()
     return listed.join(runs, "run_id").selectExpr(
-        *("run_id", "backend_id", "entity", "external_id"),
+        "run_id",
+        "backend_id",
+        "entity",
+        "external_id",
         "CAST(NULL AS int) AS page",
         "concat(path, '/', external_id) AS path",
         "record AS parameters",

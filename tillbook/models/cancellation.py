@@ -54,7 +54,10 @@ def order_features(ledger: Ledger) -> DataFrame:
         sales.join(baskets, "sale_id", "left")
         .withColumn("ordered_at", to_local("date_order", ledger.settings.time_zone))
         .selectExpr(
-            *("sale_id", "is_cancelled", "ordered_at", "journal_id"),
+            "sale_id",
+            "is_cancelled",
+            "ordered_at",
+            "journal_id",
             *(f"{value} AS {name}" for name, value in FEATURES.items()),
         )
     )

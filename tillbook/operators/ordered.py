@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import Expression, as_column
 from tillbook.operators.joins import Keys, key_list
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, materialize
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
@@ -99,7 +99,7 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Sorted rows, one slice per partition.
+    """Rows that know their place in a sort.
 
     Attributes:
         sliced: the rows, each with its slice and an increasing sequence number.
@@ -107,7 +107,7 @@ class Ordered:
         count: how many rows were sorted.
         shifts: per slice, what turns a sequence number into a position.
         split_groups: hashes of the groups that cross a cut, at most one per slice.
-        is_clustered: whether Spark knows that a partition is a slice, and needs no shuffle.
+        is_clustered: whether each partition of ``sliced`` is already one slice.
     """
 
     sliced: DataFrame
@@ -118,13 +118,19 @@ class Ordered:
     is_clustered: bool = False
 
     @classmethod
-    def by(cls, rows: DataFrame, order: Sequence[Column | str], per: Keys = ()) -> Ordered:
+    def by(
+        cls,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        per: Keys = (),
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> Ordered:
         """Sort ``rows`` within the groups ``per``. The order must leave no ties.
 
-        Spark draws the cuts from a sample, so the sorted rows are stored to fix them.
+        Spark draws the cuts from a sample, so the sorted rows go through ``store`` to fix them.
         """
         keys = key_list(per)
-        sliced = checkpoint(
+        sliced = store(
             rows.orderBy(*keys, *order).selectExpr(
                 "*",
                 f"spark_partition_id() AS {SLICE}",
@@ -148,7 +154,7 @@ class Ordered:
 
     @property
     def rows(self) -> DataFrame:
-        """The rows in order, without the bookkeeping columns."""
+        """The rows without the bookkeeping columns."""
         return self.sliced.drop(SLICE, SEQUENCE)
 
     def numbered(self, name: str) -> Ordered:
@@ -173,11 +179,8 @@ class Ordered:
     def scan(self, **measures: Measure) -> Ordered:
         """Add one column per measure, worked out over each group in order."""
         window = Window.partitionBy(SLICE, *self.keys).orderBy(SEQUENCE)
-        rows = self.sliced
-        if not self.is_clustered:
-            # Each slice goes to one task whole, so this shuffle has one block per slice.
-            rows = rows.repartitionById(len(self.shifts) + 1, SLICE)
-        scanned = rows.withColumns({name: m.inside(window) for name, m in measures.items()})
+        inside = {name: measure.inside(window) for name, measure in measures.items()}
+        scanned = self._slice_per_task().withColumns(inside)
 
         if self.split_groups:
             scanned = scanned.withColumn("_group", self._group()).join(
@@ -197,9 +200,15 @@ class Ordered:
         schema: StructType | str,
     ) -> DataFrame:
         """Stream each slice in order through ``function``, as Arrow batches of ``columns``."""
-        in_order = self.sliced.sortWithinPartitions(SEQUENCE).select(SLICE, *columns)
+        in_order = self._slice_per_task().sortWithinPartitions(SEQUENCE).select(SLICE, *columns)
         return in_order.mapInArrow(function, schema)
 
+    def _slice_per_task(self) -> DataFrame:
+        """A cheap shuffle, if any: each slice moves to its task whole."""
+        if self.is_clustered:
+            return self.sliced
+        return self.sliced.repartitionById(len(self.shifts) + 1, SLICE)
+
     def _group(self) -> Column:
         """The keys as one value that joins even where they are null."""
         return F.struct(*self.keys) if self.keys else F.lit(0)
@@ -221,5 +230,5 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort ``rows`` and count them from 1 in a column called ``name``."""
-    return Ordered.by(rows, order).numbered(name).rows
+    """Count ``rows`` from 1 in a column called ``name``, and return them in that order."""
+    return Ordered.by(rows, order, store=checkpoint).numbered(name).rows

@@ -38,14 +38,23 @@ def synced_ledger_reports(spark: SparkSession, data_folder: str) -> DataFrame:
 
     The result has the columns that both reports share, told apart by ``report``.
     """
-    ledger = booking.book_sales(working_ledger(spark, data_folder), RUN_TIME).ledger
-    ledger = run.sync_feed(ledger, landed_responses(spark, data_folder), RUN_TIME).publish().ledger
+    ledger, responses = working_ledger(spark, data_folder), landed_responses(spark, data_folder)
+    ledger = run.sync_feed(ledger, responses, RUN_TIME, catch_up=True).publish().ledger
 
     def report(name: str, request: DeliveryRequest | ReceiptRequest) -> DataFrame:
         return export_report(ledger, request, scratch_folder(spark, name)).selectExpr(
             f"'{name}' AS report",
-            *("row_no", "move_id", "order_number", "shop_code", "invoice_flag", "product_code"),
-            *("quantity", "amount_jpy", "tax_amount_jpy", "invoice_number", "status"),
+            "row_no",
+            "move_id",
+            "order_number",
+            "shop_code",
+            "invoice_flag",
+            "product_code",
+            "quantity",
+            "amount_jpy",
+            "tax_amount_jpy",
+            "invoice_number",
+            "status",
         )
 
     deliveries, receipts = concurrently(
@@ -72,7 +81,12 @@ def supplier_import(spark: SparkSession, data_folder: str) -> DataFrame:
         "partner_id",
         *KEY,
         "IF(partner_id IS NULL, 'created', coalesce(action, 'kept')) AS action",
-        *("ref", "name", "company_type", "is_supplier", "is_customer", "sync_ts"),
+        "ref",
+        "name",
+        "company_type",
+        "is_supplier",
+        "is_customer",
+        "sync_ts",
     )
 
 
@@ -91,7 +105,11 @@ def product_forced_reimport(spark: SparkSession, data_folder: str) -> DataFrame:
     return after.products.join(rewritten, "product_id", "left").selectExpr(
         "product_id",
         "rewritten IS NOT NULL AS rewritten",
-        *("template_id", "uom", *catalog.ITEM_FIELDS, "sync_ts", "invoice_policy"),
+        "template_id",
+        "uom",
+        *catalog.ITEM_FIELDS,
+        "sync_ts",
+        "invoice_policy",
         "array_join(routes, ',') AS route_names",
     )
 
@@ -103,8 +121,16 @@ def order_import(spark: SparkSession, data_folder: str) -> DataFrame:
     imported.ledger.publish()
     return imported.sales.select(
         *KEY,
-        *("name", "partner_id", "journal_id", "workflow_id", "send_ts", "created_on"),
-        *("cancel_ts", "is_cancelled", "line_count", "goods_amount"),
+        "name",
+        "partner_id",
+        "journal_id",
+        "workflow_id",
+        "send_ts",
+        "created_on",
+        "cancel_ts",
+        "is_cancelled",
+        "line_count",
+        "goods_amount",
     )
 
 
@@ -136,16 +162,31 @@ def order_booking(spark: SparkSession, data_folder: str) -> DataFrame:
 def derive_purchases(spark: SparkSession, data_folder: str) -> DataFrame:
     """Book the shops' draft sales, and return the new purchase lines."""
     return _book(spark, data_folder).lines.select(
-        *("sale_line_id", "sale_id", "vendor_id", "purchase_name", "origin", "date_planned"),
-        *("line_no", "product_id", "quantity", "price_unit"),
+        "sale_line_id",
+        "sale_id",
+        "vendor_id",
+        "purchase_name",
+        "origin",
+        "date_planned",
+        "line_no",
+        "product_id",
+        "quantity",
+        "price_unit",
     )
 
 
 def derive_vendor_bills(spark: SparkSession, data_folder: str) -> DataFrame:
     """Book the shops' draft sales, and return the new vendor bills."""
     return booking.vendor_bills(_book(spark, data_folder).purchases).select(
-        *("sale_id", "vendor_id", "type", "state", "origin"),
-        *("line_count", "amount_untaxed", "amount_tax", "amount_total"),
+        "sale_id",
+        "vendor_id",
+        "type",
+        "state",
+        "origin",
+        "line_count",
+        "amount_untaxed",
+        "amount_tax",
+        "amount_total",
     )
 
 
@@ -169,20 +210,39 @@ def order_cancellation(spark: SparkSession, data_folder: str) -> DataFrame:
 def derive_returns(spark: SparkSession, data_folder: str) -> DataFrame:
     """Add the return moves that cancelled sales still lack, and return them."""
     ledger = working_ledger(spark, data_folder)
-    returns = cancellation.return_goods(ledger, cancellation.cancelled_sales(ledger)).publish()
+    returns = cancellation.return_goods(ledger, _cancelled_orders(ledger)).publish()
     return returns.rows.select(
-        *("source_move_id", "sale_id", "reverses_id", "direction", "scheduled_ts", "quantity"),
-        *("product_id", "partner_id", "group_id", "sale_line_id", "purchase_line_id"),
+        "source_move_id",
+        "sale_id",
+        "reverses_id",
+        "direction",
+        "scheduled_ts",
+        "quantity",
+        "product_id",
+        "partner_id",
+        "group_id",
+        "sale_line_id",
+        "purchase_line_id",
     )
 
 
 def derive_credit_notes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Add the credit notes that cancelled sales still lack, and return their lines."""
     ledger = working_ledger(spark, data_folder)
-    credits = cancellation.credit_invoices(ledger, cancellation.cancelled_sales(ledger), RUN_TIME)
+    credits = cancellation.credit_invoices(ledger, _cancelled_orders(ledger), RUN_TIME)
     return credits.publish().rows.select(
-        *("source_line_id", "refund_invoice_id", "type", "origin", "date_invoice", "partner_id"),
-        *("currency", "amount_total", "product_id", "quantity", "price_subtotal", "price_total"),
+        "source_line_id",
+        "refund_invoice_id",
+        "type",
+        "origin",
+        "date_invoice",
+        "partner_id",
+        "currency",
+        "amount_total",
+        "product_id",
+        "quantity",
+        "price_subtotal",
+        "price_total",
     )
 
 
@@ -190,3 +250,7 @@ def _book(spark: SparkSession, data_folder: str) -> booking.Booking:
     booked = booking.book_sales(working_ledger(spark, data_folder), RUN_TIME)
     booked.ledger.publish()
     return booked
+
+
+def _cancelled_orders(ledger: Ledger) -> DataFrame:
+    return cancellation.affected_orders(ledger, cancellation.cancelled_sales(ledger))

@@ -51,9 +51,20 @@ VENDOR_BILL_SERIES = number_series("AUTO-VB")
 CREDIT_NOTE_SERIES = number_series("AUTO-CN")
 
 ALL_ID_SPACES = (
-    *(PARTNER_IDS, PRODUCT_IDS, TEMPLATE_IDS, SUPPLIER_INFO_IDS, ORDER_IDS, ORDER_LINE_IDS),
-    *(MOVE_IDS, PICKING_IDS, GROUP_IDS, INVOICE_IDS, INVOICE_LINE_IDS),
-    *(CUSTOMER_INVOICE_SERIES, VENDOR_BILL_SERIES, CREDIT_NOTE_SERIES),
+    PARTNER_IDS,
+    PRODUCT_IDS,
+    TEMPLATE_IDS,
+    SUPPLIER_INFO_IDS,
+    ORDER_IDS,
+    ORDER_LINE_IDS,
+    MOVE_IDS,
+    PICKING_IDS,
+    GROUP_IDS,
+    INVOICE_IDS,
+    INVOICE_LINE_IDS,
+    CUSTOMER_INVOICE_SERIES,
+    VENDOR_BILL_SERIES,
+    CREDIT_NOTE_SERIES,
 )
 
 
