@@ -67,6 +67,16 @@ def test_a_dump_is_never_written_to(spark, make_ledger):
         make_ledger().stage(append={PARTNER: spark.sql("SELECT 2 AS id")})
 
 
+def test_a_branch_needs_files_that_hold_all_their_columns(spark, tmp_path):
+    dump, branch = str(tmp_path / "dump"), str(tmp_path / "branch")
+    with pytest.raises(FileNotFoundError):
+        Ledger.open(spark, dump).branch(branch)
+    spark.sql("SELECT 1L AS id, 'A' AS ref").write.partitionBy("ref").parquet(PARTNER.path_in(dump))
+    assert rows(Ledger.open(spark, dump)["partner"], "id ref") == [(1, "A")]
+    with pytest.raises(ValueError, match="folder names"):
+        Ledger.open(spark, dump).branch(branch)
+
+
 def test_a_failed_load_leaves_the_previous_version_readable(spark, tmp_path):
     folder = str(tmp_path / "ledger")
     good = read_dump(spark, write_dump(tmp_path / "good"))

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = [_merges(edges)]
-    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
+    while not (edges := materialize(_merged_edges(edges, merges[-1]))).isEmpty():
         merges.append(_merges(edges))
 
     labels = merges.pop()
@@ -40,7 +40,7 @@ def _merges(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.expr("min_by(candidate, xxhash64(candidate)) AS component"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in "ab":
         moved = lookup(edges.withColumnRenamed(end, "node"), merges, "node", "inner")
         edges = moved.drop("node").withColumnRenamed("component", end)

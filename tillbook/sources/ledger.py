@@ -39,15 +39,18 @@ class Ledger(Snapshot):
         return replace(ledger, folder=None, files=dump)
 
     def branch(self, folder: str) -> Ledger:
-        """Publish this state as the first version of a new ledger, sharing its files."""
-        files = {
-            name: list_files(self[name])
-            for name, paths in self.files.items()
-            if paths and exists(self.spark, paths[0])
-        }
-        for name, paths in files.items():
-            if any(f"/{column}=" in paths[0] for column in LEDGER_TABLES[name].columns if paths):
-                raise ValueError(f"{name} keeps columns in folder names; load the dump instead")
+        """Publish this state as the first version of a new ledger, sharing its files.
+
+        Unlike a load this copies and checks nothing, and a table that a dump lacks starts empty.
+        """
+        files = {}
+        for name, paths in self.files.items():
+            if paths and exists(self.spark, paths[0]):
+                files[name] = list_files(self[name])
+                if any("=" in path.rsplit("/", 2)[1] for path in files[name]):
+                    raise ValueError(f"{name} keeps columns in folder names; load it instead")
+        if not files:
+            raise FileNotFoundError("there is no ledger or dump to branch from")
         return replace(self, folder=folder, version=0, files=files).publish()
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Snapshot:
 
     def latest(self) -> Self:
         """What has been published in this snapshot's folder by now."""
-        version, manifest = latest_manifest(self.spark, self._own_folder())
+        version, manifest = latest_manifest(self.spark, self.writable_folder)
         files, notes = manifest.get("files", {}), manifest.get("notes", {})
         return dataclasses.replace(self, version=version, files=files, notes=notes)
 
@@ -119,16 +119,18 @@ class Snapshot:
     def publish(self) -> Self:
         """Make this state the folder's next version."""
         manifest = {"files": self.files, "notes": self.notes}
-        commit_manifest(self.spark, self._own_folder(), self.version + 1, manifest)
+        commit_manifest(self.spark, self.writable_folder, self.version + 1, manifest)
         return dataclasses.replace(self, version=self.version + 1)
 
-    def _own_folder(self) -> str:
+    @property
+    def writable_folder(self) -> str:
+        """The snapshot's own folder, which a dump does not have."""
         if self.folder is None:
             raise ValueError("a dump is read-only; load or branch it into a folder of its own")
         return self.folder
 
     def _write(self, table: Table, rows: DataFrame, beside: list[str]) -> Self:
-        path = f"{self._own_folder()}/{table.name}/{uuid.uuid4().hex}"
+        path = f"{self.writable_folder}/{table.name}/{uuid.uuid4().hex}"
         table.conform(rows).write.parquet(path)
         paths = beside + list_files(table.read(self.spark, path))
         return dataclasses.replace(self, files={**self.files, table.name: paths})

@@ -84,7 +84,7 @@ def run_available[S: Snapshot](
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{state.folder}/_progress/{name}")
+        .option("checkpointLocation", f"{state.writable_folder}/_progress/{name}")
         .trigger(availableNow=True)
     )
     with _defaults(spark, STATE_ON_DISK):
