@@ -3,8 +3,6 @@
 import random
 from datetime import date
 
-import pytest
-
 from tests.books import write_dump
 from tests.support import duck, sorted_rows
 from tillbook import Ledger
@@ -31,15 +29,13 @@ def one_by_one(folder: str) -> list[tuple]:
     return sorted(result)
 
 
-@pytest.fixture(scope="module")
-def tangle(tmp_path_factory):
-    """A payment on thirty invoices, an invoice with twenty payments, a chain and small clusters."""
+def test_a_tangle_spread_over_many_slices_gives_the_sequential_result(spark, spread_out, tmp_path):
+    """A payment on thirty invoices, an invoice with twenty payments, and small clusters."""
     chance = random.Random(5)
     links = {(invoice, 10) for invoice in range(30)} | {(3, payment) for payment in range(20)}
-    links |= {(29 + step + ahead, 20 + step) for step in range(4) for ahead in (0, 1)}
     links |= {(invoice, invoice // 2 + 10) for invoice in range(40, 50)} | {(999, 1), (1, 999)}
-    return write_dump(
-        tmp_path_factory.mktemp("dump"),
+    folder = write_dump(
+        tmp_path,
         invoice=[
             {
                 "id": id,
@@ -59,12 +55,20 @@ def tangle(tmp_path_factory):
         ],
         invoice_payment=[{"invoice_id": i, "payment_id": p} for i, p in links],
     )
+    assert sorted_rows(allocate_payments(Ledger.open(spark, folder))) == one_by_one(folder)
 
 
-@pytest.mark.parametrize("max_links_per_task", [1000, 5])
-def test_both_ways_of_settling_give_the_sequential_result(spark, tangle, max_links_per_task):
-    allocated = allocate_payments(Ledger.open(spark, tangle), max_links_per_task)
-    assert sorted_rows(allocated) == one_by_one(tangle)
+def test_an_overpayment_ripples_down_a_chain_of_any_length(spark, spread_out, tmp_path):
+    steps = range(2000)
+    folder = write_dump(
+        tmp_path,
+        invoice=[{"id": id, "amount_total": 100} for id in steps],
+        payment=[{"id": id, "amount": 100 if id else 130} for id in steps],
+        invoice_payment=[
+            {"payment_id": id, "invoice_id": id + ahead} for id in steps for ahead in (0, 1)
+        ],
+    )
+    assert sorted_rows(allocate_payments(Ledger.open(spark, folder))) == one_by_one(folder)
 
 
 def test_the_sample_ledger_is_allocated_as_one_loop_would(spark, data_folder):

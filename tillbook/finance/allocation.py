@@ -1,57 +1,56 @@
 """Splitting shared payments over their invoices, oldest first, to get true balances.
 
 Payments apply one after another, and what one can give an invoice depends on all earlier payments
-reachable through shared invoices. Unconnected clusters do not affect each other, so each cluster
-of a checked size is simply worked through by one task. Larger ones are solved across all executors
-by alternating running sums, which take more passes but no task more than a slice.
+reachable through shared invoices. Unconnected clusters do not affect each other, so the links are
+sorted by cluster and time, and each slice is worked through in its own task.
+
+A cluster that crosses slices is worked through again, each slice starting from what the earlier
+ones left in the previous pass, until those balances stop changing. Every pass puts at least one
+more slice right, and a payment or invoice with very many links is passed along all slices at once.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.finance.settlements import INBOUND, INVOICE_NODE, PAYMENT_NODE
 from tillbook.functions.money import MONEY
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import Ordered, running_sum
+from tillbook.operators.ordered import SEQUENCE, SLICE, Ordered
 from tillbook.session import materialize, ship_with_tasks
 from tillbook.sources.ledger import Ledger
 
 ship_with_tasks(__name__)
 
-PAYMENT_ORDER = ["payment_date", "create_ts", "payment_id"]
-INVOICE_ORDER = ["is_undated", "date_invoice", "invoice_id"]
-
-# Per link, in cents: what the invoice still owes and the payment still offers just before it.
-BEFORE_LINK = ["payment_id", "invoice_id", "owed", "offered"]
+# All amounts are in cents. Each link has its payment's and its invoice's whole amounts (``paid``,
+# ``billed``), what is left of them when its slice starts (``*_at_start``), and what is left just
+# before the link itself (``offered``, ``owed``).
+LINK = [SEQUENCE, "payment_id", "invoice_id", "paid", "billed"]
+STARTS = ["offered_at_start", "owed_at_start"]
+BALANCES = ["offered", "owed"]
 
 
-def allocate_payments(ledger: Ledger, max_links_per_task: int = 1_000_000) -> DataFrame:
-    """What each customer payment gives each of its invoices, and what both have left after it.
-
-    Args:
-        max_links_per_task: the largest cluster that one task works through. Any value gives the
-            same result.
-    """
+def allocate_payments(ledger: Ledger) -> DataFrame:
+    """What each customer payment gives each of its invoices, and what both have left after it."""
     links = materialize(_eligible_links(ledger))
     clusters = connected_components(links.selectExpr(INVOICE_NODE, PAYMENT_NODE))
-    links = lookup(links.withColumn("node", F.expr(INVOICE_NODE)), clusters, "node", "inner")
-    oversized = materialize(
-        links.groupBy("component").count().where(F.col("count") > max_links_per_task)
-    )
-    if oversized.isEmpty():
-        balances = _settle_in_tasks(links)
-    else:
-        small, large = (lookup(links, oversized, "component", how) for how in ("anti", "semi"))
-        balances = _settle_in_tasks(small).unionByName(_settle_by_running_sums(large))
+    ordered = Ordered.by(
+        lookup(links.withColumn("node", F.expr(INVOICE_NODE)), clusters, "node", "inner"),
+        ["payment_date", "create_ts", "payment_id", F.asc_nulls_last("date_invoice"), "invoice_id"],
+        per="component",
+    ).with_columns(offered_at_start="paid", owed_at_start="billed")
+
+    settled = _settle(ordered.not_crossing())
+    if ordered.split_groups:
+        settled = settled.unionByName(_settle_across_slices(ordered.crossing()))
 
     def money(cents: str, name: str) -> str:
         return f"CAST(CAST({cents} AS decimal(18,0)) / 100 AS {MONEY}) AS {name}"
 
-    return balances.selectExpr(
+    return settled.selectExpr(
         "payment_id",
         "invoice_id",
         money("least(owed, offered)", "allocated"),
@@ -62,64 +61,59 @@ def allocate_payments(ledger: Ledger, max_links_per_task: int = 1_000_000) -> Da
 
 def _eligible_links(ledger: Ledger) -> DataFrame:
     payments = ledger.posted_payments.where(f"{INBOUND} AND amount > 0").selectExpr(
-        *PAYMENT_ORDER, "currency", "CAST(amount * 100 AS bigint) AS paid"
+        "payment_id", "payment_date", "create_ts", "currency", "bigint(amount * 100) AS paid"
     )
     invoices = ledger.booked_invoices.where("type = 'out_invoice' AND amount_total > 0").selectExpr(
-        "date_invoice IS NULL AS is_undated",
-        "date_invoice",
-        "invoice_id",
-        "currency",
-        "CAST(amount_total * 100 AS bigint) AS billed",
+        "invoice_id", "date_invoice", "currency", "bigint(amount_total * 100) AS billed"
     )
     links = ledger.payment_links.join(payments, "payment_id")
     return links.join(invoices, ["invoice_id", "currency"])
 
 
-def _settle_in_tasks(links: DataFrame) -> DataFrame:
-    return (
-        links.repartition("component")
-        .sortWithinPartitions("component", *PAYMENT_ORDER, *INVOICE_ORDER)
-        .selectExpr("CAST(component AS string)", "payment_id", "invoice_id", "paid", "billed")
-        .mapInArrow(_work_through, ", ".join(f"{name} bigint" for name in BEFORE_LINK))
+def _settle_across_slices(links: Ordered) -> DataFrame:
+    while True:
+        settled = materialize(_settle(links))
+        revised = materialize(
+            settled.withColumn("assumed", F.struct(*STARTS))
+            .drop(*STARTS)
+            .transform(_with_start, settled, "payment_id", "paid", "owed", "offered_at_start")
+            .transform(_with_start, settled, "invoice_id", "billed", "offered", "owed_at_start")
+        )
+        if revised.where(F.col("assumed") != F.struct(*STARTS)).isEmpty():
+            return settled
+        links = links.with_rows(revised)
+
+
+def _with_start(
+    links: DataFrame, settled: DataFrame, document: str, whole: str, claim: str, name: str
+) -> DataFrame:
+    """Add what is left of each link's ``document`` after the claims on it in earlier slices."""
+    earlier = Window.partitionBy(document).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    claims = settled.groupBy(document, SLICE).agg(
+        F.sum(F.sum(F.col(claim).cast("decimal(18,0)"))).over(earlier).alias("claimed")
     )
+    left = F.expr(f"bigint(greatest({whole} - coalesce(claimed, 0), 0))")
+    return lookup(links, claims, [document, SLICE]).withColumn(name, left).drop("claimed")
+
+
+def _settle(links: Ordered) -> DataFrame:
+    columns = ", ".join(f"{name} bigint" for name in (*LINK, *STARTS, *BALANCES))
+    return links.map_slices(_work_through, [*LINK, *STARTS], f"{SLICE} int, {columns}")
 
 
 def _work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply sorted links one by one, holding the balances of one cluster at a time."""
-    cluster = payment = offered = None
-    balances: dict[int, int] = {}
+    """Apply one slice's links one by one."""
+    payment = offered = None
+    debts: dict[int, int] = {}
     for batch in filter(len, batches):
         before = []
-        for component, payment_id, invoice_id, paid, billed in zip(*batch.to_pydict().values()):
-            if component != cluster:
-                cluster, balances = component, {}
+        links = batch.select(["payment_id", "invoice_id", *STARTS]).to_pydict().values()
+        for payment_id, invoice_id, offered_at_start, owed_at_start in zip(*links):
             if payment_id != payment:
-                payment, offered = payment_id, paid
-            owed = balances.get(invoice_id, billed)
-            before.append((payment_id, invoice_id, owed, offered))
-            balances[invoice_id], offered = max(owed - offered, 0), max(offered - owed, 0)
-        columns = [pa.array(column, pa.int64()) for column in zip(*before)]
-        yield pa.record_batch(columns, BEFORE_LINK)
-
-
-def _settle_by_running_sums(links: DataFrame) -> DataFrame:
-    """Find the balances as the fixed point of two rules, as in deferred acceptance.
-
-    A payment offers a link its amount less what its earlier links are owed. An invoice owes a link
-    its total less what its earlier links are offered. Starting from invoices that owe everything,
-    debts only fall and offers only rise, and once neither moves they are the sequential result.
-    """
-
-    def remainder(rows: DataFrame, per: str, order: list[str], whole: str, used: str) -> DataFrame:
-        sums = Ordered.by(rows, order, per).scan(so_far=running_sum(used, "decimal(28,0)")).rows
-        left = f"CAST(greatest({whole} - (so_far - {used}), 0) AS bigint) AS remainder"
-        return sums.selectExpr(*rows.columns, left)
-
-    links = links.selectExpr(*PAYMENT_ORDER, *INVOICE_ORDER, "paid", "billed", "billed AS owed")
-    while True:
-        offers = remainder(links, "payment_id", INVOICE_ORDER, "paid", "owed")
-        offers = offers.withColumnRenamed("remainder", "offered")
-        debts = remainder(offers, "invoice_id", PAYMENT_ORDER, "billed", "offered")
-        if debts.where("remainder != owed").isEmpty():
-            return debts.select(*BEFORE_LINK)
-        links = debts.drop("owed", "offered").withColumnRenamed("remainder", "owed")
+                payment, offered = payment_id, offered_at_start
+            owed = debts.get(invoice_id, owed_at_start)
+            before.append((offered, owed))
+            debts[invoice_id], offered = max(owed - offered, 0), max(offered - owed, 0)
+        for name, values in zip(BALANCES, zip(*before)):
+            batch = batch.append_column(name, pa.array(values, pa.int64()))
+        yield batch

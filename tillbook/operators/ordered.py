@@ -171,10 +171,17 @@ class Ordered:
         """Drop rows; later scans see only those that remain."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def with_rows(self, sliced: DataFrame) -> Ordered:
+        """Go on with rows derived from ``self.sliced`` that kept their slice and sequence."""
+        return replace(self, sliced=sliced, is_clustered=False)
+
     def crossing(self) -> Ordered:
         """Only the groups that cross a cut."""
-        hashes = ", ".join(f"{value}L" for value in sorted(self.split_groups))
-        return self.where(f"{_group_hash(self.keys)} IN ({hashes})" if hashes else "false")
+        return self.where(self._crosses())
+
+    def not_crossing(self) -> Ordered:
+        """Only the groups that lie within one slice."""
+        return self.where(f"NOT {self._crosses()}")
 
     def scan(self, **measures: Measure) -> Ordered:
         """Add one column per measure, worked out over each group in order."""
@@ -203,6 +210,10 @@ class Ordered:
         in_order = self._slice_per_task().sortWithinPartitions(SEQUENCE).select(SLICE, *columns)
         return in_order.mapInArrow(function, schema)
 
+    def _crosses(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in sorted(self.split_groups))
+        return f"{_group_hash(self.keys)} IN ({hashes})" if hashes else "false"
+
     def _slice_per_task(self) -> DataFrame:
         """A cheap shuffle, if any: each slice moves to its task whole."""
         if self.is_clustered:
