@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.books import write_dump, write_rows
+from tests.scramble import scramble
 from tillbook import Ledger, build_session
 from tillbook.sources.tables import FEED_RESPONSE
 
@@ -22,6 +23,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--dataset", default="sf0.01", help="the folder under TEST_DATA_DIR that plans are run on"
     )
+    parser.addoption("--scramble", type=int, metavar="SEED", help="run on a copy full of odd rows")
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +46,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_folder(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--dataset"))
+def data_folder(request, tmp_path_factory) -> str:
+    folder = str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--dataset"))
+    seed = request.config.getoption("--scramble")
+    return folder if seed is None else scramble(folder, str(tmp_path_factory.mktemp("odd")), seed)
 
 
 @pytest.fixture

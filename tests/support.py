@@ -21,6 +21,11 @@ def sorted_rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
     return sorted(rows(frame, columns), key=lambda row: [(v is not None, v) for v in row])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark will run or, after an action, the one that it ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process SQL engine with a view for each table of a dump."""
     connection = duckdb.connect()

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, sorted_rows
+from tests.support import physical_plan, rows, sorted_rows
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.graphs import connected_components, trace_to_roots
 from tillbook.operators.joins import having, lacking, lookup, upsert
@@ -137,7 +137,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     def is_split(join) -> bool:
         totals = join(facts, facts.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
         assert len(totals.collect()) == 11_112
-        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in physical_plan(totals)
 
     assert is_split(lookup)
     assert not is_split(lambda left, right, key: left.join(right, key, "left"))

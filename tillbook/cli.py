@@ -22,7 +22,10 @@ from tillbook.sources.shop_api import HttpFetch, Shop, ShopApi
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, STOCK_MOVE
 from tillbook.streaming import feed, moves, payments
 from tillbook.streaming.runner import landed_stream
-from tillbook.sync import run_sync
+from tillbook.sync import run
+from tillbook.sync.booking import book_sales
+from tillbook.sync.cancellation import reverse_cancelled_sales
+from tillbook.sync.workflow import run_workflow
 
 Arguments = argparse.Namespace
 REQUESTS = {"payments": PaymentRequest, "deliveries": DeliveryRequest, "receipts": ReceiptRequest}
@@ -40,12 +43,21 @@ STREAMS = {
     ),
 }
 
+# The import's steps that can also run alone: those that need the feed, and those that do not.
+FEED_STEPS = {
+    "suppliers": run.sync_suppliers,
+    "products": run.sync_products,
+    "refresh-products": run.refresh_products,
+    "orders": run.sync_orders,
+}
+LEDGER_STEPS = {"book": book_sales, "workflow": run_workflow, "reverse": reverse_cancelled_sales}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job it names."""
     args = _parser().parse_args(argv)
     args.settings = Settings(args.home_currency, args.time_zone, args.date_pattern)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.job(SparkSession.getActiveSession() or build_session(), args)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -69,7 +81,7 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Import a feed folder into a ledger and derive all documents."""
-    outcome = run_sync(
+    outcome = run.run_sync(
         spark, args.feed, args.ledger, args.run_time, args.backends, args.settings, args.catch_up
     )
     outcome.rows.groupBy("entity", "action").count().orderBy("entity", "action").show()
@@ -82,6 +94,18 @@ def _sync_new(spark: SparkSession, args: Arguments) -> None:
     print(f"the ledger is at version {ledger.version}")
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Import one kind of record from a feed folder, deriving no documents."""
+    outcome = FEED_STEPS[args.step](_ledger(spark, args), FEED_RESPONSE.read(spark, args.feed))
+    print(f"published version {outcome.ledger.publish().version}")
+
+
+def _derive(spark: SparkSession, args: Arguments) -> None:
+    """Book the draft shop sales, run the automatic workflow, or reverse the cancelled sales."""
+    outcome = LEDGER_STEPS[args.step](_ledger(spark, args), args.run_time)
+    print(f"published version {outcome.ledger.publish().version}")
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Export this report as CSV files."""
     request_type = REQUESTS[args.command]
@@ -93,8 +117,8 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a table up to date with the files that have landed since the last run."""
-    table, run = STREAMS[args.table]
-    run(landed_stream(spark, table, args.landing, args.files_per_batch), args)
+    table, job = STREAMS[args.table]
+    job(landed_stream(spark, table, args.landing, args.files_per_batch), args)
 
 
 def _residuals(spark: SparkSession, args: Arguments) -> None:
@@ -131,9 +155,9 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"({default})")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(name: str, job: Callable, *folders: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return added
@@ -149,8 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--backends", type=int, nargs="+", default=(), metavar="ID")
     sync.add_argument("--catch-up", action="store_true", help="also book and reverse older sales")
     sync_new = command("sync-new", _sync_new, "feed", "ledger")
-    for importer in (sync, sync_new):
-        importer.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC).isoformat())
+    command("import", _import, "feed", "ledger").add_argument("step", choices=FEED_STEPS)
+    derive = command("derive", _derive, "ledger")
+    derive.add_argument("step", choices=LEDGER_STEPS)
+    for dated in (sync, sync_new, derive):
+        dated.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC).isoformat())
 
     stream = command("stream", _stream, "landing", "out")
     stream.add_argument("table", choices=STREAMS)

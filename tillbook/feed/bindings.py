@@ -63,8 +63,10 @@ def vendors(ledger: Ledger) -> DataFrame:
 
 
 def binding_summary(before: Ledger, after: Ledger) -> DataFrame:
-    """Every key bound in ``after``: if it ``is_new``, the ``name`` an import gave it, and if it
-    is an order that ``is_cancelled``."""
+    """Every key that is bound in ``after``, and whether it ``is_new`` since ``before``.
+
+    Suppliers and orders show the ``name`` that an import gave them, and orders ``is_cancelled``.
+    """
     shown = {
         "supplier": after["partner"].selectExpr("id", "name", "false AS is_cancelled"),
         "item": after["product"].selectExpr("id", "string(NULL) AS name", "false AS is_cancelled"),

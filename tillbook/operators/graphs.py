@@ -15,10 +15,10 @@ def tagged_node(id_column: str, tag: int) -> str:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` at either end of ``edges``, a two-column DataFrame.
 
-    In each pass every node merges into the lowest-hashed node among itself and its neighbours,
-    and edges inside a merged node vanish (after Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The graph shrinks by a constant factor per pass whatever its shape,
-    and a hub costs no more than its edges, as its choice is an ordinary aggregate.
+    In each pass every node picks the lowest-hashed among itself and its neighbours and merges into
+    that node's pick, and edges inside a merged node vanish (after Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). The graph shrinks geometrically whatever its
+    shape, and a hub costs no more than its edges, as its pick is an ordinary aggregate.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = [_merges(edges)]
@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merges(edges: DataFrame) -> DataFrame:
     lower = "IF(xxhash64(a) < xxhash64(b), a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS candidate")
-    return ends.groupBy("node").agg(F.expr("min_by(candidate, xxhash64(candidate)) AS component"))
+    picks = ends.groupBy("node").agg(F.expr("min_by(candidate, xxhash64(candidate)) AS pick"))
+    onward = picks.selectExpr("node AS pick", "pick AS component")
+    return materialize(lookup(picks, onward, "pick", "inner").drop("pick"))
 
 
 def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -269,7 +269,11 @@ RESPONSE_FIELDS = {
     "http_status": "int",
     "body": TEXT,
 }
-FEED_RESPONSE = Table("feed_response", {"id": ID, **RESPONSE_FIELDS})
+FEED_RESPONSE = Table(
+    "feed_response",
+    {"id": ID, **RESPONSE_FIELDS},
+    required=("run_id", "backend_id", "entity", "ingest_ts", "http_status"),
+)
 
 # Per entity: which ledger row a shop's key was imported into, and from which response.
 BINDINGS = {
