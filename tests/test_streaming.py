@@ -14,7 +14,7 @@ from tillbook.plans.statements import statement
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, QUARANTINE, STOCK_MOVE
 from tillbook.streaming import feed, moves, payments
-from tillbook.streaming.runner import STATE_ON_DISK, landed_stream
+from tillbook.streaming.runner import STATE_ON_DISK, landed_stream, replayed_stream
 
 CANCEL = {"CANCEL_DATE": "2025-01-20 09:00:00"}
 LANDED = {
@@ -102,7 +102,7 @@ def test_unsound_items_are_quarantined_once_and_the_session_is_left_as_it_was(sp
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "out")
     for copy in range(2):
         write_rows(FEED_RESPONSE, LANDED[FEED_RESPONSE], Path(landing, f"{copy}.parquet"))
-    feed.upsert_items(landed_stream(spark, FEED_RESPONSE, landing, files_per_batch=1), folder)
+    feed.upsert_items(replayed_stream(spark, FEED_RESPONSE, landing, batches=2), folder)
 
     stored = Snapshot.open(spark, folder)
     assert stored.version == 2

@@ -43,12 +43,11 @@ class Ledger(Snapshot):
 
         Unlike a load this copies and checks nothing, and a table that a dump lacks starts empty.
         """
-        files = {}
-        for name, paths in self.files.items():
-            if paths and exists(self.spark, paths[0]):
-                files[name] = list_files(self[name])
-                if any("=" in path.rsplit("/", 2)[1] for path in files[name]):
-                    raise ValueError(f"{name} keeps columns in folder names; load it instead")
+        files = {
+            name: self._plain_files(name)
+            for name, paths in self.files.items()
+            if paths and exists(self.spark, paths[0])
+        }
         if not files:
             raise FileNotFoundError("there is no ledger or dump to branch from")
         return replace(self, folder=folder, version=0, files=files).publish()
@@ -56,6 +55,12 @@ class Ledger(Snapshot):
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(LEDGER_TABLES[name])
 
+    def _plain_files(self, name: str) -> list[str]:
+        paths, columns = list_files(self[name]), LEDGER_TABLES[name].columns
+        if paths and any(f"/{column}=" in paths[0] for column in columns):
+            raise ValueError(f"{name} keeps columns in folder names; load the dump instead")
+        return paths
+
     def _view(self, name: str, id_name: str, condition: str | None = None) -> DataFrame:
         rows = self[name].withColumnRenamed("id", id_name)
         return rows.where(condition) if condition else rows
