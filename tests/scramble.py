@@ -30,6 +30,8 @@ def scramble(source: str, target: str, seed: int) -> str:
         }
         places = list(range(stored.num_rows))
         if table is FEED_RESPONSE:
+            # Rows with one id must stay copies: keep one of each, then land some of them again.
+            places = list(dict(zip(columns["id"], places)).values())
             places += chance.choices(places, k=len(places) // 5)
         chance.shuffle(places)
         pq.write_table(pa.table(columns, stored.schema).take(places), table.path_in(target))

@@ -90,8 +90,10 @@ def test_families_equal_merging_sets_tie_by_tie(spark, folder):
 def test_a_chain_is_netted_and_a_cycle_has_no_root(make_ledger):
     invoices = table(
         "id refund_invoice_id type state amount_total",
-        *[(1, 404, "out_invoice", "paid", 100), (2, 1, "out_refund", "open", 30)],
-        *[(3, 2, "out_invoice", "draft", 7), (4, 4, "out_invoice", "open", 1)],
+        (1, 404, "out_invoice", "paid", 100),
+        (2, 1, "out_refund", "open", 30),
+        (3, 2, "out_invoice", "draft", 7),
+        (4, 4, "out_invoice", "open", 1),
         (5, 4, "out_refund", "open", 1),
     )
     assert sorted_rows(refund_chains(make_ledger(invoice=invoices))) == [

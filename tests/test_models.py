@@ -66,8 +66,12 @@ def test_delays_are_predicted_better_than_by_the_partner_alone(spark, sample, tm
 def test_an_unseen_partner_falls_back_to_wider_groups(make_ledger, tmp_path):
     invoices = table(
         "id partner_id mid date_invoice",
-        *[(1, 1, None, "2024-09-01"), (2, 2, None, "2024-09-21"), (3, 1, None, "2024-10-01")],
-        *[(4, 2, "m", "2024-10-01"), (5, 3, None, "2024-10-01"), (6, None, "m", "2024-10-09")],
+        (1, 1, None, "2024-09-01"),
+        (2, 2, None, "2024-09-21"),
+        (3, 1, None, "2024-10-01"),
+        (4, 2, "m", "2024-10-01"),
+        (5, 3, None, "2024-10-01"),
+        (6, None, "m", "2024-10-09"),
     )
     ledger = make_ledger(
         invoice=invoices,
@@ -99,8 +103,10 @@ def test_demand_forecasts_use_history_only(make_ledger, tmp_path):
     )
     forecasts = forecast_demand(ledger, OCTOBER, str(tmp_path), weeks=2)
     assert sorted_rows(forecasts) == [
-        *[(1, OCTOBER, 900, 2.0), (1, date(2024, 10, 8), 0, 2.0)],
-        *[(3, OCTOBER, 0, 0.0), (3, date(2024, 10, 8), 0, 0.0)],
+        (1, OCTOBER, 900, 2.0),
+        (1, date(2024, 10, 8), 0, 2.0),
+        (3, OCTOBER, 0, 0.0),
+        (3, date(2024, 10, 8), 0, 0.0),
     ]
 
 

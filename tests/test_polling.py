@@ -73,6 +73,23 @@ def test_a_stopped_poll_resumes_without_repeating_what_it_landed(spark, make_led
     }
 
 
+def test_a_record_that_one_poll_could_not_get_is_asked_for_by_the_next(make_ledger, tmp_path):
+    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
+
+    def poll(listed: list[int], overloaded: str | None) -> list[tuple]:
+        def fetch(backend_id, path, parameters):
+            if path == "/items" and parameters["page"] == "1":
+                return 200, json.dumps([{"ITEM_ID": id} for id in listed])
+            return (429, None) if path == overloaded else (200, "[]" if path in SIZES else "{}")
+
+        api = ShopApi(fetch, connections=2, attempts=2, backoff_seconds=0)
+        landed = poll_shops(ledger, api, str(tmp_path)).where("page IS NULL")
+        return sorted_rows(landed, "external_id http_status")
+
+    assert poll([1, 2], overloaded="/items/2") == [("1", 200), ("2", 429), ("2", 429)]
+    assert poll([3], overloaded=None) == [("2", 200), ("3", 200)]
+
+
 def test_http_failures_become_responses(monkeypatch):
     class Answer(io.BytesIO):
         status = 200

@@ -51,25 +51,26 @@ def sync_decisions(ledger: Ledger, items: DataFrame) -> DataFrame:
     return decided.selectExpr("response_id", *KEY, "action", sync_time)
 
 
-def _replay(
-    carried: dict[int, int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _replay(carried: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide one slice's records; its first item resumes from ``carried`` if it began earlier."""
     item = synced = None
-    for batch in batches:
+    for batch in filter(len, batches):
         actions, sync_times = [], []
-        columns = (batch[name].to_pylist() for name in (SLICE, "is_bound", "opening"))
-        times = zip(batch["updated"].to_pylist(), batch["fetched"].to_pylist())
-        keys = zip(*(batch[name].to_pylist() for name in KEY))
-        for key, (updated, fetched), piece, is_bound, opening in zip(keys, times, *columns):
-            accepted = "update"
+        names = [SLICE, *KEY, "is_bound", "opening", "updated", "fetched"]
+        records = zip(*batch.select(names).to_pydict().values())
+        for piece, *key, is_bound, opening, updated, fetched in records:
+            action = "update"
             if item is None and piece in carried:
                 synced = carried[piece]
             elif key != item:
-                synced, accepted = opening, "update" if is_bound else "bind"
+                synced = opening
+                action = "update" if is_bound else "bind"
             item = key
-            actions.append(accepted if updated >= synced else "skip")
-            synced = fetched if updated >= synced else synced
+            if updated < synced:
+                action = "skip"
+            else:
+                synced = fetched
+            actions.append(action)
             sync_times.append(synced)
         decided = batch.select(["response_id", *KEY]).append_column("action", pa.array(actions))
         yield decided.append_column("synced", pa.array(sync_times, pa.int64()))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.feed.cursors import poll_bounds
@@ -13,6 +13,7 @@ from tillbook.feed.listings import PAGE_SIZE, check_pages, listed_ids, run_outco
 from tillbook.feed.records import SHAPES
 from tillbook.functions.dates import to_local
 from tillbook.functions.payload import Field, ObjectList, with_payload
+from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lacking
 from tillbook.operators.ordered import Ordered
 from tillbook.session import materialize
@@ -30,6 +31,8 @@ AT_OR_AFTER = {"operator": "more_than_equals", "to_char_format": "YYYY/MM/DD HH2
 # A listing's length is unknown, so pages are fetched in waves that each reach this much further.
 WAVE_GROWTH = 8
 
+RECORD_KEY = ["backend_id", "entity", "external_id"]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,8 +59,9 @@ def poll_shops(
 ) -> DataFrame:
     """Poll the shops, append the responses to ``folder``, and return this poll's responses.
 
-    If the last poll was stopped, it is resumed instead, asking only for what is unanswered. The
-    cursors are left alone. They advance when an import publishes what a complete listing brought.
+    If the last poll was stopped, it is resumed instead, asking only for what is unanswered. Records
+    that the poll before could not get are asked for again, listed or not. The cursors are left
+    alone: they advance when an import publishes what a complete listing brought.
 
     Args:
         backends: the shops to poll; all of them if empty.
@@ -68,34 +72,23 @@ def poll_shops(
     landing = _Landing(spark, api, folder, calls_per_commit)
     if poll.get("finished", True):
         version += 1
-        new_runs = _new_runs(ledger, backends, landing.last_run_id + 1)
-        poll = {"runs": [asdict(run) for run in new_runs], "finished": False}
+        poll = {
+            "runs": [asdict(run) for run in _new_runs(ledger, backends, landing.last_run_id + 1)],
+            "earlier_run_ids": [run["run_id"] for run in poll.get("runs", ())],
+            "finished": False,
+        }
         commit_manifest(spark, folder, version, poll)
 
+    run_ids = [run["run_id"] for run in poll["runs"]]
     runs = spark.sql(
         f"SELECT inline(from_json(:runs, '{RUNS_TYPE}'))", {"runs": json.dumps(poll["runs"])}
     )
-    own = F.col("run_id").isin([run["run_id"] for run in poll["runs"]])
-    pages = _fetch_listings(landing, runs, own)
-
-    records = with_payload(landing.read().where(own).where("external_id IS NOT NULL"), "variant")
-    answered = records.where("http_status = 404 OR (http_status = 200 AND payload IS NOT NULL)")
-    landing.call(lacking(_record_requests(runs, pages), answered, ["run_id", "external_id"]))
+    listed = listed_ids(_fetch_listings(landing, runs, run_ids))
+    earlier = landing.read(poll["earlier_run_ids"])
+    wanted = union_all(listed, _unanswered(earlier, earlier))
+    landing.call(_record_requests(runs, _unanswered(wanted, landing.read(run_ids))))
     commit_manifest(spark, folder, version + 1, poll | {"finished": True})
-    return landing.read().where(own)
-
-
-def _fetch_listings(landing: "_Landing", runs: DataFrame, own: Column) -> DataFrame:
-    """Fetch waves of pages until every run has ended or failed, and return all their pages."""
-    reach, going_on = WAVE_GROWTH, runs
-    pages = check_pages(landing.read().where(own))
-    while not going_on.isEmpty():
-        readable = pages.where("reason IS NULL")
-        landing.call(lacking(_page_requests(going_on, reach), readable, ["run_id", "page"]))
-        pages = stored_pages(landing.read().where(own))
-        longer = run_outcomes(pages).where(f"NOT is_complete AND readable_pages >= {reach}")
-        reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(longer, "run_id", "semi"))
-    return pages
+    return landing.read(run_ids)
 
 
 class _Landing:
@@ -104,14 +97,15 @@ class _Landing:
     def __init__(self, spark: SparkSession, api: ShopApi, folder: str, calls_per_commit: int):
         self.spark, self.api, self.folder = spark, api, folder
         self.calls_per_commit = calls_per_commit
-        highest = self.read().selectExpr("coalesce(max(id), 0)", "coalesce(max(run_id), 0)")
+        highest = self._responses().selectExpr("coalesce(max(id), 0)", "coalesce(max(run_id), 0)")
         self.last_id, self.last_run_id = highest.first()
 
-    def read(self) -> DataFrame:
-        paths = [self.folder] if exists(self.spark, self.folder) else []
-        return FEED_RESPONSE.read(self.spark, *paths)
+    def read(self, run_ids: list[int]) -> DataFrame:
+        """What has landed for these runs by now."""
+        return self._responses().where(F.col("run_id").isin(run_ids))
 
     def call(self, requests: DataFrame) -> None:
+        """Make the calls and land their responses, one commit after another."""
         ordered = Ordered.by(requests, ["run_id", "page", "external_id"]).numbered("place")
         first_id = f"{self.last_id + 1} + (place - 1) * {self.api.attempts}"
         numbered = ordered.with_columns(id=first_id).rows
@@ -120,6 +114,30 @@ class _Landing:
             part = numbered.where(F.col("place").between(done + 1, done + self.calls_per_commit))
             self.api.call(part).write.mode("append").parquet(self.folder)
 
+    def _responses(self) -> DataFrame:
+        paths = [self.folder] if exists(self.spark, self.folder) else []
+        return FEED_RESPONSE.read(self.spark, *paths)
+
+
+def _fetch_listings(landing: _Landing, runs: DataFrame, run_ids: list[int]) -> DataFrame:
+    """Fetch waves of pages until every run has ended or failed, and return all their pages."""
+    reach, going_on = WAVE_GROWTH, runs
+    pages = check_pages(landing.read(run_ids))
+    while not going_on.isEmpty():
+        readable = pages.where("reason IS NULL")
+        landing.call(lacking(_page_requests(going_on, reach), readable, ["run_id", "page"]))
+        pages = stored_pages(landing.read(run_ids))
+        longer = run_outcomes(pages).where(f"NOT is_complete AND readable_pages >= {reach}")
+        reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(longer, "run_id", "semi"))
+    return pages
+
+
+def _unanswered(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """The keys for which ``responses`` hold neither a whole body nor word that they are gone."""
+    records = with_payload(responses.where("external_id IS NOT NULL"), "variant")
+    answered = records.where("http_status = 404 OR (http_status = 200 AND payload IS NOT NULL)")
+    return lacking(keys.select(*RECORD_KEY).dropna().distinct(), answered, RECORD_KEY)
+
 
 def _new_runs(ledger: Ledger, backends: Sequence[int], first_run_id: int) -> list[Run]:
     """A run per configured shop and entity, listing from the shop's cursor."""
@@ -164,9 +182,8 @@ def _page_requests(runs: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _record_requests(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    listed = listed_ids(pages).select("run_id", "external_id").dropna().distinct()
-    return listed.join(runs, "run_id").selectExpr(
+def _record_requests(runs: DataFrame, keys: DataFrame) -> DataFrame:
+    return keys.join(runs, ["backend_id", "entity"]).selectExpr(
         "run_id",
         "backend_id",
         "entity",
