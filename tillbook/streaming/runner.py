@@ -38,7 +38,7 @@ def replayed_stream(spark: SparkSession, table: Table, path: str, batches: int)
     rows = table.read(spark, path)
     files = len(rows.inputFiles())
     if files < batches:
-        path, files = scratch_folder(spark, "replay"), max(rows.rdd.getNumPartitions(), batches)
+        path, files = scratch_folder(spark, "replay"), batches * max(rows.rdd.getNumPartitions(), 1)
         rows.repartition(files).write.parquet(path)
     return landed_stream(spark, table, path, math.ceil(files / batches))
 
