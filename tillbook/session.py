@@ -5,10 +5,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -62,7 +65,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
@@ -72,12 +75,13 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows from a few files over all cores before costly work on each row.
 
-    Input that comes in enough files to keep the cores busy is not shuffled.
+    Spark cuts such files into a split per core, but one row group may hold all their rows. Input
+    with a file per core, or more splits than cores, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
         return rows
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tillbook.session import materialize, scratch_folder
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import Table
 
+S = TypeVar("S", bound=Snapshot)
+
 # State that never expires has to live on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,7 +57,7 @@ def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     ]
 
 
-def run_available[S: Snapshot](
+def run_available(
     stream: DataFrame,
     state: S,
     apply: Callable[[S, DataFrame], S],
