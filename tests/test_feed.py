@@ -13,7 +13,8 @@ from tillbook.feed.cursors import advanced_cursors, incremental_records
 from tillbook.feed.freshness import sync_decisions
 from tillbook.feed.listings import FAILED_RUN, LISTED_ID, check_pages, scan_listings
 from tillbook.feed.prices import price_history
-from tillbook.feed.records import check_records
+from tillbook.feed.records import check_records, new_rejects
+from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import QUARANTINE
 
 SOUND_BODY = order_record(0, 1)["body"]
@@ -113,6 +114,14 @@ def test_a_listing_ends_at_its_first_short_page_and_fails_on_a_gap(listings, tmp
     assert sorted_rows(scanned.read(QUARANTINE), "response_id body") == [(8, "["), (13, "[")]
 
 
+def test_a_response_is_quarantined_once_for_each_reason(spark, make_feed, tmp_path):
+    both = make_feed(response(1, "order", "cut off", page=1, external_id="1"))
+    stored = Snapshot.open(spark, str(tmp_path))
+    for checked in (check_pages(both), check_records(both, "order"), check_pages(both)):
+        stored = stored.stage(append={QUARANTINE: new_rejects(stored, checked)})
+    assert sorted_rows(stored.read(QUARANTINE), "reason") == [("not_an_array",), ("not_an_object",)]
+
+
 def test_a_cursor_moves_to_the_start_of_the_last_complete_poll(make_ledger, listings):
     ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
     started = FIRST_FETCH + timedelta(minutes=6)
