@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import from_lists, ranges, row_sets, select, to_lists, window_hashes
+from tillbook.llm.bloom import BloomFilter
 from tillbook.llm.texts import document_key, with_text_columns
 from tillbook.llm.tiling import Tile, greedy_tiles
 from tillbook.llm.words import Words, split_terms
@@ -21,9 +22,6 @@ from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
-_MAX_FILTER_WORDS = 1 << 22
-# Where in a seed the numbers of its three bits in the Bloom filter's word begin.
-_BIT_FIELDS = (40, 46, 52)
 
 
 @dataclass(frozen=True)
@@ -87,7 +85,7 @@ def _scan_and_tile(
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered documents, and a row for each item that has leaked into one."""
     items = _items(benchmark, rule)
-    scanned = _scan(documents, _seed_filter(items), rule.min_match)
+    scanned = _scan(documents, BloomFilter.of(items.select(F.explode("seeds"))), rule.min_match)
 
     hits = scanned.select("row", F.explode("seeds").alias("seed"))
     pairs = (
@@ -179,34 +177,16 @@ def _choose_probes(ranked: pa.StructArray, rule: LeakRule) -> tuple[np.ndarray,
     return seeds[skipped:], needed - len(covered)
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
-    """A Bloom filter of the seeds, of at most 32 MB. A fuller one only sends more to the join."""
-    seeds = items.select(F.explode("seeds").alias("seed"))
-    size = min(2 << seeds.count().bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in _BIT_FIELDS)
-    filled = seeds.groupBy(F.pmod("seed", F.lit(size))).agg(F.expr(f"bit_or({bits})")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words.view(np.uint64)
-
-
-def _might_hold(seed_filter: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    words = seed_filter[(seeds & (len(seed_filter) - 1)).view(np.int64)]
-    first, second, third = (words >> (seeds >> at & 63) for at in _BIT_FIELDS)
-    return (first & second & third & 1).astype(bool)
-
-
-def _scan(documents: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
+def _scan(documents: DataFrame, seed_filter: BloomFilter, width: int) -> DataFrame:
     """Reduce each document to the seeds that pass the filter and to the terms under them.
 
     A tile consists of shared seeds, so no other term can lie in one, and no text is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(seed_filter)
 
     def compute(texts: pa.Array) -> list:
         words = split_terms(texts)
         terms, seeds, is_whole = _seeds(words, width)
-        passed = is_whole & _might_hold(shared.value, seeds)
+        passed = is_whole & seed_filter.might_hold(seeds)
         suspect = np.zeros(len(terms), bool)
         suspect[np.flatnonzero(passed)[:, None] + np.arange(width)] = True
         places, offsets = select(np.arange(len(terms)), words.offsets, suspect)

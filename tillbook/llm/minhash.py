@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix, row_sums, to_binary, to_lists
+from tillbook.llm.bloom import BloomFilter
 from tillbook.llm.grouping import collapse_copies, with_components
 from tillbook.llm.set_links import confirm_links
 from tillbook.llm.shingles import half_keys, shingle_sets
@@ -177,11 +178,21 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, banding: Banding) -> DataFrame:
-    """The ``shingles`` of the ``wanted`` nodes, from the text of one ``document`` each."""
+    """The ``shingles`` of the ``wanted`` nodes, from the text of one ``document`` each.
+
+    A filter of their keys keeps the other texts out of the join's shuffle.
+    """
+    wanted = materialize(wanted)
+    keys = BloomFilter.of(wanted.select(F.xxhash64("document")))
+
+    def might_be_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(keys.might_hold(hashes.to_numpy()))
 
     def compute(batch: pa.Array) -> list:
         return [to_lists(*shingle_sets(batch, banding.shingle_words))]
 
-    found = lookup(texts, materialize(wanted), "document", "inner").select("node", "text")
-    sets = with_text_columns(found.dropDuplicates(["node"]), compute, "shingles array<long>")
-    return materialize(sets)
+    # Called nondeterministic so that Spark does not copy the filter to the join's other side.
+    passes = F.arrow_udf(might_be_wanted, "boolean").asNondeterministic()
+    found = lookup(texts.where(passes(F.xxhash64("document"))), wanted, "document", "inner")
+    found = found.select("node", "text").dropDuplicates(["node"])
+    return materialize(with_text_columns(found, compute, "shingles array<long>"))
