@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # The shops write this where they mean "no time".
 ZERO_TIME = "0000-00-00 00:00:00"
@@ -22,19 +23,36 @@ UNSET_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}", f'"{ZERO_
 
 
 def with_payload(responses: DataFrame, data_type: str) -> DataFrame:
-    """Add ``payload``: the ``body`` as ``data_type``, null unless it is exactly one such value."""
-    # The parser ignores whatever follows a value, so a marker after the body has to be reached.
+    """Add ``payload``: the ``body`` as ``data_type``, null unless it is exactly one such value.
+
+    ``data_type`` is a variant, or an array or struct of variants. Spark's parser ignores whatever
+    follows a value, so the body is read as the middle of a list of three. The outer two hold the
+    body's own hash, which it cannot contain, so no body can end that list or start another.
+    """
+    before, after, inner = _marker_form(DataType.fromDDL(data_type))
+    marker = f"""'{before}"', _hash, '"{after}'"""
     parsed = f"""from_json(
-        concat('{{"_value":', body, ',"_complete":true}}'),
-        '_value {data_type}, _complete boolean, _corrupt string',
+        concat('{{"_values":[', {marker}, ',', body, ',', {marker}, ']}}'),
+        '_values array<{data_type}>, _corrupt string',
         map('columnNameOfCorruptRecord', '_corrupt',
             'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    ends = (f"try_cast({inner.format(f'get(_values, {at})')} AS string) = _hash" for at in (0, 2))
+    is_one_value = f"_corrupt IS NULL AND array_size(_values) = 3 AND {_all_of(ends)}"
     # Filters are not pushed through a generator, so each body is parsed once, not once per use.
-    return responses.selectExpr("*", f"inline(array({parsed}))").selectExpr(
-        *responses.columns, "IF(_complete AND _corrupt IS NULL, _value, NULL) AS payload"
+    return (
+        responses.selectExpr("*", "sha2(body, 256) AS _hash")
+        .selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr(*responses.columns, f"IF({is_one_value}, get(_values, 1), NULL) AS payload")
     )
 
 
+def _marker_form(data_type: DataType) -> tuple[str, str, str]:
+    """The JSON before and after a text that make it a ``data_type``, and SQL to get it back."""
+    if isinstance(data_type, StructType):
+        return f'{{"{data_type.names[0]}":', "}", f"{{}}.{data_type.names[0]}"
+    return ("[", "]", "get({}, 0)") if isinstance(data_type, ArrayType) else ("", "", "{}")
+
+
 def is_present(raw: str) -> str:
     """Whether a variant is neither missing nor JSON null."""
     return f"({raw} IS NOT NULL AND NOT is_variant_null({raw}))"
@@ -113,8 +131,11 @@ class Amount(Kind):
     parsed_as = "decimal(28,10)"
 
     def fits(self, raw: str, value: str) -> str:
-        lossless = f"coalesce(try_cast({value} AS {self.data_type}) = {value}, false)"
-        return f"schema_of_variant({raw}) != 'STRING' AND {lossless}"
+        # The typed value is already rounded, so the raw number has to show no further digits.
+        lossless = f"""try_cast({value} AS {self.data_type}) = {value}
+            AND to_json({raw}) NOT RLIKE r'\\.\\d{{10,}}$'
+            AND try_cast({raw} AS double) = double({value})"""
+        return f"schema_of_variant({raw}) != 'STRING' AND coalesce({lossless}, false)"
 
     def decode(self, raw: str, value: str, time_zone: str) -> str:
         return f"try_cast({value} AS {self.data_type})"
