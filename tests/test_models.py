@@ -122,6 +122,9 @@ def test_segments_are_tighter_than_a_split_by_shipments(spark, sample, tmp_path)
     assert set(stores[:, 4]) == {1, 2, 3, 4}
     segments = [points[stores[:, 4] == number] for number in (1, 2, 3, 4)]
     assert spread(segments) < spread(by_shipments)
+    centres = np.array([segment.mean(axis=0) for segment in segments])
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest + 1 == stores[:, 4]).all(), "one more pass moves no store"
     assert np.shape(Snapshot.open(spark, str(tmp_path)).notes["centres"]) == (4, 3)
 
 

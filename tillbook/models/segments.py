@@ -4,8 +4,6 @@ This is k-means started from equal groups by shipment count rather than from ran
 makes it repeatable, and never worse than that simple split.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,6 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.snapshot import Snapshot
 
 COUNTS = ["shipment_count", "product_count", "return_count"]
-MAX_PASSES = 15
-
-# Refining stops once a pass takes less than this share off the summed squared distance.
-MIN_GAIN = 0.005
 
 # Averages are cut to this many digits, beyond which they depend on the order of addition.
 DIGITS = 9
@@ -93,26 +87,24 @@ def _nearest(centres: list[Point]) -> Column:
 
 
 def _refine(points: DataFrame, first_guess: Column, segments: int) -> list[Point]:
-    """Move each centre to the mean of its points, one aggregation per pass."""
+    """Move each centre to the mean of its points, one aggregation per pass, until none moves."""
     means = F.array(*(F.round(F.avg(F.col("point")[a]), DIGITS) for a in range(len(COUNTS))))
     centres = [centre for _, centre in points.groupBy(first_guess).agg(means).collect()]
-    spread = float("inf")
-    for passes in count(1):
-        centres.sort()
+    centres, visited = sorted(centres), []
+    # Only rounding could bring back any centres but the last.
+    while centres not in visited:
+        visited.append(centres)
         groups = (
             points.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.index")
             .agg(
                 means.alias("centre"),
-                F.expr("sum(nearest.distance) AS spread"),
                 F.expr("max(struct(nearest.distance, point)) AS farthest"),
             )
             .collect()
         )
-        earlier, spread = spread, sum(group.spread for group in groups)
         outlier = max(group.farthest for group in groups)
         vacant = len(groups) < segments and outlier.distance > 10**-DIGITS
-        if not vacant and (passes >= MAX_PASSES or spread >= earlier * (1 - MIN_GAIN)):
-            return centres
         # A segment that lost all its points restarts at the one that fits worst.
-        centres = [group.centre for group in groups] + ([outlier.point] if vacant else [])
+        centres = sorted([group.centre for group in groups] + ([outlier.point] if vacant else []))
+    return centres
