@@ -37,11 +37,32 @@ def test_staged_changes_show_only_once_published(spark, store):
     assert store.read(NOTES).count() == 2
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(spark, store):
-    changes = spark.sql("VALUES (2, NULL), (3, 'new') AS t(id, text)")
-    merged = store.stage(merge={NOTES: changes})
+def test_a_merge_overwrites_only_its_columns_and_the_last_change_wins(spark, store):
+    merged = store.stage(merge={NOTES: spark.sql("VALUES (2, NULL), (3, 'new') AS t(id, text)")})
     assert sorted_rows(merged.read(NOTES)) == [(1, "old", "me"), (2, None, "me"), (3, "new", None)]
-    assert set(merged.files["note"]) & set(store.files["note"]) == {store.files["note"][0]}
+    changes = spark.sql("VALUES (1, NULL), (3, 'you'), (4, 'nobody') AS t(id, owner)")
+    reread = merged.stage(update={NOTES: changes}).publish().latest().read(NOTES)
+    assert sorted_rows(reread) == [(1, "old", None), (2, None, "me"), (3, "new", "you")]
+
+
+def test_a_small_change_to_a_table_of_many_files_writes_only_its_rows(spark, tmp_path):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    notes = spark.range(200_000, numPartitions=16)
+    large = Snapshot.open(spark, str(tmp_path)).stage(append={NOTES: notes})
+    changed = large.stage(merge={NOTES: spark.range(0, 200_000, 2000).selectExpr("id", "'x' text")})
+    assert rows_on_disk() == 200_100
+    assert (len(changed.files["note"]), len(changed.patches["note"])) == (1, 1)
+    assert sorted_rows(changed.read(NOTES).groupBy("text").count()) == [(None, 199_900), ("x", 100)]
+
+
+def test_many_patches_are_folded_into_their_table(spark, store, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.snapshot.MAX_PATCHES", 2)
+    for id in (1, 2):
+        store = store.stage(update={NOTES: spark.sql(f"SELECT {id} AS id, 'new' AS text")})
+    assert (len(store.files["note"]), store.patches["note"]) == (1, [])
+    assert sorted_rows(store.read(NOTES)) == [(1, "new", "me"), (2, "new", "me")]
 
 
 def test_two_writers_cannot_publish_the_same_version(store):
@@ -50,12 +71,12 @@ def test_two_writers_cannot_publish_the_same_version(store):
         store.publish()
 
 
-def test_steps_that_rewrite_the_same_file_cannot_be_combined(spark, store):
-    first, again, second = (
-        store.stage(merge={NOTES: spark.sql(f"SELECT {id} AS id, 'new' AS text")})
-        for id in (1, 1, 2)
-    )
-    assert rows(store.combined(first, second).read(NOTES), "text") == [("new",), ("new",)]
+def test_steps_that_change_the_same_table_cannot_be_combined(spark, store):
+    new = spark.sql("SELECT 1 AS id, 'new' AS text")
+    first, again = store.stage(merge={NOTES: new}), store.stage(merge={NOTES: new})
+    added = store.stage(append={NOTES: new.selectExpr("3 AS id", "text")})
+    combined = store.combined(first, added).read(NOTES)
+    assert sorted_rows(combined, "id text") == [(1, "new"), (2, "old"), (3, "new")]
     with pytest.raises(ValueError, match="same rows"):
         store.combined(first, again)
     with pytest.raises(ValueError, match="note"):

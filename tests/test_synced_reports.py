@@ -19,9 +19,9 @@ def synced(spark, data_folder):
 
     books = duck(data_folder)
     books.execute("CREATE TABLE old_order AS FROM trade_order")
-    for name, files in ledger.latest().files.items():
-        paths = [file.removeprefix("file://") for file in files]
-        books.execute(f"CREATE OR REPLACE VIEW {name} AS FROM read_parquet({paths})")
+    published = ledger.latest()
+    for name in published.files:
+        books.from_arrow(published[name].toArrow()).create_view(name, replace=True)
     return result, books
 
 

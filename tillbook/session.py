@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No job adds classes at run time, and looking for them slows down every compiled stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -44,8 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder.
+
+    A stream's batch gets its paths under ``batches/<query id>/<batch id>``. Nothing reads that
+    folder once the batch is published, so it can be expired while the stream runs on.
+    """
+    context, parent = spark.sparkContext, shared_folder(spark)
+    if batch_id := context.getLocalProperty("streaming.sql.batchId"):
+        parent += f"/batches/{context.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.stock import done_quantity
 from tillbook.settings import DEFAULT_SETTINGS, Settings
-from tillbook.sources.manifests import exists
-from tillbook.sources.snapshot import Snapshot, list_files
+from tillbook.sources.manifests import exists, qualified
+from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import DUMP_TABLES, LEDGER_TABLES
 
 BOOKED = "state IN ('open', 'in_payment', 'paid')"
@@ -44,7 +44,7 @@ class Ledger(Snapshot):
         Unlike a load this copies and checks nothing, and a table that a dump lacks starts empty.
         """
         files = {
-            name: self._plain_files(name)
+            name: self._shared_paths(name)
             for name, paths in self.files.items()
             if paths and exists(self.spark, paths[0])
         }
@@ -55,9 +55,9 @@ class Ledger(Snapshot):
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(LEDGER_TABLES[name])
 
-    def _plain_files(self, name: str) -> list[str]:
-        paths, columns = list_files(self[name]), LEDGER_TABLES[name].columns
-        if paths and any(f"/{column}=" in paths[0] for column in columns):
+    def _shared_paths(self, name: str) -> list[str]:
+        paths = [qualified(self.spark, path) for path in self.files[name]]
+        if not self.version and _is_partitioned(self[name]):
             raise ValueError(f"{name} keeps columns in folder names; load the dump instead")
         return paths
 
@@ -148,3 +148,7 @@ class Ledger(Snapshot):
     def payment_links(self) -> DataFrame:
         """Which ``payment_id`` settles which ``invoice_id``, each pair once."""
         return self["invoice_payment"].distinct()
+
+
+def _is_partitioned(scan: DataFrame) -> bool:
+    return any(f"/{column}=" in path for path in scan.inputFiles()[:1] for column in scan.columns)

@@ -7,29 +7,36 @@ import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any, Self
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import joins
+from tillbook.operators.groups import last_per_key
 from tillbook.session import concurrently
-from tillbook.sources.manifests import commit_manifest, latest_manifest
+from tillbook.sources.manifests import commit_manifest, latest_manifest, qualified
 from tillbook.sources.tables import Table
 
 Rows = Mapping[Table, DataFrame]
 
+# A table with this many patches is rewritten whole, which bounds what they cost its readers.
+MAX_PATCHES = 32
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One state of a folder's tables, each a list of Parquet files that never change.
+    """One state of a folder's tables, each a list of Parquet folders that never change.
 
-    ``stage`` writes new files and returns a snapshot that includes them, so a job's later steps
+    ``stage`` writes new folders and returns a snapshot that includes them, so a job's later steps
     read what its earlier steps wrote. Nobody else sees them before ``publish``.
 
     Attributes:
         folder: where changes are written; None if the snapshot can only be read.
         version: the published version that this state builds on.
+        files: per table, one path for each write that added rows.
         notes: small facts published along with the tables, such as a stream's progress.
+        patches: per table, one path for each write that changed rows. A patch holds just those
+            rows, and readers take a key's latest.
     """
 
     spark: SparkSession
@@ -37,7 +44,8 @@ class Snapshot:
     version: int
     files: Mapping[str, list[str]]
     notes: Mapping[str, Any]
-    _scans: dict[str, tuple[list[str], DataFrame]] = dataclasses.field(
+    patches: Mapping[str, list[str]] = dataclasses.field(default_factory=dict, kw_only=True)
+    _scans: dict[str, tuple[tuple, DataFrame]] = dataclasses.field(
         default_factory=dict, repr=False, compare=False, kw_only=True
     )
 
@@ -49,15 +57,21 @@ class Snapshot:
     def latest(self) -> Self:
         """What has been published in this snapshot's folder by now."""
         version, manifest = latest_manifest(self.spark, self.writable_folder)
-        files, notes = manifest.get("files", {}), manifest.get("notes", {})
-        return dataclasses.replace(self, version=version, files=files, notes=notes)
+        parts = {name: manifest.get(name, {}) for name in ("files", "patches", "notes")}
+        return dataclasses.replace(self, version=version, **parts)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows in this state."""
-        paths = self.files.get(table.name, [])
+        files, patches = paths = self._paths(table)
         listed, scan = self._scans.get(table.name, (None, None))
         if listed != paths:
-            scan = table.read(self.spark, *paths)
+            scan = table.read(self.spark, *files)
+            if patches:
+                changed = self.spark.read.schema(f"{table.schema}, _patch int").parquet(*patches)
+                scan = scan.join(changed, list(table.key), "left_anti").select(*table.columns)
+                if len(patches) > 1:
+                    changed = last_per_key(changed, table.key, ["_patch"])
+                scan = scan.unionByName(changed.drop("_patch"))
             self._scans[table.name] = paths, scan
         return scan
 
@@ -75,15 +89,15 @@ class Snapshot:
         Args:
             append: new rows. Columns they lack are null.
             update: changes to stored rows by key, which overwrite only the columns they have.
-                Only the files that hold one of their keys are rewritten.
+                Only the changed rows are written.
             merge: like ``update``, but a change with a new key is added.
             replace: whole new contents.
             notes: facts to add or overwrite.
         """
         kinds = {
             self._replace: replace,
-            partial(self._rewrite, joins.update): update,
-            partial(self._rewrite, joins.upsert): merge,
+            partial(self._patch, joins.update): update,
+            partial(self._patch, joins.upsert): merge,
             self._append: append,
         }
         writes = (
@@ -98,27 +112,32 @@ class Snapshot:
         """This state plus all that ``siblings`` staged on it independently of one another.
 
         Raises:
-            ValueError: if two of them rewrote the same file or changed the same note.
+            ValueError: if two of them changed the same table's rows or the same note. Any number
+                may add rows.
         """
-        files, notes = dict(self.files), dict(self.notes)
+        files, patches, notes = dict(self.files), dict(self.patches), dict(self.notes)
+        changed = set()
         for sibling in siblings:
             for name, paths in sibling.files.items():
-                base, current = set(self.files.get(name, ())), files.get(name, [])
-                rewritten = base.difference(paths)
-                if not rewritten.issubset(current):
-                    raise ValueError(f"two steps changed the same rows of {name}")
-                kept = [path for path in current if path not in rewritten]
+                base, own_patches = set(self.files.get(name, ())), sibling.patches.get(name, [])
+                dropped = base.difference(paths)
+                if dropped or own_patches != self.patches.get(name, []):
+                    if name in changed:
+                        raise ValueError(f"two steps may have changed the same rows of {name}")
+                    changed.add(name)
+                    patches[name] = own_patches
+                kept = [path for path in files.get(name, []) if path not in dropped]
                 files[name] = kept + [path for path in paths if path not in base]
             for name, value in sibling.notes.items():
                 if value != self.notes.get(name):
                     if notes.get(name) != self.notes.get(name):
                         raise ValueError(f"two steps changed the note {name}")
                     notes[name] = value
-        return dataclasses.replace(self, files=files, notes=notes)
+        return dataclasses.replace(self, files=files, patches=patches, notes=notes)
 
     def publish(self) -> Self:
         """Make this state the folder's next version."""
-        manifest = {"files": self.files, "notes": self.notes}
+        manifest = {"files": self.files, "patches": self.patches, "notes": self.notes}
         commit_manifest(self.spark, self.writable_folder, self.version + 1, manifest)
         return dataclasses.replace(self, version=self.version + 1)
 
@@ -129,44 +148,39 @@ class Snapshot:
             raise ValueError("a dump is read-only; load or branch it into a folder of its own")
         return self.folder
 
-    def _write(self, table: Table, rows: DataFrame, beside: list[str]) -> Self:
-        path = f"{self.writable_folder}/{table.name}/{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(path)
-        paths = beside + list_files(table.read(self.spark, path))
-        return dataclasses.replace(self, files={**self.files, table.name: paths})
+    def _paths(self, table: Table) -> tuple[list[str], list[str]]:
+        return self.files.get(table.name, []), self.patches.get(table.name, [])
+
+    def _with_paths(self, table: Table, files: list[str], patches: list[str]) -> Self:
+        all_patches = {**self.patches, table.name: patches}
+        all_files = {**self.files, table.name: files}
+        return dataclasses.replace(self, files=all_files, patches=all_patches)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        path = qualified(self.spark, f"{self.writable_folder}/{table.name}/{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return path
 
     def _append(self, table: Table, rows: DataFrame) -> Self:
-        return self._write(table, rows, beside=self.files.get(table.name, []))
+        files, patches = self._paths(table)
+        return self._with_paths(table, [*files, self._write(table, table.conform(rows))], patches)
 
     def _replace(self, table: Table, rows: DataFrame) -> Self:
-        return self._write(table, rows, beside=[])
+        return self._with_paths(table, [self._write(table, table.conform(rows))], [])
 
-    def _rewrite(self, apply: Callable[..., DataFrame], table: Table, changes: DataFrame) -> Self:
-        changes = table.conform(changes, fill=False)
-        touched = self._files_holding(table, changes)
-        if not touched:
+    def _patch(self, apply: Callable[..., DataFrame], table: Table, changes: DataFrame) -> Self:
+        files, patches = self._paths(table)
+        if not files:
             return self if apply is joins.update else self._append(table, changes)
-        rows = apply(table.read(self.spark, *sorted(touched)), changes, table.key)
-        untouched = [path for path in self.files[table.name] if path not in touched]
-        return self._write(table, rows, beside=untouched)
-
-    def _files_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        if not self.files.get(table.name):
-            return set()
-        stored = self.read(table).select(*table.key, "_metadata.file_path")
-        hits = stored.join(keys, list(table.key), "left_semi").select("file_path").distinct()
-        return {_plain_path(row.file_path) for row in hits.collect()}
-
-
-def list_files(scan: DataFrame) -> list[str]:
-    """The files behind a Parquet scan, as snapshots list them."""
-    return sorted(map(_plain_path, scan.inputFiles()))
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for the escaped URIs that Spark reports, in the form that it reads."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+        rows = table.conform(changes, fill=False)
+        if apply is joins.update or len(rows.columns) < len(table.columns):
+            rows = apply(self.read(table).join(rows, list(table.key), "left_semi"), rows, table.key)
+        path = self._write(table, rows.withColumn("_patch", F.lit(len(patches))))
+        if table.read(self.spark, path).isEmpty():
+            return self
+        patched = self._with_paths(table, files, [*patches, path])
+        is_due = len(patches) + 1 >= MAX_PATCHES
+        return self._replace(table, patched.read(table)) if is_due else patched
 
 
 def save_table(rows: DataFrame, table: Table, folder: str) -> DataFrame:

@@ -293,6 +293,41 @@ BINDINGS = {
     for entity in ("supplier", "item", "order")
 }
 
+# Which element of a shop's order each imported sale line stands for. A coupon has no id there.
+LINE_BINDING = Table(
+    "order_line_binding",
+    {
+        "backend_id": ID,
+        "external_id": TEXT,
+        "line_no": "int",
+        "line_external_id": TEXT,
+        "order_line_id": ID,
+    },
+    key=("order_line_id",),
+)
+
+# The size of every listing page imported so far, null if unreadable. One poll's pages may come in
+# several batches.
+LISTING_PAGE = Table(
+    "listing_page",
+    {
+        "response_id": ID,
+        "run_id": ID,
+        "backend_id": ID,
+        "entity": TEXT,
+        "page": "int",
+        "ingest_ts": TIME,
+        "size": "int",
+    },
+    key=("response_id",),
+    cluster_by=("run_id",),
+)
+
+KEY_FIELDS = {"backend_id": ID, "entity": TEXT, "external_id": TEXT}
+
+# Keys whose last import by key failed.
+UNREPAIRED_KEY = Table("unrepaired_key", KEY_FIELDS | {"reason": TEXT}, key=tuple(KEY_FIELDS))
+
 # Responses that could not be used, kept whole so that they can be looked at and tried again.
 QUARANTINE = Table(
     "quarantine",
@@ -313,7 +348,8 @@ DUMP_TABLES = (
     PAYMENT,
     INVOICE_PAYMENT,
 )
-LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, *BINDINGS.values(), QUARANTINE)}
+IMPORT_TABLES = (*BINDINGS.values(), LINE_BINDING, LISTING_PAGE, UNREPAIRED_KEY, QUARANTINE)
+LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, *IMPORT_TABLES)}
 
 # Per table, the columns that hold its ids. None of them is sure to find a row.
 LINKS_TO = {

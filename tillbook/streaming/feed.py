@@ -112,7 +112,7 @@ def upsert_items(
             .withColumn("sync_ts", F.col("ingest_ts"))
         )
         return stored.stage(
-            merge={CURRENT_ITEM: materialize(newer)},
+            merge={CURRENT_ITEM: newer},
             append={QUARANTINE: new_rejects(stored, records)},
         )
 

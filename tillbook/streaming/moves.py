@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import total
-from tillbook.functions.dates import epoch_micros, to_local
+from tillbook.functions.dates import epoch_micros, timestamp, to_local
 from tillbook.functions.stock import QUANTITY_TOTAL, done_quantity
 from tillbook.settings import DEFAULT_SETTINGS, Settings
 from tillbook.sources.snapshot import Snapshot
@@ -57,6 +57,7 @@ def match_returns(moves: DataFrame, folder: str, return_period_hours: int = 720)
 
     Either can come first, so all shipments have to be remembered. They are kept as Parquet tables,
     which hold far more than a state store and let a join split a picking with very many moves.
+    A batch reads only the stored moves within a return period of its own.
     """
     period = f"INTERVAL {return_period_hours} HOURS"
 
@@ -71,13 +72,23 @@ def match_returns(moves: DataFrame, folder: str, return_period_hours: int = 720)
         )
         return matched.where(f"returned_ts BETWEEN shipped_ts AND shipped_ts + {period}")
 
+    def near(stored: DataFrame, time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
+        # Literal bounds reach the scan, which then skips the files of other times.
+        first, last = arrived.agg(F.min(arrived_time), F.max(arrived_time)).first()
+        if first is None:
+            return stored.limit(0)
+        reach = F.expr(period)
+        return stored.where(F.col(time).between(timestamp(first) - reach, timestamp(last) + reach))
+
     def match(stored: Snapshot, batch: DataFrame) -> Snapshot:
         shipments, returns = (
             batch.where(F.col("direction") == direction).drop("direction").toDF(*table.columns)
             for direction, table in [("outgoing", SHIPMENT), ("incoming", CUSTOMER_RETURN)]
         )
-        new_pairs = pairs(returns, stored.read(SHIPMENT).unionByName(shipments)).unionByName(
-            pairs(stored.read(CUSTOMER_RETURN), shipments)
+        earlier = near(stored.read(SHIPMENT), "shipped_ts", returns, "returned_ts")
+        later = near(stored.read(CUSTOMER_RETURN), "returned_ts", shipments, "shipped_ts")
+        new_pairs = pairs(returns, earlier.unionByName(shipments)).unionByName(
+            pairs(later, shipments)
         )
         return stored.stage(
             append={SHIPMENT: shipments, CUSTOMER_RETURN: returns, RETURN_MATCH: new_pairs}

@@ -58,7 +58,7 @@ def track_residuals(payments: DataFrame, ledger: Ledger, folder: str) -> DataFra
             )
             .where("is_customer_invoice")
         )
-        return stored.stage(merge={INVOICE_RESIDUAL: materialize(residuals)})
+        return stored.stage(merge={INVOICE_RESIDUAL: residuals})
 
     posted = payments.where("state = 'posted'").select(
         F.col("id").alias("payment_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import epoch_micros
-from tillbook.session import materialize, scratch_folder
+from tillbook.session import scratch_folder
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import Table
 
@@ -36,14 +36,13 @@ def landed_stream(
 def replayed_stream(spark: SparkSession, table: Table, path: str, batches: int) -> DataFrame:
     """Backfill: a stored table as a stream of about ``batches`` batches, in no particular order.
 
-    A table is streamed where it lies, unless it has too few files and must first be split.
+    The rows are landed afresh in scratch space, in files of at most one batch. To stream a folder
+    where it lies, give it to ``landed_stream``.
     """
-    rows = table.read(spark, path)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, files = scratch_folder(spark, "replay"), batches * max(rows.rdd.getNumPartitions(), 1)
-        rows.repartition(files).write.parquet(path)
-    return landed_stream(spark, table, path, math.ceil(files / batches))
+    rows, landing = table.read(spark, path), scratch_folder(spark, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+    files = table.read(spark, landing).select("_metadata.file_path").distinct().count()
+    return landed_stream(spark, table, landing, math.ceil(files / batches))
 
 
 def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
@@ -100,7 +99,7 @@ def keep_aggregate(totals: DataFrame, table: Table, folder: str) -> DataFrame:
     """Merge the rows of a streaming aggregation that each batch changes into a stored table."""
 
     def merge(stored: Snapshot, changed: DataFrame) -> Snapshot:
-        return stored.stage(merge={table: materialize(changed)})
+        return stored.stage(merge={table: changed})
 
     state = Snapshot.open(totals.sparkSession, folder)
     return run_available(totals, state, merge, table.name, output_mode="update").read(table)
