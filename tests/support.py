@@ -1,11 +1,15 @@
 """Helpers for comparing results."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tillbook.sources.tables import DUMP_TABLES, FEED_RESPONSE
 
@@ -26,6 +30,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_plans(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show ``inspect`` the plan of every table and checkpoint that is written meanwhile."""
+
+    def watching(store: Callable, frame_of: Callable) -> Callable:
+        def watched(owner, *args, **options):
+            inspect(physical_plan(frame_of(owner)))
+            return store(owner, *args, **options)
+
+        return watched
+
+    with pytest.MonkeyPatch.context() as patch:
+        write = watching(DataFrameWriter.parquet, lambda writer: writer._df)
+        patch.setattr(DataFrameWriter, "parquet", write)
+        patch.setattr(ClassicFrame, "checkpoint", watching(ClassicFrame.checkpoint, lambda f: f))
+        yield
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process SQL engine with a view for each table of a dump."""
     connection = duckdb.connect()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import signed, total
 from tillbook.functions.dates import local_date
 from tillbook.functions.stock import QUANTITY_TOTAL
+from tillbook.operators.joins import lookup_sparse
 from tillbook.operators.ordered import Ordered, running_count, running_sum
 from tillbook.operators.recurrence import linear_recurrence
 from tillbook.sources.ledger import Ledger
@@ -49,7 +50,7 @@ def moving_average_cost(ledger: Ledger) -> DataFrame:
         signed("done_qty", "direction = 'incoming'").alias("change"),
         F.expr("IF(direction = 'incoming', purchase_line_id, NULL) AS purchase_line_id"),
     )
-    priced = moves.join(prices, "purchase_line_id", "left").drop("purchase_line_id")
+    priced = lookup_sparse(moves, prices, "purchase_line_id", "move_id").drop("purchase_line_id")
     blends = "receipts > 1 AND stock_after > change"
     steps = (
         Ordered.by(priced, ["scheduled_ts", "move_id"], per=STOCK_KEY)

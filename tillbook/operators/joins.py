@@ -28,6 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.withColumns(opaque).join(table.withColumns(opaque), keys, how).withColumns(opaque)
 
 
+def lookup_sparse(rows: DataFrame, table: DataFrame, on: str, row_id: str) -> DataFrame:
+    """A left join on a key that is often null. Those rows are spread by their ``row_id``."""
+    spread = rows.withColumn("_spread", F.expr(f"IF({on} IS NULL, xxhash64({row_id}), 0)"))
+    # A literal 0 would be folded out of the join's keys.
+    keyed = table.withColumn("_spread", F.expr(f"bigint({on} IS NULL)"))
+    return spread.join(keyed, [on, "_spread"], "left").drop("_spread")
+
+
 def having(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may repeat keys."""
     return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi")
