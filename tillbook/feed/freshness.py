@@ -3,8 +3,9 @@
 A record is accepted unless it was updated before the item's sync time, and accepting it moves the
 sync time to its fetch time. Every decision depends on the earlier ones in a way no window function
 expresses, so each slice of the sorted records is replayed in Python. For an item whose records
-cross slices, each slice first tabulates what it would make of any incoming sync time; chaining
-those small tables gives every slice its true starting point without replaying the item in one task.
+cross slices, each stretch of them first tabulates what it would make of any incoming sync time.
+Streaming through those tables gives every slice its true starting point, and no task holds more
+than one stretch.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.feed.bindings import bindings
 from tillbook.feed.records import KEY, sound
@@ -27,6 +29,8 @@ ship_with_tasks(__name__)
 # Stand-ins for missing times, in microseconds, with which a record is always accepted.
 NEVER_SYNCED, UNKNOWN_UPDATE = -(2**62), 2**62
 
+RECORDS_PER_STRETCH = 1 << 16
+
 
 def sync_decisions(ledger: Ledger, items: DataFrame) -> DataFrame:
     """Per sound item record: ``bind``, ``update`` or ``skip``, and the sync time after it."""
@@ -82,19 +86,20 @@ def _sync_times_at_cuts(ordered: Ordered) -> dict[int, int]:
         return {}
     outcomes = (
         ordered.crossing()
-        .sliced.groupBy(SLICE, *KEY)
+        .sliced.withColumn("stretch", F.expr(f"{SEQUENCE} DIV {RECORDS_PER_STRETCH}"))
+        .groupBy("stretch", *KEY)
         .applyInArrow(
             _outcome_table,
-            f"{SLICE} int, backend_id bigint, external_id string, "
+            f"{SLICE} int, stretch bigint, backend_id bigint, external_id string, "
             "opening bigint, updated bigint, outcome bigint",
         )
     )
-    starts = outcomes.groupBy(*KEY).applyInArrow(_chain_slices, "piece bigint, synced bigint")
-    return dict(starts.collect())
+    in_order = outcomes.repartition(*KEY).sortWithinPartitions(*KEY, "stretch", "updated")
+    return dict(in_order.mapInArrow(_chain_stretches, "piece bigint, synced bigint").collect())
 
 
 def _outcome_table(records: pa.Table) -> pa.Table:
-    """What one slice of an item does to an incoming sync time.
+    """What one stretch of an item does to an incoming sync time.
 
     The first row whose ``updated`` is not before that time gives the ``outcome``; with no such
     row the time passes through. Neighbouring rows with one outcome are merged.
@@ -114,17 +119,19 @@ def _outcome_table(records: pa.Table) -> pa.Table:
     firsts = np.unique(np.maximum.accumulate(updated), return_index=True)[1]
     outcome = fetched[final[firsts]]
     differs = np.append(outcome[:-1] != outcome[1:], True)
-    table = records.select([SLICE, *KEY, "opening", "updated"]).take(firsts[differs])
+    table = records.select([SLICE, "stretch", *KEY, "opening", "updated"]).take(firsts[differs])
     return table.append_column("outcome", pa.array(outcome[differs]))
 
 
-def _chain_slices(outcomes: pa.Table) -> pa.Table:
-    """Pass one item's sync time through the outcome tables of its slices."""
-    outcomes = outcomes.sort_by([(SLICE, "ascending"), ("updated", "ascending")])
-    pieces, starts = np.unique(outcomes[SLICE].to_numpy(), return_index=True)
-    limits, results = (np.split(outcomes[c].to_numpy(), starts[1:]) for c in ("updated", "outcome"))
-    synced = np.full(len(pieces), outcomes["opening"][0].as_py(), dtype=np.int64)
-    for at in range(len(pieces) - 1):
-        row = np.searchsorted(limits[at], synced[at])
-        synced[at + 1] = results[at][row] if row < len(limits[at]) else synced[at]
-    return pa.table({"piece": pieces[1:].astype(np.int64), "synced": synced[1:]})
+def _chain_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass each item's sync time through its outcome tables, noting it where a slice begins."""
+    item = last_piece = passed = synced = None
+    for batch in batches:
+        for piece, stretch, *key, opening, updated, outcome in zip(*batch.to_pydict().values()):
+            if key != item:
+                item, synced, passed = key, opening, None
+            elif piece != last_piece:
+                yield pa.record_batch({"piece": [piece], "synced": [synced]})
+            last_piece = piece
+            if stretch != passed and updated >= synced:
+                passed, synced = stretch, outcome

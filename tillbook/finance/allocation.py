@@ -4,12 +4,12 @@ Payments apply one after another, and what one can give an invoice depends on al
 reachable through shared invoices. Unconnected clusters do not affect each other, so the links are
 sorted by cluster and time, and each slice is worked through in its own task.
 
-A cluster that crosses slices is worked through again, each slice starting from what the earlier
-ones left in the previous pass, until those balances stop changing. Every pass puts at least one
-more slice right, and a payment or invoice with very many links is passed along all slices at once.
+A cluster with one payment or one invoice, which most are, needs only running sums. Any other that
+crosses slices is settled in passes: a slice is worked through again if what the earlier ones leave
+it has changed. Every pass puts at least one more slice right, and a settled cluster is left alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tillbook.finance.settlements import INBOUND, INVOICE_NODE, PAYMENT_NODE
 from tillbook.functions.money import MONEY
 from tillbook.operators.graphs import connected_components
+from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import SEQUENCE, SLICE, Ordered
+from tillbook.operators.ordered import SEQUENCE, SLICE, Ordered, running_sum
 from tillbook.session import materialize, ship_with_tasks
 from tillbook.sources.ledger import Ledger
 
@@ -28,7 +29,7 @@ ship_with_tasks(__name__)
 # All amounts are in cents. Each link has its payment's and its invoice's whole amounts (``paid``,
 # ``billed``), what is left of them when its slice starts (``*_at_start``), and what is left just
 # before the link itself (``offered``, ``owed``).
-LINK = [SEQUENCE, "payment_id", "invoice_id", "paid", "billed"]
+LINK = [SEQUENCE, "component", "payment_id", "invoice_id", "paid", "billed"]
 STARTS = ["offered_at_start", "owed_at_start"]
 BALANCES = ["offered", "owed"]
 
@@ -37,15 +38,23 @@ def allocate_payments(ledger: Ledger) -> DataFrame:
     """What each customer payment gives each of its invoices, and what both have left after it."""
     links = materialize(_eligible_links(ledger))
     clusters = connected_components(links.selectExpr(INVOICE_NODE, PAYMENT_NODE))
+    links = lookup(links.withColumn("node", F.expr(INVOICE_NODE)), clusters, "node", "inner")
+    shapes = links.groupBy("component").agg(
+        F.expr("min(payment_id) = max(payment_id) AS one_payment"),
+        F.expr("min(invoice_id) = max(invoice_id) AS one_invoice"),
+    )
     ordered = Ordered.by(
-        lookup(links.withColumn("node", F.expr(INVOICE_NODE)), clusters, "node", "inner"),
+        lookup(links, shapes, "component", "inner"),
         ["payment_date", "create_ts", "payment_id", F.asc_nulls_last("date_invoice"), "invoice_id"],
         per="component",
     ).with_columns(offered_at_start="paid", owed_at_start="billed")
 
-    settled = _settle(ordered.not_crossing())
-    if ordered.split_groups:
-        settled = settled.unionByName(_settle_across_slices(ordered.crossing()))
+    tangled = ordered.where("NOT (one_payment OR one_invoice)")
+    settled = union_all(
+        _settle_stars(ordered.where("one_payment OR one_invoice")),
+        _settle(tangled.not_crossing()),
+        *(_settle_across_slices(tangled.crossing()) if ordered.split_groups else ()),
+    )
 
     def money(cents: str, name: str) -> str:
         return f"CAST(CAST({cents} AS decimal(18,0)) / 100 AS {MONEY}) AS {name}"
@@ -70,18 +79,46 @@ def _eligible_links(ledger: Ledger) -> DataFrame:
     return links.join(invoices, ["invoice_id", "currency"])
 
 
-def _settle_across_slices(links: Ordered) -> DataFrame:
-    while True:
-        settled = materialize(_settle(links))
-        revised = materialize(
+def _settle_stars(links: Ordered) -> DataFrame:
+    """The one payment or invoice of a cluster has what all earlier links did not claim."""
+    cents = "decimal(38,0)"
+    sums = links.scan(
+        all_paid=running_sum(f"CAST(paid AS {cents})", cents),
+        all_billed=running_sum(f"CAST(billed AS {cents})", cents),
+    )
+    return sums.with_columns(
+        offered="IF(one_payment, bigint(greatest(paid - all_billed + billed, 0)), paid)",
+        owed="IF(one_invoice, bigint(greatest(billed - all_paid + paid, 0)), billed)",
+    ).rows.select("payment_id", "invoice_id", *BALANCES)
+
+
+def _settle_across_slices(links: Ordered) -> list[DataFrame]:
+    """Each pass stores the pieces that it worked through: a cluster's links in one slice."""
+    piece = F.concat_ws(":", "component", SLICE)
+    passes = [materialize(_settle(links))]
+    last_pass = {name: 0 for (name,) in passes[0].select(piece).distinct().collect()}
+
+    def current(pieces: Collection[str]) -> list[DataFrame]:
+        return [
+            passes[number].where(piece.isin([name for name in pieces if last_pass[name] == number]))
+            for number in {last_pass[name] for name in pieces}
+        ]
+
+    unsettled = list(last_pass)
+    while unsettled:
+        settled = union_all(*current(unsettled))
+        revised = (
             settled.withColumn("assumed", F.struct(*STARTS))
-            .drop(*STARTS)
             .transform(_with_start, settled, "payment_id", "paid", "owed", "offered_at_start")
             .transform(_with_start, settled, "invoice_id", "billed", "offered", "owed_at_start")
         )
-        if revised.where(F.col("assumed") != F.struct(*STARTS)).isEmpty():
-            return settled
-        links = links.with_rows(revised)
+        changed = revised.where(F.col("assumed") != F.struct(*STARTS)).select(piece).distinct()
+        if stale := [name for (name,) in changed.collect()]:
+            last_pass |= dict.fromkeys(stale, len(passes))
+            passes.append(materialize(_settle(links.with_rows(revised.where(piece.isin(stale))))))
+        clusters = {name.partition(":")[0] for name in stale}
+        unsettled = [name for name in unsettled if name.partition(":")[0] in clusters]
+    return current(last_pass)
 
 
 def _with_start(
