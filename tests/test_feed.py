@@ -9,7 +9,8 @@ import pytest
 
 from tests.books import FIRST_FETCH, SHOP, item_record, order_record, response, supplier_record
 from tests.support import rows, sorted_rows
-from tillbook.feed.cursors import advanced_cursors, incremental_records
+from tillbook.feed.cursors import advance_cursors, incremental_records
+from tillbook.feed.filters import chosen_records, parse_condition
 from tillbook.feed.freshness import sync_decisions
 from tillbook.feed.listings import FAILED_RUN, LISTED_ID, check_pages, scan_listings
 from tillbook.feed.prices import price_history
@@ -35,6 +36,9 @@ def test_each_bad_record_gets_the_first_reason_that_applies(make_feed):
             *(None, "", "null", "[]", '"text"', "<html>", f"[{SOUND_BODY}]", SOUND_BODY[:-1]),
             *(SOUND_BODY + "}", SOUND_BODY * 2, SOUND_BODY.replace('"', "'")),
             order_body(KESSAI_ID=float("nan")),
+            *(SOUND_BODY + ',"x":1', SOUND_BODY + ',"_complete":true}garbage'),
+            *('{"x":1},"_value":' + SOUND_BODY, f"{SOUND_BODY},{SOUND_BODY}"),
+            *(SOUND_BODY + ",{}]}garbage", '{}],"_values":[{},' + SOUND_BODY),
         ],
         "missing_field": ["{}", order_body(order_details=None, KESSAI_ID="61")],
         "wrong_type": [
@@ -43,6 +47,7 @@ def test_each_bad_record_gets_the_first_reason_that_applies(make_feed):
             *(order_body(order_details=value) for value in ("[]", {}, [None], [7], [[]])),
             order_body(ORDER_DISP_NO=12, SEND_DATE="soon"),
             order_body(SEND_DATE=20250110),
+            *(order_body({"TEIKA": price}) for price in (1.0000001, 1.00000000001, 1e-11)),
             order_body({}, {"TEIKA": "100"}),
             order_body({"ITEM_ID": "1"}, {}),
             order_body({"ITEM_NAME": {"ja": "x"}}),
@@ -92,6 +97,11 @@ def page(id: int, run_id: int, number: int, size: int | None) -> dict:
     return response(id, "item", body[:-1] if size is None else body, run_id=run_id, page=number)
 
 
+@pytest.fixture
+def short_stretches(monkeypatch):
+    monkeypatch.setattr("tillbook.feed.freshness.RECORDS_PER_STRETCH", 8)
+
+
 @pytest.fixture(scope="module")
 def listings(make_feed):
     return make_feed(
@@ -122,10 +132,49 @@ def test_a_response_is_quarantined_once_for_each_reason(spark, make_feed, tmp_pa
     assert sorted_rows(stored.read(QUARANTINE), "reason") == [("not_an_array",), ("not_an_object",)]
 
 
-def test_a_cursor_moves_to_the_start_of_the_last_complete_poll(make_ledger, listings):
-    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
+def test_a_cursor_moves_to_the_start_of_the_last_complete_poll(make_ledger, listings, tmp_path):
+    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}]).branch(str(tmp_path))
     started = FIRST_FETCH + timedelta(minutes=6)
-    assert rows(advanced_cursors(ledger, check_pages(listings))) == [(SHOP, started, None)]
+    advanced, positions = advance_cursors(ledger, check_pages(listings))
+    assert rows(advanced.backends, "last_fetch_product_ts last_fetch_order_ts") == [(started, None)]
+    assert sorted_rows(positions) == [
+        (SHOP, "item", None, started, 4, 4, 3),
+        (SHOP, "order", None, None, None, 0, 0),
+    ]
+
+
+def test_a_poll_whose_pages_come_in_several_batches_moves_the_cursor(
+    make_ledger, make_feed, tmp_path
+):
+    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}]).branch(str(tmp_path))
+    cursors = []
+    for landed in (page(2, 1, 2, 7), page(1, 1, 1, 100), page(2, 1, 2, 7)):
+        ledger, _ = advance_cursors(ledger, check_pages(make_feed(landed)))
+        cursors += rows(ledger.backends, "last_fetch_product_ts")[0]
+    assert cursors == [None, *[FIRST_FETCH + timedelta(minutes=1)] * 2]
+    assert ledger["listing_page"].count() == 2
+
+
+def test_a_page_with_anything_after_its_array_is_unreadable(make_feed):
+    bodies = ['[{"ITEM_ID":1}]', '[{"ITEM_ID":1}],"x":1', "[],[]", "[]]", '[],["x"]]}']
+    feed = make_feed(*(response(id, "item", body, page=1) for id, body in enumerate(bodies)))
+    assert rows(check_pages(feed).where("reason IS NULL"), "response_id") == [(0,)]
+
+
+def test_a_filter_judges_only_the_current_record_in_local_time(make_ledger, make_feed):
+    stated = [["TORIHIKISAKI_ID", ">", 9], ["UPDATE_DATE", ">=", "2025-01-01 00:00:00"]]
+    filters = {"item": parse_condition({"all": [["TEIKA", ">=", 1000], {"any": stated}]})}
+    feed = make_feed(
+        item_record(1, 1, TEIKA=1000, UPDATE_DATE="2025-01-01 00:00:00"),
+        item_record(2, 2, TEIKA=1000, UPDATE_DATE="2024-12-31 23:59:59.9"),
+        item_record(3, 3, TEIKA=1000, TORIHIKISAKI_ID=10),
+        *(item_record(4, 4, TEIKA=1000, TORIHIKISAKI_ID=10), item_record(5, 4, TORIHIKISAKI_ID=10)),
+        order_record(6, 1, SEND_DATE=None),
+    )
+    chosen = chosen_records(make_ledger(), feed, filters)
+    assert sorted_rows(chosen, "response_id to_import") == [(1, True), (3, True), (6, False)]
+    with pytest.raises(ValueError, match="PRICE"):
+        chosen_records(make_ledger(), feed, {"item": parse_condition(["PRICE", "=", 1])})
 
 
 def test_a_poll_reaches_back_one_day_to_the_whole_second(make_ledger, make_feed):
@@ -143,7 +192,9 @@ def test_a_poll_reaches_back_one_day_to_the_whole_second(make_ledger, make_feed)
 
 
 @pytest.mark.parametrize("typical_lag", [2, 15, 200])
-def test_freshness_decisions_equal_one_loop(make_ledger, make_feed, spread_out, typical_lag):
+def test_freshness_decisions_equal_one_loop(
+    make_ledger, make_feed, spread_out, short_stretches, typical_lag
+):
     chance = random.Random(typical_lag)
     synced = {1: FIRST_FETCH + timedelta(minutes=120), 2: None, 3: FIRST_FETCH + timedelta(days=9)}
     products = [

@@ -8,13 +8,16 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.errors import PythonException
 
-from tests.books import SHOP
+from tests.books import SHOP, item_record, order_record, supplier_record, write_dump
 from tests.support import rows, sorted_rows
+from tillbook import cli
+from tillbook.feed.filters import Compare
 from tillbook.feed.listings import fetch_outcomes
-from tillbook.feed.polling import poll_shops
+from tillbook.feed.polling import fetch_records, poll_shops
 from tillbook.sources import shop_api
 from tillbook.sources.shop_api import NO_RESPONSE, HttpFetch, Shop, ShopApi
 from tillbook.sources.tables import FEED_RESPONSE
+from tillbook.sync.run import sync_orders
 
 SIZES = {"/suppliers": 0, "/items": 850, "/orders": 100}
 
@@ -64,6 +67,7 @@ def test_a_stopped_poll_resumes_without_repeating_what_it_landed(spark, make_led
 
     calls = [json.loads(line) for line in log.read_text().splitlines()]
     assert sum(call["path"] == "/items/849" for call in calls) == 1
+    assert sum(call["path"] == "/items" for call in calls) < 2 * 9
     listings = {call["path"]: call for call in calls if call.get("page") == "1"}
     assert "query" not in listings["/items"]
     (either,) = json.loads(listings["/orders"]["query"])
@@ -73,21 +77,74 @@ def test_a_stopped_poll_resumes_without_repeating_what_it_landed(spark, make_led
     }
 
 
-def test_a_record_that_one_poll_could_not_get_is_asked_for_by_the_next(make_ledger, tmp_path):
-    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
+def test_a_failed_record_stays_outstanding_through_polls_of_other_shops(make_ledger, tmp_path):
+    ledger = make_ledger(ledger_setup=[{"id": id, "kind": "backend"} for id in (SHOP, 22)])
 
-    def poll(listed: list[int], overloaded: str | None) -> list[tuple]:
+    def poll(shop: int, listed: list[int], overloaded: str | None = None) -> list[tuple]:
         def fetch(backend_id, path, parameters):
             if path == "/items" and parameters["page"] == "1":
                 return 200, json.dumps([{"ITEM_ID": id} for id in listed])
             return (429, None) if path == overloaded else (200, "[]" if path in SIZES else "{}")
 
         api = ShopApi(fetch, connections=2, attempts=2, backoff_seconds=0)
-        landed = poll_shops(ledger, api, str(tmp_path)).where("page IS NULL")
-        return sorted_rows(landed, "external_id http_status")
+        landed = poll_shops(ledger, api, str(tmp_path), backends=[shop])
+        assert landed.where("page IS NOT NULL").count() == 3
+        return sorted_rows(landed.where("page IS NULL"), "external_id http_status")
+
+    assert poll(SHOP, [1, 2], overloaded="/items/2") == [("1", 200), ("2", 429), ("2", 429)]
+    assert poll(22, []) == []
+    assert poll(SHOP, [3]) == [("2", 200), ("3", 200)]
+
+
+def serving(bodies: dict[str, object]) -> ShopApi:
+    """A shop with these resources, whose other listings are empty or echo their filter."""
+
+    def fetch(backend_id, path, parameters):
+        if "query" in parameters:
+            return 200, json.dumps([{"query": json.loads(parameters["query"])}])
+        return 200, json.dumps(bodies.get(path, []))
+
+    return ShopApi(fetch, connections=1)
+
 
-    assert poll([1, 2], overloaded="/items/2") == [("1", 200), ("2", 429), ("2", 429)]
-    assert poll([3], overloaded=None) == [("2", 200), ("3", 200)]
+def test_an_order_brings_its_unlisted_item_and_supplier_along(make_ledger, tmp_path):
+    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
+    ledger, folder = ledger.branch(str(tmp_path / "ledger")), str(tmp_path / "feed")
+    records = {
+        "/orders/1": order_record(0, 1, {"ITEM_ID": 70}),
+        "/items/70": item_record(0, 70, TORIHIKISAKI_ID=50),
+        "/suppliers/50": supplier_record(0, 50),
+    }
+    bodies = {path: json.loads(record["body"]) for path, record in records.items()}
+    api = serving(bodies | {"/orders": [{"ORDER_NO": 1}]})
+
+    imported = sync_orders(ledger, poll_shops(ledger, api, folder))
+    assert rows(imported.decisions, "external_id action") == [("1", "imported")]
+    assert sorted_rows(imported.ledger["partner"], "external_id") == [(None,), ("50",)]
+
+    key = ledger.spark.sql(f"SELECT {SHOP}L backend_id, 'item' entity, '70' external_id")
+    again = fetch_records(ledger, api, folder, key)
+    assert rows(again, "run_id body") == [(4, records["/items/70"]["body"])]
+
+
+def test_a_filter_is_sent_with_a_listing_that_no_import_sees(spark, make_ledger, tmp_path):
+    ledger = make_ledger(ledger_setup=[{"id": SHOP, "kind": "backend"}])
+    filters = {"item": Compare("TEIKA", ">=", 1000)}
+    landed = poll_shops(ledger, serving({}), str(tmp_path), filters=filters)
+    (echo,) = json.loads(landed.where("entity = 'item'").first().body)
+    assert echo["query"] == [{"column": "TEIKA", "operator": "more_than_equals", "value": "1000"}]
+    seen = FEED_RESPONSE.read(spark, str(tmp_path))
+    assert sorted_rows(seen, "entity") == [("order",), ("supplier",)]
+
+
+def test_a_refused_poll_lands_its_responses_and_fails(spark, tmp_path, monkeypatch):
+    dump = write_dump(tmp_path / "dump", ledger_setup=[{"id": SHOP, "kind": "backend"}])
+    shops, feed = tmp_path / "shops.json", str(tmp_path / "feed")
+    shops.write_text(json.dumps({SHOP: {"url": "https://shop.example{path}"}}))
+    monkeypatch.setattr(cli, "HttpFetch", lambda shops: lambda *request: (401, "expired"))
+    with pytest.raises(SystemExit, match="3 calls were refused"):
+        cli.main(["poll", "--ledger", dump, "--feed", feed, "--shops", str(shops)])
+    assert rows(FEED_RESPONSE.read(spark, feed), "http_status") == [(401,)] * 3
 
 
 def test_http_failures_become_responses(monkeypatch):

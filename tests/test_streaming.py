@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.books import item_record, order_record, response, write_dump, write_rows
 from tests.support import assert_matches_sql, sorted_rows
 from tillbook import Ledger
+from tillbook.feed.bindings import binding_summary
 from tillbook.plans.statements import statement
+from tillbook.session import shared_folder
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, QUARANTINE, STOCK_MOVE
-from tillbook.streaming import feed, moves, payments
+from tillbook.streaming import backlog, feed, moves, payments
 from tillbook.streaming.runner import STATE_ON_DISK, landed_stream, replayed_stream
 
 CANCEL = {"CANCEL_DATE": "2025-01-20 09:00:00"}
@@ -26,6 +28,9 @@ LANDED = {
         *(order_record(85, 3, FREE_ITEM1="", **CANCEL), order_record(86, 3, {})),
         order_record(87, 4, SEND_DATE=None),
         response(200, "item", None, page=1, http_status=503),
+        response(75, "item", [{"ITEM_ID": 2}, {"ITEM_ID": 9}, {"ITEM_ID": 9}], page=1),
+        *(order_record(88, 5, {"ITEM_ID": 7}, {"ITEM_ID": 8}), order_record(89, 5, {"ITEM_ID": 6})),
+        *(item_record(90, 7, ITEM_NAME=None), item_record(91, 7, TORIHIKISAKI_ID=3)),
         response(201, "banner", "灯", external_id="1"),
     ]
     * 3,
@@ -66,6 +71,8 @@ def dump(tmp_path_factory):
         ("item_upsert_stream", FEED_RESPONSE, feed.upsert_items),
         ("order_lifecycle_stream", FEED_RESPONSE, feed.track_orders),
         ("feed_health_stream", FEED_RESPONSE, feed.watch_feed_health),
+        ("fetch_backlog_stream", FEED_RESPONSE, backlog.track_backlog),
+        ("storefront_sync_stream", FEED_RESPONSE, feed.sync_stream),
         ("invoice_residual_stream", PAYMENT, payments.track_residuals),
         ("return_matching_stream", STOCK_MOVE, moves.match_returns),
         ("store_shipments_stream", STOCK_MOVE, moves.track_store_shipments),
@@ -77,11 +84,18 @@ def test_a_stop_just_after_publishing_loses_and_repeats_nothing(
 ):
     landing, folder = tmp_path / "landing", str(tmp_path / "out")
     arrivals = random.Random(4).sample(LANDED[table], len(LANDED[table]))
-    ledger = {"ledger": Ledger.open(spark, dump)} if table is PAYMENT else {}
+    ledger, versions = Ledger.open(spark, dump), 2
+    arguments = {"folder": folder}
+    if job in (payments.track_residuals, backlog.track_backlog):
+        arguments["ledger"] = ledger
+    elif job is feed.sync_stream:
+        arrivals.sort(key=lambda row: row["ingest_ts"])
+        arguments, versions = {"ledger": ledger.branch(folder), "run_time": datetime(2025, 2, 1)}, 3
 
     def run(part: int):
-        write_rows(table, arrivals[part::2], landing / f"{part}.parquet")
-        return job(landed_stream(spark, table, str(landing)), folder=folder, **ledger)
+        half = len(arrivals) // 2
+        write_rows(table, arrivals[half:] if part else arrivals[:half], landing / f"{part}.parquet")
+        return job(landed_stream(spark, table, str(landing)), **arguments)
 
     def publish_and_stop(snapshot, publish=Snapshot.publish):
         publish(snapshot)
@@ -92,7 +106,9 @@ def test_a_stop_just_after_publishing_loses_and_repeats_nothing(
         run(0)
     result = run(1)
 
-    assert Snapshot.open(spark, folder).version == 2
+    assert Snapshot.open(spark, folder).version == versions
+    if job is feed.sync_stream:
+        result = binding_summary(ledger, result)
     if job is feed.drop_replays:
         result = result.select(*feed.DISTINCT_RECORD.key)
     assert_matches_sql(result, statement(name), dump)
@@ -106,5 +122,7 @@ def test_unsound_items_are_quarantined_once_and_the_session_is_left_as_it_was(sp
 
     stored = Snapshot.open(spark, folder)
     assert stored.version == 2
-    assert sorted_rows(stored.read(QUARANTINE), "response_id reason") == [(70, "wrong_type")]
+    quarantined = sorted_rows(stored.read(QUARANTINE), "response_id reason")
+    assert quarantined == [(70, "wrong_type"), (90, "missing_field")]
     assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+    assert list(Path(shared_folder(spark).removeprefix("file:")).glob("batches/*/1/rows-*"))

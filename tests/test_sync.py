@@ -5,14 +5,17 @@ from datetime import date, datetime
 import pytest
 
 from tests.books import SHOP, item_record, order_record, response, supplier_record, table
-from tests.support import rows, sorted_rows
+from tests.support import duck, rows, sorted_rows
 from tillbook import Ledger
 from tillbook.audit.invoices import number_gaps, total_mismatches
 from tillbook.audit.links import link_integrity
 from tillbook.audit.matching import cancellation_balances, three_way_match
+from tillbook.plans.statements import statement
+from tillbook.plans.sync import order_line_bindings
 from tillbook.reports import DeliveryRequest, ReceiptRequest, delivery_report, receipt_report
 from tillbook.sources.tables import LEDGER_TABLES
 from tillbook.sync import sync_feed
+from tillbook.sync.repair import landed_answers, repair_records
 from tillbook.sync.run import sync_products, sync_suppliers
 from tillbook.sync.workflow import run_workflow
 
@@ -32,7 +35,7 @@ SETUP = [
     *table("id kind name", (31, "route", "Buy"), (32, "route", "Make To Order")),
     {"id": 41, "kind": "workflow", "name": "Storefront Sale Automatic"},
 ]
-LAMPS = {"ITEM_ID": 70, "QUANTITY": 2, "TEIKA": 3000, "SHIRE_PRICE": 1800}
+LAMPS = {"ORDER_D_NO": 5, "ITEM_ID": 70, "QUANTITY": 2, "TEIKA": 3000, "SHIRE_PRICE": 1800}
 FIRST_BATCH = [
     response(0, "order", [], page=1),
     supplier_record(1, 50),
@@ -110,6 +113,46 @@ def test_an_order_is_bought_received_billed_shipped_and_invoiced(first):
     assert rows(three_way_match(ledger), "finding") == [("matched",)]
 
 
+def test_a_coupon_is_invoiced_but_not_shipped_and_lines_keep_their_ids(first):
+    assert rows(first.ledger["stock_move"].where("product_id = 1")) == []
+    assert rows(first.ledger["invoice_line"].where("product_id = 1"), "price_total") == [(-1100,)]
+    bound = sorted_rows(first.ledger["order_line_binding"])
+    assert bound == [(SHOP, "1", 1, "5", 1), (SHOP, "1", 2, None, 2)]
+
+
+def test_a_repair_imports_just_its_keys_and_what_they_need(spark, first, make_feed):
+    landed = landed_answers(
+        make_feed(
+            *FIRST_BATCH,
+            order_record(20, 4, {"ITEM_ID": 72, "QUANTITY": 1, "TEIKA": 9}, SEND_DATE=None),
+            *(item_record(21, 72, TORIHIKISAKI_ID=51), supplier_record(22, 51)),
+            item_record(23, 73),
+            item_record(24, 70, ITEM_NAME="Renamed", UPDATE_DATE="2020-01-01 00:00:00"),
+            order_record(25, 5, {"ITEM_ID": 74}),
+        )
+    )
+    wanted = [(SHOP, "order", "4"), (SHOP, "order", "5"), (SHOP, "item", "70")]
+    keys = spark.createDataFrame(wanted * 2, "backend_id long, entity string, external_id string")
+
+    ledger, done = repair_records(first.ledger, keys, landed, RUN_TIME)
+    assert sorted_rows(done, "external_id requested response_id action") == [
+        ("4", True, 20, "imported"),
+        ("5", True, 25, "rejected"),
+        ("51", False, 22, "created"),
+        ("70", True, 24, "skipped"),
+        ("72", False, 21, "created"),
+        ("74", False, None, "unavailable"),
+    ]
+    assert sorted_rows(ledger["invoice"], "origin") == [("P_W1",), ("P_W4",), ("W1",), ("W4",)]
+    unrepaired = sorted_rows(ledger["unrepaired_key"], "external_id reason")
+    assert unrepaired == [("5", "unknown_item"), ("74", "no_sound_record")]
+
+    before, forced = contents(ledger), repair_records(ledger, keys, landed, RUN_TIME, force=True)
+    changed = {name for name, found in contents(forced.ledger).items() if found != before[name]}
+    assert changed == {"product", "item_binding"}
+    assert rows(forced.ledger["product"].where("code = 'I70'"), "name") == [("Renamed",)]
+
+
 def test_nothing_shows_and_no_cursor_moves_before_publishing(spark, start, first):
     assert rows(first.ledger.backends, "last_fetch_order_ts") == [(FIRST_BATCH[0]["ingest_ts"],)]
     assert contents(Ledger.open(spark, start.folder)) == contents(start)
@@ -231,3 +274,18 @@ def test_the_workflow_invoices_only_the_remainder_and_only_once(make_ledger, tmp
     ]
     assert rows(ledger.sales.where("state = 'draft'"), "sale_id") == [(3,)]
     assert contents(run_workflow(ledger, datetime(2025, 3, 1)).ledger) == contents(ledger)
+
+
+def test_every_imported_line_of_the_sample_is_bound(spark, data_folder):
+    expected = duck(data_folder).sql(
+        f"""WITH imported AS ({statement("order_import")})
+            SELECT backend_id, external_id, line_no, line_number,
+                   coalesce(quantity, 0), coalesce(price_unit, 0)
+            FROM ({statement("resolved_lines")}) SEMI JOIN imported USING (backend_id, external_id)
+            UNION ALL
+            SELECT backend_id, external_id, line_count + 1, NULL, quantity, price_unit
+            FROM ({statement("coupon_lines")}) JOIN imported USING (backend_id, external_id)
+            ORDER BY ALL"""
+    )
+    found = order_line_bindings(spark, data_folder).drop("order_line_id", "sale_id", "product_id")
+    assert sorted_rows(found) == expected.fetchall()

@@ -5,11 +5,13 @@ import dataclasses
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillbook.feed.polling import poll_shops
+from tillbook.feed.filters import parse_condition
+from tillbook.feed.polling import PollError, fetch_records, poll_shops
 from tillbook.plans.catalog import all_plans
 from tillbook.reports import DeliveryRequest, PaymentRequest, ReceiptRequest, export_report
 from tillbook.reports.requests import LIVE_STATUS_LABELS, Choice
@@ -20,11 +22,12 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.load import compact, control_totals, load_ledger, read_dump
 from tillbook.sources.shop_api import HttpFetch, Shop, ShopApi
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, STOCK_MOVE
-from tillbook.streaming import feed, moves, payments
+from tillbook.streaming import backlog, feed, moves, payments
 from tillbook.streaming.runner import landed_stream
 from tillbook.sync import run
 from tillbook.sync.booking import book_sales
 from tillbook.sync.cancellation import reverse_cancelled_sales
+from tillbook.sync.repair import landed_answers, repair_records
 from tillbook.sync.workflow import run_workflow
 
 Arguments = argparse.Namespace
@@ -73,12 +76,38 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Fetch what changed in the shops into the feed folder, resuming a stopped poll."""
-    shops = {int(backend_id): Shop(**shop) for backend_id, shop in args.shops.items()}
-    api = ShopApi(HttpFetch(shops), connections=args.connections)
-    responses = poll_shops(_ledger(spark, args), api, args.feed, backends=list(shops))
+    try:
+        responses = poll_shops(
+            _ledger(spark, args),
+            _api(args),
+            args.feed,
+            backends=list(map(int, args.shops)),
+            filters={entity: parse_condition(stated) for entity, stated in args.filters.items()},
+            keys=backlog.stored_backlog(spark, args.backlog) if args.backlog else None,
+        )
+    except PollError as error:
+        raise SystemExit(f"the poll was not whole: {error}") from error
     responses.groupBy("entity", "http_status").count().orderBy("entity", "http_status").show(100)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Import records by key, from the shops if they are given and else from what has landed."""
+    ledger = _ledger(spark, args)
+    keys = spark.read.csv(args.keys, "backend_id long, entity string, external_id string")
+    if args.shops:
+        answers = partial(fetch_records, ledger, _api(args), args.feed)
+    else:
+        answers = landed_answers(FEED_RESPONSE.read(spark, args.feed))
+    outcome = repair_records(ledger, keys, answers, args.run_time, args.force).publish()
+    outcome.rows.groupBy("entity", "action").count().orderBy("entity", "action").show()
+
+
+def _backlog(spark: SparkSession, args: Arguments) -> None:
+    """Bring the table of keys that are still to be fetched up to date."""
+    landed = landed_stream(spark, FEED_RESPONSE, args.feed, args.files_per_batch)
+    backlog.track_backlog(landed, _ledger(spark, args), args.out)
+
+
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Import a feed folder into a ledger and derive all documents."""
     outcome = run.run_sync(
@@ -140,6 +169,11 @@ def _ledger(spark: SparkSession, args: Arguments) -> Ledger:
     return Ledger.open(spark, args.ledger, args.settings)
 
 
+def _api(args: Arguments) -> ShopApi:
+    shops = {int(backend_id): Shop(**shop) for backend_id, shop in args.shops.items()}
+    return ShopApi(HttpFetch(shops), connections=args.connections)
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -166,8 +200,15 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "ledger")
 
     poll = command("poll", _poll, "ledger", "feed")
-    poll.add_argument("--shops", type=_json_file, required=True, help="JSON: url and headers by id")
-    poll.add_argument("--connections", type=int, default=ShopApi.connections)
+    poll.add_argument("--filters", type=_json_file, default={}, help="JSON: a condition by entity")
+    poll.add_argument("--backlog", metavar="FOLDER", help="also fetch the keys kept there")
+    repair = command("repair", _repair, "ledger", "feed")
+    repair.add_argument("--keys", required=True, help="CSV: backend id, entity, the shop's id")
+    repair.add_argument("--force", action="store_true", help="also rewrite what seems up to date")
+    for caller in (poll, repair):
+        shops = "JSON: url and headers by id"
+        caller.add_argument("--shops", type=_json_file, required=caller is poll, help=shops)
+        caller.add_argument("--connections", type=int, default=ShopApi.connections)
 
     sync = command("sync", _sync, "feed", "ledger")
     sync.add_argument("--backends", type=int, nargs="+", default=(), metavar="ID")
@@ -176,13 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, "feed", "ledger").add_argument("step", choices=FEED_STEPS)
     derive = command("derive", _derive, "ledger")
     derive.add_argument("step", choices=LEDGER_STEPS)
-    for dated in (sync, sync_new, derive):
+    for dated in (sync, sync_new, derive, repair):
         dated.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC).isoformat())
 
     stream = command("stream", _stream, "landing", "out")
     stream.add_argument("table", choices=STREAMS)
     residuals = command("residuals", _residuals, "landing", "ledger", "out")
-    for streamer in (sync_new, stream, residuals):
+    waiting = command("backlog", _backlog, "feed", "ledger", "out")
+    for streamer in (sync_new, stream, residuals, waiting):
         streamer.add_argument("--files-per-batch", type=int)
 
     for name, request_type in REQUESTS.items():

@@ -17,10 +17,11 @@ from tillbook.sources.ledger import Ledger
 # The shops' payment method for credit cards. Every other method is paid by slip.
 CARD_PAYMENT_METHOD = 61
 PURCHASE_PREFIX = "P_"
+HAS_NAME = f"name NOT IN ('', '{ZERO_TIME}')"
 
 # Each order as the shop last showed it; also the model for declaring other feeds.
 CURRENT_ORDER = FeedMapping(
-    before=[lambda records: records.where(f"name NOT IN ('', '{ZERO_TIME}')")],
+    before=[lambda records: records.where(HAS_NAME)],
     renamed={"name": "name"},
     computed={"purchase_name": f"concat('{PURCHASE_PREFIX}', name)", "cancel_ts": "cancel_ts"},
     create_only={"first_updated_ts": "updated_ts"},

@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feed.bindings import NO_ID
 from tillbook.feed.cursors import poll_bounds
-from tillbook.feed.listings import PAGE_SIZE, check_pages, listed_ids, run_outcomes, stored_pages
-from tillbook.feed.records import SHAPES
+from tillbook.feed.filters import Compare, Condition, Filters, all_of, any_of
+from tillbook.feed.listings import PAGE_SIZE, check_pages, run_outcomes, stored_pages
+from tillbook.feed.records import RECORD_KEY, SHAPES, check_records, last_sound
 from tillbook.functions.dates import to_local
 from tillbook.functions.payload import Field, ObjectList, with_payload
 from tillbook.operators.groups import union_all
@@ -18,20 +20,22 @@ from tillbook.operators.joins import lacking
 from tillbook.operators.ordered import Ordered
 from tillbook.session import materialize
 from tillbook.sources.ledger import Ledger
-from tillbook.sources.manifests import commit_manifest, exists, latest_manifest
-from tillbook.sources.shop_api import ShopApi
-from tillbook.sources.tables import FEED_RESPONSE
+from tillbook.sources.manifests import exists
+from tillbook.sources.shop_api import REFUSALS, ShopApi
+from tillbook.sources.snapshot import Snapshot
+from tillbook.sources.tables import FEED_RESPONSE, KEY_FIELDS, Table
+from tillbook.sync.dependencies import needed_items, needed_suppliers
+from tillbook.sync.orders import with_waiting_orders
 
 # The API's collection per entity, and how many of the entity's fields a listing asks for.
 ENDPOINTS = {"supplier": ("/suppliers", 1), "item": ("/items", 1), "order": ("/orders", 7)}
 
-# The API's wording for "at or after", and the time format it is told to compare in.
-AT_OR_AFTER = {"operator": "more_than_equals", "to_char_format": "YYYY/MM/DD HH24:MI:SS"}
+# The keys that some poll wanted and that no shop has answered yet.
+OUTSTANDING = Table("outstanding", KEY_FIELDS, key=tuple(RECORD_KEY))
 
-# A listing's length is unknown, so pages are fetched in waves that each reach this much further.
-WAVE_GROWTH = 8
 
-RECORD_KEY = ["backend_id", "entity", "external_id"]
+class PollError(RuntimeError):
+    """A shop refused a call or broke off a listing. All that did come has been landed."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,7 @@ class Run:
     path: str
     listing: dict[str, str]
     record: dict[str, str]
+    is_filtered: bool
 
 
 RUNS_TYPE = """array<struct<run_id: bigint, backend_id: bigint, entity: string, path: string,
@@ -56,55 +61,82 @@ def poll_shops(
     folder: str,
     backends: Sequence[int] = (),
     calls_per_commit: int = 1_000_000,
+    filters: Filters | None = None,
+    keys: DataFrame | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Poll the shops, append the responses to ``folder``, and return this poll's responses.
 
-    If the last poll was stopped, it is resumed instead, asking only for what is unanswered. Records
-    that the poll before could not get are asked for again, listed or not. The cursors are left
-    alone: they advance when an import publishes what a complete listing brought.
+    It fetches what the shops list and what is outstanding from earlier polls. Then come the unbound
+    items of the new and the quarantined orders, and the unbound suppliers of the fetched items. A
+    key stays outstanding until its shop answers it or says that it is gone, whichever shops the
+    polls in between cover.
+
+    If the last poll was stopped, it is resumed instead, asking only for what is unanswered. The
+    cursors are left alone: they advance when an import publishes what a complete listing brought.
 
     Args:
         backends: the shops to poll; all of them if empty.
         calls_per_commit: the most calls whose responses a stop can lose.
+        filters: per entity, a condition that is sent with its listings. Their pages are kept out
+            of the import's sight, so that they move no cursor.
+        keys: further record keys to fetch, listed or not.
+        strict: whether to raise ``PollError``, once all has landed, if the poll was not whole.
     """
-    spark = ledger.spark
-    version, poll = latest_manifest(spark, folder)
-    landing = _Landing(spark, api, folder, calls_per_commit)
-    if poll.get("finished", True):
-        version += 1
-        poll = {
-            "runs": [asdict(run) for run in _new_runs(ledger, backends, landing.last_run_id + 1)],
-            "earlier_run_ids": [run["run_id"] for run in poll.get("runs", ())],
-            "finished": False,
-        }
-        commit_manifest(spark, folder, version, poll)
-
-    run_ids = [run["run_id"] for run in poll["runs"]]
-    runs = spark.sql(
-        f"SELECT inline(from_json(:runs, '{RUNS_TYPE}'))", {"runs": json.dumps(poll["runs"])}
-    )
-    listed = listed_ids(_fetch_listings(landing, runs, run_ids))
-    earlier = landing.read(poll["earlier_run_ids"])
-    wanted = union_all(listed, _unanswered(earlier, earlier))
-    landing.call(_record_requests(runs, _unanswered(wanted, landing.read(run_ids))))
-    commit_manifest(spark, folder, version + 1, poll | {"finished": True})
-    return landing.read(run_ids)
+    landing = _Landing(ledger.spark, api, folder, calls_per_commit)
+    state = landing.state
+    if not state.notes.get("runs"):
+        new = _new_runs(ledger, backends, landing.last_run_id + 1, filters or {})
+        state = state.stage(notes={"runs": [asdict(run) for run in new]})
+    state = state.stage(append={} if keys is None else {OUTSTANDING: keys}).publish()
+
+    runs = [Run(**run) for run in state.notes["runs"]]
+    pages, failed = _fetch_listings(landing, runs)
+    listed = pages.where("reason IS NULL").withColumn("external_id", F.explode("listed"))
+    wanted = _fetch_with_dependencies(ledger, landing, runs, listed, state.read(OUTSTANDING))
+    responses = landing.read(runs)
+    state.stage(replace={OUTSTANDING: _unanswered(wanted, responses)}, notes={"runs": []}).publish()
+
+    refused = responses.where(F.col("http_status").isin(*REFUSALS))
+    if strict and (failed or not refused.isEmpty()):
+        broken = ", ".join(f"{run.entity}s of shop {run.backend_id}" for run in failed) or "none"
+        raise PollError(f"{refused.count()} calls were refused; incomplete listings: {broken}")
+    return responses
+
+
+def fetch_records(ledger: Ledger, api: ShopApi, folder: str, keys: DataFrame) -> DataFrame:
+    """Ask the shops for just ``keys``, append the responses to ``folder``, and return them."""
+    landing = _Landing(ledger.spark, api, folder)
+    runs = _new_runs(ledger, (), landing.last_run_id + 1, {})
+    landing.call(_record_requests(landing.table(runs), keys.select(*RECORD_KEY).distinct()))
+    return landing.read(runs)
 
 
 class _Landing:
     """The folder of landed responses, which hands out ids above all that it holds."""
 
-    def __init__(self, spark: SparkSession, api: ShopApi, folder: str, calls_per_commit: int):
-        self.spark, self.api, self.folder = spark, api, folder
-        self.calls_per_commit = calls_per_commit
+    def __init__(
+        self, spark: SparkSession, api: ShopApi, folder: str, calls_per_commit: int = 1_000_000
+    ):
+        self.spark, self.api, self.calls_per_commit = spark, api, calls_per_commit
+        # Readers of the folder skip what lies under a name that starts with an underscore.
+        self.state = Snapshot.open(spark, f"{folder}/_polls")
+        self.folders = {False: folder, True: f"{folder}/_polls/filtered_pages"}
         highest = self._responses().selectExpr("coalesce(max(id), 0)", "coalesce(max(run_id), 0)")
-        self.last_id, self.last_run_id = highest.first()
+        self.last_id, last_run_id = highest.first()
+        reserved = (run["run_id"] for run in self.state.notes.get("runs", ()))
+        self.last_run_id = max([last_run_id, *reserved])
+
+    def table(self, runs: list[Run]) -> DataFrame:
+        """The runs as rows."""
+        stated = json.dumps([asdict(run) for run in runs])
+        return self.spark.sql(f"SELECT inline(from_json(:runs, '{RUNS_TYPE}'))", {"runs": stated})
 
-    def read(self, run_ids: list[int]) -> DataFrame:
+    def read(self, runs: list[Run]) -> DataFrame:
         """What has landed for these runs by now."""
-        return self._responses().where(F.col("run_id").isin(run_ids))
+        return self._responses().where(F.col("run_id").isin([run.run_id for run in runs]))
 
-    def call(self, requests: DataFrame) -> None:
+    def call(self, requests: DataFrame, is_filtered: bool = False) -> None:
         """Make the calls and land their responses, one commit after another."""
         ordered = Ordered.by(requests, ["run_id", "page", "external_id"]).numbered("place")
         first_id = f"{self.last_id + 1} + (place - 1) * {self.api.attempts}"
@@ -112,34 +144,66 @@ class _Landing:
         self.last_id += ordered.count * self.api.attempts
         for done in range(0, ordered.count, self.calls_per_commit):
             part = numbered.where(F.col("place").between(done + 1, done + self.calls_per_commit))
-            self.api.call(part).write.mode("append").parquet(self.folder)
+            self.api.call(part).write.mode("append").parquet(self.folders[is_filtered])
 
     def _responses(self) -> DataFrame:
-        paths = [self.folder] if exists(self.spark, self.folder) else []
+        paths = (folder for folder in self.folders.values() if exists(self.spark, folder))
         return FEED_RESPONSE.read(self.spark, *paths)
 
 
-def _fetch_listings(landing: _Landing, runs: DataFrame, run_ids: list[int]) -> DataFrame:
-    """Fetch waves of pages until every run has ended or failed, and return all their pages."""
-    reach, going_on = WAVE_GROWTH, runs
-    pages = check_pages(landing.read(run_ids))
-    while not going_on.isEmpty():
+def _fetch_listings(landing: _Landing, runs: list[Run]) -> tuple[DataFrame, list[Run]]:
+    """All pages of the runs, and the runs that failed.
+
+    A listing's length is unknown, so pages are fetched in waves that each reach twice as far. That
+    takes fewer than twice the calls of asking for one page after another.
+    """
+    reach, going_on, ended = 1, runs, {}
+    pages = check_pages(landing.read(runs))
+    while going_on:
         readable = pages.where("reason IS NULL")
-        landing.call(lacking(_page_requests(going_on, reach), readable, ["run_id", "page"]))
-        pages = stored_pages(landing.read(run_ids))
-        longer = run_outcomes(pages).where(f"NOT is_complete AND readable_pages >= {reach}")
-        reach, going_on = reach * WAVE_GROWTH, materialize(runs.join(longer, "run_id", "semi"))
-    return pages
+        for is_filtered in {run.is_filtered for run in going_on}:
+            alike = landing.table([run for run in going_on if run.is_filtered == is_filtered])
+            missing = lacking(_page_requests(alike, reach), readable, ["run_id", "page"])
+            landing.call(missing, is_filtered)
+        pages = stored_pages(landing.read(runs))
+        over = run_outcomes(pages).where(f"is_complete OR readable_pages < {reach}")
+        ended = dict(over.select("run_id", "is_complete").collect())
+        reach, going_on = 2 * reach, [run for run in going_on if run.run_id not in ended]
+    return pages, [run for run in runs if not ended[run.run_id]]
+
+
+def _fetch_with_dependencies(
+    ledger: Ledger, landing: _Landing, runs: list[Run], *keys: DataFrame
+) -> DataFrame:
+    """Fetch ``keys``, then the items and then the suppliers that they need. Returns all of them."""
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        wanted = materialize(wanted.select(*RECORD_KEY).dropna().distinct())
+        unanswered = _unanswered(wanted, landing.read(runs))
+        landing.call(_record_requests(landing.table(runs), unanswered))
+        return wanted
+
+    def fetch_further(entity: str, needed: DataFrame) -> DataFrame:
+        named = needed.where(F.col("external_id") != NO_ID).withColumn("entity", F.lit(entity))
+        return fetch(named.join(first, RECORD_KEY, "left_anti"))
+
+    first = fetch(union_all(*keys))
+    orders = check_records(with_waiting_orders(ledger, landing.read(runs)), "order")
+    items = fetch_further("item", needed_items(ledger, orders))
+    supplied = last_sound(check_records(landing.read(runs), "item"), "source_supplier_id")
+    return union_all(first, items, fetch_further("supplier", needed_suppliers(ledger, supplied)))
 
 
 def _unanswered(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """The keys for which ``responses`` hold neither a whole body nor word that they are gone."""
     records = with_payload(responses.where("external_id IS NOT NULL"), "variant")
     answered = records.where("http_status = 404 OR (http_status = 200 AND payload IS NOT NULL)")
-    return lacking(keys.select(*RECORD_KEY).dropna().distinct(), answered, RECORD_KEY)
+    return lacking(keys, answered, RECORD_KEY)
 
 
-def _new_runs(ledger: Ledger, backends: Sequence[int], first_run_id: int) -> list[Run]:
+def _new_runs(
+    ledger: Ledger, backends: Sequence[int], first_run_id: int, filters: Filters
+) -> list[Run]:
     """A run per configured shop and entity, listing from the shop's cursor."""
     bounds = poll_bounds(ledger).withColumn("since", to_local("since", ledger.settings.time_zone))
     if backends:
@@ -149,9 +213,13 @@ def _new_runs(ledger: Ledger, backends: Sequence[int], first_run_id: int) -> lis
         path, listed_fields = ENDPOINTS[entity]
         fields = SHAPES[entity].fields
         listing = {"select": _selection(fields[:listed_fields]), "result_count": str(PAGE_SIZE)}
-        if since:
-            listing["query"] = _changed_since(since)
-        runs.append(Run(run_id, backend_id, entity, path, listing, {"select": _selection(fields)}))
+        conditions = [_changed_since(since)] if since else []
+        if is_filtered := filters.get(entity, all_of()) != all_of():
+            conditions.append(filters[entity])
+        if conditions:
+            listing["query"] = json.dumps([condition.query(entity) for condition in conditions])
+        record = {"select": _selection(fields)}
+        runs.append(Run(run_id, backend_id, entity, path, listing, record, is_filtered))
     return runs
 
 
@@ -164,10 +232,8 @@ def _selection(fields: Sequence[Field]) -> str:
     )
 
 
-def _changed_since(local_time: datetime) -> str:
-    bound = AT_OR_AFTER | {"value": f"{local_time:%Y/%m/%d %H:%M:%S}"}
-    either = [{"column": column} | bound for column in ("REGIST_DATE", "UPDATE_DATE")]
-    return json.dumps([{"operator": "or", "operand": either}])
+def _changed_since(local_time: datetime) -> Condition:
+    return any_of(*(Compare(field, ">=", local_time) for field in ("REGIST_DATE", "UPDATE_DATE")))
 
 
 def _page_requests(runs: DataFrame, reach: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.audit import families, invoices, links, matching, payments
+from tillbook.audit import families, invoices, links, matching, payments, purchasing
 from tillbook.sources.ledger import Ledger
 
 
@@ -59,3 +59,8 @@ def refund_chains(spark: SparkSession, data_folder: str) -> DataFrame:
 def document_families(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each order and invoice with the business case it belongs to."""
     return families.document_families(Ledger.open(spark, data_folder))
+
+
+def unpurchased_sales(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Goods that are bought to order, but were sold or are about to ship without a purchase."""
+    return purchasing.unpurchased_sales(Ledger.open(spark, data_folder))

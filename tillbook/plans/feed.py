@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feed import cursors, freshness, listings, orders, prices
+from tillbook.feed.filters import Compare, all_of, any_of, chosen_records
 from tillbook.feed.records import FETCH_ORDER, KEY, sound, validate_feed
 from tillbook.operators.mapping import apply_mapping
 from tillbook.plans.close import landed_records, landed_responses
 from tillbook.session import scratch_folder
 from tillbook.sources.ledger import Ledger
 
+# Dearer items that changed lately, and recent orders that were cancelled or heavily discounted.
+WATCH_LIST = {
+    "supplier": all_of(),
+    "item": all_of(
+        Compare("TEIKA", ">=", 1000),
+        any_of(*(Compare(time, ">=", "2024-12-20") for time in ("REGIST_DATE", "UPDATE_DATE"))),
+    ),
+    "order": any_of(
+        Compare("CANCEL_DATE", ">=", "2025-01-10"),
+        all_of(Compare("REGIST_DATE", ">=", "2025-01-10"), Compare("COUPON_WARIBIKI", ">=", 500)),
+    ),
+}
+
 
 def feed_listing_scan(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the ids that the polls listed, and beside them the polls that failed."""
@@ -38,6 +52,12 @@ def feed_incremental_scan(spark: SparkSession, data_folder: str) -> DataFrame:
     return cursors.incremental_records(ledger, landed_responses(spark, data_folder))
 
 
+def declared_listing_filter(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The current records within the shops' cursors that pass a declared filter."""
+    ledger = Ledger.open(spark, data_folder)
+    return chosen_records(ledger, landed_responses(spark, data_folder), WATCH_LIST)
+
+
 def feed_record_validation(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the sound records as typed tables and return the quarantined ones."""
     tables = validate_feed(landed_responses(spark, data_folder), scratch_folder(spark, "records"))

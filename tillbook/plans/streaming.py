@@ -7,7 +7,7 @@ from tillbook.plans.close import RUN_TIME, landed_responses, working_ledger
 from tillbook.session import scratch_folder
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, STOCK_MOVE, Table
-from tillbook.streaming import feed, moves, payments
+from tillbook.streaming import backlog, feed, moves, payments
 from tillbook.streaming.runner import landed_stream, replayed_stream, split_by_time
 
 BATCHES = 3
@@ -47,6 +47,12 @@ def feed_health_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     return feed.watch_feed_health(_replay(spark, data_folder, FEED_RESPONSE), _output(spark))
 
 
+def fetch_backlog_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The keys that were listed, failed or are needed, and have not been fetched since."""
+    stream = _replay(spark, data_folder, FEED_RESPONSE)
+    return backlog.track_backlog(stream, Ledger.open(spark, data_folder), _output(spark))
+
+
 def invoice_residual_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     """What is left of each customer invoice once all payments have arrived."""
     stream = _replay(spark, data_folder, PAYMENT)

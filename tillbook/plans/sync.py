@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.feed.cursors import advance_cursors
+from tillbook.feed.listings import stored_pages
 from tillbook.feed.orders import product_lines, unbound_orders
 from tillbook.feed.records import KEY, check_entities
 from tillbook.operators.groups import union_all
@@ -18,6 +20,7 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.load import control_totals, load_ledger, read_dump
 from tillbook.sources.tables import FEED_RESPONSE
 from tillbook.sync import booking, cancellation, catalog, dependencies, orders, run, workflow
+from tillbook.sync.repair import landed_answers, repair_records
 
 
 def ledger_load(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -134,6 +137,33 @@ def order_import(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def order_line_bindings(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Import the new orders, and read back their lines with the shop's id for each."""
+    ledger = working_ledger(spark, data_folder)
+    ledger = run.sync_orders(ledger, landed_responses(spark, data_folder)).ledger.publish().latest()
+    lines = ledger.sale_lines.withColumnRenamed("sale_line_id", "order_line_id")
+    bound = ledger["order_line_binding"]
+    return bound.join(lines, "order_line_id").select(
+        *bound.columns, "sale_id", "product_id", "quantity", "price_unit"
+    )
+
+
+def record_repair_import(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Import, with force, every key that has an unsound record, and say what became of each."""
+    ledger, responses = working_ledger(spark, data_folder), landed_responses(spark, data_folder)
+    records = union_all(*(landed_records(spark, data_folder, entity) for entity in run.ENTITIES))
+    keys, answers = records.where("reason IS NOT NULL"), landed_answers(responses)
+    return repair_records(ledger, keys, answers, RUN_TIME, force=True).publish().rows
+
+
+def feed_cursor_advance(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Move each shop's cursors to the start of its last complete poll, and say where they stand."""
+    pages = stored_pages(landed_responses(spark, data_folder))
+    ledger, positions = advance_cursors(working_ledger(spark, data_folder), pages)
+    ledger.publish()
+    return positions
+
+
 def missing_dependencies(spark: SparkSession, data_folder: str) -> DataFrame:
     """The items and suppliers that must be imported before the new orders can be."""
     records = (landed_records(spark, data_folder, entity) for entity in reversed(run.ENTITIES))

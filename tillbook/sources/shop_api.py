@@ -30,6 +30,9 @@ NO_RESPONSE = 0
 # Failures that may pass: no response, overload and outages. Others are not retried.
 PASSING_FAILURES = (NO_RESPONSE, 408, 429, 500, 502, 503, 504)
 
+# Answers that say the token is not, or no longer, good.
+REFUSALS = (401, 403)
+
 
 @dataclass(frozen=True)
 class Shop:

@@ -22,18 +22,19 @@ BUY_TO_ORDER_ROUTES = ["Buy", "Make To Order"]
 ITEM_FIELDS = ["name", "code", "list_price", "cost", "source_supplier_id"]
 
 
-def import_suppliers(ledger: Ledger, records: DataFrame) -> Outcome:
+def import_suppliers(ledger: Ledger, records: DataFrame, force: bool = False) -> Outcome:
     """Write each supplier's last sound record to its partner, creating one if it has none.
 
-    Suppliers carry no update time, so every new fetch applies. The outcome has each key's
-    ``action`` and, if it was bound before, its ``ledger_id``.
+    Suppliers carry no update time, so every new fetch applies, and with ``force`` an old one too.
+    The outcome has each key's ``action`` and, if it was bound before, its ``ledger_id``.
     """
     suppliers = materialize(
         last_sound(records, "code", "name").join(bindings(ledger, "supplier"), KEY, "left")
     )
     ids = Ids(ledger, PARTNER_IDS)
     created = ids.assign(suppliers.where("ledger_id IS NULL"), KEY, ledger_id=PARTNER_IDS)
-    imported = created.unionByName(suppliers.where("ledger_id IS NOT NULL").where(IS_NEWS))
+    rewrites = suppliers.where("ledger_id IS NOT NULL").where("true" if force else IS_NEWS)
+    imported = created.unionByName(rewrites)
     partners = imported.selectExpr(
         "ledger_id AS id",
         f"concat(code, '{SUPPLIER_SUFFIX}') AS ref",

@@ -95,7 +95,11 @@ class Ids:
         self, rows: DataFrame, order: Sequence[Column | str], **columns: IdSpace
     ) -> DataFrame:
         """Give each row the next id, in ``order``, for each of the named columns."""
-        ordered = Ordered.by(rows, order).numbered("_position")
+        return self.assign_sorted(Ordered.by(rows, order), **columns)
+
+    def assign_sorted(self, rows: Ordered, **columns: IdSpace) -> DataFrame:
+        """Like ``assign``, but it runs no job, so that several sorts can run side by side first."""
+        ordered = rows.numbered("_position")
         new_ids = {name: f"_position + {self._last[space.name]}" for name, space in columns.items()}
         for space in columns.values():
             self._last[space.name] += ordered.count

@@ -17,7 +17,7 @@ remainders AS (
   SELECT
     s.id AS sale_id,
     l.price_unit,
-    if(s.state = 'draft', l.quantity, (
+    if(s.state = 'draft' OR p.invoice_policy = 'order', l.quantity, (
       SELECT coalesce(
         sum(CASE direction WHEN 'outgoing' THEN done_qty WHEN 'incoming' THEN -done_qty END), 0)
       FROM moved WHERE sale_line_id = l.id
@@ -28,6 +28,7 @@ remainders AS (
     ) AS remainder
   FROM sales s
   JOIN order_line l ON l.order_id = s.id
+  LEFT JOIN product p ON p.id = l.product_id
   WHERE s.new_state IN ('sale', 'done')
     AND (s.state = 'draft' OR s.invoice_status = 'to invoice'
       OR s.id IN (SELECT order_id FROM validated))
