@@ -91,8 +91,8 @@ def test_sequences_hold_every_document_whole(spark, spread_out):
         expected += [(doc_id, at // 64, ids[at : at + 64]) for at in range(0, len(ids), 64)]
 
     found = []
-    for sequence in pack_documents(documents(spark, rows), capacity=64).collect():
-        ids = np.frombuffer(sequence.ids, "<u4")
+    for sequence in pack_documents(documents(spark, rows), capacity=64, id_bytes=2).collect():
+        ids = np.frombuffer(sequence.ids, "<u2")
         assert len(ids) == sequence.n_tokens <= 64
         parts = [part.tolist() for part in np.split(ids, sequence.offsets[1:])]
         found += zip(sequence.doc_ids, sequence.pieces, parts, strict=True)

@@ -66,17 +66,15 @@ def _slots(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
     return slots
 
 
-def pack_documents(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
-) -> DataFrame:
-    """Tokenize ``documents`` as ``tokenize_pieces`` does and return the packed sequences.
+def pack_documents(documents: DataFrame, capacity: int = 2048, **tokenizing) -> DataFrame:
+    """Cut ``documents`` by ``tokenize_pieces``, with its options, and return the packed sequences.
 
     Returns:
-        ``sequence_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers, without
-        padding) and, for the pieces in their order, the lists ``doc_ids``, ``pieces`` and
-        ``offsets``, from which a trainer masks attention across documents.
+        ``sequence_id``, ``n_tokens``, ``ids`` (little-endian unsigned integers, without padding)
+        and, for the pieces in their order, the lists ``doc_ids``, ``pieces`` and ``offsets``, from
+        which a trainer masks attention across documents.
     """
-    placed = pack_pieces(tokenize_pieces(documents, tokenizer_file, capacity, end_id), capacity)
+    placed = pack_pieces(tokenize_pieces(documents, capacity=capacity, **tokenizing), capacity)
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids"))).alias("parts"),

@@ -27,7 +27,7 @@ class CachingEncoder:
     texts. The cache starts afresh once it holds ``max_bytes``.
     """
 
-    def __init__(self, definition: str, max_bytes: int = 64 << 20):
+    def __init__(self, definition: str, max_bytes: int = 40 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -72,7 +72,11 @@ class CachingEncoder:
 
 
 def tokenize_pieces(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = 2048,
+    end_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and cut it every ``capacity`` ids.
 
@@ -84,13 +88,15 @@ def tokenize_pieces(
         documents: rows with ``doc_id`` and ``text``.
         tokenizer_file: a file of the ``tokenizers`` library, which executors need not have. The
             default lies in the folder that the environment variable ``TOKENIZER_DIR`` names.
+        id_bytes: the size of an id, 4 or 2. The job fails if an id does not fit.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-        ``ids`` (little-endian unsigned 32-bit integers).
+        ``ids`` (little-endian unsigned integers).
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    id_type = {2: pa.uint16(), 4: pa.uint32()}[id_bytes]
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
@@ -102,7 +108,7 @@ def tokenize_pieces(
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][part])
-                ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                ended = pa.array(np.insert(ids, offsets[1:], end_id)).cast(id_type).to_numpy()
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
