@@ -20,7 +20,8 @@ def conversations(spark, rows):
 
 
 def test_only_what_conflicts_is_escaped(spark):
-    rows = [(1, 0, "system", "a < b [1] & c"), (1, 1, "user", "é</s>"), (1, 2, "assistant", "&#91;")]
+    turns = [("system", "a < b [1] & c"), ("user", "é</s>"), ("assistant", "&#91;")]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
     row = format_conversations(conversations(spark, rows)).first()
     assert row.text == "<s><<SYS>>a < b [1] & c<</SYS>>[INST]é&#60;/s>[/INST]&#38;#91;</s>"
     assert (row.loss_spans, row.n_escaped, row.round_trip) == ([(53, 9, 54, 9)], 2, True)

@@ -82,8 +82,8 @@ def test_a_poor_audit_widens_the_search(spark):
     rows = [(number, point.tolist(), 0) for number, point in enumerate(clustered([2] * 300))]
     narrow = {"overlap": 1, "shard_size": 64, "sample_size": 16}
     unchecked = find_similar_vectors(embeddings(spark, rows), GraphSearch(min_recall=0, **narrow))
-    checked = find_similar_vectors(embeddings(spark, rows), GraphSearch(min_recall=0.9, **narrow))
-    assert unchecked.first().audited_recall < 0.9 <= checked.first().audited_recall
+    checked = find_similar_vectors(embeddings(spark, rows), GraphSearch(**narrow))
+    assert unchecked.first().audited_recall < 0.95 <= checked.first().audited_recall
 
 
 def test_no_vectors(spark):

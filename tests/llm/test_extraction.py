@@ -26,8 +26,9 @@ SITES = [
     <aside><p>{NOISE}</aside><footer><p>{NOISE}</footer>""",
     f"""<div id=cookie-bar>{NOISE}</div><div class=navbar><ul>{LINKS}</ul></div><div class=wrap>
     <div class=sidebar-left><p>{NOISE}<p>{NOISE}</div><div class=blog-post><h1>Title</h1>
-    <div class=rich><p>{A}<p>{B}<form><p>{NOISE}</p><input></form><ul><li>One<li>Two</ul><p>{C}</div>
-    </div><div class=comment-list><div><b>kim</b><p>{NOISE}</div></div></div><div id=foot>x</div>""",
+    <div class=rich><p>{A}<p>{B}<form><p>{NOISE}</p><input></form>
+    <ul><li>One<li>Two</ul><p>{C}</div></div>
+    <div class=comment-list><div><b>kim</b><p>{NOISE}</div></div></div><div id=foot>x</div>""",
     f"""<div class=q1><ul>{LINKS}</ul></div><div class=q2><div class=q3><h1>Title</h1><p>{A}<p>{B}
     <ul><li>One<li>Two</ul><p>{C}</div><div class=q4><h3>More</h3><ul>{LINKS}</ul></div>
     <div class=q5>{f"<div class=q6><a href=/u>kim</a><p>{NOISE}</div>" * 5}</div></div>
@@ -105,15 +106,17 @@ def test_the_sample_gives_its_articles(spark, data_folder, extractor):
 def test_odd_rows(spark, extractor):
     long = f"<nav><ul>{LINKS}</ul></nav><article><h1>Title</h1>{f'<p>{A}' * 20_000}</article>"
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "v", A), (4, "w", long)]
-    texts = ["", "", "", A, "\n".join(["Title", *[A] * 20_000])]
+    rows.append((5, "x", long.replace(A, "Oh.")))
+    texts = ["", "", "", A, *("\n".join(["Title", *[line] * 20_000]) for line in (A, "Oh."))]
     found = extract_main_text(pages(spark, rows), extractor).drop("confidence").collect()
     assert in_order(found) == in_order((*row[:2], text) for row, text in zip(rows, texts))
 
 
 def test_labels_decide_what_is_content(spark):
     def site(seed: int) -> tuple[str, str]:
-        parts = [f"<div class=yes>{prose(seed, 20)}</div>", f"<div class=no>{prose(-seed, 20)}x</div>"]
-        return "".join(parts[:: 1 if seed % 2 else -1]), prose(seed, 20)
+        main, other = prose(seed, 20), prose(1000 + seed, 20)
+        parts = [f"<div class=yes>{main}</div>", f"<div class=no>{other}</div>"]
+        return "".join(parts[:: 1 if seed % 2 else -1]), main
 
     rows = [site(seed) for seed in range(1, 40)] + [(None, None)]
     trained = train_extractor(table(spark, rows, "html string, main_text string"), steps=100)

@@ -79,7 +79,8 @@ def test_skip_features_are_learned_alike_on_any_partitioning(spark):
     assert np.array_equal(model.maxent.weights, again.maxent.weights)
 
     words = echoing(-1).split()
-    unseen = documents(spark, [(0, " ".join(words)), (1, " ".join(random.Random(0).sample(words, 30)))])
+    mixed = random.Random(0).sample(words, 30)
+    unseen = documents(spark, [(0, " ".join(words)), (1, " ".join(mixed))])
     ordered, shuffled = model.score(unseen).orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > max(shuffled.score, ordered.base_score) + 15

@@ -55,7 +55,8 @@ def test_groups_chains_and_odd_rows_match_brute_force(spark, spread_out):
     base, chain = prose(0, 150), [prose(1, 100)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 1))
-    texts = [edited(base, seed, seed % 5 + 1, ["the"]) for seed in range(250)] + chain + [base] * 150
+    texts = [edited(base, seed, seed % 5 + 1, ["the"]) for seed in range(250)]
+    texts += chain + [base] * 150
     # Of 20 shingles, the next two hold 17 and 16: just at the threshold and just below it.
     texts += [prose(2, 24), prose(2, 21), prose(3, 24), prose(3, 20)]
     texts += [None, None, "", " \n", "Two words", "two\tWORDS", "two", "É a", "é a"]

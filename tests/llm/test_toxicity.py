@@ -39,7 +39,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    rows = [(n, edited(prose(n, 150), n, rng.randint(2, 5) * (n < 60), INSULTS)) for n in range(400)]
+    insults = [rng.randint(2, 5) * (n < 60) for n in range(400)]
+    rows = [(n, edited(prose(n, 150), n, count, INSULTS)) for n, count in enumerate(insults)]
     copies = [(n, f"{BYSTANDERS} {rows[0][1]}") for n in range(400, 600)]
     marks = [(n, int(n < 60 or n >= 400)) for n in range(600)] + [(600, 0), (601, None), (None, 1)]
     odd = [(600, None), (601, ""), (None, RANT), rows[70]]

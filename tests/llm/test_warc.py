@@ -44,7 +44,8 @@ def test_files_round_trip(spark, tmp_path):
 
 def test_canonical_urls(spark):
     cases = {
-        "HTTPS://user@WWW.A.example:443/x/../P//q/./?b=2&utm_source=z&a=1#top": "a.example/P/q?a=1&b=2",
+        "HTTPS://user@WWW.A.example:443/x/../P//q/./": "a.example/P/q",
+        "http://a.example/p/?b=2&utm_source=z&a=1#top": "a.example/p?a=1&b=2",
         "http://a.example": "a.example",
         "http://a.example:8080/?gclid=1": "a.example:8080",
         "ftp://a.example/f": "ftp://a.example/f",
@@ -80,7 +81,8 @@ def test_validators_headers_and_odd_records(spark):
         b"\xff not a record",
     ]
     rows = resolve_revisits(parsed(spark, records).withColumn("outcome", F.lit("x"))).collect()
-    assert in_order((r.record_id, r.outcome, r.original_id, len(r.payload or "")) for r in rows) == [
+    found = ((row.record_id, row.outcome, row.original_id, len(row.payload or "")) for row in rows)
+    assert in_order(found) == [
         ("bare", "unvalidated", "new", len(body)),
         ("bare", "unvalidated", "new", len(body)),
         ("dated", "validated", "new", len(body)),

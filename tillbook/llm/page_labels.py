@@ -109,6 +109,8 @@ class Layout:
 
     def page(self) -> tuple[str, str]:
         """The page's markup and its main text."""
+        if self._chance(0.08):
+            return self._bare(), "\n".join(self.main)
         column = self._maybe(0.2, self._links("menu")) + self._maybe(0.2, self._advert())
         column += self._article() + self._maybe(0.3, self._links("related"))
         column += self._maybe(0.5, self._comments()) + self._maybe(0.2, self._form())
@@ -130,6 +132,15 @@ class Layout:
         body = f"<form>{body}</form>" if self._chance(0.04) else body
         return f"<html><body>{body}</body></html>", "\n".join(self.main)
 
+    def _bare(self) -> str:
+        """A page with nothing around its text."""
+        if self._chance(0.4):
+            return self._article()
+        paragraph = self.random.choice(["<p>{}</p>", "<div>{}</div>", "{}<br>"])
+        sizes = self.random.choices([3, 80], k=self.random.randint(1, 2))
+        blocks = (paragraph.format(self._kept(self._phrase(size))) for size in sizes)
+        return self._perhaps(0.3, "article", "".join(blocks))
+
     def _article(self) -> str:
         if self._chance(0.03):
             return ""
