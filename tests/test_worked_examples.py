@@ -108,7 +108,9 @@ def test_a_missing_rate_comes_from_the_last_invoice_up_to_its_day(run):
             donor | {"exchange_rate": 143, "date_invoice": "2024-01-11"},
             USD,
         ),
-        payment=numbered(USD | {"amount": 2, "exchange_rate": 0}, USD | {"payment_date": "2024-01-09"}),
+        payment=numbered(
+            USD | {"amount": 2, "exchange_rate": 0}, USD | {"payment_date": "2024-01-09"}
+        ),
     ) == [
         ("invoice", 5, "USD", None, None, None),
         ("payment", 1, "USD", 2, 141, 282),
@@ -133,7 +135,10 @@ def test_a_payment_takes_the_first_merchant_number_and_counts_once(run):
         ledger_setup=numbered({"payment_kind": "credit_card"}, {}),
         invoice=numbered({}, {"mid": "007"}, {"mid": "001"}),
         payment=numbered(
-            {"amount": 100}, {"amount": 30, "payment_type": "outbound"}, {"amount": 5}, {"journal_id": 2}
+            {"amount": 100},
+            {"amount": 30, "payment_type": "outbound"},
+            {"amount": 5},
+            {"journal_id": 2},
         ),
         invoice_payment=links((1, 1), (2, 1), (3, 1), (2, 2)),
     ) == [("", "", 1, 5, 0, 5), ("007", "", 2, 100, 30, 70)]
@@ -195,7 +200,10 @@ def test_shared_refunds_and_costs_go_to_the_lowest_sale(run):
         trade_order=numbered({}, {}, {"kind": "purchase", "origin": "SO1"}),
         order_line=table("id order_id", (1, 1), (2, 2), (3, 3)),
         invoice=numbered(
-            {}, {"type": "out_refund", "refund_invoice_id": 1}, {"type": "in_invoice"}, {"type": "in_refund"}
+            {},
+            {"type": "out_refund", "refund_invoice_id": 1},
+            {"type": "in_invoice"},
+            {"type": "in_refund"},
         ),
         invoice_line=table(
             "id invoice_id sale_line_id purchase_line_id price_subtotal",
@@ -218,7 +226,11 @@ def test_a_delivery_is_unbilled_at_each_local_month_end_before_its_invoice(run):
         ),
         invoice=numbered({"date_invoice": "2024-02-29"}, {"date_invoice": "2024-04-01"}),
         invoice_line=table("id invoice_id sale_line_id quantity", (1, 1, 1, 1), (2, 2, 1, 4)),
-    ) == [(date(2024, 1, 31), 1, 2, 20), (date(2024, 2, 29), 1, 4, 40), (date(2024, 3, 31), 1, 4, 40)]
+    ) == [
+        (date(2024, 1, 31), 1, 2, 20),
+        (date(2024, 2, 29), 1, 4, 40),
+        (date(2024, 3, 31), 1, 4, 40),
+    ]
 
 
 def test_allocated_amounts_round_on_the_running_share(run):
@@ -231,7 +243,8 @@ def test_allocated_amounts_round_on_the_running_share(run):
         ),
         invoice=numbered({"state": "draft"}, {"state": "cancel"}),
         invoice_line=table(
-            "id invoice_id sale_line_id price_subtotal", (1, 1, 1, 1), (2, 1, 2, -0.01), (3, 2, 3, 9)
+            "id invoice_id sale_line_id price_subtotal",
+            *[(1, 1, 1, 1), (2, 1, 2, -0.01), (3, 2, 3, 9)],
         ),
     ) == [
         (move, Decimal(amount))
@@ -242,7 +255,9 @@ def test_allocated_amounts_round_on_the_running_share(run):
 def test_order_to_cash_takes_the_first_shipment_and_the_last_payment(run):
     assert run(
         "order_to_cash_times",
-        trade_order=numbered({"date_order": FEBRUARY_STARTS}, {"state": "done"}, {"state": "draft"}),
+        trade_order=numbered(
+            {"date_order": FEBRUARY_STARTS}, {"state": "done"}, {"state": "draft"}
+        ),
         order_line=numbered({}),
         stock_move=numbered(
             *(moved(1, sale_line_id=1, scheduled_ts=time) for time in (JANUARY_ENDS, "2024-03-01"))
@@ -250,7 +265,9 @@ def test_order_to_cash_takes_the_first_shipment_and_the_last_payment(run):
         invoice=numbered({}),
         invoice_line=numbered({"invoice_id": 1, "sale_line_id": 1}),
         payment=numbered(
-            {}, {"payment_date": "2024-01-30"}, {"payment_date": YEAR_END, "payment_type": "outbound"}
+            {},
+            {"payment_date": "2024-01-30"},
+            {"payment_date": YEAR_END, "payment_type": "outbound"},
         ),
         invoice_payment=links((1, 1), (1, 2), (1, 3)),
     ) == [
@@ -295,7 +312,7 @@ def test_a_supplier_is_on_time_by_local_day_and_ties_go_to_the_lowest_product(ru
         stock_move=numbered(
             moved(5, purchase_line_id=1, direction="incoming", scheduled_ts=JANUARY_ENDS),
             moved(5, purchase_line_id=2, direction="incoming", scheduled_ts=FEBRUARY_STARTS),
-            *(moved(quantity, purchase_line_id=line) for line, quantity in [(1, 2), (2, 1), (3, 1)]),
+            *(moved(back, purchase_line_id=line) for line, back in [(1, 2), (2, 1), (3, 1)]),
         ),
     ) == [(1, 1, 3, 1, 10, 4, 7, 5)]
 
@@ -396,7 +413,9 @@ def test_reconciliation_compares_the_last_eligible_record_without_coupons(run):
         "external_id feed_quantity ledger_quantity finding",
         ledger_setup=[{"id": SHOP, "kind": "backend", "coupon_product_id": 9}],
         trade_order=numbered(*({"backend_id": SHOP, "external_id": key} for key in "1234")),
-        order_line=table("id order_id product_id quantity", (1, 1, 1, 2), (2, 1, 9, 1), (3, 2, 1, 3)),
+        order_line=table(
+            "id order_id product_id quantity", (1, 1, 1, 2), (2, 1, 9, 1), (3, 2, 1, 3)
+        ),
         feed_response=[
             *(order_record(1, 1), order_record(2, 1, two), order_record(3, 1, SEND_DATE=None)),
             *(order_record(4, 2, two), order_record(5, 5)),
@@ -419,7 +438,8 @@ def test_a_price_is_checked_against_the_version_in_force_to_the_second(run):
         "line_no order_price list_price price_since",
         feed_response=[
             order_record(1, 1, *lines, REGIST_DATE=noon),
-            *(item_record(id, 1, TEIKA=price, UPDATE_DATE=noon) for id, price in [(2, 110), (3, 120)]),
+            item_record(2, 1, TEIKA=110, UPDATE_DATE=noon),
+            item_record(3, 1, TEIKA=120, UPDATE_DATE=noon),
             item_record(4, 1, TEIKA=130, UPDATE_DATE="2025-01-05 12:00:01"),
             order_record(5, 2, *lines),
         ],
@@ -453,5 +473,7 @@ def test_sales_of_one_name_need_purchases_with_exactly_that_origin(run):
             *({"name": "SO2"}, bought | {"origin": "SO2"}),
         ),
         order_line=[{"id": id, "order_id": id, "quantity": 2} for id in range(1, 10)],
-        stock_move=numbered(moved(2, sale_line_id=1), moved(0.5, sale_line_id=1, direction="incoming")),
+        stock_move=numbered(
+            moved(2, sale_line_id=1), moved(0.5, sale_line_id=1, direction="incoming")
+        ),
     ) == [("SO1", 1, 1, False, 4, 2, 1.5)]
