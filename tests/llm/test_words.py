@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
 from tillbook.llm.shingles import shingle_sets
-from tillbook.llm.texts import text_slices
+from tillbook.llm.texts import text_slices, with_text_columns
 from tillbook.llm.words import split_terms, split_words
 
 TEXTS = st.lists(st.none() | st.text("aAbé\0 \t\n\x0b\xa0", max_size=90), max_size=8)
@@ -55,3 +55,11 @@ def test_terms_survive_bytes_that_are_not_utf8():
 def test_slices_hold_whole_texts():
     texts = pa.array(["aa", None, "bb", "c" * 50, "d"])
     assert list(text_slices(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
+
+
+def test_tasks_get_long_texts_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array) -> list:
+        return [pa.repeat(texts.get_total_buffer_size(), len(texts))]
+
+    rows = spark.range(0, 400, 1, 1).selectExpr("repeat('x', 100000) AS text")
+    assert with_text_columns(rows, batch_bytes, "size long").groupBy().max().first()[0] < 10**7

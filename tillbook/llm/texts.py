@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,10 +14,24 @@ from tillbook.llm.arrays import offsets_of
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has a limit of its own.
+
+    A batch lies in memory several times over and outside the heap, and by default holds 10,000
+    texts. The setting stays, as the caller's job may run later. It changes no result.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of at most ``max_bytes``; a longer text is alone."""
+    # Workers are reused, and their allocators would keep the peaks of all earlier tasks.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
@@ -30,6 +44,7 @@ def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], list], added: str
 ) -> DataFrame:
     """Replace each row's ``text`` by the columns ``added``, a schema that ``compute`` fills."""
+    limit_batches(rows.sparkSession)
     kept = rows.drop("text")
     schema = StructType(kept.schema.fields + StructType.fromDDL(added).fields)
     names, arrow_schema = kept.columns, to_arrow_schema(schema)
@@ -45,6 +60,7 @@ def with_text_columns(
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A Spark function of one text column, whose values ``compute`` gives slice by slice."""
+    limit_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])

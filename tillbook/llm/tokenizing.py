@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import from_lists, offsets_of, owners, to_binary
-from tillbook.llm.texts import text_slices
+from tillbook.llm.texts import limit_batches, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -111,6 +111,7 @@ def tokenize_pieces(
                 ended = pa.array(np.insert(ids, offsets[1:], end_id)).cast(id_type).to_numpy()
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
+    limit_batches(documents.sparkSession)
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import row_sums, select, to_binary, to_lists
-from tillbook.llm.texts import text_slices, with_text_columns
+from tillbook.llm.texts import limit_batches, text_slices, with_text_columns
 from tillbook.llm.words import split_words
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
@@ -90,6 +90,7 @@ def count_vocabulary(documents: DataFrame, width: int, max_frequent: int) -> Voc
             words, spellings, counts = _tally(*map(np.concatenate, zip(*parts)))
             yield pa.record_batch({"word": words, "spelling": spellings, "count": counts})
 
+    limit_batches(documents.sparkSession)
     counts = materialize(
         documents.select("text")
         .mapInArrow(count, "word long, spelling int, count long")
