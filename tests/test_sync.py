@@ -253,7 +253,9 @@ def test_the_workflow_invoices_only_the_remainder_and_only_once(make_ledger, tmp
     ledger = make_ledger(
         ledger_setup=SETUP,
         trade_order=[sale | {"workflow_id": 41} for sale in sales] + [{"id": 3, "state": "draft"}],
-        order_line=table("id order_id quantity price_unit", (1, 1, 3, 10), (2, 2, 9, 100)),
+        order_line=table(
+            "id order_id product_id quantity price_unit", (1, 1, 2, 3, 10), (2, 2, 2, 9, 100)
+        ),
         stock_move=[
             waiting | {"id": 1, "state": "assigned", "quantity": 5},
             waiting | {"id": 2, "state": "cancel", "quantity": 4},
