@@ -48,6 +48,9 @@ def test_canonical_urls(spark):
         "http://a.example/p/?b=2&utm_source=z&a=1#top": "a.example/p?a=1&b=2",
         "http://a.example": "a.example",
         "http://a.example:8080/?gclid=1": "a.example:8080",
+        "http://a.example:80/p": "a.example/p",
+        "http://a.example:443/p": "a.example:443/p",
+        "https://a.example:80/p": "a.example:80/p",
         "ftp://a.example/f": "ftp://a.example/f",
         "/no/host": None,
         None: None,
@@ -103,6 +106,33 @@ def test_validators_headers_and_odd_records(spark):
     ]
 
 
+def test_only_digests_of_one_kind_are_compared(spark):
+    def capture(name, day, status, digest, tag="v1"):
+        fields = [f"WARC-Payload-Digest: {digest}"]
+        return record(name, day, status, [f'ETag: "{tag}"'], fields=fields)
+
+    records = [
+        capture("page", 1, 200, "sha1:" + "A" * 32),
+        capture("other algorithm", 2, 304, "md5:" + "0" * 33),
+        capture("other encoding", 2, 304, "sha1:" + "0" * 40),
+        capture("other encoding and tag", 2, 304, "sha1:" + "0" * 40, tag="v2"),
+        capture("other value", 2, 304, "SHA1:" + "B" * 32),
+    ]
+    assert dict(resolve_revisits(parsed(spark, records))["record_id", "outcome"].collect()) == {
+        "other algorithm": "validated",
+        "other encoding": "validated",
+        "other encoding and tag": "validator_mismatch",
+        "other value": "validator_mismatch",
+    }
+
+
+def test_headers_that_connection_names_are_not_merged(spark):
+    fresh = ["Connection: close, X-Hop", "connection: x-other", "x-hop: 2", "X-Other: 2", "Age: 2"]
+    records = [record("page", 1, 200, ["X-Hop: 1", "Age: 1"]), record("again", 2, 304, fresh)]
+    merged = resolve_revisits(parsed(spark, records)).first().http_headers
+    assert merged == [("X-Hop", "1"), ("Age", "2")]
+
+
 def test_a_hot_url_matches_brute_force(spark, spread_out):
     rng = random.Random(0)
     captures = [

@@ -43,8 +43,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Only headers are sorted for this, in even slices however often one URL was captured.
 
     The two must then agree in the best validator that both have: the payload digest, else the
-    entity tag (compared weakly), else the time of last modification. The revisit's headers replace
-    the stored ones of the same name, apart from ``PROTECTED_HEADERS``.
+    entity tag (compared weakly), else the time of last modification. Digests count only if they
+    are of one algorithm and encoding. The revisit's headers replace the stored ones of the same
+    name, apart from ``PROTECTED_HEADERS`` and those that its ``Connection`` header names.
 
     Every revisit row gets a result, also a repeated one, and no revisits give no rows. Its
     ``outcome`` is one of these; only the first two come with headers and a payload.
@@ -61,7 +62,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         ``original_date``, the merged ``http_headers`` and the whole ``payload``.
     """
     revisits = _with_originals(records)
-    agrees = F.coalesce(*(F.expr(f"own.{name} = original.{name}") for name in _validators()))
+    agrees = _agreement(F.col("own"), F.col("original"))
     outcome = (
         F.when(F.expr("canonical_url IS NULL OR date IS NULL"), "malformed")
         .when(F.isnull("original"), "no_earlier_response")
@@ -121,15 +122,34 @@ def _validators() -> dict[str, Column]:
     }
 
 
+def _agreement(own: Column, original: Column) -> Column:
+    """Whether two records agree in the best validator that they can be compared by, if any."""
+
+    def digest_kind(record: Column) -> Column:
+        algorithm = F.regexp_extract(record.digest, "^([^:]*):", 1)
+        return F.struct(algorithm, F.length(record.digest))
+
+    return F.coalesce(
+        F.when(digest_kind(own) == digest_kind(original), own.digest == original.digest),
+        own.etag == original.etag,
+        own.last_modified == original.last_modified,
+    )
+
+
 def _merged(stored: Column, fresh: Column) -> Column:
     """The ``stored`` headers that no permitted ``fresh`` one replaces, and then those."""
 
     def name(header: Column) -> Column:
         return F.lower(header["name"])
 
+    def is_protected(header: Column) -> Column:
+        def names_it(other: Column) -> Column:
+            options = F.split(F.lower(other["value"]), r"\s*,\s*")
+            return (name(other) == "connection") & F.array_contains(options, name(header))
+
+        return name(header).isin(*PROTECTED_HEADERS) | F.exists(fresh, names_it).eqNullSafe(True)
+
     def is_kept(old: Column) -> Column:
-        is_replaced = F.exists(fresh, lambda new: name(new).eqNullSafe(name(old)))
-        return name(old).isin(*PROTECTED_HEADERS) | ~is_replaced
+        return ~F.exists(fresh, lambda new: name(new).eqNullSafe(name(old))) | is_protected(old)
 
-    permitted = F.filter(fresh, lambda new: ~name(new).isin(*PROTECTED_HEADERS))
-    return F.concat(F.filter(stored, is_kept), permitted)
+    return F.concat(F.filter(stored, is_kept), F.filter(fresh, lambda new: ~is_protected(new)))

@@ -135,9 +135,11 @@ def canonical_url(url: Column) -> Column:
 
     ignored = f"^((?i:{'|'.join(TRACKING_PARAMETERS)})(=.*)?)?$"
     parameters = F.sort_array(F.filter(F.split(query, "&"), lambda part: ~part.rlike(ignored)))
+    default_port = F.when(F.lower(scheme) == "https", "443").otherwise("80")
+    host_noise = F.concat(F.lit(r"^www\.|\.?(:("), default_port, F.lit(")?)?$"))
     canonical = F.concat(
         F.regexp_replace(F.concat(F.lower(scheme), F.lit("://")), "^(https?)?://", ""),
-        F.regexp_replace(F.lower(host), r"^www\.|\.?(:(80|443)?)?$", ""),
+        F.regexp_replace(F.lower(host), host_noise, ""),
         F.aggregate(F.split(path, "/"), F.lit(""), walk),
         F.rtrim(F.concat(F.lit("?"), F.array_join(parameters, "&")), F.lit("?")),
     )
