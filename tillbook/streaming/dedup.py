@@ -1,11 +1,9 @@
 """Dropping repeats from a stream, however many copies one row has."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.session import ship_with_tasks
 
@@ -16,15 +14,15 @@ def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, in the batch in which the key first arrives.
 
     Spark's streaming ``dropDuplicates`` shuffles every copy to the task that owns the key, so each
-    task first drops the copies among its own rows.
+    task first drops the copies among its own rows. Only the keys leave the JVM for that. A
+    streaming aggregate would combine them too, but it would keep whole rows in its state for ever.
     """
-    return stream.mapInArrow(partial(_drop_near_copies, keys), stream.schema).dropDuplicates(keys)
+    is_first = F.arrow_udf(_is_first, "boolean").asNondeterministic()
+    return stream.where(is_first(F.struct(*keys))).dropDuplicates(keys)
 
 
-def _drop_near_copies(
-    keys: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
-        firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-        yield batch.take(firsts["place_min"].combine_chunks())
+def _is_first(keys: pa.Array) -> pa.Array:
+    table, places = pa.Table.from_struct_array(keys), np.arange(len(keys))
+    groups = table.append_column("_place", [places]).group_by(table.column_names, use_threads=False)
+    firsts = groups.aggregate([("_place", "min")])["_place_min"].to_numpy()
+    return pa.array(np.isin(places, firsts))
