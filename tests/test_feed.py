@@ -220,6 +220,28 @@ def test_freshness_decisions_equal_one_loop(
     assert sorted_rows(decisions, "response_id action sync_ts") == expected
 
 
+def test_items_with_one_record_are_decided_by_their_sync_time(make_ledger, make_feed):
+    synced, fetched = datetime(2025, 1, 1), datetime(2025, 1, 5)
+    products = [
+        {"id": number, "backend_id": SHOP, "external_id": str(number), "sync_ts": sync_ts}
+        for number, sync_ts in {1: synced, 2: synced, 3: synced, 4: None}.items()
+    ]
+    stale, current = "2025-01-01 08:59:59", "2025-01-01 09:00:00"
+    records = [
+        item_record(number, number, UPDATE_DATE=updated) | {"ingest_ts": fetched}
+        for number, updated in {1: stale, 2: current, 3: None, 4: stale, 5: stale}.items()
+    ]
+    items = check_records(make_feed(*records, records[-1]), "item")
+    decisions = sync_decisions(make_ledger(product=products), items)
+    assert sorted_rows(decisions, "response_id action sync_ts") == [
+        (1, "skip", synced),
+        (2, "update", fetched),
+        (3, "update", fetched),
+        (4, "update", fetched),
+        (5, "bind", fetched),
+    ]
+
+
 def test_a_price_that_comes_back_starts_a_new_period(make_feed, spread_out):
     prices = [(5, 100), (1, 100), (2, 100), (3, 90), (3, None), (4, None), (None, 1)]
     feed = make_feed(

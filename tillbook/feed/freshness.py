@@ -5,7 +5,7 @@ sync time to its fetch time. Every decision depends on the earlier ones in a way
 expresses, so each slice of the sorted records is replayed in Python. For an item whose records
 cross slices, each stretch of them first tabulates what it would make of any incoming sync time.
 Streaming through those tables gives every slice its true starting point, and no task holds more
-than one stretch.
+than one stretch. An item with a single record needs no replay and stays in the JVM.
 """
 
 from collections.abc import Iterator
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tillbook.feed.bindings import bindings
 from tillbook.feed.records import KEY, sound
 from tillbook.functions.dates import EPOCH, epoch_micros
-from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import SEQUENCE, SLICE, Ordered
-from tillbook.session import ship_with_tasks
+from tillbook.session import materialize, ship_with_tasks
 from tillbook.sources.ledger import Ledger
 
 ship_with_tasks(__name__)
@@ -40,19 +39,39 @@ def sync_decisions(ledger: Ledger, items: DataFrame) -> DataFrame:
         f"{epoch_micros('ingest_ts')} AS fetched",
         f"coalesce({epoch_micros('updated_ts')}, {UNKNOWN_UPDATE}) AS updated",
     )
-    rows = lookup(fetches.distinct(), bindings(ledger, "item"), KEY).selectExpr(
-        *fetches.columns,
-        "ledger_id IS NOT NULL AS is_bound",
-        f"coalesce({epoch_micros('sync_ts')}, {NEVER_SYNCED}) AS opening",
+    fetches = materialize(fetches.distinct())
+    known = fetches.groupBy(*KEY).count().join(bindings(ledger, "item"), KEY, "left")
+    openings = materialize(
+        known.selectExpr(
+            *KEY,
+            "count = 1 AS is_single",
+            "ledger_id IS NOT NULL AS is_bound",
+            f"coalesce({epoch_micros('sync_ts')}, {NEVER_SYNCED}) AS opening",
+        )
+    )
+    single = fetches.join(openings.where("is_single"), KEY)
+    repeated = fetches.join(openings.where("NOT is_single").drop("is_single"), KEY)
+    decided = _decide_single(single).unionByName(_decide_in_order(repeated))
+    sync_time = f"timestampadd(MICROSECOND, synced, {EPOCH}) AS sync_ts"
+    return decided.selectExpr("response_id", *KEY, "action", sync_time)
+
+
+def _decide_single(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "response_id",
+        *KEY,
+        "IF(updated < opening, 'skip', IF(is_bound, 'update', 'bind')) AS action",
+        "IF(updated < opening, opening, fetched) AS synced",
     )
+
+
+def _decide_in_order(rows: DataFrame) -> DataFrame:
     ordered = Ordered.by(rows, ["fetched", "response_id"], per=KEY)
-    decided = ordered.map_slices(
+    return ordered.map_slices(
         partial(_replay, _sync_times_at_cuts(ordered)),
         rows.columns,
         "response_id bigint, backend_id bigint, external_id string, action string, synced bigint",
     )
-    sync_time = f"timestampadd(MICROSECOND, synced, {EPOCH}) AS sync_ts"
-    return decided.selectExpr("response_id", *KEY, "action", sync_time)
 
 
 def _replay(carried: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
