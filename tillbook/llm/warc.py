@@ -89,14 +89,20 @@ def parse_records(raw: DataFrame) -> DataFrame:
     rows = rows.withColumn("block", after("record", "warc_head", F.col("length")))
     is_http = F.substring("block", 1, 5) == F.lit(b"HTTP/")
     rows = rows.withColumn("http_head", F.when(is_http, head("block")))
-    rows = rows.withColumn("http_fields", _unfolded("http_head"))
+    parts = F.struct(
+        "fields",
+        _unfolded("http_head").alias("http_fields"),
+        F.coalesce(F.octet_length("block") < F.col("length"), F.lit(True)).alias("is_short"),
+        F.coalesce(after("block", "http_head"), "block").alias("payload"),
+    )
+    # Filters are not pushed through a generator, so a record is cut up once, not once per use.
+    rows = rows.select(F.inline(F.array(parts)))
 
     def header(line: Column) -> Column:
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
         return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
 
     lines = F.regexp_extract_all("http_fields", F.lit(r"\n([^\s:]+:[^\r\n]*)"))
-    is_short = F.coalesce(F.octet_length("block") < F.col("length"), F.lit(True))
     return rows.select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("warc_type"),
@@ -104,10 +110,10 @@ def parse_records(raw: DataFrame) -> DataFrame:
         F.rtrim(field("WARC-Date"), F.lit("Z")).try_cast("timestamp_ntz").alias("date"),
         field("WARC-Profile").alias("profile"),
         field("WARC-Payload-Digest").alias("payload_digest"),
-        (field("WARC-Truncated").isNotNull() | is_short).alias("truncated"),
+        (field("WARC-Truncated").isNotNull() | F.col("is_short")).alias("truncated"),
         F.regexp_extract("http_fields", r"^\S+ +(\d{3})\b", 1).try_cast("int").alias("http_status"),
         F.transform(lines, header).alias("http_headers"),
-        F.coalesce(after("block", "http_head"), "block").alias("payload"),
+        "payload",
     )
 
 
@@ -133,13 +139,14 @@ def canonical_url(url: Column) -> Column:
             .otherwise(F.concat(kept, F.lit("/"), segment))
         )
 
+    def plain_host(default_port: int) -> Column:
+        return F.regexp_replace(F.lower(host), rf"^www\.|\.?(:({default_port})?)?$", "")
+
     ignored = f"^((?i:{'|'.join(TRACKING_PARAMETERS)})(=.*)?)?$"
     parameters = F.sort_array(F.filter(F.split(query, "&"), lambda part: ~part.rlike(ignored)))
-    default_port = F.when(F.lower(scheme) == "https", "443").otherwise("80")
-    host_noise = F.concat(F.lit(r"^www\.|\.?(:("), default_port, F.lit(")?)?$"))
     canonical = F.concat(
         F.regexp_replace(F.concat(F.lower(scheme), F.lit("://")), "^(https?)?://", ""),
-        F.regexp_replace(F.lower(host), host_noise, ""),
+        F.when(F.lower(scheme) == "https", plain_host(443)).otherwise(plain_host(80)),
         F.aggregate(F.split(path, "/"), F.lit(""), walk),
         F.rtrim(F.concat(F.lit("?"), F.array_join(parameters, "&")), F.lit("?")),
     )
