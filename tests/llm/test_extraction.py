@@ -129,3 +129,12 @@ def test_no_pages(spark):
     untrained = train_extractor(labelled)
     assert extract_main_text(pages(spark, []), untrained).collect() == []
     assert extracted(spark, untrained, SITES[:1]) == [""]
+
+
+def test_a_custom_element_does_not_split_running_text():
+    page = (
+        "<x-story><p><x-em>One</x-em> two <x-tip>three</x-tip> four.</p>Five <x-tip>six</x-tip>."
+        "</x-story><x-foot>Seven</x-foot><datalist><option>a</datalist><noframes>b</noframes>"
+    )
+    blocks = [node.text for node in parse_page(page) if node.text]
+    assert blocks == ["One two three four.", "Five six.", "Seven"]

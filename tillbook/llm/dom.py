@@ -15,7 +15,10 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose content is not markup, those whose content is never page text, and those without.
 _RAW_TAGS = ("script", "style", "textarea", "title")
-_UNSHOWN_TAGS = frozenset("audio canvas iframe noscript object select svg template video".split())
+_UNSHOWN_TAGS = frozenset(
+    "audio canvas datalist iframe noembed noframes noscript object select svg template"
+    " video".split()
+)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTROL_TAGS = frozenset(["button", "input", "select", "textarea"])
 
@@ -115,7 +118,9 @@ class _Tree:
         if tag in ("html", "head", "body"):
             return
         name, is_hidden = _describe(attributes) if attributes else ("", False)
-        is_block = tag in BLOCK_TAGS or "-" in tag
+        # A custom element is a container, unless it stands in running text.
+        in_text = self.pieces or self.stack[-1][0] in _PARAGRAPHS
+        is_block = tag in BLOCK_TAGS or ("-" in tag and not in_text)
         if is_block or tag in ("br", "hr"):
             self._end_shown_block()
         if is_block and tag not in ("button", "label"):
