@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import in_order, lowest_reachable, table
+from tillbook.llm.cliques import NO_CLIQUE, Cliques
 from tillbook.llm.embeddings import GraphSearch, find_similar_vectors
+from tillbook.llm.grouping import deal_into_tiles
 from tillbook.llm.vector_graph import RangeSearch, build_graph, robust_prune
 
 
@@ -78,6 +80,40 @@ def test_a_group_larger_than_a_shard_is_counted_across_its_blocks(spark, spread_
     assert 0.95 <= found[0].audited_recall <= recall + 1e-9
 
 
+def test_every_pair_in_a_clique_is_linked():
+    points = unit(clustered([300, 200] + [1] * 100).astype(float))
+    cliques = Cliques.fit(points, 0.98).of(points)
+    assert set(cliques) == {NO_CLIQUE, 0, 1} and (cliques == NO_CLIQUE).sum() > 100
+    for clique in (0, 1):
+        members = points[cliques == clique]
+        assert (members @ members.T).min() >= 0.98
+
+
+def test_a_hot_tight_group_is_counted_without_tiling_it_against_itself(spark, monkeypatch):
+    dealt = []
+
+    def record(members, partners):
+        dealt.append(deal_into_tiles(members, partners))
+        return dealt[-1]
+
+    monkeypatch.setattr("tillbook.llm.embeddings.deal_into_tiles", record)
+    fringe = clustered([20] + [0] * 30, noise=0.12)
+    points = np.vstack([clustered([900] + [1] * 30, noise=0.02), fringe])
+    rows = [(number, point.tolist(), int(number % 10 == 0)) for number, point in enumerate(points)]
+    rows += [(2000 + number, vector, label) for number, vector, label in rows[:5]]
+    search = GraphSearch(shard_size=64, overlap=8)
+    found = find_similar_vectors(embeddings(spark, rows), search).drop("audited_recall")
+
+    assert in_order(found.collect()) == in_order(brute_force(rows))
+    assert dealt[0].count() < 2 * search.overlap * len(rows)
+
+
+def test_a_table_that_is_one_clique_needs_no_tiles(spark):
+    rows = [(number, point.tolist(), 0) for number, point in enumerate(clustered([60], 0.01))]
+    found = find_similar_vectors(embeddings(spark, rows)).drop("audited_recall")
+    assert in_order(found.collect()) == in_order(brute_force(rows))
+
+
 def test_a_poor_audit_widens_the_search(spark):
     rows = [(number, point.tolist(), 0) for number, point in enumerate(clustered([2] * 300))]
     narrow = {"overlap": 1, "shard_size": 64, "sample_size": 16}

@@ -7,7 +7,8 @@
    within that shard. What is found is verified in double precision.
 4. The recall is audited against brute force, and the search is widened if it falls short.
 
-A shard returns link counts and a spanning forest, never its pairs.
+A shard returns link counts and a spanning forest, never its pairs. The members of a large, tight
+group are indexed like all others, but are known to be linked and are not sought among each other.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import component_roots, from_lists, offsets_of, owners, to_lists
 from tillbook.llm.cells import BRANCHES, LEVELS, fit_codebook, nearest_cells, unit_vectors
+from tillbook.llm.cliques import NO_CLIQUE, Cliques, clique_links
 from tillbook.llm.grouping import collapse_copies, deal_into_tiles, with_components
 from tillbook.llm.vector_graph import (
     QUERIES_AT_ONCE,
@@ -47,7 +49,7 @@ class GraphSearch:
         degree: the pruned edges of a node in one shard.
         beam: the candidates that a greedy search keeps.
         alpha: above 1, pruning keeps more long edges.
-        sample_size: the vectors that the cells are fitted on. All vectors are indexed.
+        sample_size: the vectors that cells and cliques are fitted on. All vectors are indexed.
         audit_size: the vectors whose links are also counted by brute force against all others.
         min_recall: below this audited recall, the search runs again with twice the overlap and
             beam.
@@ -110,12 +112,17 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
 
 def _audited_search(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
-    sample = nodes.orderBy("draw").limit(search.sample_size).select("embedding").toArrow()
-    codebook = fit_codebook(unit_vectors(sample["embedding"]))
+    drawn = nodes.orderBy("draw").limit(search.sample_size).select("embedding").toArrow()
+    sample = unit_vectors(drawn["embedding"])
+    cliques = Cliques.fit(sample, search.threshold)
+    # Cells fitted to a clique would cut it up and hide most of it from the vectors around it.
+    codebook = fit_codebook(sample[cliques.of(sample) == NO_CLIQUE])
     expected = materialize(_brute_force_counts(nodes, search))
     while True:
-        shards = materialize(_shards(nodes, codebook, search))
-        found = materialize(_search(shards, _flat_graph(shards, search), search))
+        placed = materialize(_placed(nodes, codebook, cliques, search))
+        shards = materialize(_shards(placed, search))
+        searched = _search(shards, _flat_graph(shards, search), search)
+        found = materialize(searched.unionByName(clique_links(placed)))
         recall = _recall(found, expected)
         if recall >= search.min_recall:
             return found, recall
@@ -124,26 +131,55 @@ def _audited_search(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, f
         search = replace(search, overlap=min(2 * search.overlap, BRANCHES), beam=2 * search.beam)
 
 
-def _shards(nodes: DataFrame, codebook: np.ndarray, search: GraphSearch) -> DataFrame:
-    """A row per node and cell, with its ``block`` among the cell's ``blocks``."""
+def _placed(
+    nodes: DataFrame, codebook: np.ndarray, cliques: Cliques, search: GraphSearch
+) -> DataFrame:
+    """The nodes with their nearest ``cells`` and their ``clique``."""
 
     def place(vectors: pa.Array, depths: pa.Array) -> pa.Array:
         cells, depths = np.zeros((len(vectors), search.overlap), np.int64), depths.to_numpy()
+        clique = np.zeros(len(vectors), np.int64)
         for depth in np.unique(depths):
             rows = np.flatnonzero(depths == depth)
             for some in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
                 points = unit_vectors(vectors.take(some), codebook.shape[2])
                 cells[some] = nearest_cells(points, codebook[:depth], search.overlap)
-        return to_lists(cells.ravel(), np.arange(len(cells) + 1) * search.overlap)
+                clique[some] = cliques.of(points)
+        lists = to_lists(cells.ravel(), np.arange(len(cells) + 1) * search.overlap)
+        return pa.StructArray.from_arrays([lists, clique], ["cells", "clique"])
 
     wanted = F.count("*") * search.overlap / search.shard_size
     depth = F.least(F.greatest(F.ceil(F.log(float(BRANCHES), wanted)), F.lit(1)), F.lit(LEVELS))
     depths = nodes.groupBy("label", "width").agg(depth.alias("depth"))
-    placed = lookup(nodes.drop("fingerprint", "lowest_id"), depths, ["label", "width"], "inner")
-    cells = F.arrow_udf(place, "array<long>")("embedding", "depth")
-    members = materialize(placed.withColumn("cells", cells)).withColumn("cell", F.explode("cells"))
-    blocks = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / search.shard_size).alias("blocks"))
-    return lookup(members, blocks, _CELL, "inner").withColumn("block", F.pmod("draw", "blocks"))
+    sized = lookup(nodes.drop("fingerprint", "lowest_id"), depths, ["label", "width"], "inner")
+    places = F.arrow_udf(place, "struct<cells: array<long>, clique: long>")("embedding", "depth")
+    return sized.withColumn("places", places).select("*", "places.*").drop("places", "depth")
+
+
+def _shards(placed: DataFrame, search: GraphSearch) -> DataFrame:
+    """A row per node and cell, with its ``block`` there and how many ``partners`` that meets.
+
+    A cell's largest clique fills its last blocks. Those meet only the blocks before them, so the
+    tiles of a hot group grow with its size and not with the square of it.
+    """
+    members = placed.withColumn("cell", F.explode("cells"))
+    in_clique = f"IF(clique = {NO_CLIQUE}, 0, count)"
+    layouts = (
+        members.groupBy(*_CELL, "clique")
+        .count()
+        .groupBy(*_CELL)
+        .agg(
+            F.expr(f"nullif(max_by(clique, struct({in_clique}, clique)), {NO_CLIQUE}) AS core"),
+            F.expr(f"ceil(max({in_clique}) / {search.shard_size}) AS inner_blocks"),
+            F.expr(f"ceil((sum(count) - max({in_clique})) / {search.shard_size}) AS outer_blocks"),
+        )
+    )
+    block = "IF(clique = core, outer_blocks + pmod(draw, inner_blocks), pmod(draw, outer_blocks))"
+    return lookup(members, layouts, _CELL, "inner").selectExpr(
+        *members.columns,
+        f"{block} AS block",
+        "outer_blocks + IF(clique = core, 0, inner_blocks) AS partners",
+    )
 
 
 def _flat_graph(shards: DataFrame, search: GraphSearch) -> DataFrame:
@@ -185,7 +221,7 @@ def _search(shards: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFra
             roots = component_roots(len(tile), roots[a], roots[b])[roots]
         return pa.table({"node": nodes, "n_links": links, "root": nodes[roots]}).filter(links > 0)
 
-    tiles = deal_into_tiles(shards.join(graph, "node"), F.col("blocks"))
+    tiles = deal_into_tiles(shards.where("partners > 0").join(graph, "node"), F.col("partners"))
     groups = _spread_groups(tiles, *_CELL, "low", "high")
     return groups.applyInArrow(search_tile, "node long, n_links long, root long")
 
@@ -193,8 +229,11 @@ def _search(shards: DataFrame, graph: DataFrame, search: GraphSearch) -> DataFra
 def _verified_pairs(
     tile: pa.Table, cell: int, low: int, high: int, search: GraphSearch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Seek block ``low`` in block ``high``. A pair counts only in the first cell that has both."""
-    block = tile["block"].to_numpy()
+    """Seek block ``low`` in block ``high``.
+
+    A pair counts only in the first cell that has both, and not at all if its clique counts it.
+    """
+    block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
     queries, targets = np.flatnonzero(block == low), np.flatnonzero(block == high)
     if not (len(queries) and len(targets)):
         return
@@ -214,6 +253,8 @@ def _verified_pairs(
     for start in starts:
         a, b = np.nonzero(found[start : start + QUERIES_AT_ONCE])
         a, b = queries[start + a], targets[b]
+        is_open = (clique[a] != clique[b]) | (clique[a] == NO_CLIQUE)
+        a, b = a[is_open], b[is_open]
         for other in cells.T:
             is_ours = (other[a] >= cell) | (other[a, None] != cells[b]).all(axis=1)
             a, b = a[is_ours], b[is_ours]
