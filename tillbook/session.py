@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan for its listeners after every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
