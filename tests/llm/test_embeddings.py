@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import in_order, lowest_reachable, table
+from tillbook.llm import embeddings as vector_search
 from tillbook.llm.cliques import NO_CLIQUE, Cliques
 from tillbook.llm.embeddings import GraphSearch, find_similar_vectors
 from tillbook.llm.grouping import deal_into_tiles
@@ -122,6 +123,50 @@ def test_a_poor_audit_widens_the_search(spark):
     assert unchecked.first().audited_recall < 0.95 <= checked.first().audited_recall
 
 
+def pairs_at(cosine: float, count: int) -> np.ndarray:
+    """Pairs that are far from one another, their halves ``count`` rows apart."""
+    first, aside = unit(np.random.default_rng(count).normal(size=(2, count, 48)))
+    aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    return np.vstack([first, cosine * first + math.sqrt(1 - cosine**2) * aside]).astype(np.float32)
+
+
+def test_pairs_near_the_threshold_meet_in_deep_cells(spark):
+    rows = [(number, point.tolist(), 0) for number, point in enumerate(pairs_at(0.981, 600))]
+    # As in a large table, most vectors lie outside the sample. The first search has to stand.
+    search = GraphSearch(shard_size=32, sample_size=256, min_recall=0.8)
+    found = find_similar_vectors(embeddings(spark, rows), search)
+    assert found.where("n_links = 1").count() >= 0.99 * len(rows)
+
+
+@pytest.mark.parametrize("easy_groups", [[600], [2] * 300], ids=["clique", "tight pairs"])
+def test_easy_links_do_not_hide_lost_ones_from_the_audit(spark, monkeypatch, easy_groups):
+    whole_search = vector_search._search
+
+    def short_sighted_at_first(shards, graph, search):
+        is_first = search.beam == GraphSearch().beam
+        return whole_search(shards, graph, GraphSearch(threshold=0.99) if is_first else search)
+
+    monkeypatch.setattr(vector_search, "_search", short_sighted_at_first)
+    points = np.vstack([clustered(easy_groups, noise=0.02), pairs_at(0.985, 10)])
+    rows = [(number, point.tolist(), 0) for number, point in enumerate(points)]
+    found = find_similar_vectors(embeddings(spark, rows)).drop("audited_recall")
+    assert in_order(found.collect()) == in_order(brute_force(rows))
+
+
+@pytest.mark.parametrize("id_step", [1, 2], ids=["all ids", "odd ids"])
+def test_the_audit_grows_with_the_table(spark, monkeypatch, id_step):
+    audited = []
+
+    def record(found, expected):
+        audited.extend(row.expected for row in expected.collect())
+        return 1.0
+
+    monkeypatch.setattr(vector_search, "_recall", record)
+    rows = [(1 + id_step * n, point.tolist(), 0) for n, point in enumerate(pairs_at(0.99, 1000))]
+    find_similar_vectors(embeddings(spark, rows), GraphSearch(shard_size=256, audit_size=4))
+    assert len(audited) >= (40 if id_step == 1 else 25) and set(audited) == {1}
+
+
 def test_no_vectors(spark):
     assert find_similar_vectors(embeddings(spark, [])).collect() == []
 

@@ -12,6 +12,9 @@ from tillbook.llm.arrays import from_lists, owners
 BRANCHES = 8
 LEVELS = 12
 
+_TRIAL_PAIRS = 8192
+_PATHS_AT_ONCE = 4096
+
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Finite, non-zero vectors at length 1 in double precision, padded or cut to ``width``."""
@@ -40,6 +43,53 @@ def fit_codebook(sample: np.ndarray, passes: int = 10) -> np.ndarray:
 
 def nearest_cells(vectors: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest cells of each vector, by a beam search through a codebook's levels."""
+    step = _PATHS_AT_ONCE // count + 1
+    parts = np.split(vectors, range(step, len(vectors), step))
+    return np.vstack([_beam_search(part, levels, count) for part in parts])
+
+
+def fit_overlaps(
+    sample: np.ndarray, codebook: np.ndarray, cosine: float, share: float, least: int, shards: float
+) -> list[int]:
+    """Per depth from 1, the cells a vector must join so that ``share`` of pairs at ``cosine`` meet.
+
+    Every level adds borders that can part a pair, so the overlap rises from ``least``. The list
+    ends at the depth that divides a set into ``shards`` parts, or where going deeper gains nothing.
+    """
+    if not len(sample):
+        return [least]
+    left, right = _trial_pairs(sample, cosine)
+
+    def met(depth: int, count: int) -> float:
+        cells = np.hstack([nearest_cells(side, codebook[:depth], count) for side in (left, right)])
+        return (np.diff(np.sort(cells, axis=1), axis=1) == 0).any(axis=1).mean()
+
+    overlaps, count, parts = [], least, 0.0
+    for depth in range(1, LEVELS + 1):
+        while BRANCHES**depth / count > parts and met(depth, count) < share:
+            count = min(count + 1 + count // 8, BRANCHES**depth)
+        if BRANCHES**depth / count <= parts:
+            break
+        overlaps.append(count)
+        parts = BRANCHES**depth / count
+        if parts >= shards:
+            break
+    return overlaps
+
+
+def _trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs at ``cosine`` around sampled vectors, apart in directions where the sample varies."""
+    random = np.random.default_rng(0)
+    middle, start, end = sample[random.integers(len(sample), size=(3, _TRIAL_PAIRS))]
+    aside = end - start + random.normal(scale=1e-6, size=middle.shape)
+    aside -= middle * (aside * middle).sum(axis=1, keepdims=True)
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    half = np.arccos(cosine) / 2
+    middle, aside = middle * np.cos(half), aside * np.sin(half)
+    return middle - aside, middle + aside
+
+
+def _beam_search(vectors: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
     rows = np.arange(len(vectors))[:, None]
     cells, left_over = np.zeros((len(vectors), 1), np.int64), vectors[:, None, :]
     for centres in levels:

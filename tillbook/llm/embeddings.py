@@ -1,11 +1,13 @@
 """Near-duplicate vectors by range search in a robust-pruned graph that is built in shards.
 
-1. Equal vectors become one node, and every node joins its nearest few cluster cells.
+1. Equal vectors become one node, and every node joins its nearest cluster cells. The finer the
+   cells, the more of them it joins, so that pairs right at the threshold still meet.
 2. A graph is built on each shard, which is a cell or a block of a crowded one. The union of a
    node's adjacency lists makes one flat graph.
 3. Every node is sought from the medoid of each shard of its cells, along the flat graph's edges
    within that shard. What is found is verified in double precision.
-4. The recall is audited against brute force, and the search is widened if it falls short.
+4. A share of all nodes is audited against brute force, and the search is widened if the recall of
+   any kind of node falls short.
 
 A shard returns link counts and a spanning forest, never its pairs. The members of a large, tight
 group are indexed like all others, but are known to be linked and are not sought among each other.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import component_roots, from_lists, offsets_of, owners, to_lists
-from tillbook.llm.cells import BRANCHES, LEVELS, fit_codebook, nearest_cells, unit_vectors
+from tillbook.llm.cells import BRANCHES, fit_codebook, fit_overlaps, nearest_cells, unit_vectors
 from tillbook.llm.cliques import NO_CLIQUE, Cliques, clique_links
 from tillbook.llm.grouping import collapse_copies, deal_into_tiles, with_components
 from tillbook.llm.vector_graph import (
@@ -34,8 +36,12 @@ from tillbook.llm.vector_graph import (
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
-_CELL = ["label", "width", "cell"]
+_SPACE = ["label", "width"]
+_CELL = [*_SPACE, "cell"]
 _ROWS_AT_ONCE = 1024
+# The part of the misses that ``min_recall`` allows which may be pairs that share no cell.
+_BORDER_MISSES = 0.02
+_SHARDS_PER_AUDIT_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -44,15 +50,17 @@ class GraphSearch:
 
     Attributes:
         threshold: the least cosine of two linked vectors.
-        overlap: the cells that each vector joins.
+        overlap: the fewest cells that a vector joins. More are added as ``min_recall`` requires.
         shard_size: about the most vectors in a shard.
         degree: the pruned edges of a node in one shard.
         beam: the candidates that a greedy search keeps.
         alpha: above 1, pruning keeps more long edges.
         sample_size: the vectors that cells and cliques are fitted on. All vectors are indexed.
-        audit_size: the vectors whose links are also counted by brute force against all others.
+        audit_size: about the fewest vectors whose links are also counted by brute force.
         min_recall: below this audited recall, the search runs again with twice the overlap and
             beam.
+        audit_every: every vector whose id this divides is audited. Where such ids are scarce,
+            other vectors make up the share.
     """
 
     threshold: float = 0.98
@@ -64,10 +72,13 @@ class GraphSearch:
     sample_size: int = 4096
     audit_size: int = 1024
     min_recall: float = 0.95
+    audit_every: int = 50
 
     def __post_init__(self):
         if not (-1 < self.threshold < 1 and 1 <= self.overlap <= BRANCHES):
             raise ValueError(f"threshold must lie in (-1, 1), and overlap be 1 to {BRANCHES}")
+        if not (0 <= self.min_recall <= 1 and self.audit_every >= 1):
+            raise ValueError("min_recall must lie in [0, 1], and audit_every be at least 1")
 
 
 def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -79,7 +90,8 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
     Returns:
         ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the lowest id that
-        links reach), ``kept`` (whether that is the row's own) and the run's ``audited_recall``.
+        links reach), ``kept`` (whether that is the row's own) and the run's ``audited_recall``,
+        which is that of the kind of vector that fared worst.
 
     Raises:
         RuntimeError: if even the widest search misses ``min_recall``.
@@ -95,7 +107,7 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
     nodes = collapse_copies(rows, "vec_id", "label", "embedding").withColumns(
         {"width": F.size("embedding"), "draw": F.col("fingerprint.a")}
     )
-    found, recall = _audited_search(nodes, search)
+    found, recall = _audited_search(_with_audited(nodes, rows, search), search)
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.where("node != root").select("node", "root")
@@ -111,49 +123,75 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
     )
 
 
+def _with_audited(nodes: DataFrame, rows: DataFrame, search: GraphSearch) -> DataFrame:
+    """Add whether a node is ``audited``, and the ``space_size`` of its label and width."""
+    named = rows.where(F.col("vec_id") % search.audit_every == 0).select("fingerprint").distinct()
+    marked = nodes.join(named.withColumn("named", F.lit(True)), "fingerprint", "left")
+    sizes = marked.groupBy(*_SPACE).agg(
+        F.count("*").alias("space_size"),
+        (1 / search.audit_every - F.count("named") / F.count("*")).alias("lacking"),
+    )
+    share = F.greatest("lacking", F.lit(search.audit_size / max(nodes.count(), 1)))
+    is_drawn = F.pmod("fingerprint.b", F.lit(1 << 32)) < share * (1 << 32)
+    sized = lookup(marked, sizes, _SPACE, "inner")
+    chosen = sized.withColumn("audited", F.col("named").isNotNull() | is_drawn)
+    return materialize(chosen.drop("named", "lacking", "fingerprint", "lowest_id"))
+
+
 def _audited_search(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
     drawn = nodes.orderBy("draw").limit(search.sample_size).select("embedding").toArrow()
     sample = unit_vectors(drawn["embedding"])
     cliques = Cliques.fit(sample, search.threshold)
     # Cells fitted to a clique would cut it up and hide most of it from the vectors around it.
-    codebook = fit_codebook(sample[cliques.of(sample) == NO_CLIQUE])
-    expected = materialize(_brute_force_counts(nodes, search))
+    loose = sample[cliques.of(sample) == NO_CLIQUE]
+    codebook = fit_codebook(loose)
+    parts = (nodes.agg(F.max("space_size")).first()[0] or 0) / search.shard_size
+    meeting = search.min_recall**_BORDER_MISSES
+    overlaps = fit_overlaps(loose, codebook, search.threshold, meeting, search.overlap, parts)
+
+    placed = materialize(_placed(nodes, codebook, cliques, overlaps, search))
+    expected = materialize(_brute_force_counts(placed, search))
     while True:
-        placed = materialize(_placed(nodes, codebook, cliques, search))
-        shards = materialize(_shards(placed, search))
-        searched = _search(shards, _flat_graph(shards, search), search)
-        found = materialize(searched.unionByName(clique_links(placed)))
-        recall = _recall(found, expected)
+        shards = materialize(_shards(placed.drop("audited", "depth"), search))
+        searched = materialize(_search(shards, _flat_graph(shards, search), search))
+        recall = _recall(searched, expected)
         if recall >= search.min_recall:
-            return found, recall
+            return searched.unionByName(clique_links(placed)), recall
         if search.overlap == BRANCHES:
             raise RuntimeError(f"the search found only {recall:.1%} of the audited links")
         search = replace(search, overlap=min(2 * search.overlap, BRANCHES), beam=2 * search.beam)
+        overlaps = [min(2 * count, BRANCHES**depth) for depth, count in enumerate(overlaps, 1)]
+        placed = materialize(_placed(nodes, codebook, cliques, overlaps, search))
 
 
 def _placed(
-    nodes: DataFrame, codebook: np.ndarray, cliques: Cliques, search: GraphSearch
+    nodes: DataFrame,
+    codebook: np.ndarray,
+    cliques: Cliques,
+    overlaps: list[int],
+    search: GraphSearch,
 ) -> DataFrame:
-    """The nodes with their nearest ``cells`` and their ``clique``."""
+    """The nodes with their nearest ``cells``, the ``depth`` of those, and their ``clique``."""
 
     def place(vectors: pa.Array, depths: pa.Array) -> pa.Array:
-        cells, depths = np.zeros((len(vectors), search.overlap), np.int64), depths.to_numpy()
-        clique = np.zeros(len(vectors), np.int64)
+        depths = depths.to_numpy()
+        offsets = offsets_of(np.take(overlaps, depths - 1))
+        cells, clique = np.zeros(offsets[-1], np.int64), np.zeros(len(vectors), np.int64)
         for depth in np.unique(depths):
-            rows = np.flatnonzero(depths == depth)
+            rows, count = np.flatnonzero(depths == depth), overlaps[depth - 1]
             for some in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
                 points = unit_vectors(vectors.take(some), codebook.shape[2])
-                cells[some] = nearest_cells(points, codebook[:depth], search.overlap)
+                slots = offsets[some, None] + np.arange(count)
+                cells[slots] = nearest_cells(points, codebook[:depth], count)
                 clique[some] = cliques.of(points)
-        lists = to_lists(cells.ravel(), np.arange(len(cells) + 1) * search.overlap)
-        return pa.StructArray.from_arrays([lists, clique], ["cells", "clique"])
+        return pa.StructArray.from_arrays([to_lists(cells, offsets), clique], ["cells", "clique"])
 
-    wanted = F.count("*") * search.overlap / search.shard_size
-    depth = F.least(F.greatest(F.ceil(F.log(float(BRANCHES), wanted)), F.lit(1)), F.lit(LEVELS))
-    depths = nodes.groupBy("label", "width").agg(depth.alias("depth"))
-    sized = lookup(nodes.drop("fingerprint", "lowest_id"), depths, ["label", "width"], "inner")
+    depth = F.lit(1)
+    for level, count in enumerate(overlaps[:-1], 1):
+        depth += (F.col("space_size") > search.shard_size * BRANCHES**level / count).cast("int")
+    sized = nodes.withColumn("depth", depth).drop("space_size")
     places = F.arrow_udf(place, "struct<cells: array<long>, clique: long>")("embedding", "depth")
-    return sized.withColumn("places", places).select("*", "places.*").drop("places", "depth")
+    return sized.withColumn("places", places).select("*", "places.*").drop("places")
 
 
 def _shards(placed: DataFrame, search: GraphSearch) -> DataFrame:
@@ -262,34 +300,74 @@ def _verified_pairs(
         yield a[is_linked], b[is_linked]
 
 
-def _brute_force_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """The ``expected`` links of the audited nodes that have any, from all nodes block by block."""
-    rows = nodes.selectExpr("node", "copies", "xxhash64(label, width) AS space", "embedding")
-    chosen = rows.orderBy(F.xxhash64("embedding", "space")).limit(search.audit_size).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(
-        (chosen["node"].to_numpy(), chosen["space"].to_numpy(), unit_vectors(chosen["embedding"]))
-    )
+def _brute_force_counts(placed: DataFrame, search: GraphSearch) -> DataFrame:
+    """The links that the search is ``expected`` to find for audited nodes, and their ``kind``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, spaces, queries = shared.value
-        expected = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
-                points = unit_vectors(part["embedding"], queries.shape[1])
-                a, b = np.nonzero(queries @ points.T >= search.threshold)
-                node, copies, space = (part[c].to_numpy()[b] for c in ("node", "copies", "space"))
-                np.add.at(expected, a, copies * ((space == spaces[a]) & (node != ids[a])))
-        yield pa.record_batch({"node": ids, "expected": expected}).filter(expected > 0)
+    Each block of a space's audited nodes meets each block of all its nodes in a tile of its own.
+    Links within a clique are left out, as they say nothing about the search.
+    """
 
-    partial = rows.mapInArrow(count, "node long, expected long")
-    return partial.groupBy("node").agg(F.sum("expected").alias("expected"))
+    def count(tile: pa.Table) -> pa.Table:
+        is_query = tile["is_query"].to_numpy()
+        node, copies, clique = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
+        queries, targets = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+        points = unit_vectors(tile["embedding"])
+        others = points[targets].T
+        expected, linked = np.zeros((2, len(tile)), np.int64)
+        weakest = np.ones(len(tile))
+        for some in np.split(queries, range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE)):
+            cosines = points[some] @ others
+            rows, columns = np.nonzero(cosines >= search.threshold)
+            a, b = some[rows], targets[columns]
+            is_open = (node[a] != node[b]) & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
+            a, b = a[is_open], b[is_open]
+            np.add.at(expected, a, copies[b])
+            np.add.at(linked, a, 1)
+            np.minimum.at(weakest, a, cosines[rows, columns][is_open])
+        sums = {"node": node, "expected": expected, "linked": linked, "weakest": weakest}
+        return pa.table(sums).filter(linked > 0)
+
+    block_size = _SHARDS_PER_AUDIT_BLOCK * search.shard_size
+    layouts = placed.groupBy(*_SPACE).agg(
+        F.ceil(F.count_if("audited") / block_size).alias("query_blocks"),
+        F.ceil(F.count("*") / block_size).alias("blocks"),
+    )
+    rows = lookup(placed, layouts.where("query_blocks > 0"), _SPACE, "inner")
+    carried = [*_SPACE, "node", "copies", "clique", "embedding"]
+    queries = rows.where("audited").selectExpr(
+        *carried,
+        "true AS is_query",
+        "pmod(draw, query_blocks) AS query_block",
+        "explode(sequence(0L, blocks - 1)) AS block",
+    )
+    targets = rows.selectExpr(
+        *carried,
+        "false AS is_query",
+        "explode(sequence(0L, query_blocks - 1)) AS query_block",
+        "pmod(draw, blocks) AS block",
+    )
+    sums = (
+        _spread_groups(queries.unionByName(targets), *_SPACE, "query_block", "block")
+        .applyInArrow(count, "node long, expected long, linked long, weakest double")
+        .groupBy("node")
+        .agg(
+            F.sum("expected").alias("expected"),
+            (F.sum("linked") > search.degree).alias("in_large_group"),
+            (F.min("weakest") < (1 + search.threshold) / 2).alias("near_threshold"),
+        )
+    )
+    in_clique = (F.col("clique") != NO_CLIQUE).alias("in_clique")
+    kind = F.struct("depth", in_clique, "in_large_group", "near_threshold").alias("kind")
+    return sums.join(placed.where("audited"), "node").select("node", "expected", kind)
 
 
 def _recall(found: DataFrame, expected: DataFrame) -> float:
-    """The lower of the share of links found and its mean per vector; 1 if there are none."""
-    audited = found.join(F.broadcast(expected), "node", "left_semi")
-    counts = audited.groupBy("node").agg(F.sum("n_links").alias("found"))
-    both = expected.join(F.broadcast(counts), "node", "left").fillna(0)
-    recall = "coalesce(least(sum(found) / sum(expected), avg(found / expected)), 1D)"
-    return both.selectExpr(recall).first()[0]
+    """The share of links found or its mean per vector, whichever is lowest for any ``kind``.
+
+    Judging the kinds apart keeps many easy links from hiding the loss of a few hard ones. The
+    recall is 1 if there are no links.
+    """
+    counts = found.groupBy("node").agg(F.sum("n_links").alias("found"))
+    both = expected.join(counts, "node", "left").fillna(0)
+    recall = F.expr("least(sum(found) / sum(expected), avg(found / expected)) AS recall")
+    return both.groupBy("kind").agg(recall).selectExpr("coalesce(min(recall), 1D)").first()[0]
