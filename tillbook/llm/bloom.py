@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_WORDS = 1 << 22
@@ -36,3 +37,12 @@ class BloomFilter:
         found = words[hashes & (len(words) - 1)]
         first, second, third = (found >> (hashes >> at & 63) for at in _BIT_FIELDS)
         return (first & second & third & 1).astype(bool)
+
+    def passes(self, hashes: Column) -> Column:
+        """``might_hold`` as a condition on rows. Only the hashes, never null, leave the JVM."""
+
+        def test(values: pa.Array) -> pa.Array:
+            return pa.array(self.might_hold(values.to_numpy()))
+
+        # Spark would otherwise copy the test to the other side of a join.
+        return F.arrow_udf(test, "boolean").asNondeterministic()(hashes)

@@ -1,9 +1,10 @@
 """Grouping rare spellings under the frequent words that are one edit away.
 
-Two different words are one insertion, deletion or replacement apart exactly when their common prefix
-and common suffix together reach the longer length minus one. Dense matrices of code points test that
-for two blocks of words at once. Only words that agree outside a short gap are compared at all: the gap
-is halved until few words share the rest, so the work stays in proportion to the vocabulary.
+Two different words are one insertion, deletion or replacement apart exactly when their common
+prefix and common suffix together reach the longer length minus one. Dense matrices of code points
+test that for two blocks of words at once. Only words that agree outside a short gap are compared at
+all: the gap is halved until few words share the rest, so the work stays in proportion to the
+vocabulary.
 """
 
 import string
@@ -31,8 +32,8 @@ _TILE_CELLS = 1 << 22
 def letter_runs(documents: DataFrame, pattern: str = LATIN_LETTERS) -> DataFrame:
     """The ``doc_id`` and ``word`` of each match of ``pattern`` in ``text``, with A-Z in lower case.
 
-    Null and empty texts have none, a repeated row gives its words again, and bytes that are not UTF-8
-    end a word. Further columns are ignored, whatever their names.
+    Null and empty texts have none, a repeated row gives its words again, and bytes that are not
+    UTF-8 end a word. Further columns are ignored, whatever their names.
     """
     runs = F.regexp_extract_all("text", F.lit(pattern), 0)
     words = documents.select("doc_id", F.explode(runs).alias("word"))
@@ -52,9 +53,9 @@ def group_variants(
 ) -> DataFrame:
     """Find the preferred spelling of each word of a (word, n) table.
 
-    A word's ``form`` is the most frequent word one edit away, the smallest in code-point order among
-    equals, if that occurs at least ``ratio`` times as often. Rows with a null are left out, the counts
-    of a repeated word add up, words may have any length, and no rows give no rows.
+    A word's ``form`` is the most frequent word one edit away, the smallest in code-point order
+    among equals, if that occurs at least ``ratio`` times as often. Rows with a null are left out,
+    the counts of a repeated word add up, words may have any length, and no rows give no rows.
 
     Args:
         max_bucket: the gap is halved for as long as more words than this agree outside it.
@@ -92,8 +93,8 @@ def group_variants(
 def _buckets(words: DataFrame, max_bucket: int) -> DataFrame:
     """Each word in one ``bucket`` per gap, from ``low`` to ``high``, in which its edit may lie.
 
-    Places count in the longer word of a pair, of ``size`` code points, so a word takes part under its
-    own length and under the next. A bucket with a gap of one holds at most a word per letter.
+    Places count in the longer word of a pair, of ``size`` code points, so a word takes part under
+    its own length and under the next. A bucket with a gap of one holds at most a word per letter.
     """
     sizes = F.expr("explode(array(length(word), length(word) + 1))")
     crowded = words.withColumn("size", sizes).selectExpr("*", "0 AS low", "size AS high")
@@ -139,7 +140,8 @@ def _compare(members: DataFrame, block_size: int) -> DataFrame:
 def near_pairs(rows: pa.Table, block_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tile by tile, the row numbers of near words in one bucket, for rows sorted by bucket.
 
-    Two words may share several buckets, and count in the one whose gap holds their first difference.
+    Two words may share several buckets, and count in the one whose gap holds their first
+    difference.
     """
     words = rows["word"].to_pylist()
     points = np.frombuffer(f"{''.join(words)}\0".encode("utf-32-le"), np.int32)
