@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.alignment import align_tokens
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.embeddings import GraphSearch, find_similar_vectors
 from tillbook.llm.extraction import extract_main_text, train_extractor
@@ -11,6 +12,7 @@ from tillbook.llm.minhash import Banding, find_near_duplicates
 from tillbook.llm.packing import pack_pieces
 from tillbook.llm.page_labels import label_pages
 from tillbook.llm.quality import QualityModel, score_quality, train_quality
+from tillbook.llm.repeats import RepeatSearch, remove_repeats
 from tillbook.llm.tokenizing import tokenize_pieces
 from tillbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -101,3 +103,21 @@ def language_model_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's log probability under a model of the corpus. Fold 1 is held out."""
     _, scores = train_and_score(read_table(spark, data_folder, "documents"), in_fold(1))
     return scores
+
+
+def token_alignments(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    aligned = align_tokens(read_table(spark, data_folder, "documents"))
+    return aligned.summary(aligned.link_counts(), aligned.group_digest().alias("groups_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
+    """What each document loses and keeps when every 100 bytes that occurred earlier are cut out."""
+    cut = remove_repeats(read_table(spark, data_folder, "documents"), RepeatSearch(min_length=100))
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
