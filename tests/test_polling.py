@@ -80,20 +80,25 @@ def test_a_stopped_poll_resumes_without_repeating_what_it_landed(spark, make_led
 def test_a_failed_record_stays_outstanding_through_polls_of_other_shops(make_ledger, tmp_path):
     ledger = make_ledger(ledger_setup=[{"id": id, "kind": "backend"} for id in (SHOP, 22)])
 
-    def poll(shop: int, listed: list[int], overloaded: str | None = None) -> list[tuple]:
+    lamp = json.dumps({"ITEM_NAME": "Lamp"})
+
+    def poll(shop: int, listed: list[int], failures: dict | None = None) -> list[tuple]:
         def fetch(backend_id, path, parameters):
             if path == "/items" and parameters["page"] == "1":
                 return 200, json.dumps([{"ITEM_ID": id} for id in listed])
-            return (429, None) if path == overloaded else (200, "[]" if path in SIZES else "{}")
+            return (failures or {}).get(path, (200, "[]" if path in SIZES else lamp))
 
         api = ShopApi(fetch, connections=2, attempts=2, backoff_seconds=0)
         landed = poll_shops(ledger, api, str(tmp_path), backends=[shop])
         assert landed.where("page IS NOT NULL").count() == 3
         return sorted_rows(landed.where("page IS NULL"), "external_id http_status")
 
-    assert poll(SHOP, [1, 2], overloaded="/items/2") == [("1", 200), ("2", 429), ("2", 429)]
+    failures = {"/items/2": (429, None), "/items/4": (200, '{"error":"busy"}')}
+    failures |= {"/items/5": (200, "null"), "/items/6": (404, None)}
+    first = [("1", 200), ("2", 429), ("2", 429), ("4", 200), ("5", 200), ("6", 404)]
+    assert poll(SHOP, [1, 2, 4, 5, 6], failures) == first
     assert poll(22, []) == []
-    assert poll(SHOP, [3]) == [("2", 200), ("3", 200)]
+    assert poll(SHOP, [3]) == [("2", 200), ("3", 200), ("4", 200), ("5", 200)]
 
 
 def serving(bodies: dict[str, object]) -> ShopApi:

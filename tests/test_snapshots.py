@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and a load refuses what is not a ledger."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from tests.support import rows, sorted_rows
 from tillbook import Ledger
 from tillbook.session import shared_folder
 from tillbook.sources.load import LoadError, compact, load_ledger, read_dump
-from tillbook.sources.manifests import PublishConflict
+from tillbook.sources.markers import PublishConflict
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import PARTNER, Table
 
@@ -50,19 +51,37 @@ def test_a_small_change_to_a_table_of_many_files_writes_only_its_rows(spark, tmp
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
 
     notes = spark.range(200_000, numPartitions=16)
-    large = Snapshot.open(spark, str(tmp_path)).stage(append={NOTES: notes})
-    changed = large.stage(merge={NOTES: spark.range(0, 200_000, 2000).selectExpr("id", "'x' text")})
+    large = Snapshot.open(spark, str(tmp_path)).stage(append={NOTES: notes}).publish()
+    some = spark.range(0, 200_000, 2000)
+    changed = large.stage(merge={NOTES: some.selectExpr("id", "'x' text")})
+    assert changed.read(NOTES).where("text = 'x'").count() == 100
+    changed = changed.stage(update={NOTES: some.selectExpr("id", "'me' owner")}).publish()
     assert rows_on_disk() == 200_100
-    assert (len(changed.files["note"]), len(changed.patches["note"])) == (1, 1)
-    assert sorted_rows(changed.read(NOTES).groupBy("text").count()) == [(None, 199_900), ("x", 100)]
+    counts = sorted_rows(changed.read(NOTES).groupBy("text", "owner").count())
+    assert counts == [(None, None, 199_900), ("x", "me", 100)]
 
 
-def test_many_patches_are_folded_into_their_table(spark, store, monkeypatch):
-    monkeypatch.setattr("tillbook.sources.snapshot.MAX_PATCHES", 2)
-    for id in (1, 2):
-        store = store.stage(update={NOTES: spark.sql(f"SELECT {id} AS id, 'new' AS text")})
-    assert (len(store.files["note"]), store.patches["note"]) == (1, [])
-    assert sorted_rows(store.read(NOTES)) == [(1, "new", "me"), (2, "new", "me")]
+def test_the_marker_does_not_grow_with_the_batches(spark, store):
+    for text in "abcd":
+        store = store.stage(
+            update={NOTES: spark.sql(f"SELECT 1 AS id, '{text}' AS text")}
+        ).publish()
+    assert sorted_rows(store.latest().read(NOTES)) == [(1, "d", "me"), (2, "old", "me")]
+    markers = sorted(Path(store.folder, "_versions").glob("[0-9]*.json"))
+    assert len(markers) == 5 and len({marker.read_text() for marker in markers[1:]}) == 1
+
+
+def test_what_a_stopped_job_wrote_never_shows(spark, store, monkeypatch):
+    def stop(*args, **options):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr("tillbook.sources.snapshot.commit_marker", stop)
+        store.stage(append={NOTES: spark.sql("SELECT 3 AS id")}).publish()
+    assert sorted_rows(store.latest().read(NOTES), "id") == [(1,), (2,)]
+    store.latest().stage(append={NOTES: spark.sql("SELECT 4 AS id")}).publish()
+    assert sorted_rows(store.latest().read(NOTES), "id") == [(1,), (2,), (4,)]
+    assert not store.latest().stage(replace={NOTES: spark.range(1)}).publish().abandoned
 
 
 def test_two_writers_cannot_publish_the_same_version(store):
@@ -71,14 +90,16 @@ def test_two_writers_cannot_publish_the_same_version(store):
         store.publish()
 
 
-def test_steps_that_change_the_same_table_cannot_be_combined(spark, store):
+def test_steps_side_by_side_keep_each_others_changes_but_cannot_share_a_note(spark, store):
     new = spark.sql("SELECT 1 AS id, 'new' AS text")
-    first, again = store.stage(merge={NOTES: new}), store.stage(merge={NOTES: new})
+    first = store.stage(merge={NOTES: new})
+    again = store.stage(update={NOTES: new.withColumnRenamed("text", "owner")})
     added = store.stage(append={NOTES: new.selectExpr("3 AS id", "text")})
-    combined = store.combined(first, added).read(NOTES)
-    assert sorted_rows(combined, "id text") == [(1, "new"), (2, "old"), (3, "new")]
-    with pytest.raises(ValueError, match="same rows"):
-        store.combined(first, again)
+    combined = store.combined(first, again, added)
+    expected = [(1, "new", "new"), (2, "old", "me"), (3, "new", None)]
+    assert sorted_rows(combined.read(NOTES)) == sorted_rows(
+        combined.publish().read(NOTES)
+    ) == expected
     with pytest.raises(ValueError, match="note"):
         store.combined(store.stage(notes={"last": 1}), store.stage(notes={"last": 1}))
 
@@ -88,14 +109,13 @@ def test_a_dump_is_never_written_to(spark, make_ledger):
         make_ledger().stage(append={PARTNER: spark.sql("SELECT 2 AS id")})
 
 
-def test_a_branch_needs_files_that_hold_all_their_columns(spark, tmp_path):
+def test_a_branch_needs_files_and_finds_the_columns_in_their_folder_names(spark, tmp_path):
     dump, branch = str(tmp_path / "dump"), str(tmp_path / "branch")
     with pytest.raises(FileNotFoundError):
         Ledger.open(spark, dump).branch(branch)
     spark.sql("SELECT 1L AS id, 'A' AS ref").write.partitionBy("ref").parquet(PARTNER.path_in(dump))
     assert rows(Ledger.open(spark, dump)["partner"], "id ref") == [(1, "A")]
-    with pytest.raises(ValueError, match="folder names"):
-        Ledger.open(spark, dump).branch(branch)
+    assert rows(Ledger.open(spark, dump).branch(branch).latest()["partner"], "id ref") == [(1, "A")]
 
 
 def test_a_failed_load_leaves_the_previous_version_readable(spark, tmp_path):

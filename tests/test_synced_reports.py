@@ -20,7 +20,7 @@ def synced(spark, data_folder):
     books = duck(data_folder)
     books.execute("CREATE TABLE old_order AS FROM trade_order")
     published = ledger.latest()
-    for name in published.files:
+    for name in published.tables:
         books.from_arrow(published[name].toArrow()).create_view(name, replace=True)
     return result, books
 

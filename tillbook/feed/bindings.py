@@ -26,19 +26,25 @@ def bindings(ledger: Ledger, entity: str) -> DataFrame:
     """The ``ledger_id`` of every bound key, its ``sync_ts``, and the response last applied to it.
 
     A key is bound by an import, which records it in the binding table, or else to the lowest id
-    among the ledger rows that carry it. ``applied_id`` is null for the latter. The table is needed
-    because several items can share one product, whose row has room for a single key.
+    among the ledger rows that carry it. ``applied_id`` is null until a record is applied. The table
+    is needed because several items can share one product, whose row has room for a single key.
     """
-    table, condition, sync_time = IMPORTED_INTO[entity]
-    carried = (
-        ledger[table]
-        .where(f"{condition} AND backend_id IS NOT NULL AND external_id IS NOT NULL")
-        .selectExpr(*KEY, "id AS ledger_id", sync_time, "CAST(NULL AS bigint) AS applied_id")
+    carried = carried_keys(ledger, entity).selectExpr(
+        "*", "bigint(NULL) AS applied_id", "2 AS rank"
     )
     recorded = ledger.read(BINDINGS[entity]).selectExpr(
-        *KEY, "ledger_id", "ingest_ts AS sync_ts", "response_id AS applied_id"
+        *KEY, "ledger_id", "ingest_ts AS sync_ts", "response_id AS applied_id", "1 AS rank"
+    )
+    return first_per_key(carried.unionByName(recorded), KEY, ["rank", "ledger_id"]).drop("rank")
+
+
+def carried_keys(ledger: Ledger, entity: str) -> DataFrame:
+    """The key, ``ledger_id`` and ``sync_ts`` of each ledger row that carries a key."""
+    table, condition, sync_time = IMPORTED_INTO[entity]
+    rows = ledger[table].where(
+        f"{condition} AND backend_id IS NOT NULL AND external_id IS NOT NULL"
     )
-    return first_per_key(carried.unionByName(recorded), KEY, [F.isnull("applied_id"), "ledger_id"])
+    return rows.selectExpr(*KEY, "id AS ledger_id", sync_time)
 
 
 def bound_sales(ledger: Ledger) -> DataFrame:

@@ -92,6 +92,11 @@ def any_of(*conditions: Condition) -> Group:
     return Group(False, conditions)
 
 
+def changed_since(local_time: datetime) -> Group:
+    """Passes the items or orders that were registered or updated at or after a local time."""
+    return any_of(*(Compare(field, ">=", local_time) for field in ("REGIST_DATE", "UPDATE_DATE")))
+
+
 def parse_condition(declared: list | dict) -> Condition:
     """Read ``[field, operator, value]``, ``{"all": [...]}`` or ``{"any": [...]}`` from JSON."""
     if isinstance(declared, list):

@@ -3,36 +3,34 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.feed.bindings import NO_ID
 from tillbook.feed.cursors import poll_bounds
-from tillbook.feed.filters import Compare, Condition, Filters, all_of, any_of
-from tillbook.feed.listings import PAGE_SIZE, check_pages, run_outcomes, stored_pages
+from tillbook.feed.filters import Filters, all_of, changed_since
+from tillbook.feed.listings import ENDPOINTS, PAGE_SIZE, check_pages, run_outcomes, stored_pages
 from tillbook.feed.records import RECORD_KEY, SHAPES, check_records, last_sound
 from tillbook.functions.dates import to_local
-from tillbook.functions.payload import Field, ObjectList, with_payload
+from tillbook.functions.payload import Field, ObjectList
 from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lacking
 from tillbook.operators.ordered import Ordered
 from tillbook.session import materialize
+from tillbook.sources.files import exists
 from tillbook.sources.ledger import Ledger
-from tillbook.sources.manifests import exists
 from tillbook.sources.shop_api import REFUSALS, ShopApi
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import FEED_RESPONSE, KEY_FIELDS, Table
 from tillbook.sync.dependencies import needed_items, needed_suppliers
 from tillbook.sync.orders import with_waiting_orders
 
-# The API's collection per entity, and how many of the entity's fields a listing asks for.
-ENDPOINTS = {"supplier": ("/suppliers", 1), "item": ("/items", 1), "order": ("/orders", 7)}
-
 # The keys that some poll wanted and that no shop has answered yet.
 OUTSTANDING = Table("outstanding", KEY_FIELDS, key=tuple(RECORD_KEY))
 
+_ANSWER = [*RECORD_KEY, "http_status", "reason"]
+
 
 class PollError(RuntimeError):
     """A shop refused a call or broke off a listing. All that did come has been landed."""
@@ -69,8 +67,8 @@ def poll_shops(
 
     It fetches what the shops list and what is outstanding from earlier polls. Then come the unbound
     items of the new and the quarantined orders, and the unbound suppliers of the fetched items. A
-    key stays outstanding until its shop answers it or says that it is gone, whichever shops the
-    polls in between cover.
+    key stays outstanding until its shop gives a sound record or says that it is gone, whichever
+    shops the polls in between cover.
 
     If the last poll was stopped, it is resumed instead, asking only for what is unanswered. The
     cursors are left alone: they advance when an import publishes what a complete listing brought.
@@ -195,10 +193,9 @@ def _fetch_with_dependencies(
 
 
 def _unanswered(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    """The keys for which ``responses`` hold neither a whole body nor word that they are gone."""
-    records = with_payload(responses.where("external_id IS NOT NULL"), "variant")
-    answered = records.where("http_status = 404 OR (http_status = 200 AND payload IS NOT NULL)")
-    return lacking(keys, answered, RECORD_KEY)
+    """The keys for which ``responses`` hold neither a sound record nor word that they are gone."""
+    records = union_all(*(check_records(responses, entity).select(*_ANSWER) for entity in SHAPES))
+    return lacking(keys, records.where("reason IS NULL OR http_status = 404"), RECORD_KEY)
 
 
 def _new_runs(
@@ -213,7 +210,7 @@ def _new_runs(
         path, listed_fields = ENDPOINTS[entity]
         fields = SHAPES[entity].fields
         listing = {"select": _selection(fields[:listed_fields]), "result_count": str(PAGE_SIZE)}
-        conditions = [_changed_since(since)] if since else []
+        conditions = [changed_since(since)] if since else []
         if is_filtered := filters.get(entity, all_of()) != all_of():
             conditions.append(filters[entity])
         if conditions:
@@ -232,10 +229,6 @@ def _selection(fields: Sequence[Field]) -> str:
     )
 
 
-def _changed_since(local_time: datetime) -> Condition:
-    return any_of(*(Compare(field, ">=", local_time) for field in ("REGIST_DATE", "UPDATE_DATE")))
-
-
 def _page_requests(runs: DataFrame, reach: int) -> DataFrame:
     return runs.withColumn("page", F.expr(f"explode(sequence(1, {reach}))")).selectExpr(
         "run_id",

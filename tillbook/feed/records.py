@@ -5,12 +5,13 @@ shop's id. Polls overlap and rows land late or twice, so a key has many records;
 *fetch order*, whatever order they landed in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import Expression, as_column
 from tillbook.functions.money import MONEY, PRICE
 from tillbook.functions.payload import (
     Amount,
@@ -98,12 +99,18 @@ def order_verdict(order: str) -> str:
 
 
 def check_records(
-    responses: DataFrame, entity: str, settings: Settings = DEFAULT_SETTINGS
+    responses: DataFrame,
+    entity: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    refusals: Mapping[str, Expression] | None = None,
 ) -> DataFrame:
     """Decode and check the records of one entity, from a table or a stream.
 
     Each row has the response's columns, the entity's fields and a ``reason``. That is null for a
     *sound* record; only the others keep their ``body``. Orders also get ``is_eligible``.
+
+    Args:
+        refusals: further reasons, each with the condition on the decoded fields that earns it.
     """
     shape = SHAPES[entity]
     reason = f"""CASE
@@ -124,11 +131,12 @@ def check_records(
     )
     # The generator keeps filters on the reason from repeating the checks. It must be given a plain
     # column: if it reads struct fields, Spark's nested pruning adds them to its output.
-    return (
-        checked.withColumn("reason", F.explode(F.array("reason")))
-        .withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
-        .selectExpr(*RESPONSE_COLUMNS, "reason", *fields)
-    )
+    checked = checked.withColumn("reason", F.explode(F.array("reason")))
+    decoded = checked.selectExpr(*RESPONSE_COLUMNS, "reason", *fields)
+    if refusals:
+        refused = (F.when(as_column(condition), name) for name, condition in refusals.items())
+        decoded = decoded.withColumn("reason", F.coalesce("reason", *refused))
+    return decoded.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
 
 
 def check_entities(

@@ -240,6 +240,10 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Count ``rows`` from 1 in a column called ``name``, and return them in that order."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Count the ``rows`` of each group ``per`` from 1. Without groups they come in that order."""
+    if per:
+        return Ordered.by(rows, order, per).scan(**{name: running_count()}).rows
     return Ordered.by(rows, order, store=checkpoint).numbered(name).rows

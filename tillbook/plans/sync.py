@@ -1,12 +1,20 @@
 """Plans that change the ledger. Each starts from the dump and publishes into scratch space."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.feed.cursors import advance_cursors
 from tillbook.feed.listings import stored_pages
 from tillbook.feed.orders import product_lines, unbound_orders
-from tillbook.feed.records import KEY, check_entities
+from tillbook.feed.records import KEY, RECORD_KEY, check_entities
+from tillbook.functions.columns import list_total
+from tillbook.functions.dates import timestamp
+from tillbook.functions.money import QUANTITY_TIMES_PRICE
 from tillbook.operators.groups import union_all
+from tillbook.operators.mapping import Children, FeedMapping
 from tillbook.plans.close import (
     COMPANY,
     RUN_TIME,
@@ -20,8 +28,42 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.load import control_totals, load_ledger, read_dump
 from tillbook.sources.tables import FEED_RESPONSE
 from tillbook.sync import booking, cancellation, catalog, dependencies, orders, run, workflow
+from tillbook.sync.custom import Mappings, stored_fields
+from tillbook.sync.outcome import Outcome
+from tillbook.sync.parents import import_with_parents
 from tillbook.sync.repair import landed_answers, repair_records
 
+# The UTC times at which one lot of responses ends and the next begins.
+LOT_BOUNDS = (datetime(2025, 1, 1), datetime(2025, 1, 16))
+
+# One digit short of the widest decimal, so that adding two of them drops no decimal place.
+_LINE_MARGIN = "decimal(37,9)"
+
+
+def _line_margin(line: Column) -> Column:
+    return (line.quantity * (line.price_unit - line.cost)).cast(_LINE_MARGIN)
+
+
+def _with_order_margin(sales: DataFrame) -> DataFrame:
+    margin = list_total("lines.margin", _LINE_MARGIN)
+    return sales.withColumn("margin", margin.cast(QUANTITY_TIMES_PRICE))
+
+
+# Vendor codes with a prefix, and margins per item, line and order; also the model for other
+# mappings.
+MARGIN_FIELDS = {
+    "supplier": FeedMapping(computed={"ref": "concat('V-', code)"}),
+    "item": FeedMapping(
+        computed={"margin": f"CAST(list_price - cost AS {QUANTITY_TIMES_PRICE})"},
+        create_only={"launch_price": "list_price"},
+    ),
+    "order": FeedMapping(
+        renamed={"payment_code": "payment_method"},
+        nested={"lines": Children("lines", computed={"margin": _line_margin})},
+        after=[_with_order_margin],
+    ),
+}
+
 
 def ledger_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Check and publish the dump, and return the control totals of what was published."""
@@ -32,8 +74,36 @@ def ledger_load(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def storefront_sync(spark: SparkSession, data_folder: str) -> DataFrame:
     """Import the whole feed with all its consequences, and say what became of each key."""
-    folder = working_ledger(spark, data_folder).folder
-    return run.run_sync(spark, FEED_RESPONSE.path_in(data_folder), folder, RUN_TIME).rows
+    return _sync(spark, data_folder).rows.select(*RECORD_KEY, "action", "ledger_id")
+
+
+def incremental_import(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Land the feed in three lots, import each as it comes, and return the log of those runs."""
+    ledger, responses = working_ledger(spark, data_folder), landed_responses(spark, data_folder)
+    landing = scratch_folder(spark, "landing")
+    reached = [F.col("ingest_ts") >= timestamp(bound) for bound in LOT_BOUNDS]
+    for has_begun, has_ended in pairwise([F.lit(True), *reached, F.lit(False)]):
+        responses.where(has_begun & ~has_ended).write.mode("append").parquet(landing)
+        ledger = run.run_sync(spark, landing, ledger.folder, RUN_TIME).ledger
+    return ledger["import_log"].drop("ledger_id")
+
+
+def custom_field_import(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Import the feed with declared codes and margins, and read back what each key was given."""
+    ledger, actions = _sync(spark, data_folder, MARGIN_FIELDS)
+    fields = (
+        stored_fields(ledger, name).withColumn("entity", F.lit(name)) for name in run.ENTITIES
+    )
+    written = actions.where("action IN ('created', 'adopted', 'updated', 'imported')")
+    return written.join(union_all(*fields), RECORD_KEY, "left").select(
+        *RECORD_KEY, "action", "ref", "payment_code", "margin", "launch_price"
+    )
+
+
+def parent_refresh_import(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Import the new orders after refreshing their items and suppliers, and list those."""
+    ledger, responses = working_ledger(spark, data_folder), landed_responses(spark, data_folder)
+    return import_with_parents(ledger, responses, refresh=True).publish().rows
 
 
 def synced_ledger_reports(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -276,6 +346,11 @@ def derive_credit_notes(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def _sync(spark: SparkSession, data_folder: str, mappings: Mappings | None = None) -> Outcome:
+    feed, folder = FEED_RESPONSE.path_in(data_folder), working_ledger(spark, data_folder).folder
+    return run.run_sync(spark, feed, folder, RUN_TIME, mappings=mappings)
+
+
 def _book(spark: SparkSession, data_folder: str) -> booking.Booking:
     booked = booking.book_sales(working_ledger(spark, data_folder), RUN_TIME)
     booked.ledger.publish()

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     # No job adds classes at run time, and looking for them slows down every compiled stage.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,6 +36,19 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Set what the session leaves unset, for the length of a ``with`` block."""
+    unset = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -79,9 +94,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    futures = start(spark, actions)
+    wait(futures)
+    return [future.result() for future in futures]
+
+
+def start(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Like ``concurrently``, but without waiting."""
+    pool = ThreadPoolExecutor(max_workers=32)
+    futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    pool.shutdown(wait=False)
+    return futures
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

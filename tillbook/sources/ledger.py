@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.stock import done_quantity
 from tillbook.settings import DEFAULT_SETTINGS, Settings
-from tillbook.sources.manifests import exists, qualified
-from tillbook.sources.snapshot import Snapshot
-from tillbook.sources.tables import DUMP_TABLES, LEDGER_TABLES
+from tillbook.sources.files import exists, qualified
+from tillbook.sources.periods import Periods
+from tillbook.sources.snapshot import Snapshot, Stored
+from tillbook.sources.tables import DUMP_TABLES, LEDGER_TABLES, Table
 
 BOOKED = "state IN ('open', 'in_payment', 'paid')"
 IS_REFUND = "type IN ('out_refund', 'in_refund')"
 
+# The note of the time zone in which a load cut the months. No zone is two days from another.
+FOLDER_ZONE, _ZONE_MARGIN = "folder_time_zone", timedelta(days=2)
+
 
 @dataclass(frozen=True)
 class Ledger(Snapshot):
@@ -26,6 +31,7 @@ class Ledger(Snapshot):
     """
 
     settings: Settings = DEFAULT_SETTINGS
+    periods: Periods | None = None
 
     @classmethod
     def open(
@@ -35,31 +41,48 @@ class Ledger(Snapshot):
         ledger = replace(super().open(spark, folder), settings=settings)
         if ledger.version:
             return ledger
-        dump = {table.name: [table.path_in(folder)] for table in DUMP_TABLES}
-        return replace(ledger, folder=None, files=dump)
+        dump = {table.name: Stored(table.path_in(folder)) for table in DUMP_TABLES}
+        return replace(ledger, folder=None, tables=dump)
 
     def branch(self, folder: str) -> Ledger:
         """Publish this state as the first version of a new ledger, sharing its files.
 
-        Unlike a load this copies and checks nothing, and a table that a dump lacks starts empty.
+        Unlike a load this checks nothing and copies only tables with changes since their last whole
+        copy. A table that a dump lacks starts empty.
         """
-        files = {
-            name: self._shared_paths(name)
-            for name, paths in self.files.items()
-            if paths and exists(self.spark, paths[0])
+        shared = {
+            name: stored._replace(whole=qualified(self.spark, stored.whole))
+            for name, stored in self.tables.items()
+            if stored.whole and exists(self.spark, stored.whole)
         }
-        if not files:
+        if not shared:
             raise FileNotFoundError("there is no ledger or dump to branch from")
-        return replace(self, folder=folder, version=0, files=files).publish()
+        changed = (self.table(name) for name, stored in self.tables.items() if stored.first_batch)
+        new = replace(self, folder=folder, version=0, tables=shared, abandoned=())
+        return new.stage(replace={table: self.read(table) for table in changed}).publish()
+
+    def narrowed(self, periods: Periods) -> Ledger:
+        """This ledger, for reading without the folders of other companies and months.
+
+        It keeps every row of ``periods`` and may keep others, so queries still need their own
+        filter.
+        """
+        return replace(self, periods=periods, _scans={})
+
+    def table(self, name: str) -> Table:
+        """A built-in table, or one that an import has declared in the ledger's notes."""
+        return LEDGER_TABLES.get(name) or Table(name, *self.notes[f"table.{name}"])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(LEDGER_TABLES[name])
+        return self.read(self.table(name))
 
-    def _shared_paths(self, name: str) -> list[str]:
-        paths = [qualified(self.spark, path) for path in self.files[name]]
-        if not self.version and _is_partitioned(self[name]):
-            raise ValueError(f"{name} keeps columns in folder names; load the dump instead")
-        return paths
+    def _whole(self, table: Table, stored: Stored) -> DataFrame:
+        if not (self.periods and stored.is_partitioned):
+            return super()._whole(table, stored)
+        same_zone = self.notes.get(FOLDER_ZONE) == self.settings.time_zone
+        wanted = self.periods.in_folders(table, timedelta() if same_zone else _ZONE_MARGIN)
+        rows = replace(table, columns=table.columns | table.folders).read(self.spark, stored.whole)
+        return rows.where(wanted).select(*table.columns)
 
     def _view(self, name: str, id_name: str, condition: str | None = None) -> DataFrame:
         rows = self[name].withColumnRenamed("id", id_name)
@@ -148,7 +171,3 @@ class Ledger(Snapshot):
     def payment_links(self) -> DataFrame:
         """Which ``payment_id`` settles which ``invoice_id``, each pair once."""
         return self["invoice_payment"].distinct()
-
-
-def _is_partitioned(scan: DataFrame) -> bool:
-    return any(f"/{column}=" in path for path in scan.inputFiles()[:1] for column in scan.columns)

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import total
-from tillbook.functions.dates import local_date, month_label
+from tillbook.functions.dates import month_label
 from tillbook.functions.stock import QUANTITY_TOTAL, done_quantity
 from tillbook.operators.groups import union_all
 from tillbook.session import concurrently
 from tillbook.settings import DEFAULT_SETTINGS, Settings
-from tillbook.sources.ledger import Ledger
-from tillbook.sources.manifests import latest_manifest
-from tillbook.sources.tables import DUMP_TABLES, LEDGER_TABLES, Table
+from tillbook.sources.ledger import FOLDER_ZONE, Ledger
+from tillbook.sources.markers import latest_marker
+from tillbook.sources.periods import local_day, with_folders
+from tillbook.sources.tables import DUMP_TABLES, Table
 
 
 class LoadError(ValueError):
@@ -45,14 +46,15 @@ def load_ledger(
 ) -> Ledger:
     """Publish ``tables`` as the next version of ``folder``, in place of all that it held.
 
-    They may come from ``read_dump`` or from any other source, such as a database over JDBC.
+    They may come from ``read_dump`` or from any other source, such as a database over JDBC. Dated
+    tables are stored by month and, where they have one, by company.
 
     Raises:
         LoadError: if a column is missing or mistyped, an id repeated or a required value null.
     """
     _check_columns(tables)
-    empty = Ledger(spark, folder, latest_manifest(spark, folder)[0], {}, {}, settings)
-    ledger = empty.stage(replace={table: _clustered(table, rows) for table, rows in tables.items()})
+    empty = Ledger(spark, folder, latest_marker(spark, folder)[0], settings=settings)
+    ledger = _written_whole(empty, tables)
     # The written files are checked, as they are what will be read and are cheap to scan.
     found = union_all(*(_violations(table, ledger.read(table)) for table in tables))
     _refuse([f"{rule} ({count})" for rule, count in found.groupBy("rule").count().collect()])
@@ -61,19 +63,12 @@ def load_ledger(
 
 def compact(ledger: Ledger) -> Ledger:
     """Publish the same rows in few, ordered files, in place of the many that imports leave."""
-    tables = LEDGER_TABLES.values()
-    return ledger.stage(replace={t: _clustered(t, ledger.read(t)) for t in tables}).publish()
+    tables = {ledger.table(name): ledger[name] for name in ledger.tables}
+    return _written_whole(ledger, tables).publish()
 
 
 def control_totals(ledger: Ledger) -> DataFrame:
     """Row counts and sums per table and month, to compare with those of the source system."""
-    zone = ledger.settings.time_zone
-    days = {
-        "invoice": "date_invoice",
-        "payment": "payment_date",
-        "stock_move": local_date("scheduled_ts", zone),
-        "trade_order": local_date("date_order", zone),
-    }
     amounts = {
         "invoice": "amount_total",
         "invoice_line": "price_total",
@@ -82,8 +77,9 @@ def control_totals(ledger: Ledger) -> DataFrame:
         "stock_move": done_quantity(),
     }
 
-    def totals(name: str) -> DataFrame:
-        month = F.coalesce(month_label(days.get(name, "CAST(NULL AS date)")), F.lit(""))
+    def totals(table: Table) -> DataFrame:
+        day = local_day(table, ledger.settings.time_zone) if table.dated_by else "date(NULL)"
+        name, month = table.name, F.coalesce(month_label(day), F.lit(""))
         return (
             ledger[name]
             .groupBy(F.lit(name).alias("table_name"), month.alias("month"))
@@ -93,12 +89,19 @@ def control_totals(ledger: Ledger) -> DataFrame:
             )
         )
 
-    return union_all(*(totals(table.name) for table in DUMP_TABLES))
+    return union_all(*map(totals, DUMP_TABLES))
+
+
+def _written_whole(ledger: Ledger, tables: Mapping[Table, DataFrame]) -> Ledger:
+    zone = ledger.settings.time_zone
 
+    def arranged(table: Table, rows: DataFrame) -> DataFrame:
+        """A range sort gives a small folder one file, and spreads a large one over many tasks."""
+        order = dict.fromkeys([*table.folders, *table.cluster_by, *table.key])
+        return with_folders(table, rows, zone).orderBy(*order) if table.cluster_by else rows
 
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Dated tables in date order, so that a report on one period skips most of their files."""
-    return rows.orderBy(*table.cluster_by, *table.key) if table.cluster_by else rows
+    contents = {table: arranged(table, rows) for table, rows in tables.items()}
+    return ledger.stage(replace=contents, notes={FOLDER_ZONE: zone})
 
 
 def _check_columns(tables: Mapping[Table, DataFrame]) -> None:

@@ -89,10 +89,18 @@ class ShopApi:
         """
         schema = StructType.fromDDL(FEED_RESPONSE.schema)
         spread = requests.repartition(self.connections, "id").sortWithinPartitions("id")
-        waits = [0, *(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1))]
-        calls = partial(_call_batches, self.fetch, waits, to_arrow_schema(schema))
+        calls = partial(_call_batches, self.fetch, self._waits, to_arrow_schema(schema))
         return spread.mapInArrow(calls, schema)
 
+    @property
+    def patient_fetch(self) -> Fetch:
+        """``fetch`` with retries, for a task that decides call by call what to ask for."""
+        return partial(_last_attempt, self.fetch, self._waits)
+
+    @property
+    def _waits(self) -> list[float]:
+        return [0, *(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1))]
+
 
 def _call_batches(
     fetch: Fetch, waits: list[float], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
@@ -102,6 +110,14 @@ def _call_batches(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _last_attempt(
+    fetch: Fetch, waits: list[float], backend_id: int, path: str, parameters: Mapping[str, str]
+) -> tuple[int, str | None]:
+    request = {"id": 0, "backend_id": backend_id, "path": path, "parameters": parameters}
+    *_, last = _attempts(fetch, waits, request)
+    return last["http_status"], last["body"]
+
+
 def _attempts(fetch: Fetch, waits: list[float], request: dict) -> Iterator[dict]:
     for attempt, wait in enumerate(waits):
         time.sleep(wait)

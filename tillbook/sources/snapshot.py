@@ -1,79 +1,139 @@
-"""Parquet tables that change together or not at all."""
+"""Parquet tables that change together or not at all.
+
+A table is a whole copy plus the rows that later batches added or changed, kept as plain Parquet
+under ``<table>/changes/batch=<n>``. Spark takes each key's latest row. One small marker names the
+last batch that counts, so a job takes effect when it writes that marker, and a stopped one never
+does.
+"""
 
 from __future__ import annotations
 
 import dataclasses
+import threading
 import uuid
-from collections.abc import Callable, Mapping
-from functools import partial
-from typing import Any, Self
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import count
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import joins
-from tillbook.operators.groups import last_per_key
-from tillbook.session import concurrently
-from tillbook.sources.manifests import commit_manifest, latest_manifest, qualified
+from tillbook.operators.groups import last_per_key, union_all
+from tillbook.session import concurrently, materialize, start
+from tillbook.sources.files import matches, qualified
+from tillbook.sources.markers import Marker, commit_marker, latest_marker
 from tillbook.sources.tables import Table
 
 Rows = Mapping[Table, DataFrame]
 
-# A table with this many patches is rewritten whole, which bounds what they cost its readers.
-MAX_PATCHES = 32
+
+class Stored(NamedTuple):
+    """Where a table's published rows are.
+
+    Attributes:
+        whole: the path of its last whole copy, if any.
+        is_partitioned: whether that copy is split into the table's ``folders``.
+        first_batch: the first batch of changes since then, if any.
+        has_rewrites: whether those did more than add rows.
+    """
+
+    whole: str | None = None
+    is_partitioned: bool = False
+    first_batch: int | None = None
+    has_rewrites: bool = False
+
+
+class _Change:
+    """Rows that wait to be appended to a table, merged into it or to update it."""
+
+    def __init__(self, kind: str, table: Table, rows: DataFrame) -> None:
+        self.kind, self.table = kind, table
+        self.rows = table.conform(rows, fill=kind == "append")
+        self.needs_old_rows = kind == "update" or len(self.rows.columns) < len(table.columns)
+        self.is_computed, self._lock = False, threading.Lock()
+
+    def compute(self) -> None:
+        """Keep the rows in scratch space, as they will be read more than once."""
+        with self._lock:
+            if not self.is_computed:
+                self.rows, self.is_computed = materialize(self.rows), True
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` after this change."""
+        key = list(self.table.key)
+        if self.needs_old_rows:
+            return (joins.update if self.kind == "update" else joins.upsert)(rows, self.rows, key)
+        if self.kind == "merge":
+            rows = rows.join(self.rows, key, "left_anti").select(*self.table.columns)
+        return rows.unionByName(self.rows)
 
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One state of a folder's tables, each a list of Parquet folders that never change.
+    """One state of a folder's tables.
 
-    ``stage`` writes new folders and returns a snapshot that includes them, so a job's later steps
-    read what its earlier steps wrote. Nobody else sees them before ``publish``.
+    ``stage`` gives a state with further changes, which a job's later steps can read. ``publish``
+    then writes each changed table once, and only the rows that changed.
 
     Attributes:
         folder: where changes are written; None if the snapshot can only be read.
-        version: the published version that this state builds on.
-        files: per table, one path for each write that added rows.
+        version: the published batch that this state builds on.
+        tables: by name, the tables that have been written.
         notes: small facts published along with the tables, such as a stream's progress.
-        patches: per table, one path for each write that changed rows. A patch holds just those
-            rows, and readers take a key's latest.
+        abandoned: batches below ``version`` whose job stopped before it could publish them.
+        pending: the staged changes, in order.
     """
 
     spark: SparkSession
     folder: str | None
-    version: int
-    files: Mapping[str, list[str]]
-    notes: Mapping[str, Any]
-    patches: Mapping[str, list[str]] = dataclasses.field(default_factory=dict, kw_only=True)
-    _scans: dict[str, tuple[tuple, DataFrame]] = dataclasses.field(
-        default_factory=dict, repr=False, compare=False, kw_only=True
-    )
+    version: int = 0
+    tables: Mapping[str, Stored] = dataclasses.field(default_factory=dict)
+    notes: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    abandoned: Sequence[int] = ()
+    pending: tuple[_Change, ...] = ()
+    _scans: dict[tuple, DataFrame] = dataclasses.field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The latest published state of ``folder``; all tables are empty before the first."""
-        return cls(spark, folder, version=0, files={}, notes={}).latest()
+        return cls(spark, folder).latest()
 
     def latest(self) -> Self:
         """What has been published in this snapshot's folder by now."""
-        version, manifest = latest_manifest(self.spark, self.writable_folder)
-        parts = {name: manifest.get(name, {}) for name in ("files", "patches", "notes")}
-        return dataclasses.replace(self, version=version, **parts)
+        version, marker = latest_marker(self.spark, self.writable_folder)
+        return self._as_of(version, marker or {"tables": {}, "notes": {}})
+
+    def has(self, table: Table) -> bool:
+        """Whether anything, even no rows, has been written or staged for the table."""
+        return table.name in self.tables or bool(self._changes(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows in this state."""
-        files, patches = paths = self._paths(table)
-        listed, scan = self._scans.get(table.name, (None, None))
-        if listed != paths:
-            scan = table.read(self.spark, *files)
-            if patches:
-                changed = self.spark.read.schema(f"{table.schema}, _patch int").parquet(*patches)
-                scan = scan.join(changed, list(table.key), "left_anti").select(*table.columns)
-                if len(patches) > 1:
-                    changed = last_per_key(changed, table.key, ["_patch"])
-                scan = scan.unionByName(changed.drop("_patch"))
-            self._scans[table.name] = paths, scan
-        return scan
+        changes = self._changes(table)
+        state = (table, self.tables.get(table.name), *changes)
+        if state not in self._scans:
+            if not all(change.is_computed for change in changes):
+                # The step that reads this table will mostly read the other staged ones next.
+                start(
+                    self.spark, (other.compute for other in self.pending if not other.is_computed)
+                )
+                for change in changes:
+                    change.compute()
+            self._scans[state] = _applied(changes, self._published(table))
+        return self._scans[state]
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. The history of other keys is scanned but not sorted out."""
+        if self._changes(table):
+            return joins.having(self.read(table), keys, table.key)
+        return self._published(table, keys)
+
+    def only_staged(self, table: Table) -> Self:
+        """This state, for reading just the rows of ``table`` that are not published yet."""
+        others = {name: stored for name, stored in self.tables.items() if name != table.name}
+        return dataclasses.replace(self, tables=others)
 
     def stage(
         self,
@@ -84,62 +144,52 @@ class Snapshot:
         replace: Rows | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Self:
-        """Write changes, all side by side, without publishing them.
+        """This state with further changes, which nobody else sees yet.
 
         Args:
             append: new rows. Columns they lack are null.
             update: changes to stored rows by key, which overwrite only the columns they have.
-                Only the changed rows are written.
             merge: like ``update``, but a change with a new key is added.
-            replace: whole new contents.
+            replace: whole new contents, split into the table's ``folders`` if they have them.
             notes: facts to add or overwrite.
         """
-        kinds = {
-            self._replace: replace,
-            partial(self._patch, joins.update): update,
-            partial(self._patch, joins.upsert): merge,
-            self._append: append,
-        }
-        writes = (
-            partial(write, table, rows)
-            for write, changes in kinds.items()
-            for table, rows in (changes or {}).items()
-        )
-        staged = self.combined(*concurrently(self.spark, writes))
-        return dataclasses.replace(staged, notes={**self.notes, **(notes or {})})
+        write = partial(_write_whole, self.writable_folder)
+        writes = (partial(write, table, rows) for table, rows in (replace or {}).items())
+        kinds = {"update": update, "merge": merge, "append": append}
+        changes = [
+            _Change(kind, table, rows)
+            for kind, tables in kinds.items()
+            for table, rows in (tables or {}).items()
+        ]
+        return self._with(dict(concurrently(self.spark, writes)), changes, notes or {})
 
     def combined(self, *siblings: Self) -> Self:
-        """This state plus all that ``siblings`` staged on it independently of one another.
+        """This state plus, in order, all that ``siblings`` staged on it side by side.
 
         Raises:
-            ValueError: if two of them changed the same table's rows or the same note. Any number
-                may add rows.
+            ValueError: if two of them changed one note, and so may have given out the same ids.
         """
-        files, patches, notes = dict(self.files), dict(self.patches), dict(self.notes)
-        changed = set()
+        state = self
         for sibling in siblings:
-            for name, paths in sibling.files.items():
-                base, own_patches = set(self.files.get(name, ())), sibling.patches.get(name, [])
-                dropped = base.difference(paths)
-                if dropped or own_patches != self.patches.get(name, []):
-                    if name in changed:
-                        raise ValueError(f"two steps may have changed the same rows of {name}")
-                    changed.add(name)
-                    patches[name] = own_patches
-                kept = [path for path in files.get(name, []) if path not in dropped]
-                files[name] = kept + [path for path in paths if path not in base]
-            for name, value in sibling.notes.items():
-                if value != self.notes.get(name):
-                    if notes.get(name) != self.notes.get(name):
-                        raise ValueError(f"two steps changed the note {name}")
-                    notes[name] = value
-        return dataclasses.replace(self, files=files, patches=patches, notes=notes)
+            notes = _differing(sibling.notes, self.notes)
+            if clash := notes.keys() & _differing(state.notes, self.notes):
+                raise ValueError(f"two steps changed the notes {sorted(clash)}")
+            changes = [change for change in sibling.pending if change not in self.pending]
+            state = state._with(_differing(sibling.tables, self.tables), changes, notes)
+        return state
 
     def publish(self) -> Self:
-        """Make this state the folder's next version."""
-        manifest = {"files": self.files, "patches": self.patches, "notes": self.notes}
-        commit_manifest(self.spark, self.writable_folder, self.version + 1, manifest)
-        return dataclasses.replace(self, version=self.version + 1)
+        """Write the staged changes as one batch and make this state the folder's current one."""
+        folder, batches = self.writable_folder, count(self.version + 1)
+        batch = next(n for n in batches if not matches(self.spark, folder, f"*/changes/batch={n}"))
+        changed = {change.table.name: change.table for change in self.pending}
+        writes = (partial(self._write_batch, table, batch) for table in changed.values())
+        tables = {**self.tables, **dict(concurrently(self.spark, writes))}
+        oldest = min((stored.first_batch or batch for stored in tables.values()), default=batch)
+        abandoned = [n for n in (*self.abandoned, *range(self.version + 1, batch)) if n > oldest]
+        marker = {"tables": tables, "notes": self.notes, "abandoned": abandoned}
+        commit_marker(self.spark, folder, batch, marker, after=self.version)
+        return self._as_of(batch, marker)
 
     @property
     def writable_folder(self) -> str:
@@ -148,42 +198,69 @@ class Snapshot:
             raise ValueError("a dump is read-only; load or branch it into a folder of its own")
         return self.folder
 
-    def _paths(self, table: Table) -> tuple[list[str], list[str]]:
-        return self.files.get(table.name, []), self.patches.get(table.name, [])
-
-    def _with_paths(self, table: Table, files: list[str], patches: list[str]) -> Self:
-        all_patches = {**self.patches, table.name: patches}
-        all_files = {**self.files, table.name: files}
-        return dataclasses.replace(self, files=all_files, patches=all_patches)
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = qualified(self.spark, f"{self.writable_folder}/{table.name}/{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        return path
-
-    def _append(self, table: Table, rows: DataFrame) -> Self:
-        files, patches = self._paths(table)
-        return self._with_paths(table, [*files, self._write(table, table.conform(rows))], patches)
-
-    def _replace(self, table: Table, rows: DataFrame) -> Self:
-        return self._with_paths(table, [self._write(table, table.conform(rows))], [])
-
-    def _patch(self, apply: Callable[..., DataFrame], table: Table, changes: DataFrame) -> Self:
-        files, patches = self._paths(table)
-        if not files:
-            return self if apply is joins.update else self._append(table, changes)
-        rows = table.conform(changes, fill=False)
-        if apply is joins.update or len(rows.columns) < len(table.columns):
-            rows = apply(self.read(table).join(rows, list(table.key), "left_semi"), rows, table.key)
-        path = self._write(table, rows.withColumn("_patch", F.lit(len(patches))))
-        if table.read(self.spark, path).isEmpty():
-            return self
-        patched = self._with_paths(table, files, [*patches, path])
-        is_due = len(patches) + 1 >= MAX_PATCHES
-        return self._replace(table, patched.read(table)) if is_due else patched
+    def _as_of(self, version: int, marker: Marker) -> Self:
+        tables = {name: Stored(*fields) for name, fields in marker["tables"].items()}
+        published = marker | {"tables": tables}
+        return dataclasses.replace(self, version=version, pending=(), _scans={}, **published)
+
+    def _with(self, wholes: Mapping[str, Stored], changes: list[_Change], notes: Mapping) -> Self:
+        kept = (change for change in self.pending if change.table.name not in wholes)
+        tables, notes = {**self.tables, **wholes}, {**self.notes, **notes}
+        return dataclasses.replace(self, tables=tables, notes=notes, pending=(*kept, *changes))
+
+    def _changes(self, table: Table) -> list[_Change]:
+        return [change for change in self.pending if change.table.name == table.name]
+
+    def _whole(self, table: Table, stored: Stored) -> DataFrame:
+        rows = table.read(self.spark, *filter(None, [stored.whole]))
+        return rows.select(*table.columns) if stored.is_partitioned else rows
+
+    def _published(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else joins.having(
+                rows, keys, table.key
+            ).select(rows.columns)
+
+        stored = self.tables.get(table.name, Stored())
+        rows = wanted(self._whole(table, stored))
+        if stored.first_batch is None:
+            return rows
+        reader, batch = self.spark.read.schema(f"{table.schema}, batch bigint"), F.col("batch")
+        changed = wanted(reader.parquet(f"{self.folder}/{table.name}/changes")).where(
+            batch.between(stored.first_batch, self.version) & ~batch.isin(list(self.abandoned))
+        )
+        if stored.has_rewrites:
+            rows = rows.join(changed, list(table.key), "left_anti")
+            changed = last_per_key(changed, table.key, ["batch"])
+        return rows.unionByName(changed.drop("batch")).select(*table.columns)
+
+    def _write_batch(self, table: Table, batch: int) -> tuple[str, Stored]:
+        changes, stored = self._changes(table), self.tables.get(table.name, Stored())
+        old = table.read(self.spark)
+        if keys := [change.rows.select(*table.key) for change in changes if change.needs_old_rows]:
+            old = self._published(table, union_all(*keys))
+        _applied(changes, old).write.parquet(f"{self.folder}/{table.name}/changes/batch={batch}")
+        rewrites = stored.has_rewrites or any(change.kind != "append" for change in changes)
+        first_batch = stored.first_batch or batch
+        return table.name, stored._replace(first_batch=first_batch, has_rewrites=rewrites)
 
 
 def save_table(rows: DataFrame, table: Table, folder: str) -> DataFrame:
     """Publish ``rows`` in place of the table's earlier contents and read them back."""
     snapshot = Snapshot.open(rows.sparkSession, folder)
     return snapshot.stage(replace={table: rows}).publish().read(table)
+
+
+def _write_whole(folder: str, table: Table, rows: DataFrame) -> tuple[str, Stored]:
+    path = qualified(rows.sparkSession, f"{folder}/{table.name}/whole-{uuid.uuid4().hex}")
+    folders = [name for name in table.folders if name in rows.columns]
+    table.conform(rows, also=folders).write.partitionBy(*folders).parquet(path)
+    return table.name, Stored(path, is_partitioned=bool(folders))
+
+
+def _applied(changes: list[_Change], rows: DataFrame) -> DataFrame:
+    return reduce(lambda so_far, change: change.applied_to(so_far), changes, rows)
+
+
+def _differing(new: Mapping, old: Mapping) -> dict:
+    return {name: value for name, value in new.items() if value != old.get(name)}

@@ -1,5 +1,6 @@
 """Declared schemas of the ledger and the landed feed. Nothing is ever inferred from files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tillbook.functions.stock import QUANTITY
 
 ID, TEXT, FLAG, DATE, TIME = "bigint", "string", "boolean", "date", "timestamp_ntz"
 TAXES = "array<decimal(7,4)>"
+COMPANY_FOLDER, MONTH_FOLDER = "of_company", "of_month"
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,6 +22,7 @@ class Table:
         key: the columns that tell rows apart.
         required: further columns that are never null.
         cluster_by: the order in which a load writes the rows, so that filters can skip files.
+        dated_by: the date or UTC time by whose local month a load splits the table, if any.
     """
 
     name: str
@@ -27,6 +30,13 @@ class Table:
     key: tuple[str, ...] = ("id",)
     required: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """The partition columns that a load adds, with their types."""
+        company = {COMPANY_FOLDER: TEXT} if "company" in self.columns else {}
+        return company | {MONTH_FOLDER: "int"} if self.dated_by else {}
 
     @property
     def schema(self) -> str:
@@ -37,13 +47,13 @@ class Table:
         """Where a dump keeps this table, as one Parquet file or a folder of them."""
         return f"{dump_folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+    def read(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """Read Parquet files or folders; no paths give an empty table."""
         if not paths:
             return self.conform(spark.range(0).select()).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).options(**options).parquet(*paths)
 
-    def conform(self, rows: DataFrame, fill: bool = True) -> DataFrame:
+    def conform(self, rows: DataFrame, fill: bool = True, also: Sequence[str] = ()) -> DataFrame:
         """Give ``rows`` this table's columns and types, with nulls for missing ones if ``fill``."""
         present = set(rows.columns)
         return rows.selectExpr(
@@ -51,7 +61,8 @@ class Table:
                 f"CAST({f'`{name}`' if name in present else 'NULL'} AS {data_type}) AS `{name}`"
                 for name, data_type in self.columns.items()
                 if fill or name in present
-            )
+            ),
+            *also,
         )
 
 
@@ -149,6 +160,7 @@ TRADE_ORDER = Table(
     },
     required=("kind", "name", "partner_id", "company", "currency", "state", "is_cancelled"),
     cluster_by=("kind", "date_order"),
+    dated_by="date_order",
 )
 
 ORDER_LINE = Table(
@@ -188,7 +200,8 @@ STOCK_MOVE = Table(
         "move_lines": f"array<struct<lot:string,state:string,qty_done:{QUANTITY}>>",
     },
     required=("product_id", "company", "state", "quantity"),
-    cluster_by=("company", "scheduled_ts"),
+    cluster_by=("scheduled_ts",),
+    dated_by="scheduled_ts",
 )
 
 INVOICE = Table(
@@ -209,7 +222,8 @@ INVOICE = Table(
         "mid": TEXT,
     },
     required=("type", "state", "company", "amount_total", "currency"),
-    cluster_by=("company", "date_invoice"),
+    cluster_by=("date_invoice",),
+    dated_by="date_invoice",
 )
 
 INVOICE_LINE = Table(
@@ -253,6 +267,7 @@ PAYMENT = Table(
         "create_ts",
     ),
     cluster_by=("payment_date",),
+    dated_by="payment_date",
 )
 
 INVOICE_PAYMENT = Table(
@@ -335,6 +350,21 @@ QUARANTINE = Table(
     key=("response_id", "reason"),
 )
 
+# The feed files that each import run took, for one shop or, where that is null, for all.
+IMPORTED_FILE = Table(
+    "imported_file",
+    {"run_no": "int", "file": TEXT, "backend_id": ID},
+    key=("run_no", "file", "backend_id"),
+)
+
+# What each import run did with each key, and how many of its records were new in that run.
+IMPORT_LOG = Table(
+    "import_log",
+    {"run_no": "int", **KEY_FIELDS, "action": TEXT, "ledger_id": ID, "new_records": "bigint"},
+    key=("run_no", *KEY_FIELDS),
+    cluster_by=("run_no",),
+)
+
 DUMP_TABLES = (
     LEDGER_SETUP,
     PARTNER,
@@ -348,7 +378,15 @@ DUMP_TABLES = (
     PAYMENT,
     INVOICE_PAYMENT,
 )
-IMPORT_TABLES = (*BINDINGS.values(), LINE_BINDING, LISTING_PAGE, UNREPAIRED_KEY, QUARANTINE)
+IMPORT_TABLES = (
+    *BINDINGS.values(),
+    LINE_BINDING,
+    LISTING_PAGE,
+    UNREPAIRED_KEY,
+    QUARANTINE,
+    IMPORTED_FILE,
+    IMPORT_LOG,
+)
 LEDGER_TABLES = {table.name: table for table in (*DUMP_TABLES, *IMPORT_TABLES)}
 
 # Per table, the columns that hold its ids. None of them is sure to find a row.

@@ -9,7 +9,8 @@ from tillbook.feed.listings import check_pages
 from tillbook.feed.orders import product_lines, unbound_orders
 from tillbook.feed.records import FETCH_ORDER, KEY, RECORD_KEY, SHAPES, check_entities, sound
 from tillbook.operators.groups import first_per_key, last_per_key, union_all
-from tillbook.operators.joins import having, lookup
+from tillbook.operators.joins import lookup
+from tillbook.session import materialize
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import ID, KEY_FIELDS, TEXT, TIME, Table
@@ -44,10 +45,15 @@ def track_backlog(responses: DataFrame, ledger: Ledger, folder: str) -> DataFram
 
     def advance(stored: Snapshot, batch: DataFrame) -> Snapshot:
         records = check_entities(batch, list(SHAPES), ledger.settings)
-        answers = _best(stored, ANSWER, union_all(*map(sound, records)), last_per_key)
+        asks = materialize(_asks(batch, records))
+        answers = materialize(
+            _best(stored, ANSWER, union_all(*map(sound, records)), last_per_key, asks)
+        )
         orders = _best(stored, NEW_ORDER, _new_orders(ledger, records[-1]), first_per_key)
-        stored = stored.stage(merge={ANSWER: answers, NEW_ORDER: orders})
-        stored = stored.stage(replace={OPEN_ASK: _open_asks(stored, batch, records)})
+        still_open = _unanswered(stored.read(OPEN_ASK).unionByName(asks), answers)
+        stored = stored.stage(
+            merge={ANSWER: answers, NEW_ORDER: orders}, replace={OPEN_ASK: still_open}
+        )
         return stored.stage(replace={BACKLOG: _backlog(stored, ledger)})
 
     state = Snapshot.open(ledger.spark, folder)
@@ -59,9 +65,13 @@ def stored_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot.open(spark, folder).read(BACKLOG)
 
 
-def _best(stored: Snapshot, table: Table, arrived: DataFrame, pick: Callable) -> DataFrame:
-    """For each key that ``arrived``, the row that ``pick`` takes of those and the stored one."""
-    known = having(stored.read(table), arrived, RECORD_KEY)
+def _best(
+    stored: Snapshot, table: Table, arrived: DataFrame, pick: Callable, *asked: DataFrame
+) -> DataFrame:
+    """Per key that ``arrived`` or is ``asked`` for, the ``pick`` of its new and stored rows."""
+    known = stored.read_keys(
+        table, union_all(*(rows.select(*RECORD_KEY) for rows in (arrived, *asked)))
+    )
     return pick(table.conform(arrived).unionByName(known), RECORD_KEY, FETCH_ORDER)
 
 
@@ -74,7 +84,7 @@ def _new_orders(ledger: Ledger, records: DataFrame) -> DataFrame:
     return marked.withColumn("lines", F.when(F.col("waits"), F.col("lines")))
 
 
-def _open_asks(stored: Snapshot, batch: DataFrame, records: list[DataFrame]) -> DataFrame:
+def _asks(batch: DataFrame, records: list[DataFrame]) -> DataFrame:
     listed = (
         check_pages(batch)
         .where("reason IS NULL")
@@ -84,9 +94,13 @@ def _open_asks(stored: Snapshot, batch: DataFrame, records: list[DataFrame]) ->
         .withColumn("external_id", F.col("entry.listed"))
     )
     failed = (rows.where("reason IS NOT NULL") for rows in records)
-    asks = union_all(stored.read(OPEN_ASK), *map(OPEN_ASK.conform, (listed, *failed)))
+    return union_all(*map(OPEN_ASK.conform, (listed, *failed)))
+
+
+def _unanswered(asks: DataFrame, answers: DataFrame) -> DataFrame:
+    """An ask that was open stays so unless this batch answers it; older answers cannot."""
     position = f"struct({', '.join(FETCH_ORDER)})"
-    answers = stored.read(ANSWER).selectExpr(*RECORD_KEY, f"{position} AS answered")
+    answers = answers.selectExpr(*RECORD_KEY, f"{position} AS answered")
     still_open = lookup(asks, answers, RECORD_KEY).where(f"coalesce(answered <= {position}, true)")
     return still_open.drop("answered").distinct()
 

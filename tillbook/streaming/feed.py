@@ -84,13 +84,17 @@ def sync_stream(responses: DataFrame, ledger: Ledger, run_time: datetime) -> Led
     return run_available(responses, ledger, sync, "sync")
 
 
-def drop_replays(responses: DataFrame, folder: str) -> DataFrame:
-    """Keep each key's distinct bodies once, however often overlapping polls fetch them."""
-    records = responses.where(
+def fetched_bodies(responses: DataFrame) -> DataFrame:
+    """The records that came with a body, sound or not, and its ``body_sha256``."""
+    return responses.where(
         f"{KNOWN_ENTITY} AND external_id IS NOT NULL AND http_status = 200 AND body IS NOT NULL"
     ).withColumn("body_sha256", F.sha2("body", 256))
+
+
+def drop_replays(responses: DataFrame, folder: str) -> DataFrame:
+    """Keep each key's distinct bodies once, however often overlapping polls fetch them."""
     return run_available(
-        first_seen(records, list(DISTINCT_RECORD.key)),
+        first_seen(fetched_bodies(responses), list(DISTINCT_RECORD.key)),
         Snapshot.open(responses.sparkSession, folder),
         lambda stored, new: stored.stage(append={DISTINCT_RECORD: new}),
         DISTINCT_RECORD.name,
@@ -104,10 +108,10 @@ def upsert_items(
 
     def merge(stored: Snapshot, batch: DataFrame) -> Snapshot:
         records = materialize(check_records(batch, "item", settings))
-        known = stored.read(CURRENT_ITEM).selectExpr(*KEY, "sync_ts", "response_id AS applied_id")
+        known = stored.read_keys(CURRENT_ITEM, records)
         newer = (
             last_sound(records, *ITEM_FIELDS, "updated_ts")
-            .join(known, KEY, "left")
+            .join(known.selectExpr(*KEY, "sync_ts", "response_id AS applied_id"), KEY, "left")
             .where(IS_NEWS)
             .withColumn("sync_ts", F.col("ingest_ts"))
         )

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.feed.bindings import IS_NEWS, bindings
 from tillbook.feed.records import FETCH_ORDER, KEY, last_sound, new_rejects
-from tillbook.operators.groups import last_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.groups import last_per_key, union_all
+from tillbook.operators.joins import having, lookup
+from tillbook.operators.mapping import FeedMapping
 from tillbook.session import materialize
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import BINDINGS, PARTNER, PRODUCT, QUARANTINE
+from tillbook.sync.custom import stage_fields
 from tillbook.sync.ids import PARTNER_IDS, PRODUCT_IDS, TEMPLATE_IDS, Ids
 from tillbook.sync.outcome import Outcome
 
@@ -22,7 +24,9 @@ BUY_TO_ORDER_ROUTES = ["Buy", "Make To Order"]
 ITEM_FIELDS = ["name", "code", "list_price", "cost", "source_supplier_id"]
 
 
-def import_suppliers(ledger: Ledger, records: DataFrame, force: bool = False) -> Outcome:
+def import_suppliers(
+    ledger: Ledger, records: DataFrame, force: bool = False, mapping: FeedMapping | None = None
+) -> Outcome:
     """Write each supplier's last sound record to its partner, creating one if it has none.
 
     Suppliers carry no update time, so every new fetch applies, and with ``force`` an old one too.
@@ -30,7 +34,7 @@ def import_suppliers(ledger: Ledger, records: DataFrame, force: bool = False) ->
     """
     suppliers = materialize(
         last_sound(records, "code", "name").join(bindings(ledger, "supplier"), KEY, "left")
-    )
+    ).withColumn("is_new", F.isnull("ledger_id"))
     ids = Ids(ledger, PARTNER_IDS)
     created = ids.assign(suppliers.where("ledger_id IS NULL"), KEY, ledger_id=PARTNER_IDS)
     rewrites = suppliers.where("ledger_id IS NOT NULL").where("true" if force else IS_NEWS)
@@ -46,15 +50,18 @@ def import_suppliers(ledger: Ledger, records: DataFrame, force: bool = False) ->
         "ingest_ts AS sync_ts",
     )
     ledger = ledger.stage(
-        merge={PARTNER: partners, BINDINGS["supplier"]: imported},
+        merge={PARTNER: partners, BINDINGS["supplier"]: BINDINGS["supplier"].conform(imported)},
         append={QUARANTINE: new_rejects(ledger, records)},
         notes=ids.notes,
     )
+    ledger = stage_fields(ledger, "supplier", imported, records, mapping)
     action = "IF(ledger_id IS NULL, 'created', 'updated') AS action"
     return Outcome(ledger, suppliers.selectExpr(*KEY, action, "ledger_id"))
 
 
-def import_products(ledger: Ledger, records: DataFrame, force: bool = False) -> Outcome:
+def import_products(
+    ledger: Ledger, records: DataFrame, force: bool = False, mapping: FeedMapping | None = None
+) -> Outcome:
     """Write each item's last sound record to its product.
 
     A bound item is ``updated``, or ``skipped`` if it has not changed since its last sync and
@@ -80,13 +87,15 @@ def import_products(ledger: Ledger, records: DataFrame, force: bool = False) ->
     new_products = new.selectExpr(
         *values, *KEY, "template_id", "'unit' AS uom", "true AS purchase_ok"
     )
+    written = rewrites.unionByName(created.drop("identity"))
     staged = ledger.stage(
         update={PRODUCT: _last_rewrites(ledger, rewrites).selectExpr(*values, *KEY)},
-        merge={BINDINGS["item"]: rewrites.unionByName(created.drop("identity"))},
+        merge={BINDINGS["item"]: union_all(written, _bystanders(ledger, rewrites))},
         append={PRODUCT: new_products, QUARANTINE: new_rejects(ledger, records)},
         notes=ids.notes,
     )
-    return Outcome(staged, items)
+    written = written.withColumn("is_new", F.expr("action != 'updated'"))
+    return Outcome(stage_fields(staged, "item", written, records, mapping), items)
 
 
 def product_import_log(before: Ledger, items: DataFrame) -> DataFrame:
@@ -125,6 +134,15 @@ def _decide_items(ledger: Ledger, records: DataFrame, force: bool) -> DataFrame:
     )
 
 
+def _bystanders(ledger: Ledger, rewrites: DataFrame) -> DataFrame:
+    """Bindings that keep a key's own sync time when another item adopts its product."""
+    carried = bindings(ledger, "item").where("applied_id IS NULL")
+    shared = having(carried, rewrites.where("action = 'adopted'"), "ledger_id")
+    return shared.join(rewrites, KEY, "left_anti").selectExpr(
+        *KEY, "ledger_id", "sync_ts AS ingest_ts"
+    )
+
+
 def _last_rewrites(ledger: Ledger, rewrites: DataFrame) -> DataFrame:
     """One record per rewritten product, under the product's own key if it already has one."""
     own_keys = ledger.products.dropna(subset=KEY).selectExpr(

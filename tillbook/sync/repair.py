@@ -15,10 +15,11 @@ from tillbook.operators.joins import having
 from tillbook.session import concurrently, materialize
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import UNREPAIRED_KEY
+from tillbook.sync.cancellation import cancelled_sales
 from tillbook.sync.catalog import import_products, import_suppliers
 from tillbook.sync.dependencies import needed_items, needed_suppliers
 from tillbook.sync.ids import ALL_ID_SPACES, Ids
-from tillbook.sync.orders import import_orders
+from tillbook.sync.orders import CANCELS_SALE, import_orders
 from tillbook.sync.outcome import Outcome
 from tillbook.sync.run import ENTITIES, derive_documents, note_cancellations
 
@@ -92,7 +93,8 @@ def repair_records(
     )
     prepared = start.combined(partners.ledger, products.ledger, matched.ledger)
     imported = import_orders(prepared, matched.rows, orders.records, orders.responses)
-    finished = derive_documents(imported, matched.rows, run_time, only_imported=True)
+    cancelled = having(cancelled_sales(prepared), matched.rows.where(CANCELS_SALE), "sale_id")
+    finished = derive_documents(imported.ledger, imported.sales, cancelled, run_time)
 
     decisions = (partners.rows, products.rows, imported.decisions)
     bound = (bindings(ledger, entity) for entity in ENTITIES)
