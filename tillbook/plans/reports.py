@@ -8,6 +8,7 @@ from tillbook.reports import billing, deliveries, filters, payments, receipts, s
 from tillbook.reports.exporting import export_report
 from tillbook.reports.layouts import PAYMENT_LAYOUT
 from tillbook.reports.lineage import store_invoice_sales
+from tillbook.reports.month_end import file_reports
 from tillbook.reports.requests import (
     DeliveryRequest,
     PaymentRequest,
@@ -17,6 +18,7 @@ from tillbook.reports.requests import (
 from tillbook.session import scratch_folder
 from tillbook.sources.export import read_export
 from tillbook.sources.ledger import Ledger
+from tillbook.sources.load import load_ledger, read_dump
 
 HALF_YEAR = {"company": COMPANY, "date_from": HALF_YEAR_START, "date_to": HALF_YEAR_END}
 
@@ -103,6 +105,36 @@ def receipt_report_filtered(spark: SparkSession, data_folder: str) -> DataFrame:
     return _export(ledger, request)
 
 
+def month_end_reports(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Store the ledger by company and month, and file the three reports of each.
+
+    The result has the main columns of every row of every report.
+    """
+    ledger = load_ledger(spark, read_dump(spark, data_folder), scratch_folder(spark, "ledger"))
+    filed = file_reports(ledger, scratch_folder(spark, "reports"))
+
+    def main_columns(report: str, source_id: str, flag: str, amount: str, *own: str) -> DataFrame:
+        return filed[report].selectExpr(
+            f"'{report}' AS report",
+            "company",
+            "month",
+            "row_no",
+            f"{source_id} AS source_id",
+            "order_number",
+            "invoice_number",
+            f"{flag} AS flag",
+            f"{amount} AS amount_jpy",
+            *own,
+        )
+
+    residuals = ("residual", "residual_jpy")
+    return union_all(
+        main_columns("payment", "payment_id", "payment_flag", "payment_amount_jpy", *residuals),
+        main_columns("delivery", "move_id", "invoice_flag", "amount_jpy", "line_no"),
+        main_columns("receipt", "move_id", "invoice_flag", "amount_jpy"),
+    )
+
+
 def delivery_details(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every completed customer shipment or return."""
     return deliveries.delivery_details(Ledger.open(spark, data_folder))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import having
+from tillbook.sources.periods import Periods
 
 # Chosen rows: a list of ids, where none means no filter, or for any number of them a DataFrame
 # with an ``id`` column, which always filters.
@@ -35,6 +36,11 @@ class ReportRequest:
         if self.direction not in self.DATE_LABELS:
             raise ValueError(f"direction must be one of {list(self.DATE_LABELS)}")
 
+    @property
+    def periods(self) -> Periods:
+        """The company and the dates."""
+        return Periods([self.company], [(self.date_from, self.date_to)])
+
 
 @dataclass(frozen=True, kw_only=True)
 class PaymentRequest(ReportRequest):
