@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feed.bindings import bindings, bound_sales
 from tillbook.feed.records import FETCH_ORDER, KEY, sound
+from tillbook.feed.registry import BindingRegistry
 from tillbook.functions.columns import list_total, total
 from tillbook.functions.payload import ZERO_TIME
 from tillbook.functions.stock import QUANTITY_TOTAL
@@ -76,8 +77,17 @@ def explode_lines(orders: DataFrame, *carried: str) -> DataFrame:
     return lines.selectExpr(*KEY, *carried, "place + 1 AS line_no", "line.*")
 
 
-def product_lines(ledger: Ledger, orders: DataFrame, *carried: str) -> DataFrame:
-    """The orders' lines with the ``product_id`` that their item is bound to, null if unbound."""
+def product_lines(
+    ledger: Ledger, orders: DataFrame, *carried: str, registry: BindingRegistry | None = None
+) -> DataFrame:
+    """The orders' lines with the ``product_id`` that their item is bound to, null if unbound.
+
+    Args:
+        registry: the ledger's stored bindings; worked out afresh, and shuffled, when not given.
+    """
+    if registry:
+        lines = materialize(explode_lines(orders, *carried))
+        return registry.resolve(lines, "item", "item_number", "product_id")
     products = bindings(ledger, "item").selectExpr(
         "backend_id", "external_id AS item_number", "ledger_id AS product_id"
     )
@@ -110,11 +120,14 @@ def decode_orders(ledger: Ledger, records: DataFrame) -> DataFrame:
     return orders.distinct()
 
 
-def resolved_order_lines(ledger: Ledger, records: DataFrame) -> DataFrame:
+def resolved_order_lines(
+    ledger: Ledger, records: DataFrame, registry: BindingRegistry | None = None
+) -> DataFrame:
     """The lines of every eligible order with the product and sale they are bound to, if any."""
     orders = first_eligible(records, "lines").join(bound_sales(ledger), KEY, "left")
     units = ledger.products.select("product_id", "uom")
-    lines = materialize(product_lines(ledger, orders, "sale_id").join(units, "product_id", "left"))
+    lines = product_lines(ledger, orders, "sale_id", registry=registry)
+    lines = materialize(lines.join(units, "product_id", "left"))
     whole = lines.groupBy(*KEY).agg(F.expr("every(product_id IS NOT NULL) AS all_bound"))
     return lookup(lines, whole, KEY, "inner").select(
         *KEY,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.feed import cursors, freshness, listings, orders, prices
 from tillbook.feed.filters import Compare, all_of, any_of, chosen_records
 from tillbook.feed.records import FETCH_ORDER, KEY, sound, validate_feed
+from tillbook.feed.registry import BindingRegistry
 from tillbook.operators.mapping import apply_mapping
 from tillbook.plans.close import landed_records, landed_responses
 from tillbook.session import scratch_folder
@@ -78,6 +79,12 @@ def feed_order_lines(spark: SparkSession, data_folder: str) -> DataFrame:
     return orders.resolved_order_lines(Ledger.open(spark, data_folder), records)
 
 
+def binding_registry(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Store the bindings by key, and show the unbound, unused and doubly claimed keys."""
+    ledger, folder = Ledger.open(spark, data_folder), scratch_folder(spark, "bindings")
+    return BindingRegistry.store(ledger, folder).usage(landed_responses(spark, data_folder))
+
+
 def feed_ledger_reconciliation(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where the shops' current orders and the ledger's sales differ."""
     records = landed_records(spark, data_folder, "order")
