@@ -1,5 +1,7 @@
 """Plans that backfill each stream from a stored table, in several batches."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feed.bindings import binding_summary
@@ -7,8 +9,8 @@ from tillbook.plans.close import RUN_TIME, landed_responses, working_ledger
 from tillbook.session import scratch_folder
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, STOCK_MOVE, Table
-from tillbook.streaming import backlog, feed, moves, payments
-from tillbook.streaming.runner import landed_stream, replayed_stream, split_by_time
+from tillbook.streaming import backlog, feed, moves, order_actions, overlap, payments
+from tillbook.streaming.runner import replayed_in_order, replayed_stream
 
 BATCHES = 3
 
@@ -19,10 +21,8 @@ def storefront_sync_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     The result describes every key that is bound in the end.
     """
     before = ledger = working_ledger(spark, data_folder)
-    landing = scratch_folder(spark, "landing")
-    for part in split_by_time(landed_responses(spark, data_folder), "ingest_ts", BATCHES):
-        part.write.mode("append").parquet(landing)
-        ledger = feed.sync_stream(landed_stream(spark, FEED_RESPONSE, landing), ledger, RUN_TIME)
+    for stream in _feed_in_order(spark, data_folder):
+        ledger = feed.sync_stream(stream, ledger, RUN_TIME)
     return binding_summary(before, ledger)
 
 
@@ -32,6 +32,25 @@ def replay_dedup_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     return distinct.select(*feed.DISTINCT_RECORD.key)
 
 
+def overlap_dedup_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The records that are passed on when copies are remembered for 48 hours only."""
+    folder = _output(spark)
+    *_, stored = (
+        overlap.drop_overlap(stream, folder) for stream in _feed_in_order(spark, data_folder)
+    )
+    return stored.read(overlap.PASSED_RECORD).selectExpr(
+        "id AS response_id", "backend_id", "entity", "external_id", "ingest_ts", "body_sha256"
+    )
+
+
+def order_action_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Whether each order record imports or cancels its order, or changes nothing."""
+    ledger, folder = Ledger.open(spark, data_folder), _output(spark)
+    streams = _feed_in_order(spark, data_folder)
+    *_, log = (order_actions.log_order_actions(stream, ledger, folder) for stream in streams)
+    return log
+
+
 def item_upsert_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each item's last fetched state."""
     return feed.upsert_items(_replay(spark, data_folder, FEED_RESPONSE), _output(spark))
@@ -69,6 +88,11 @@ def store_shipments_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     return moves.track_store_shipments(_replay(spark, data_folder, STOCK_MOVE), _output(spark))
 
 
+def _feed_in_order(spark: SparkSession, data_folder: str) -> Iterator[DataFrame]:
+    responses = landed_responses(spark, data_folder)
+    return replayed_in_order(FEED_RESPONSE, responses, "ingest_ts", BATCHES)
+
+
 def _replay(spark: SparkSession, data_folder: str, table: Table) -> DataFrame:
     return replayed_stream(spark, table, table.path_in(data_folder), BATCHES)
 

@@ -1,6 +1,6 @@
 """Restartable streams over folders in which Parquet files land.
 
 Each job takes what has landed since its last run, keeps a table in its own folder up to date, and
-stops. Rows may land days late, and an order can be cancelled at any time, so there are no
-watermarks: state never expires and no row is ever too late.
+stops. Rows may land days late, and an order can be cancelled at any time, so state never expires
+and no row is ever too late. Only ``overlap`` has a watermark, and trades that for bounded state.
 """

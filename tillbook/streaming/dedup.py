@@ -17,8 +17,12 @@ def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
     task first drops the copies among its own rows. Only the keys leave the JVM for that. A
     streaming aggregate would combine them too, but it would keep whole rows in its state for ever.
     """
-    is_first = F.arrow_udf(_is_first, "boolean").asNondeterministic()
-    return stream.where(is_first(F.struct(*keys))).dropDuplicates(keys)
+    return first_in_task(stream, keys).dropDuplicates(keys)
+
+
+def first_in_task(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most copies before a shuffle: those that follow another in one batch of a task."""
+    return rows.where(F.arrow_udf(_is_first, "boolean").asNondeterministic()(F.struct(*keys)))
 
 
 def _is_first(keys: pa.Array) -> pa.Array:

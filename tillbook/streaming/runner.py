@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillbook.functions.dates import epoch_micros
-from tillbook.session import scratch_folder
+from tillbook.session import scratch_folder, session_defaults
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import Table
 
@@ -56,12 +57,21 @@ def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     ]
 
 
+def replayed_in_order(table: Table, rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:
+    """Backfill in order: land period after period, and after each give the stream of them all."""
+    landing = scratch_folder(rows.sparkSession, "landing")
+    for part in split_by_time(rows, time, parts):
+        part.write.mode("append").parquet(landing)
+        yield landed_stream(rows.sparkSession, table, landing)
+
+
 def run_available(
     stream: DataFrame,
     state: S,
     apply: Callable[[S, DataFrame], S],
     name: str,
     output_mode: str = "append",
+    report: Callable[[S, list[StreamingQueryProgress]], S] | None = None,
 ) -> S:
     """Apply each batch that is available now to ``state``, publish it, and stop.
 
@@ -71,6 +81,7 @@ def run_available(
     Args:
         apply: stages one batch's changes.
         name: tells this stream's progress from that of others writing to the same folder.
+        report: stages what Spark measured of the finished batches, also when a later one fails.
     """
     spark = stream.sparkSession
 
@@ -89,9 +100,14 @@ def run_available(
         .option("checkpointLocation", f"{state.writable_folder}/_progress/{name}")
         .trigger(availableNow=True)
     )
-    with _defaults(spark, STATE_ON_DISK):
-        query = writer.start()
-    query.awaitTermination()
+    # A query copies the session's settings as it starts.
+    with session_defaults(spark, STATE_ON_DISK):
+        query, finished = writer.start(), {}
+    try:
+        _await_batches(query, finished)
+    finally:
+        if report and finished:
+            report(state.latest(), list(finished.values())).publish()
     return state.latest()
 
 
@@ -105,14 +121,12 @@ def keep_aggregate(totals: DataFrame, table: Table, folder: str) -> DataFrame:
     return run_available(totals, state, merge, table.name, output_mode="update").read(table)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, for just long enough that a starting query copies it."""
-    unset = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, conf[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _await_batches(query: StreamingQuery, finished: dict[int, StreamingQueryProgress]) -> None:
+    """Wait for a query to end, and gather its progress meanwhile, as it keeps only the latest."""
+    has_ended = False
+    while not has_ended:
+        try:
+            has_ended = query.awaitTermination(5)
+        finally:
+            ran = (batch for batch in query.recentProgress if "addBatch" in batch.durationMs)
+            finished.update((batch.batchId, batch) for batch in ran)
