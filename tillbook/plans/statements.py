@@ -18,5 +18,9 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The named statement as one self-contained query over the dump's tables."""
-    text = statement_files()[name].read_text(encoding="utf-8")
+    return expanded(statement_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """A query with every ``@name`` written out."""
     return re.sub(r"@(\w+)", lambda part: f"(\n{statement(part[1])})", text)
