@@ -4,16 +4,20 @@ import argparse
 import dataclasses
 import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillbook.feed.filters import parse_condition
+from tillbook.feed.listing_source import ShopListings
+from tillbook.feed.page_files import PAGE_FILE, take_in_pages
 from tillbook.feed.polling import PollError, fetch_records, poll_shops
+from tillbook.feed.registry import BindingRegistry
 from tillbook.plans.catalog import all_plans
 from tillbook.reports import DeliveryRequest, PaymentRequest, ReceiptRequest, export_report
+from tillbook.reports.month_end import file_reports, filed_reports
 from tillbook.reports.requests import LIVE_STATUS_LABELS, Choice
 from tillbook.session import build_session
 from tillbook.settings import DEFAULT_SETTINGS, Settings
@@ -22,11 +26,12 @@ from tillbook.sources.ledger import Ledger
 from tillbook.sources.load import compact, control_totals, load_ledger, read_dump
 from tillbook.sources.shop_api import HttpFetch, Shop, ShopApi
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, STOCK_MOVE
-from tillbook.streaming import backlog, feed, moves, payments
+from tillbook.streaming import backlog, feed, moves, order_actions, overlap, payments
 from tillbook.streaming.runner import landed_stream
 from tillbook.sync import run
 from tillbook.sync.booking import book_sales
 from tillbook.sync.cancellation import reverse_cancelled_sales
+from tillbook.sync.parents import import_with_parents
 from tillbook.sync.repair import landed_answers, repair_records
 from tillbook.sync.workflow import run_workflow
 
@@ -52,6 +57,7 @@ FEED_STEPS = {
     "products": run.sync_products,
     "refresh-products": run.refresh_products,
     "orders": run.sync_orders,
+    "orders-refreshing-parents": partial(import_with_parents, refresh=True),
 }
 LEDGER_STEPS = {"book": book_sales, "workflow": run_workflow, "reverse": reverse_cancelled_sales}
 
@@ -109,7 +115,7 @@ def _backlog(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
-    """Import a feed folder into a ledger and derive all documents."""
+    """Import what has landed since the last run into a ledger, and derive all documents."""
     outcome = run.run_sync(
         spark, args.feed, args.ledger, args.run_time, args.backends, args.settings, args.catch_up
     )
@@ -117,7 +123,7 @@ def _sync(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sync_new(spark: SparkSession, args: Arguments) -> None:
-    """Import only the files that have landed since this command last ran."""
+    """The same import as a stream, which works off a large backlog in batches of files."""
     responses = landed_stream(spark, FEED_RESPONSE, args.feed, args.files_per_batch)
     ledger = feed.sync_stream(responses, _ledger(spark, args), args.run_time)
     print(f"the ledger is at version {ledger.version}")
@@ -144,6 +150,49 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     print(current_export(spark, args.out))
 
 
+def _month_end(spark: SparkSession, args: Arguments) -> None:
+    """File the payment, delivery and receipt reports of each company and month."""
+    file_reports(_ledger(spark, args), args.out, args.companies, args.months, args.labels)
+    filed = filed_reports(spark, args.out).orderBy("company", "month", "report")
+    filed.show(10_000, truncate=False)
+
+
+def _bindings(spark: SparkSession, args: Arguments) -> None:
+    """Store the shops' ids with their ledger ids, and count the keys of a feed that need a look."""
+    registry = BindingRegistry.store(_ledger(spark, args), args.out, args.buckets)
+    registry.usage(FEED_RESPONSE.read(spark, args.feed)).selectExpr(
+        "count_if(ledger_id IS NULL) AS unbound",
+        "count_if(mentions = 0) AS unused",
+        "count_if(claimants > 1) AS doubly_claimed",
+    ).show()
+
+
+def _listings(spark: SparkSession, args: Arguments) -> None:
+    """Read the shops' listings as a table, and write the rows that pass a condition as Parquet."""
+    listings = {int(backend_id): run.ENTITIES for backend_id in args.shops}
+    source = ShopListings(spark, _api(args), listings, args.readers, args.settings)
+    source.read().where(args.where).coalesce(args.connections).write.parquet(args.out)
+
+
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """Take in a folder of listing pages saved as JSON files, and show what became of the files."""
+    files = take_in_pages(spark, args.pages, args.out, args.settings)[PAGE_FILE.name]
+    files.groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _order_actions(spark: SparkSession, args: Arguments) -> None:
+    """Log whether each order record landed since the last run imports or cancels its order."""
+    landed = landed_stream(spark, FEED_RESPONSE, args.feed, args.files_per_batch)
+    order_actions.log_order_actions(landed, _ledger(spark, args), args.out)
+
+
+def _drop_overlap(spark: SparkSession, args: Arguments) -> None:
+    """Pass on the landed records that are no recent repeats, and show the size of the state."""
+    landed = landed_stream(spark, FEED_RESPONSE, args.feed, args.files_per_batch)
+    stored = overlap.drop_overlap(landed, args.out, timedelta(hours=args.hours))
+    stored.read(overlap.MEMORY_USE).orderBy("batch_id", ascending=False).show()
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a table up to date with the files that have landed since the last run."""
     table, job = STREAMS[args.table]
@@ -205,9 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     repair = command("repair", _repair, "ledger", "feed")
     repair.add_argument("--keys", required=True, help="CSV: backend id, entity, the shop's id")
     repair.add_argument("--force", action="store_true", help="also rewrite what seems up to date")
-    for caller in (poll, repair):
+    listings = command("listings", _listings, "out")
+    listings.add_argument("--where", default="true", help="a SQL condition on the listed rows")
+    listings.add_argument("--readers", type=int, default=4, help="tasks per listing")
+    for caller in (poll, repair, listings):
         shops = "JSON: url and headers by id"
-        caller.add_argument("--shops", type=_json_file, required=caller is poll, help=shops)
+        caller.add_argument("--shops", type=_json_file, required=caller is not repair, help=shops)
         caller.add_argument("--connections", type=int, default=ShopApi.connections)
 
     sync = command("sync", _sync, "feed", "ledger")
@@ -224,9 +276,21 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=STREAMS)
     residuals = command("residuals", _residuals, "landing", "ledger", "out")
     waiting = command("backlog", _backlog, "feed", "ledger", "out")
-    for streamer in (sync_new, stream, residuals, waiting):
+    actions = command("order-actions", _order_actions, "feed", "ledger", "out")
+    repeats = command("drop-overlap", _drop_overlap, "feed", "out")
+    repeats.add_argument(
+        "--hours", type=float, default=48, help="how far apart two copies may pass"
+    )
+    for streamer in (sync_new, stream, residuals, waiting, actions, repeats):
         streamer.add_argument("--files-per-batch", type=int)
 
+    command("intake", _intake, "pages", "out")
+    command("bindings", _bindings, "ledger", "feed", "out").add_argument("--buckets", type=int)
+    month_end = command("month-end", _month_end, "ledger", "out")
+    month_end.add_argument("--companies", nargs="+", default=())
+    month_end.add_argument("--months", nargs="+", default=(), metavar="YYYY-MM")
+    month_end.add_argument("--labels", type=_json_file, help="JSON: translations of English labels")
+
     for name, request_type in REQUESTS.items():
         _add_request_options(command(name, _report, "ledger", "out"), request_type)
 
