@@ -87,9 +87,8 @@ def test_neither_chunks_nor_the_join_change_the_result(spark, chunk_bytes, max_b
     found = aligned.summary(aligned.link_counts(), digest, max_broadcast=max_broadcast)
     assert in_order(found.collect()) == summary_by_loop(rows)
     texts = [(doc_id, written(aligned_by_loop(text)[0])) for doc_id, text in rows]
-    assert in_order(
-        aligned.rows.select("doc_id", aligned.group_text()).collect()
-    ) == in_order(texts)
+    shown = aligned.rows.select("doc_id", aligned.group_text())
+    assert in_order(shown.collect()) == in_order(texts)
 
 
 def test_fragments_compose_associatively_into_that_of_the_whole_range(spark):

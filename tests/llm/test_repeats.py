@@ -67,14 +67,12 @@ def test_groups_are_all_maximal_repeats_with_all_occurrences(spark, spread_out):
     search = RepeatSearch(min_length=9, max_nesting=1000, block_size=7, fan_in=5)
     groups = defaultdict(list)
     for row in find_repeats(documents(spark, rows), search).occurrences().collect():
-        groups[
-            row.first, row.length, row.occurrences
-        ].append((row.doc_id, row.start, row.is_origin))
+        groups[row.first, row.length].append((row.doc_id, row.start, row.is_origin))
 
     found = [(key[1], tuple(place[:2] for place in sorted(each))) for key, each in groups.items()]
     assert sorted(found) == sorted(repeats_by_loop(rows, 9))
-    for (_, _, count), places in groups.items():
-        assert [is_origin for *_, is_origin in sorted(places)] == [True] + [False] * (count - 1)
+    for places in groups.values():
+        assert [place for place in places if place[2]] == [min(places)]
 
 
 @pytest.mark.parametrize("length, nesting", [(1, 2), (7, 1), (20, 3)])

@@ -6,35 +6,30 @@ biological sequence comparison", 2004). Neighbouring windows mostly share their
 windows always do, so an anchor that occurs once rules out a whole stretch of windows.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillbook.llm.arrays import GOLDEN, from_binary, mix
+from tillbook.llm.arrays import GOLDEN, from_binary, mix, to_lists
 from tillbook.llm.bloom import BloomFilter
-from tillbook.llm.spans import SPAN, covered
-from tillbook.llm.texts import text_slices
+from tillbook.llm.spans import ALL_SPANS, covered
+from tillbook.llm.texts import slice_by_slice
 from tillbook.llm.words import Words
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
-_ANCHOR_FIELDS = "hash long, context long, start int, end int"
 # This many windows are hashed at a time, so that the arrays stay in the processor's cache.
-_STEP = 1 << 15
+_STEP = 15_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
 def repeated_windows(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """Per ``key`` of (key, bytes) rows, spans of ``windows`` that include all that occur twice."""
-    counts = _anchors(texts, length, reach, ["hash"]).groupBy("hash").count()
-    return _windows_under(
-        materialize(counts.where("count > 1").drop("count")), texts, length, reach
-    )
+    uses = _tallies(texts, length, reach, with_contexts=False).groupBy("hash")
+    repeated = uses.agg(F.expr("sum(uses) AS uses")).where("uses > 1")
+    return _windows_under(repeated, texts, length, reach)
 
 
 def diverse_windows(texts: DataFrame, length: int, reach: int) -> DataFrame:
@@ -43,56 +38,68 @@ def diverse_windows(texts: DataFrame, length: int, reach: int) -> DataFrame:
     A window stays if its anchor occurs after different bytes, or twice and once at the start of a
     text. So it stays in all its places or in none. With a ``reach`` of 1 it is its own anchor.
     """
-    differ = "count(context) < count(*) OR min(context) < max(context)"
-    verdicts = (
-        _anchors(texts, length, reach, ["hash", "context"])
-        .groupBy("hash")
-        .agg(F.expr(f"count(*) > 1 AND ({differ}) AS is_diverse"))
-    )
-    diverse = materialize(verdicts.where("is_diverse").select("hash"))
+    differ = "bool_or(context IS NULL) OR min(context) < max(context)"
+    uses = _tallies(texts, length, reach, with_contexts=True).groupBy("hash")
+    diverse = uses.agg(F.expr(f"sum(uses) > 1 AND ({differ}) AS is_diverse")).where("is_diverse")
     return _windows_under(diverse, texts, length, reach)
 
 
-def _windows_under(hashes: DataFrame, texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """Hashing the texts again costs less than storing and shuffling the place of every anchor."""
-    anchors = _anchors(
-        texts, length, reach, ["key", "hash", "start", "end"], BloomFilter.of(hashes)
-    )
-    found = lookup(anchors, hashes, "hash", "left_semi")
-    return materialize(found.groupBy("key").agg(F.expr(f"collect_list({SPAN}) AS windows")))
+def _tallies(texts: DataFrame, length: int, reach: int, with_contexts: bool) -> DataFrame:
+    """Per slice of texts, each anchor's ``hash`` and ``uses``.
 
+    Its ``context`` hashes the bytes before it. That is null if they differ or a text starts there.
+    """
 
-def _anchors(
-    texts: DataFrame, length: int, reach: int, columns: list[str], among: BloomFilter | None = None
-) -> DataFrame:
-    """One row per span of windows with one anchor. ``context`` hashes the bytes before that."""
-    fields = StructType([texts.schema["key"], *StructType.fromDDL(_ANCHOR_FIELDS)])
-    schema = StructType([fields[name] for name in columns])
-    arrow_schema = to_arrow_schema(schema)
+    def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
+        data, bounds = from_binary(rows["bytes"])
+        *_, places, hashes = minimizers(data, _wanted(rows, bounds, length), length, reach)
+        if not with_contexts:
+            return pa.record_batch(list(np.unique_counts(hashes.view(np.int64))), ["hash", "uses"])
+        sizes = np.minimum(places - bounds[np.searchsorted(bounds, places, "right") - 1], reach)
+        contexts = Words(data, places - sizes, sizes, bounds).hashes().view(np.int64)
+        kinds, distinct = pd.factorize(hashes.view(np.int64))
+        one = np.empty_like(distinct)
+        one[kinds] = contexts
+        is_diverse = np.bincount(kinds, (contexts != one[kinds]) | (sizes < reach)) > 0
+        columns = [distinct, np.bincount(kinds), pa.array(one, mask=is_diverse)]
+        return pa.record_batch(columns, ["hash", "uses", "context"])
+
+    fields = "hash long, uses long" + ", context long" * with_contexts
+    return texts.drop("key").mapInArrow(slice_by_slice(tally, "bytes"), fields)
+
+
+def _windows_under(anchors: DataFrame, texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """Hashing the texts again costs less than storing and shuffling the place of every anchor."""
+    anchors = materialize(anchors.select("hash"))
+    likely = BloomFilter.of(anchors)
 
-    def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def locate(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """One row per text and anchor, so that a text which repeats itself adds few."""
         data, bounds = from_binary(rows["bytes"])
-        starts, ends, places, hashes = minimizers(
-            data, _wanted(rows, bounds, length), length, reach
-        )
-        if among:
-            passed = among.might_hold(hashes)
-            starts, ends, places, hashes = (v[passed] for v in (starts, ends, places, hashes))
+        starts, ends, _, hashes = minimizers(data, _wanted(rows, bounds, length), length, reach)
+        chosen = np.flatnonzero(likely.might_hold(hashes))
+        chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
+        starts, ends, hashes = starts[chosen], ends[chosen], hashes[chosen]
         row = np.searchsorted(bounds, starts, "right") - 1
-        values = {
-            "key": lambda: rows["key"].take(row),
-            "hash": lambda: hashes.view(np.int64),
-            "context": lambda: _contexts(data, places, bounds[row], reach),
-            "start": lambda: (starts - bounds[row]).astype(np.int32),
-            "end": lambda: (ends - bounds[row]).astype(np.int32),
-        }
-        return pa.record_batch([values[name]() for name in columns], schema=arrow_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (of_slice(batch[part]) for part in text_slices(batch["bytes"]))
+        starts, ends = starts - bounds[row], ends - bounds[row]
+
+        is_first, is_apart = np.ones((2, len(row) + 1), bool)
+        is_first[1:-1] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+        is_apart[1:-1] = is_first[1:-1] | (starts[1:] != ends[:-1])
+        spans = starts[is_apart[:-1]] << 32 | ends[is_apart[1:]]
+        return pa.record_batch(
+            {
+                "key": rows["key"].take(row[is_first[:-1]]),
+                "hash": hashes[is_first[:-1]].view(np.int64),
+                "spans": to_lists(spans, np.flatnonzero(is_first[is_apart])),
+            }
+        )
 
-    return texts.mapInArrow(run, schema)
+    fields = f"key {dict(texts.dtypes)['key']}, hash long, spans array<long>"
+    found = lookup(
+        texts.mapInArrow(slice_by_slice(locate, "bytes"), fields), anchors, "hash", "left_semi"
+    )
+    return found.groupBy("key").agg(F.expr(f"{ALL_SPANS} AS windows"))
 
 
 def minimizers(
@@ -148,10 +155,3 @@ def _wanted(rows: pa.RecordBatch, bounds: np.ndarray, length: int) -> np.ndarray
     return np.repeat(
         np.tile([True, False], len(sizes)), np.stack([sizes - tails, tails], 1).ravel()
     )
-
-
-def _contexts(data: np.ndarray, places: np.ndarray, floors: np.ndarray, size: int) -> pa.Array:
-    """A hash of the ``size`` bytes before each place; null if its text starts later than that."""
-    sizes = np.minimum(places - floors, size)
-    hashes = Words(data, places - sizes, sizes, np.arange(len(places) + 1)).hashes()
-    return pa.array(hashes.view(np.int64), mask=sizes < size)

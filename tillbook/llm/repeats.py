@@ -11,24 +11,31 @@ in both are one document, and each gets its result. Further columns are ignored,
 names.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.llm.anchors import diverse_windows, repeated_windows
 from tillbook.llm.arrays import from_binary, offsets_of, ranges, to_binary
-from tillbook.llm.bloom import BloomFilter
-from tillbook.llm.spans import SPAN, SPANS_TYPE, covered, merged, to_spans
+from tillbook.llm.spans import ALL_SPANS, covered, merged
 from tillbook.llm.suffix_array import DIVERSE, maximal_repeats, sort_suffixes
-from tillbook.llm.texts import document_key, limit_batches, text_slices
+from tillbook.llm.texts import document_key, limit_batches, slice_by_slice
 from tillbook.operators.joins import lookup
-from tillbook.session import materialize
+from tillbook.session import materialize, session_defaults
 
 _DOCUMENT = "document struct<doc_id: long, text_hash: long>"
+# The starts in each part of a stretch that has too many to stay whole.
+_CROWDED_PART = 8
+# Every step is stored, so its shuffle files can go at once instead of at some garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -38,8 +45,8 @@ class RepeatSearch:
     Attributes:
         min_length: the fewest bytes of a repeat.
         max_nesting: the suffixes of a stretch overlap, so their bytes grow with the square of their
-            number. A stretch is therefore split wherever this many repeats have started in it, and
-            a repeat across such a split is reported as overlapping parts.
+            number. A stretch with more than this many is therefore split after every few, and
+            wherever it repeats itself. A repeat across a split is reported as overlapping parts.
         block_size: the suffixes that one task scans.
         fan_in: how many blocks' open intervals are scanned together in the next step.
     """
@@ -67,7 +74,7 @@ class Repeats:
     """The maximal repeats of a corpus. Groups nest, so they list their occurrences as ranges.
 
     Attributes:
-        suffixes: the ``document`` and ``start`` of each ``rank`` of the suffix array.
+        suffixes: per ``rank`` of the suffix array, its ``document`` and where it ``starts`` there.
         groups: each repeat's ``length``, the ranks ``first`` to ``last`` of all its occurrences,
             and that of the earliest, ``origin``.
     """
@@ -83,14 +90,13 @@ class Repeats:
         return ranks.join(self.suffixes, "rank").selectExpr(
             "first",
             "length",
-            "last - first + 1 AS occurrences",
             "document.doc_id",
-            "start",
+            "explode(starts) AS start",
             "rank = origin AS is_origin",
         )
 
     def later_copies(self) -> DataFrame:
-        """The longest (document, start, end) at each place that is not a group's earliest."""
+        """Per ``document``, the ``spans`` of the occurrences that are not a group's earliest."""
 
         def longest(groups: pa.Table) -> pa.Table:
             groups = groups.sort_by("length").select(["low", "high", "origin", "length"])
@@ -106,8 +112,9 @@ class Repeats:
         copies = self._group_blocks().groupBy("block").applyInArrow(
             longest, "rank long, length int"
         )
-        placed = copies.join(self.suffixes, "rank")
-        return placed.selectExpr("document", "start", "start + length AS end")
+        spans = F.expr("transform(starts, start -> shiftleft(bigint(start), 32) + start + length)")
+        placed = copies.join(self.suffixes, "rank").withColumn("spans", spans)
+        return placed.groupBy("document").agg(F.expr(f"{ALL_SPANS} AS spans"))
 
     def _group_blocks(self) -> DataFrame:
         """Each group once per block of ranks that it reaches into, from ``low`` to ``high``."""
@@ -126,16 +133,17 @@ def find_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) ->
     Occurrences may overlap and lie in one document. No rows, or only short texts, give no groups.
     """
     limit_batches(documents.sparkSession)
-    length = search.min_length
-    stretches = _stretches(_distinct_texts(_texts(documents), length), search)
-    everywhere = f"array(named_struct('start', 0, 'end', length(bytes) - {length - 1}))"
-    starts = stretches.withColumn("windows", F.expr(everywhere))
-    for reach in search.reaches:
-        windows = diverse_windows(starts.select("key", "bytes", "windows"), length, reach)
-        starts = materialize(stretches.join(windows, "key"))
-    suffixes, size = sort_suffixes(_suffixes(starts, search))
-    groups = maximal_repeats(suffixes, size, length, search.block_size, search.fan_in)
-    return Repeats(suffixes.select("rank", "document", "start"), groups, search)
+    with session_defaults(documents.sparkSession, _PROMPT_CLEANUP):
+        starts = stretches = _stretches(_texts(documents), search)
+        for reach in search.reaches:
+            windows = diverse_windows(starts.drop("document", "start"), search.min_length, reach)
+            starts = materialize(starts.drop("windows").join(windows, "key"))
+        suffixes, size = sort_suffixes(_suffixes(starts, search))
+        groups = maximal_repeats(
+            suffixes, size, search.min_length, search.block_size, search.fan_in
+        )
+    placed = suffixes.selectExpr("rank", "document", "array_prepend(again, start) AS starts")
+    return Repeats(placed, groups, search)
 
 
 def remove_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -145,19 +153,10 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH)
         Per row ``doc_id``, ``n_bytes``, the ``removed`` spans, merged and in order, and the bytes
         that are ``kept``. A cut may fall inside a character; ``make_valid_utf8`` mends that.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_without_spans(batch[part]) for part in text_slices(batch["bytes"]))
-
     copies = find_repeats(documents, search).later_copies().withColumnRenamed("document", "key")
-    spans = materialize(copies.groupBy("key").agg(F.expr(f"collect_list({SPAN}) AS spans")))
-    texts, may_change = _texts(documents), _may_be_among(spans)
-    head = ["key.doc_id", "bigint(length(bytes)) AS n_bytes"]
-    changed = lookup(texts.where(may_change), spans, "key").selectExpr(*head, "bytes", "spans")
-    whole = texts.where(~may_change).selectExpr(*head, "array() AS removed", "bytes AS kept")
-    schema = f"doc_id long, n_bytes long, removed {SPANS_TYPE}, kept binary"
-    return changed.mapInArrow(cut, schema).unionByName(whole)
+    marked = lookup(_texts(documents), copies, "key").select("key.doc_id", "bytes", "spans")
+    schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
+    return marked.mapInArrow(slice_by_slice(_without_spans, "bytes"), schema)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -165,79 +164,86 @@ def _texts(documents: DataFrame) -> DataFrame:
     return rows.select(document_key(rows).alias("key"), F.expr("binary(text) AS bytes"))
 
 
-def _distinct_texts(texts: DataFrame, length: int) -> DataFrame:
-    """Each document with a whole window, once. Texts are shuffled only if their row is repeated."""
-    texts = texts.where(F.length("bytes") >= length)
-    repeated = materialize(texts.groupBy("key").count().where("count > 1"))
-    if repeated.isEmpty():
-        return texts
-    may_repeat = _may_be_among(repeated)
-    once = materialize(texts.where(may_repeat).dropDuplicates(["key"]))
-    return texts.where(~may_repeat).unionByName(once)
-
-
-def _may_be_among(rows: DataFrame) -> Column:
-    """A test of ``key`` that keeps most texts without a partner in ``rows`` out of a shuffle."""
-    return BloomFilter.of(rows.select(F.xxhash64("key"))).passes(F.xxhash64("key"))
-
-
 def _stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """The parts of documents outside which no window occurs twice, each under a new ``key``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["bytes"]):
-                data, bounds = from_binary(batch["bytes"][part])
-                rows, starts, ends = merged(batch["windows"][part])
-                content = _excerpts(data, bounds[rows] + starts, ends - starts + overlap)
-                yield pa.record_batch([batch["key"][part].take(rows), starts, content], names)
-
     overlap, names = search.min_length - 1, ["document", "start", "bytes"]
-    windows = repeated_windows(texts, search.min_length, search.reaches[0])
-    touched = texts.where(_may_be_among(windows)).join(windows, "key")
-    stretches = touched.mapInArrow(cut, f"{_DOCUMENT}, start int, bytes binary")
+
+    def cut(texts: pa.RecordBatch) -> pa.RecordBatch:
+        data, bounds = from_binary(texts["bytes"])
+        rows, starts, ends = merged(texts["windows"])
+        sizes = ends - starts + overlap
+        content = to_binary(data[ranges(bounds[rows] + starts, sizes)], offsets_of(sizes))
+        return pa.record_batch([texts["key"].take(rows), starts, content], names)
+
+    if not texts.groupBy("key").count().where("count > 1").isEmpty():
+        texts = materialize(texts.dropDuplicates(["key"]))
+    touched = texts.join(repeated_windows(texts, search.min_length, search.reaches[0]), "key")
+    stretches = touched.mapInArrow(
+        slice_by_slice(cut, "bytes"), f"{_DOCUMENT}, start int, bytes binary"
+    )
     return materialize(stretches.withColumn("key", F.monotonically_increasing_id()))
 
 
 def _suffixes(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The bytes from each of the ``windows`` of a stretch to its end or to its next split."""
-    nesting, overlap = search.max_nesting, search.min_length - 1
+    """The bytes from each of the ``windows`` of a stretch to its end or to its next split.
+
+    A suffix that a stretch has several times gets two rows. The second lists where it starts
+    ``again``.
+    """
+    fields = f"{_DOCUMENT}, start int, again array<int>, left int, suffix binary"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         data, bounds = from_binary(rows["bytes"])
-        starts = np.flatnonzero(covered(rows["windows"], bounds))
-        row, firsts = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(starts, bounds)
-        part, place = np.divmod(np.arange(len(starts)) - firsts[row], nesting)
-        # A split lies at a window that is sorted wherever it occurs, so the parts find each other.
-        split = firsts[row] + (part + 1) * nesting
-        is_split = split < firsts[row + 1]
-        ends = np.where(is_split, starts[split * is_split] + overlap, bounds[row + 1])
-        opens_part = (starts == bounds[row]) | ((place == 0) & (part > 0))
-        return pa.record_batch(
-            {
-                "document": rows["document"].take(row),
-                "start": (rows["start"].to_numpy()[row] + starts - bounds[row]).astype(np.int32),
-                "left": np.where(opens_part, DIVERSE, data[starts - 1].astype(np.int32)),
-                "suffix": _excerpts(data, starts, ends - starts),
-            }
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (of_slice(batch[part]) for part in text_slices(batch["bytes"], 1 << 16))
-
-    return stretches.mapInArrow(run, f"{_DOCUMENT}, start int, left int, suffix binary")
-
-
-def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return to_binary(data[ranges(starts, lengths)], offsets_of(lengths))
+        content, starts = data.tobytes(), np.flatnonzero(covered(rows["windows"], bounds))
+        firsts, starts = np.searchsorted(starts, bounds).tolist(), starts.tolist()
+        shifts, found = (rows["start"].to_numpy() - bounds[:-1]).tolist(), []
+        for row, (low, high) in enumerate(pairwise(bounds.tolist())):
+            places = defaultdict(list)
+            for part, end in _parts(content, starts[firsts[row] : firsts[row + 1]], high, search):
+                for start in part:
+                    left = content[start - 1] if start > low else DIVERSE
+                    places[left, content[start:end]].append(start + shifts[row])
+                low = end - search.min_length + 1
+            found += [(row, at[0], [], *suffix) for suffix, at in places.items()]
+            found += [(row, at[1], at[2:], *suffix) for suffix, at in places.items() if len(at) > 1]
+        owners, *columns = zip(*found)
+        return pa.record_batch([rows["document"].take(list(owners)), *columns], schema=arrow_schema)
+
+    return stretches.mapInArrow(slice_by_slice(of_slice, "bytes", 1 << 18), fields)
+
+
+def _parts(
+    content: bytes, starts: list[int], end: int, search: RepeatSearch
+) -> Iterator[tuple[list[int], int]]:
+    """The starts in each part of a stretch, and where that part ends.
+
+    A split lies at a window that is sorted wherever it occurs, so the parts find all their copies.
+    """
+    part, seen = starts[:1], set()
+    if len(starts) <= search.max_nesting:
+        part, starts = starts, []
+    for start in starts[1:]:
+        window = content[start : start + search.min_length]
+        if len(part) == min(search.max_nesting, _CROWDED_PART) or window in seen:
+            yield part, start + search.min_length - 1
+            part = []
+        part.append(start)
+        seen.add(window)
+    yield part, end
 
 
 def _without_spans(texts: pa.RecordBatch) -> pa.RecordBatch:
     data, bounds = from_binary(texts["bytes"])
     rows, starts, ends = merged(texts["spans"])
-    removed = to_spans(rows, starts, ends, len(texts))
-    lost = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
-    kept = to_binary(data[~covered(removed, bounds)], bounds - offsets_of(lost))
-    head = texts.select(["doc_id", "n_bytes"])
-    return head.append_column("removed", removed).append_column("kept", kept)
+    firsts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    kept = data[~covered(texts["spans"], bounds)]
+    return pa.record_batch(
+        {
+            "doc_id": texts["doc_id"],
+            "n_bytes": np.diff(bounds),
+            "removed": pa.ListArray.from_arrays(firsts, spans),
+            "kept": to_binary(kept, bounds - offsets_of(ends - starts)[firsts]),
+        }
+    )

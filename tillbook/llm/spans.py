@@ -1,19 +1,19 @@
-"""Half-open ranges of the bytes of texts, held as one Arrow list of (start, end) per text."""
+"""Half-open ranges of the bytes of texts. A span is its start times 2**32 plus its end."""
 
 import numpy as np
 import pyarrow as pa
 
 from tillbook.llm.arrays import offsets_of, owners
 
-SPAN = "struct(start, end)"
-SPANS_TYPE = "array<struct<start: int, end: int>>"
+# Gathers the lists of spans that belong to one text.
+ALL_SPANS = "flatten(collect_list(spans))"
 
 
 def merged(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of each longest range that a row's spans cover, in order."""
-    rows = owners(offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
-    flat = spans.flatten()
-    starts, ends = (np.sort(rows << 32 | flat.field(name).to_numpy()) for name in ("start", "end"))
+    """The row, start and end of each longest range that a row's list of spans covers, in order."""
+    rows = owners(offsets_of(spans.value_lengths().fill_null(0).to_numpy())) << 32
+    flat = spans.flatten().to_numpy()
+    starts, ends = np.sort(rows | flat >> 32), np.sort(rows | flat & 0xFFFFFFFF)
     is_gap = np.ones(len(rows) + 1, bool)
     is_gap[1:-1] = starts[1:] > ends[:-1]
     starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
@@ -24,13 +24,5 @@ def covered(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Which bytes lie in a span, for texts that follow one another at the offsets ``bounds``."""
     rows, starts, ends = merged(spans)
     edges = (np.stack([starts, ends], 1) + bounds[rows, None]).ravel()
-    return np.repeat(
-        np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=bounds[-1])
-    )
-
-
-def to_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.Array:
-    """The result of ``merged`` as a list for each of ``count`` rows."""
-    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return pa.ListArray.from_arrays(offsets, spans)
+    sizes = np.diff(edges, prepend=0, append=bounds[-1])
+    return np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)

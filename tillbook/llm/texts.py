@@ -40,6 +40,18 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         start = end
 
 
+def slice_by_slice(
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: apply ``compute`` to slices with at most ``max_bytes`` in ``column``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compute(batch[part]) for part in text_slices(batch[column], max_bytes))
+
+    return run
+
+
 def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], list], added: str
 ) -> DataFrame:
