@@ -87,6 +87,22 @@ def test_handwritten_sites(spark, extractor):
     assert extracted(spark, extractor, SITES) == [f"Title\n{A}\n{B}\nOne\nTwo\n{C}"] * len(SITES)
 
 
+def test_deep_nesting_icons_named_sections_and_inline_adverts(spark, extractor):
+    def page(middle: str, before: str = "") -> str:
+        article = f"<article><h1>Title</h1><p>{A}</p>{middle}<p>{C}</p></article>"
+        return f"<nav><ul>{LINKS}</ul></nav>{before}{article}<footer>{NOISE}</footer>"
+
+    first, rest = B.split(" ", 1)
+    markups = [
+        page(f"<p>{B}</p>", before="<div>" * 5000),
+        page(f"<p>{B}</p>", before="<svg><title/><style/><script/><path/></svg>"),
+        page(f'<section id="social-impact"><p id="legal">{B}</p></section>'),
+        page(f'<p>{B}</p><section id="reader-comments"><p>{NOISE}</p></section>'),
+        page(f'<p>{first} <span class="advert">Buy <span>now</span>!</span> {rest}</p>'),
+    ]
+    assert extracted(spark, extractor, markups) == [f"Title\n{A}\n{B}\n{C}"] * len(markups)
+
+
 def test_held_out_layouts(spark, extractor):
     texts = [prose(seed, seed % 70 + 3) for seed in range(500)]
     markups, truths = zip(*(Layout(texts, seed).page() for seed in range(10**6, 10**6 + 300)))

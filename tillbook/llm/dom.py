@@ -32,8 +32,15 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# As in browsers, elements nested more deeply become siblings.
-_MAX_DEPTH = 256
+# The elements whose id is mostly a link target made of their topic, and the words of ids that name
+# a part of the page instead.
+_LINK_TARGETS = _PARAGRAPHS | {"section"}
+_PART_WORDS = frozenset(
+    "ad ads advert area article articles banner bar block body box buttons comment comments consent"
+    " container content disqus footer form header icons links list main menu nav navigation"
+    " newsletter panel popup post posts section share sidebar sponsored stories story thread widget"
+    " wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
@@ -43,6 +50,7 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ADVERT_NAME = re.compile(r"(?<![a-z])(ads?|adsbygoogle|advert(isement)?s?|sponsored)(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -65,7 +73,11 @@ class Node(NamedTuple):
 
 
 def parse_page(page: str | None) -> list[Node]:
-    """All nodes of a page in document order, the root first, without what a browser would hide."""
+    """All nodes of a page in document order, the root first, without what a browser would hide.
+
+    Elements may be nested to any depth. An advert within running text is no node that a model could
+    judge, so one that is named as such is left out here.
+    """
     page, tree, position = page or "", _Tree(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -77,16 +89,21 @@ def parse_page(page: str | None) -> list[Node]:
         elif tag:
             tag = tag.lower()
             tree.open(tag, attributes)
-            if tag in _RAW_ENDS:
+            is_closed = attributes.endswith("/") and (tag != "script" or tree.open_tags["svg"])
+            if tag in _RAW_ENDS and not is_closed:
                 position = _RAW_ENDS[tag].search(page, position).end()
     tree.add_text(page[position:])
     tree.end_block()
     return tree.nodes
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name, and whether it is hidden."""
     values = {key: a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
+    if tag in _LINK_TARGETS:
+        words = re.findall("[a-z]+", values.get("id", ""))
+        if len(words) > (tag == "section") and _PART_WORDS.isdisjoint(words):
+            del values["id"]
     name = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     is_hidden = "hidden" in values or values.get("type") == "hidden"
     return name, is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -117,7 +134,7 @@ class _Tree:
     def open(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
-        name, is_hidden = _describe(attributes) if attributes else ("", False)
+        name, is_hidden = _describe(tag, attributes) if attributes else ("", False)
         # A custom element is a container, unless it stands in running text.
         in_text = self.pieces or self.stack[-1][0] in _PARAGRAPHS
         is_block = tag in BLOCK_TAGS or ("-" in tag and not in_text)
@@ -128,6 +145,8 @@ class _Tree:
             while self.stack[-1][0] in _PARAGRAPHS or self.stack[-1][0] in ended:
                 self._pop()
 
+        if name and in_text and not is_block:
+            is_hidden |= bool(_ADVERT_NAME.search(name))
         is_shown = not is_hidden and self.stack[-1][1] >= 0
         is_empty = tag in _VOID_TAGS or tag in _RAW_ENDS or attributes.endswith("/")
         if is_shown and is_block:
@@ -157,8 +176,6 @@ class _Tree:
 
     def _add(self, *fields: str | int) -> int:
         parent = self.stack[-1][1]
-        if self.nodes[parent].depth == _MAX_DEPTH:
-            parent = self.nodes[parent].parent
         self.nodes.append(Node(parent, self.nodes[parent].depth + 1, *fields))
         return len(self.nodes) - 1
 

@@ -73,7 +73,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     Blocks that are more likely content than not are joined in page order by line breaks, with
     references decoded and white space collapsed. A ``<br>`` ends a block. Null or empty markup, or
     a page that is all furniture, gives an empty text. Every row gets a result, also a repeated one
-    or one with a null id or address.
+    or one with a null id or address. Nesting of any depth is kept, and further columns are ignored.
 
     Returns:
         ``page_id``, ``url``, ``text`` and ``confidence``, the mean probability that a character is

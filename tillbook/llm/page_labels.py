@@ -43,15 +43,21 @@ _NOTICES = ["We use cookies on this site.", "Sign in to read more.", "Subscribe
 _ADVERTS = ["Advertisement", "Sponsored"]
 _FOOTERS = ["© Example. All rights reserved.", "Privacy and terms"]
 _FILLER = ["A sentence that stands in for the text of a page.", "Another one follows it."]
-_MAX_BLOCKS, _MAX_BLOCK_CHARS = 2000, 2000
 
 
-def label_pages(pages: DataFrame, sample_size: int = 300, layouts: int = 1500) -> DataFrame:
+def label_pages(
+    pages: DataFrame,
+    sample_size: int = 300,
+    layouts: int = 1500,
+    fillers: int = 2000,
+    filler_chars: int = 2000,
+) -> DataFrame:
     """Rows of ``html`` and ``main_text`` to train on, from ``pages`` (``page_id``, ``html``).
 
     They are those of ``sample_size`` sampled pages that mark their article beyond doubt, and
-    ``layouts`` generated pages filled with blocks of the sample's text. Null or empty markup adds
-    nothing, repeated rows count once, and an empty crawl gives generated pages only.
+    ``layouts`` generated pages filled with ``fillers`` blocks of the sample's text, each of at most
+    ``filler_chars`` characters. Null or empty markup adds nothing, repeated rows count once, and an
+    empty crawl gives generated pages only.
     """
     drawn = pages.select(F.xxhash64("page_id").alias("draw"), "html")
     chosen = drawn.select("draw").orderBy("draw").limit(sample_size)
@@ -65,8 +71,8 @@ def label_pages(pages: DataFrame, sample_size: int = 300, layouts: int = 1500) -
         )
     )
     short = read.select(F.explode("blocks").alias("block")).distinct()
-    short = short.where(F.length("block") <= _MAX_BLOCK_CHARS).orderBy(F.xxhash64("block"))
-    blocks = [row.block for row in short.limit(_MAX_BLOCKS).collect()] + _FILLER
+    short = short.where(F.length("block") <= filler_chars).orderBy(F.xxhash64("block"))
+    blocks = [row.block for row in short.limit(fillers).collect()] + _FILLER
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
