@@ -15,6 +15,7 @@ TOKENS = st.lists(st.integers(1, 3), max_size=40)
 STOCK = "which of the following statements is true of"
 ITEMS = [(number, f"{STOCK} {prose(number, 22)}") for number in range(12)]
 ITEMS += [(40, ITEMS[0][1].upper()), (41, None), (42, "too short"), (None, prose(43, 20))]
+ITEMS += [(44, "name the longest river")]
 
 
 def brute_force_tiles(item: list, text: list, min_match: int) -> list[tuple[int, int, int]]:
@@ -74,8 +75,12 @@ def test_odd_rows(spark):
         (3, ITEMS[0][1]),
         (3, ITEMS[0][1]),
         (None, prose(43, 20)),
+        (8, "Too short!"),
+        (9, "Name the longest river."),
+        (10, f"{prose(9, 30)}: name the longest river {prose(8, 30)}"),
     ]
-    clean = [(4, " ".join(item[16:])), (5, f"{STOCK} " * 9), (6, None), (7, ""), (8, "too short")]
+    clean = [(4, " ".join(item[16:])), (5, f"{STOCK} " * 9), (6, None), (7, "")]
+    clean += [(11, "life is too short"), (12, "name the longest day")]
     clean += [(3, "the same id as a leak"), (None, "no id")]
     rows = documents(spark, leaked + clean)
 

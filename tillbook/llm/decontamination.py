@@ -29,13 +29,14 @@ class LeakRule:
     """When an item counts as leaked.
 
     Attributes:
-        min_match: the fewest terms in a tile. Shorter items are too common to prove anything and
-            match nothing.
+        min_match: the fewest terms in a tile. An item with fewer must occur whole.
         min_coverage: the share of the item's terms that tiles must cover.
+        min_quote: an item of fewer terms occurs anywhere by chance, so it must be the whole text.
     """
 
     min_match: int = 5
     min_coverage: float = 0.5
+    min_quote: int = 3
 
     def __post_init__(self):
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
@@ -85,7 +86,9 @@ def _scan_and_tile(
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered documents, and a row for each item that has leaked into one."""
     items = _items(benchmark, rule)
-    scanned = _scan(documents, BloomFilter.of(items.select(F.explode("seeds"))), rule.min_match)
+    width = F.least(F.size("terms"), F.lit(rule.min_match))
+    widths = items.where(width > 0).agg(F.collect_set(width)).first()[0] or [rule.min_match]
+    scanned = _scan(documents, BloomFilter.of(items.select(F.explode("seeds"))), widths, rule)
 
     hits = scanned.select("row", F.explode("seeds").alias("seed"))
     pairs = (
@@ -113,14 +116,13 @@ def _scan_and_tile(
     return scanned.select("row", "document"), leaks
 
 
-def _seeds(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each term's hash, the seed that starts there, and whether that seed ends within its text."""
-    terms = words.hashes()
+def _seeds(terms: np.ndarray, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seed that starts at each of the hashed ``terms``, and whether it ends within its text."""
     seeds = window_hashes(np.append(terms, np.zeros(width - 1, np.uint64)), width)
     cut_short = np.minimum(words.counts, width - 1)
     is_whole = np.ones(len(terms), bool)
     is_whole[ranges(words.offsets[1:] - cut_short, cut_short)] = False
-    return terms, seeds, is_whole
+    return seeds, is_whole
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -128,7 +130,12 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     def compute(texts: pa.Array) -> list:
         words = split_terms(texts)
-        terms, seeds, is_whole = _seeds(words, rule.min_match)
+        terms = words.hashes()
+        seeds, is_whole = _seeds(terms, words, rule.min_match)
+        for start, count in zip(words.offsets.tolist(), words.counts.tolist()):
+            if 0 < count < rule.min_match:
+                seeds[start] = window_hashes(terms[start : start + count], count)[0]
+                is_whole[start] = True
         return [to_lists(terms, words.offsets), to_lists(*select(seeds, words.offsets, is_whole))]
 
     split = with_text_columns(
@@ -177,7 +184,9 @@ def _choose_probes(ranked: pa.StructArray, rule: LeakRule) -> tuple[np.ndarray,
     return seeds[skipped:], needed - len(covered)
 
 
-def _scan(documents: DataFrame, seed_filter: BloomFilter, width: int) -> DataFrame:
+def _scan(
+    documents: DataFrame, seed_filter: BloomFilter, widths: list[int], rule: LeakRule
+) -> DataFrame:
     """Reduce each document to the seeds that pass the filter and to the terms under them.
 
     A tile consists of shared seeds, so no other term can lie in one, and no text is shuffled.
@@ -185,13 +194,20 @@ def _scan(documents: DataFrame, seed_filter: BloomFilter, width: int) -> DataFra
 
     def compute(texts: pa.Array) -> list:
         words = split_terms(texts)
-        terms, seeds, is_whole = _seeds(words, width)
-        passed = is_whole & seed_filter.might_hold(seeds)
+        terms, found = words.hashes(), []
         suspect = np.zeros(len(terms), bool)
-        suspect[np.flatnonzero(passed)[:, None] + np.arange(width)] = True
+        for width in widths:
+            seeds, is_whole = _seeds(terms, words, width)
+            if width < min(rule.min_quote, rule.min_match):
+                is_whole &= np.repeat(words.counts == width, words.counts)
+            passed = np.flatnonzero(is_whole & seed_filter.might_hold(seeds))
+            suspect[passed[:, None] + np.arange(width)] = True
+            found.append((passed, seeds[passed]))
+        starts, seeds = map(np.concatenate, zip(*found))
+        order = np.argsort(starts, kind="stable")
         places, offsets = select(np.arange(len(terms)), words.offsets, suspect)
         return [
-            to_lists(*row_sets(*select(seeds, words.offsets, passed))),
+            to_lists(*row_sets(seeds[order], np.searchsorted(starts[order], words.offsets))),
             to_lists(terms[places], offsets),
             to_lists(places - np.repeat(words.offsets[:-1], np.diff(offsets)), offsets),
         ]
@@ -207,6 +223,6 @@ def _scan(documents: DataFrame, seed_filter: BloomFilter, width: int) -> DataFra
 def _tile(item: np.ndarray, terms: np.ndarray, places: np.ndarray, min_match: int) -> list[Tile]:
     """Tile an item with a document's suspect terms. A filler stands for each stretch left out."""
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    tiles = greedy_tiles(item, np.insert(terms, gaps, 0), min_match)
+    tiles = greedy_tiles(item, np.insert(terms, gaps, 0), min(min_match, len(item)))
     places = np.insert(places, gaps, -1).tolist()
     return sorted(tile._replace(text_start=places[tile.text_start]) for tile in tiles)
