@@ -1,15 +1,20 @@
 """The segment scan against brute force, and the calibrated scorer. The insults are made up."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, in_order, prose, table
 from tillbook.llm import plans
+from tillbook.llm.lexicon import CAUTION, MIN_LOG_ODDS, PRIOR, STEM_BYTES, count_terms
 from tillbook.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity
+from tillbook.llm.words import split_terms
 
 INSULTS = ["zorblax", "quimwit", "xanfrog", "yelpwort"]
 RANT = "Zorblax, you QUIMWIT xanfrog!"
@@ -47,6 +52,60 @@ def model(spark):
     return train_toxicity(documents(spark, rows + copies + odd), labels(spark, marks))
 
 
+def test_every_term_has_the_log_odds_of_a_plain_count(spark):
+    rng = random.Random(1)
+    endings = [insult + ending for insult in INSULTS for ending in ("", "", "", "s", "ed", "ly")]
+    texts = [
+        edited(prose(n, 30), n, 3 if n < 60 else int(n % 20 == 0), endings) for n in range(300)
+    ]
+    rows = [(text, int(n < 60), rng.randrange(5), 1.0) for n, text in enumerate(texts)]
+    counts = count_terms(
+        spark.createDataFrame(rows, "text string, label int, fold int, weight double")
+    )
+
+    def keys_of(text: str) -> set:
+        return {key for word in text.split() for key in (word, word.encode()[:STEM_BYTES])}
+
+    seen = Counter(key for text in texts for key in keys_of(text))
+    words = sorted(key for key in seen if isinstance(key, str) and seen[key] > 1)
+
+    def by_loop(without_fold: int | None) -> list[float]:
+        used = [row for row in rows if row[2] != without_fold]
+        clean, toxic = (
+            Counter(k for r in used if r[1] == y for k in keys_of(r[0])) for y in (0, 1)
+        )
+        overall = math.log((toxic.total() + 1) / (clean.total() + 1))
+
+        def estimate(key, centre: float, caution: float) -> float:
+            share = 1 / (1 + math.exp(-overall - centre))
+            a, b = toxic[key] + PRIOR * share, clean[key] + PRIOR * (1 - share)
+            value = math.log(a / b) - overall - caution * math.sqrt(1 / a + 1 / b)
+            return value if value >= MIN_LOG_ODDS else 0
+
+        stems = (estimate(word.encode()[:STEM_BYTES], 0, CAUTION) for word in words)
+        return [
+            max(estimate(w, 0, CAUTION), min(estimate(w, s, 0), s)) for w, s in zip(words, stems)
+        ]
+
+    for fold in (None, 0, 4):
+        found = counts.lexicon(fold).weigh(split_terms(pa.array([" ".join(words)])))
+        assert found == pytest.approx(by_loop(fold)) and np.count_nonzero(found) > 10
+
+
+def test_e_values_and_the_score_equal_a_plain_loop(spark, model):
+    text = f"{prose(1, 20)} {RANT} {prose(2, 90)} zorblax xanfrog {prose(3, 9)}"
+    scores = (model.lexicon.weigh(split_terms(pa.array([text]))) - model.drift).tolist()
+    chance = [
+        model.rate * len(scores) * math.exp(-model.decay * (score - MIN_LOG_ODDS + model.drift))
+        for *_, score in brute_force_segments(scores)
+    ]
+    e_values = [value for value in chance if value < model.max_e_value]
+    log_odds = model.curve[0] + model.curve[1] * math.log(1 - sum(map(math.log, e_values)))
+    _, score, passages = score_toxicity(documents(spark, [(1, text)]), model).first()
+    assert [passage.e_value for passage in passages] == pytest.approx(e_values) != []
+    assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_every_passage_is_found_in_a_very_long_text(spark, model):
     text = f"{prose(1, 100_000)} {RANT} {prose(2, 50_000)} {RANT}"
     _, score, passages = score_toxicity(documents(spark, [(1, text)]), model).first()

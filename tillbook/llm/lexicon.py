@@ -6,13 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix, owners
 from tillbook.llm.learning import sigmoid
 from tillbook.llm.texts import text_slices
 from tillbook.llm.words import Words, split_terms
+from tillbook.operators.joins import having
 from tillbook.session import materialize
 
 FOLDS = 5
@@ -23,6 +24,8 @@ PRIOR = 2.0
 CAUTION = 2.0
 MIN_LOG_ODDS = 0.7
 
+# Leaves room for sums that are rounded differently in Spark.
+_NEARLY_MIN = MIN_LOG_ODDS - 1e-6
 _CELLS = [f"fold_{fold}_label_{label}" for fold in range(FOLDS) for label in (0, 1)]
 
 
@@ -85,10 +88,11 @@ class TermCounts:
         return Lexicon(pd.Series(log_odds, self.keys)[(log_odds > 0) | (of_stem > 0)])
 
 
-def count_terms(rows: DataFrame, max_terms: int) -> TermCounts:
+def count_terms(rows: DataFrame) -> TermCounts:
     """Count the terms of ``rows`` (``text``, ``label``, ``fold``, ``weight``) with Spark.
 
-    The ``max_terms`` keys whose counts depart most from the labels' overall shares are collected.
+    Only the keys that can get log-odds are collected: those with enough evidence of their own, with
+    all folds or without one, and the terms of such stems.
     """
     schema = "key long, stem long, " + ", ".join(f"{cell} float" for cell in _CELLS)
     counts = materialize(
@@ -100,15 +104,31 @@ def count_terms(rows: DataFrame, max_terms: int) -> TermCounts:
     sums = counts.agg(*(F.zeroifnull(F.sum(cell)) for cell in _CELLS))
     totals = np.array(sums.first(), float).reshape(FOLDS, 2)
 
-    share = float(totals[:, 1].sum() / max(totals.sum(), 1))
-    documents, ones = F.expr(" + ".join(_CELLS)), F.expr(" + ".join(_CELLS[1::2]))
-    departure = F.abs(ones - share * documents) / F.sqrt(documents)
-    kept = counts.where(documents > 1.5).orderBy(departure.desc(), "key").limit(max_terms).toArrow()
+    variants = [
+        [fold for fold in range(FOLDS) if fold != left_out] for left_out in range(FOLDS + 1)
+    ]
+    best = F.greatest(*(_cautious_log_odds(totals, folds) for folds in variants))
+    is_proven = best >= _NEARLY_MIN
+    seen = counts.where(F.expr(" + ".join(_CELLS)) > 1.5)
+    proven = seen.where(is_proven)
+    inflected = having(seen.where(~is_proven), proven.selectExpr("key AS stem"), "stem")
+    kept = proven.unionByName(inflected).toArrow()
     keys, stems, *cells = (column.to_numpy() for column in kept.columns)
     by_fold = np.column_stack(cells).reshape(-1, FOLDS, 2)
     return TermCounts(keys.view(np.uint64), stems.view(np.uint64), by_fold, totals)
 
 
+def _cautious_log_odds(totals: np.ndarray, folds: list[int]) -> Column:
+    """What ``TermCounts.lexicon`` finds a key's own counts in ``folds`` to prove."""
+    zeros, ones = (
+        F.expr(" + ".join(_CELLS[2 * fold + label] for fold in folds)) for label in (0, 1)
+    )
+    all_zeros, all_ones = (totals[folds].sum(axis=0) + 1).tolist()
+    share = all_ones / (all_zeros + all_ones)
+    a, b = ones + PRIOR * share, zeros + PRIOR * (1 - share)
+    return F.log(a / b * (all_zeros / all_ones)) - CAUTION * F.sqrt(1 / a + 1 / b)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weight of the documents that hold each key, summed within a slice."""
     for batch in batches:

@@ -120,14 +120,13 @@ def train_toxicity(
     labels: DataFrame,
     column: str = "toxic",
     per_label: int = 20_000,
-    max_terms: int = 100_000,
     drift: float = 0.25,
     max_e_value: float = 0.5,
 ) -> ToxicityModel:
     """Fit the scorer to the documents that ``labels`` marks 0 or 1 in ``column``.
 
-    It learns from the whole texts of at most ``per_label`` documents of each label, and keeps at
-    most ``max_terms`` terms. Each of those documents is then scanned with a lexicon from the other
+    It learns from the whole texts of at most ``per_label`` documents of each label, and keeps
+    every term that counts. Each of those documents is then scanned with a lexicon from the other
     folds, so the calibration sees scores as unseen texts get them. See ``labelled_sample`` for odd
     labels. Without toxic examples no text is toxic.
     """
@@ -135,7 +134,7 @@ def train_toxicity(
         raise ValueError(f"drift must lie in (0, {MIN_LOG_ODDS}) and max_e_value in (0, 1]")
     sample = labelled_sample(documents, labels, column, per_label)
     rows = _with_families(sample.rows)
-    counts = count_terms(rows, max_terms)
+    counts = count_terms(rows)
     by_fold = [ToxicityModel(counts.lexicon(fold), drift, max_e_value) for fold in range(FOLDS)]
 
     tail = _fit_tail(_cross_scan(rows.where("label = 0"), by_fold, _chance_summary))
