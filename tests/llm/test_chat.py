@@ -80,6 +80,15 @@ def test_long_conversations_can_stay_in_parts(spark):
     ]
 
 
+@pytest.mark.parametrize("turn", ["id * 1000", "7L", "bigint(NULL)"])
+def test_parts_are_even_whatever_the_turn_numbers(spark, turn):
+    turns = spark.range(4000).selectExpr(
+        "1L conv_id", f"{turn} turn", "'assistant' role", "string(id) text"
+    )
+    sizes = format_parts(turns, turns_per_part=250).select(F.size("loss_spans")).collect()
+    assert sizes == [(250,)] * 16
+
+
 def test_a_template_must_end_turns_with_control_strings():
     with pytest.raises(ValueError, match="closer"):
         replace(INSTRUCT, controls=("<s>",))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.chat_template import ESCAPE_LEVELS, INSTRUCT, ChatTemplate, let
 from tillbook.operators.joins import having, lacking
+from tillbook.operators.ordered import number_rows
 from tillbook.session import materialize
 
 _SPANS = "array<struct<start: long, length: long, byte_start: long, byte_length: long>>"
@@ -35,12 +36,10 @@ def format_conversations(
         in code points and in bytes), ``n_escaped`` (turns that needed it) and ``round_trip``
         (whether the assembled turns parse to their source, as they do with a sound template).
     """
-    turns = _turns(conversations, turns_per_part)
-    long = materialize(turns.where("NOT part <=> 0").select("conversation").distinct())
-    whole = _parts(lacking(turns, long, "conversation"), template, learned_role)
-    parts = _parts(having(turns, long, "conversation"), template, learned_role)
+    short, long = _turns(conversations, turns_per_part)
+    whole, parts = (_parts(turns, template, learned_role) for turns in (short, long))
 
-    piece = F.struct(F.isnull("part"), "part", "text", "loss_spans")
+    piece = F.struct("part", "text", "loss_spans")
     joined = parts.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"),
         F.sum("n_escaped").alias("n_escaped"),
@@ -55,8 +54,10 @@ def format_parts(
     learned_role: str = "assistant",
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """Like ``format_conversations``, with a row per ``part`` of ``turns_per_part`` turn numbers."""
-    parts = _parts(_turns(conversations, turns_per_part), template, learned_role)
+    """Like ``format_conversations``, with a row per ``part`` of ``turns_per_part`` turns."""
+    parts = _parts(
+        DataFrame.unionByName(*_turns(conversations, turns_per_part)), template, learned_role
+    )
     return _with_beginning(parts, template)
 
 
@@ -73,14 +74,24 @@ def learned_text(text: Column, loss_spans: Column, template: ChatTemplate = INST
     return let(text.cast("binary"), masked)
 
 
-def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
-    return conversations.selectExpr(
+def _turns(conversations: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that fit one ``part``, and those of the others.
+
+    Parts go by a turn's rank, as its number may be null, tied or far from its neighbours'.
+    """
+    turns = conversations.selectExpr(
         "struct(conv_id) AS conversation",
-        f"turn DIV {turns_per_part} AS part",
         "turn",
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
+    long = materialize(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    ranked = number_rows(having(turns, long, "conversation"), order, "rank", per=["conversation"])
+    return (
+        lacking(turns, long, "conversation").withColumn("part", F.lit(0).cast("long")),
+        ranked.withColumn("part", F.expr(f"(rank - 1) DIV {turns_per_part}")).drop("rank"),
+    )
 
 
 def _faithful(template: ChatTemplate) -> Column:
@@ -145,23 +156,19 @@ def _shifted(spans: Column, characters: Column | int, size: Column | int) -> Col
 def _concatenated(rows: DataFrame) -> DataFrame:
     """Turn each row's ``pieces`` into one ``text``, with their ``loss_spans`` moved along."""
 
-    def state(characters: Column, size: Column, spans: Column) -> Column:
-        return F.struct(characters.alias("characters"), size.alias("size"), spans.alias("spans"))
-
-    def append(done: Column, piece: Column) -> Column:
-        return state(
-            done.characters + F.length(piece.text),
-            done["size"] + F.octet_length(piece.text),
-            F.concat(done.spans, _shifted(piece.loss_spans, done.characters, done["size"])),
+    def append_end(starts: Column, text: Column) -> Column:
+        last = F.element_at(starts, -1)
+        return F.array_append(
+            starts, F.array(last[0] + F.length(text), last[1] + F.octet_length(text))
         )
 
-    nothing = state(F.lit(0).cast("long"), F.lit(0).cast("long"), F.array().cast(_SPANS))
-    return rows.withColumns(
-        {
-            "text": F.array_join("pieces.text", ""),
-            "loss_spans": F.aggregate("pieces", nothing, append).spans,
-        }
-    ).drop("pieces")
+    def moved(piece: Column, start: Column) -> Column:
+        return F.coalesce(_shifted(piece.loss_spans, start[0], start[1]), F.array())
+
+    starts = F.aggregate("pieces.text", F.lit([[0, 0]]).cast("array<array<long>>"), append_end)
+    spans = F.flatten(F.zip_with("pieces", starts, moved))
+    joined = rows.withColumns({"text": F.array_join("pieces.text", ""), "loss_spans": spans})
+    return joined.drop("pieces")
 
 
 def _with_beginning(rows: DataFrame, template: ChatTemplate) -> DataFrame:

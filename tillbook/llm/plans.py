@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.alignment import align_tokens
+from tillbook.llm.chat import format_conversations, learned_text
+from tillbook.llm.chat_template import INSTRUCT
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.embeddings import GraphSearch, find_similar_vectors
 from tillbook.llm.extraction import extract_main_text, train_extractor
@@ -13,8 +15,10 @@ from tillbook.llm.packing import pack_pieces
 from tillbook.llm.page_labels import label_pages
 from tillbook.llm.quality import QualityModel, score_quality, train_quality
 from tillbook.llm.repeats import RepeatSearch, remove_repeats
+from tillbook.llm.revisits import resolve_revisits
 from tillbook.llm.tokenizing import tokenize_pieces
 from tillbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tillbook.llm.warc import parse_records
 
 SEQUENCE_LENGTH = 2048
 MIN_QUALITY = 0.3
@@ -121,3 +125,34 @@ def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the masked text, both read back from the formatted text."""
+    read_back = format_conversations(conversations, INSTRUCT).withColumns(
+        {
+            "turns": INSTRUCT.parse(F.col("text")),
+            "learned": learned_text(F.col("text"), F.col("loss_spans"), INSTRUCT),
+        }
+    )
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+        "n_escaped",
+        "round_trip",
+    )
+
+
+def revisit_digests(records: DataFrame) -> DataFrame:
+    """Each revisit among raw records with its outcome, merged headers and payload's checksum."""
+    return resolve_revisits(parse_records(records)).selectExpr(
+        "* EXCEPT (http_headers, payload)",
+        r"array_join(transform(http_headers, h -> concat(h.name, ': ', h.value)), '\n') AS headers",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "crc32(payload) AS payload_crc32",
+    )
