@@ -1,5 +1,7 @@
 """Imports that take only what is new, carry a caller's own fields, or refresh bound parents."""
 
+from bisect import bisect_right
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,11 +17,12 @@ from tests.books import (
     table,
     write_rows,
 )
-from tests.support import rows, sorted_rows
+from tests.support import duck, rows, sorted_rows
 from tests.test_sync import LAMPS, RUN_TIME, SETUP
 from tillbook import Ledger
 from tillbook.operators.mapping import Children, FeedMapping
-from tillbook.plans.sync import MARGIN_FIELDS
+from tillbook.plans.statements import expanded
+from tillbook.plans.sync import LOT_BOUNDS, MARGIN_FIELDS, incremental_import
 from tillbook.sources.tables import FEED_RESPONSE
 from tillbook.sync import run_sync, sync_feed
 from tillbook.sync.custom import stored_fields
@@ -75,6 +78,89 @@ def test_each_run_reads_only_new_files_and_writes_each_table_once(spark, ledger,
     assert after["import_log"].count() == 5
 
 
+RECORDS = """
+SELECT
+  (r.backend_id, r.entity, r.external_id) AS key, r.ingest_ts, r.id, r.reason, i.code, i.updated_ts,
+  o.is_eligible, o.cancel_ts, [line.item_number FOR line IN o.lines] AS items
+FROM @checked_records r
+LEFT JOIN @sound_items i ON i.id = r.id
+LEFT JOIN @sound_orders o ON o.id = r.id
+ORDER BY r.ingest_ts, r.id
+"""
+BOUND = """
+SELECT (b.backend_id, b.entity, b.external_id), ledger_id, p.sync_ts, s.is_cancelled
+FROM @bound_keys b
+LEFT JOIN product p ON p.id = ledger_id
+LEFT JOIN trade_order s ON s.id = ledger_id
+"""
+
+
+class ImportByLoop:
+    """The import's decisions, one key at a time."""
+
+    def __init__(self, books) -> None:
+        bound = books.sql(expanded(BOUND)).fetchall()
+        self.ids, self.synced, self.cancelled = (
+            {row[0]: row[at] for row in bound} for at in (1, 2, 3)
+        )
+        self.codes = dict(books.sql("SELECT id, code FROM product").fetchall())
+
+    def run(self, sound: dict[tuple, list[dict]]) -> dict[tuple, str]:
+        by_code = {code: id for id, code in sorted(self.codes.items(), reverse=True)}
+        before, actions = set(self.codes), {}
+        last_items = (each[-1] for key, each in sound.items() if key[1] == "item")
+        for item in sorted(last_items, key=lambda item: (item["ingest_ts"], item["id"])):
+            key, code = item["key"], item["code"]
+            times = item["updated_ts"], self.synced.get(key)
+            if all(times) and times[0] < times[1]:
+                actions[key] = "skipped"
+                continue
+            actions[key], new_id = "updated", max(self.codes) + 1
+            if key not in self.ids:
+                self.ids[key] = new_id if code is None else by_code.setdefault(code, new_id)
+                actions[key] = "adopted" if self.ids[key] in before else "created"
+            self.codes[self.ids[key]], self.synced[key] = code, item["ingest_ts"]
+        for key in sound.keys() - actions.keys():
+            actions[key] = self.order(key, sound[key]) if key[1] == "order" else self.supplier(key)
+        return actions
+
+    def supplier(self, key: tuple) -> str:
+        was_bound, self.ids[key] = key in self.ids, 0
+        return "updated" if was_bound else "created"
+
+    def order(self, key: tuple, records: list[dict]) -> str:
+        eligible = [record for record in records if record["is_eligible"]]
+        cancels = any(record["cancel_ts"] for record in eligible)
+        if not eligible:
+            return "ineligible"
+        if key in self.ids and (self.cancelled[key] or not cancels):
+            return "skipped"
+        items = {(key[0], "item", id) for id in eligible[0]["items"]}
+        if key not in self.ids and items - self.ids.keys():
+            return "rejected"
+        was_bound, self.ids[key], self.cancelled[key] = key in self.ids, 0, cancels
+        return "cancelled" if was_bound else "imported"
+
+
+def test_three_lots_of_the_sample_equal_a_plain_loop(spark, data_folder):
+    books = duck(data_folder)
+    checked = books.sql(expanded(RECORDS))
+    lots, model = [defaultdict(list) for _ in range(3)], ImportByLoop(books)
+    for record in (dict(zip(checked.columns, row)) for row in checked.fetchall()):
+        lots[bisect_right(LOT_BOUNDS, record["ingest_ts"])][record["key"]].append(record)
+
+    expected, waiting = [], {}
+    for run_no, lot in enumerate(lots, 1):
+        keys = {*lot, *waiting}
+        sound = {
+            key: waiting.get(key, []) + [r for r in lot[key] if not r["reason"]] for key in keys
+        }
+        actions = model.run({key: records for key, records in sound.items() if records})
+        waiting = {key: sound[key] for key, action in actions.items() if action == "rejected"}
+        expected += [(run_no, *key, actions.get(key, "rejected"), len(lot[key])) for key in keys]
+    assert sorted_rows(incremental_import(spark, data_folder)) == sorted(expected)
+
+
 def test_declared_fields_are_kept_per_key_through_later_imports(ledger, make_feed):
     precise = LAMPS | {"QUANTITY": 0.001, "TEIKA": 1.000001, "SHIRE_PRICE": 1}
     first = make_feed(

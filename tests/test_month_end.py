@@ -76,10 +76,8 @@ def test_rows_are_unchanged_in_folders_by_company_and_local_month(spark, dump, l
 
 
 def test_only_the_seed_scan_is_pruned(spark, ledger):
-    plans = []
-    with session_defaults(
-        spark, {"spark.sql.maxMetadataStringLength": "999"}
-    ), stored_plans(plans.append):
+    plans, unabridged = [], {"spark.sql.maxMetadataStringLength": "999"}
+    with session_defaults(spark, unabridged), stored_plans(plans.append):
         report = delivery_report(ledger, DeliveryRequest(**FEBRUARY))
     assert rows(report, "move_id") == [(2,), (3,), (4,)]
     scans = re.findall(r"FileScan .*/stock_move/.*PartitionFilters: \[(.*?)\]", "\n".join(plans))

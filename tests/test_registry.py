@@ -77,9 +77,8 @@ def test_a_rerun_writes_nothing_and_an_import_shows_in_the_next(ledger, make_fee
     adopting = make_feed(item_record(0, 72, ITEM_CD="A"))
     imported = sync_products(ledger.branch(str(tmp_path / "ledger")), adopting).publish().ledger
     shared = BindingRegistry.store(imported, str(folder)).rows.where("ledger_id = 1")
-    assert sorted_rows(
-        shared, "external_id sync_ts claimants"
-    ) == [("70", None, 1), ("72", FIRST_FETCH, 0)]
+    found = sorted_rows(shared, "external_id sync_ts claimants")
+    assert found == [("70", None, 1), ("72", FIRST_FETCH, 0)]
 
 
 def test_order_lines_resolve_as_they_do_from_the_ledger(spark, data_folder, tmp_path):

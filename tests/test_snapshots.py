@@ -63,9 +63,8 @@ def test_a_small_change_to_a_table_of_many_files_writes_only_its_rows(spark, tmp
 
 def test_the_marker_does_not_grow_with_the_batches(spark, store):
     for text in "abcd":
-        store = store.stage(
-            update={NOTES: spark.sql(f"SELECT 1 AS id, '{text}' AS text")}
-        ).publish()
+        change = spark.sql(f"SELECT 1 AS id, '{text}' AS text")
+        store = store.stage(update={NOTES: change}).publish()
     assert sorted_rows(store.latest().read(NOTES)) == [(1, "d", "me"), (2, "old", "me")]
     markers = sorted(Path(store.folder, "_versions").glob("[0-9]*.json"))
     assert len(markers) == 5 and len({marker.read_text() for marker in markers[1:]}) == 1
@@ -97,9 +96,8 @@ def test_steps_side_by_side_keep_each_others_changes_but_cannot_share_a_note(spa
     added = store.stage(append={NOTES: new.selectExpr("3 AS id", "text")})
     combined = store.combined(first, again, added)
     expected = [(1, "new", "new"), (2, "old", "me"), (3, "new", None)]
-    assert sorted_rows(combined.read(NOTES)) == sorted_rows(
-        combined.publish().read(NOTES)
-    ) == expected
+    assert sorted_rows(combined.read(NOTES)) == expected
+    assert sorted_rows(combined.publish().read(NOTES)) == expected
     with pytest.raises(ValueError, match="note"):
         store.combined(store.stage(notes={"last": 1}), store.stage(notes={"last": 1}))
 

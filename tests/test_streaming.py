@@ -48,6 +48,38 @@ LANDED = {
     ],
 }
 
+# Per stream, some columns of its final rows, worked out by hand from what has landed.
+BY_HAND = {
+    "replay_dedup_stream": (
+        "entity external_id",
+        [*(("item", id) for id in "00111122277"), *(("order", id) for id in "1112233455")],
+    ),
+    "item_upsert_stream": (
+        "external_id response_id list_price",
+        [("0", 6, 1), ("1", 7, None), ("2", 8, None), ("7", 91, None)],
+    ),
+    "order_lifecycle_stream": (
+        "external_id status quantity",
+        [("1", "cancelled", 2), ("2", "born_cancelled", 0), ("3", "live", 0)]
+        + [("4", "waiting", None), ("5", "live", 0)],
+    ),
+    "feed_health_stream": (
+        "entity response_count page_count record_count http_errors unsound_records",
+        [("banner", 1, 0, 0, 0, 0), ("item", 1, 1, 0, 1, 0), ("item", 4, 1, 3, 0, 2)]
+        + [("item", 9, 0, 9, 0, 0), ("order", 10, 0, 10, 0, 0)],
+    ),
+    "fetch_backlog_stream": (
+        "entity external_id needed_by failed_attempts times_listed",
+        [("item", "1", 0, 1, 0), ("item", "2", 0, 0, 1), ("item", "8", 1, 0, 0)]
+        + [("item", "9", 0, 0, 2), ("supplier", "3", 1, 0, 0)],
+    ),
+    "storefront_sync_stream": (
+        "entity external_id is_cancelled",
+        [("item", id, False) for id in "0127"] + [("order", id, id != "3") for id in "123"],
+    ),
+    "invoice_residual_stream": ("invoice_id residual", [(0, 100), (1, -114), (2, 90)]),
+}
+
 
 @pytest.fixture(scope="module")
 def dump(tmp_path_factory):
@@ -112,6 +144,11 @@ def test_a_stop_just_after_publishing_loses_and_repeats_nothing(
     if job is feed.drop_replays:
         result = result.select(*feed.DISTINCT_RECORD.key)
     assert_matches_sql(result, statement(name), dump)
+    if name in BY_HAND:
+        columns, expected = BY_HAND[name]
+        assert sorted_rows(result, columns) == expected
+    if job is backlog.track_backlog:
+        assert sorted_rows(backlog.stored_backlog(spark, folder)) == sorted_rows(result)
 
 
 def test_unsound_items_are_quarantined_once_and_the_session_is_left_as_it_was(spark, tmp_path):

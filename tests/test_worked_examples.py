@@ -5,7 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from tests.books import SHOP, item_record, order_record, supplier_record, table, write_dump
+from tests.books import (
+    SHOP,
+    item_record,
+    order_record,
+    response,
+    supplier_record,
+    table,
+    write_dump,
+)
 from tests.support import sorted_rows
 from tillbook.plans.catalog import all_plans
 
@@ -477,3 +485,66 @@ def test_sales_of_one_name_need_purchases_with_exactly_that_origin(run):
             moved(2, sale_line_id=1), moved(0.5, sale_line_id=1, direction="incoming")
         ),
     ) == [("SO1", 1, 1, False, 4, 2, 1.5)]
+
+
+def test_a_poll_fails_if_it_lacks_a_page_before_its_short_one(run):
+    full = [{"ITEM_ID": 1}] * 100
+    pages = [(1, 1, full), (1, 2, []), (2, 1, full), (2, 3, []), (3, 1, "[{"), (4, 1, full)]
+    feed = [response(id, "item", p[2], run_id=p[0], page=p[1]) for id, p in enumerate(pages)]
+    found = run("failed_polls", "run_id readable_pages", feed_response=feed * 2)
+    assert found == [(2, 2), (3, 0), (4, 1)]
+
+
+def test_orders_are_decoded_to_utc_and_routed_to_a_journal(run):
+    journals = table("id payment_kind", (1, "payment_slip"), (3, "credit_card"), (2, "credit_card"))
+    card = order_record(1, 7, {}, {}, KESSAI_ID=61, CANCEL_DATE="2025-01-11 08:59:59.5")
+    slip = order_record(2, 7, CANCEL_DATE="0000-00-00 00:00:00")
+    feed = [card, card, slip, order_record(3, 8, KESSAI_ID="61")]
+    columns = "response_id line_count cancel_ts is_cancelled journal_id"
+    assert run("feed_order_decode", columns, ledger_setup=journals, feed_response=feed) == [
+        (1, 2, datetime(2025, 1, 10, 23, 59, 59, 500_000), True, 2),
+        (2, 0, None, False, 1),
+    ]
+
+
+def test_order_lines_come_from_the_first_eligible_record(run):
+    feed = [
+        order_record(1, 7, {"ITEM_ID": 70, "QUANTITY": 9}, SEND_DATE=None),
+        order_record(2, 7, {"ITEM_ID": 70, "QUANTITY": 2}, {"ITEM_ID": 71}),
+        order_record(3, 7, {"ITEM_ID": 70, "QUANTITY": 5}),
+        order_record(4, 8, {"ITEM_ID": 70, "QUANTITY": 1}),
+    ]
+    assert run(
+        "feed_order_lines",
+        "external_id line_no quantity product_id sale_id all_bound",
+        product=table("id backend_id external_id", (5, SHOP, "70"), (6, SHOP, "70"), (7, 22, "71")),
+        trade_order=table("id backend_id external_id", (3, SHOP, "8")),
+        feed_response=feed,
+    ) == [("7", 1, 2, 5, None, False), ("7", 2, None, None, None, False), ("8", 1, 1, 5, 3, True)]
+
+
+def test_a_cancellation_reverses_what_is_done_and_booked_on_both_sides(run):
+    sale = {"id": 1, "backend_id": SHOP, "external_id": "7"}
+    assert run(
+        "order_cancellation",
+        "action source_id",
+        feed_response=[order_record(1, 7, CANCEL_DATE="2025-01-20 09:00:00")],
+        trade_order=[sale, {"id": 2, "kind": "purchase", "name": "PO", "origin": "SO1"}],
+        order_line=table("id order_id", (1, 1), (2, 2)),
+        stock_move=table(
+            "id order_id picking_id picking_state reverses_id",
+            *[(1, 1, 11, "done", None), (2, 1, 12, "assigned", None), (3, 2, 13, "done", None)],
+            *[(4, 1, 14, "done", None), (5, 1, 15, "done", 14)],
+        ),
+        invoice=[{"id": 21}, {"id": 22, "state": "draft"}, {"id": 23, "type": "in_invoice"}],
+        invoice_line=table(
+            "id invoice_id sale_line_id purchase_line_id",
+            *[(1, 21, 1, None), (2, 22, 1, None), (3, 23, None, 2)],
+        ),
+    ) == [
+        ("customer_credit", 21),
+        ("customer_return", 11),
+        ("flag", 1),
+        ("supplier_credit", 23),
+        ("supplier_return", 13),
+    ]

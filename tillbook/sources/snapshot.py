@@ -217,9 +217,9 @@ class Snapshot:
 
     def _published(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else joins.having(
-                rows, keys, table.key
-            ).select(rows.columns)
+            if keys is None:
+                return rows
+            return joins.having(rows, keys, table.key).select(*rows.columns)
 
         stored = self.tables.get(table.name, Stored())
         rows = wanted(self._whole(table, stored))
