@@ -20,11 +20,13 @@ from tests.books import (
 from tests.support import duck, rows, sorted_rows
 from tests.test_sync import LAMPS, RUN_TIME, SETUP
 from tillbook import Ledger
+from tillbook.feed.records import check_entities
 from tillbook.operators.mapping import Children, FeedMapping
 from tillbook.plans.statements import expanded
 from tillbook.plans.sync import LOT_BOUNDS, MARGIN_FIELDS, incremental_import
 from tillbook.sources.tables import FEED_RESPONSE
 from tillbook.sync import run_sync, sync_feed
+from tillbook.sync.catalog import import_products
 from tillbook.sync.custom import stored_fields
 from tillbook.sync.parents import import_with_parents
 from tillbook.sync.run import _new_files
@@ -204,6 +206,17 @@ def test_declared_fields_are_kept_per_key_through_later_imports(ledger, make_fee
     assert rows(ledger["invoice"].where("origin = 'WEB-W2'"), "amount_total") == [(3600,)]
 
 
+def test_a_create_only_override_outlasts_an_update(ledger, make_feed):
+    mapping = FeedMapping(create_only={"name": "upper(name)"})
+    for id, name in enumerate(["Lamp", "Renamed"]):
+        feed = make_feed(
+            item_record(id, 70, ITEM_NAME=name), item_record(id + 5, 60, ITEM_NAME=name)
+        )
+        ledger = import_products(ledger, *check_entities(feed, ["item"]), mapping=mapping).ledger
+    imported = ledger["product"].where("external_id IN ('60', '70')")
+    assert sorted_rows(imported, "external_id name") == [("60", "Renamed"), ("70", "LAMP")]
+
+
 @pytest.mark.parametrize("refresh", [False, True])
 def test_bound_parents_are_visited_only_on_request(ledger, make_feed, refresh):
     feed = make_feed(

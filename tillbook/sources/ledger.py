@@ -67,7 +67,8 @@ class Ledger(Snapshot):
         It keeps every row of ``periods`` and may keep others, so queries still need their own
         filter.
         """
-        return replace(self, periods=periods, _scans={})
+        # A staged update may move a row here from any folder, and holds only the columns it sets.
+        return self if self.pending else replace(self, periods=periods, _scans={})
 
     def table(self, name: str) -> Table:
         """A built-in table, or one that an import has declared in the ledger's notes."""
