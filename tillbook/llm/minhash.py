@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix, row_sums, to_binary, to_lists
 from tillbook.llm.bloom import BloomFilter
+from tillbook.llm.bloom import BloomFilter
 from tillbook.llm.grouping import collapse_copies, with_components
 from tillbook.llm.set_links import confirm_links
 from tillbook.llm.shingles import half_keys, shingle_sets
 from tillbook.llm.texts import document_key, with_text_columns
-from tillbook.operators.joins import having, lookup
+from tillbook.operators.joins import having, lacking, lookup
 from tillbook.session import materialize
 
 
@@ -80,11 +81,19 @@ def drop_near_duplicates(documents: DataFrame, banding: Banding = Banding()) ->
 
     It is the one with the lowest id. Where several have that id, a hash of the text decides.
     """
-    lowest = _components(documents, banding).where("document.doc_id <=> component_id")
-    alone = F.when(F.col("component").isNull(), F.col("document"))
-    kept = lowest.groupBy("component", alone).agg(F.min("document").alias("document"))
+    members = materialize(_components(documents, banding).select("document", "component"))
+    first = F.expr("min_by(document, struct(isnull(document.doc_id), document)) AS first")
+    firsts = members.groupBy("component").agg(first)
+    grouped = lookup(members.where("component IS NOT NULL"), firsts, "component", "inner")
+    losers = materialize(grouped.where("document != first").select("document"))
+    repeated = members.groupBy("document").count().where("count > 1").select("document")
+
+    # Only the few texts that may have to go are shuffled.
+    doubtful = BloomFilter.of(materialize(losers.union(repeated).select(F.xxhash64("document"))))
     rows = documents.select(document_key(documents).alias("document"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["document"]).join(kept, "document").select("row.*")
+    is_doubtful = doubtful.passes(F.xxhash64("document"))
+    spared = lacking(rows.where(is_doubtful), losers, "document").dropDuplicates(["document"])
+    return rows.where(~is_doubtful).unionByName(spared).select("row.*")
 
 
 def _components(documents: DataFrame, banding: Banding) -> DataFrame:
