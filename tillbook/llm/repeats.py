@@ -109,9 +109,8 @@ class Repeats:
             places = np.flatnonzero(found)
             return pa.table({"rank": places + base, "length": found[places]})
 
-        copies = self._group_blocks().groupBy("block").applyInArrow(
-            longest, "rank long, length int"
-        )
+        blocks = self._group_blocks().groupBy("block")
+        copies = blocks.applyInArrow(longest, "rank long, length int")
         spans = F.expr("transform(starts, start -> shiftleft(bigint(start), 32) + start + length)")
         placed = copies.join(self.suffixes, "rank").withColumn("spans", spans)
         return placed.groupBy("document").agg(F.expr(f"{ALL_SPANS} AS spans"))
@@ -134,7 +133,7 @@ def find_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) ->
     """
     limit_batches(documents.sparkSession)
     with session_defaults(documents.sparkSession, _PROMPT_CLEANUP):
-        starts = stretches = _stretches(_texts(documents), search)
+        starts = _stretches(_texts(documents), search)
         for reach in search.reaches:
             windows = diverse_windows(starts.drop("document", "start"), search.min_length, reach)
             starts = materialize(starts.drop("windows").join(windows, "key"))
