@@ -73,9 +73,10 @@ BY_HAND = {
         [("item", "1", 0, 1, 0), ("item", "2", 0, 0, 1), ("item", "8", 1, 0, 0)]
         + [("item", "9", 0, 0, 2), ("supplier", "3", 1, 0, 0)],
     ),
+    # Orders 1, 3 and 5 have a line without a known item, and order 4 was never sent.
     "storefront_sync_stream": (
         "entity external_id is_cancelled",
-        [("item", id, False) for id in "0127"] + [("order", id, id != "3") for id in "123"],
+        [("item", id, False) for id in "0127"] + [("order", "2", True)],
     ),
     "invoice_residual_stream": ("invoice_id residual", [(0, 100), (1, -114), (2, 90)]),
 }
