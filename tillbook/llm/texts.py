@@ -27,11 +27,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of at most ``max_bytes``; a longer text is alone."""
-    # Workers are reused, and their allocators would keep the peaks of all earlier tasks.
+def release_memory() -> None:
+    """Workers are reused, and their allocators would keep the peaks of all earlier tasks."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+
+
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of at most ``max_bytes``; a longer text is alone."""
+    release_memory()
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):

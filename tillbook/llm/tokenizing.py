@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import from_lists, offsets_of, owners, to_binary
-from tillbook.llm.texts import limit_batches, text_slices
+from tillbook.llm.texts import limit_batches, release_memory, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -77,6 +77,7 @@ def tokenize_pieces(
     capacity: int = 2048,
     end_id: int = 0,
     id_bytes: int = 4,
+    keep_cache: bool = True,
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and cut it every ``capacity`` ids.
 
@@ -89,6 +90,8 @@ def tokenize_pieces(
         tokenizer_file: a file of the ``tokenizers`` library, which executors need not have. The
             default lies in the folder that the environment variable ``TOKENIZER_DIR`` names.
         id_bytes: the size of an id, 4 or 2. The job fails if an id does not fit.
+        keep_cache: whether workers keep the tokenizer and its words between tasks. That is faster,
+            but idle workers hold on to the memory too.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -110,6 +113,9 @@ def tokenize_pieces(
                 ids, offsets = shared.value["encoder"].encode(batch["text"][part])
                 ended = pa.array(np.insert(ids, offsets[1:], end_id)).cast(id_type).to_numpy()
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
+        if not keep_cache:
+            del shared.value["encoder"]
+            release_memory()
 
     limit_batches(documents.sparkSession)
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
