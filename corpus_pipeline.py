@@ -37,7 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 16-bit ids. A null or empty text is just its end token."""
-    return pack_documents(docs, plans.SEQUENCE_LENGTH, id_bytes=2)
+    return pack_documents(docs, plans.SEQUENCE_LENGTH, id_bytes=2, keep_cache=False)
 
 
 STAGES = [
