@@ -4,11 +4,16 @@ import json
 
 import pytest
 
-from tests.books import write_dump
+from tests.books import SHOP, order_record, write_dump, write_rows
 from tests.support import rows
 from tillbook.cli import main
 from tillbook.reports.layouts import PAYMENT_LAYOUT
+from tillbook.reports.month_end import filed_reports
 from tillbook.sources.export import read_export
+from tillbook.sources.snapshot import Snapshot
+from tillbook.sources.tables import FEED_RESPONSE
+from tillbook.streaming.order_actions import ORDER_ACTION
+from tillbook.streaming.overlap import PASSED_RECORD
 
 
 @pytest.fixture
@@ -40,3 +45,37 @@ def test_a_dump_is_loaded_and_a_translated_report_exported(spark, dump, tmp_path
 def test_a_plan_is_run_by_name(spark, dump, tmp_path):
     main(["plan", "invoice_total_audit", "--data", dump, "--out", str(tmp_path / "out")])
     assert rows(spark.read.parquet(str(tmp_path / "out")), "invoice_id difference") == [(1, 5000)]
+
+
+def test_one_month_is_filed(spark, dump, tmp_path):
+    out = str(tmp_path / "out")
+    main(["month-end", "--ledger", dump, "--out", out, "--months", "2024-01"])
+    filed = rows(filed_reports(spark, out), "report company month row_count")
+    assert filed == [("payment", "JP01", "2024-01", 1)]
+
+
+def test_listings_are_read_from_a_shop_and_from_files(spark, tmp_path, monkeypatch, capsys):
+    # The shop and its page are made up.
+    shops, out, page = tmp_path / "shops.json", str(tmp_path / "out"), '[{"ITEM_ID": 7}]'
+    shops.write_text(json.dumps({SHOP: {"url": "https://shop.example{path}"}}))
+    monkeypatch.setattr("tillbook.cli.HttpFetch", lambda shops: lambda *request: (200, page))
+    main(["listings", "--shops", str(shops), "--out", out, "--where", "entity = 'item'"])
+    assert rows(spark.read.parquet(out), "page external_id") == [(1, "7")]
+
+    (tmp_path / "pages" / "item").mkdir(parents=True)
+    (tmp_path / "pages" / "item" / f"{SHOP}_1_1_0_1.json").write_text(page)
+    main(["intake", "--pages", str(tmp_path / "pages"), "--out", str(tmp_path / "taken")])
+    assert "used|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_feed_is_resolved_logged_and_deduplicated(spark, dump, tmp_path, capsys):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    write_rows(FEED_RESPONSE, [order_record(1, 5), order_record(2, 5)], f"{feed}/0.parquet")
+    main(["bindings", "--ledger", dump, "--feed", feed, "--out", str(tmp_path / "bindings")])
+    assert "|1|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+    main(["order-actions", "--ledger", dump, "--feed", feed, "--out", out])
+    main(["drop-overlap", "--feed", feed, "--out", out, "--hours", "1.5"])
+    stored = Snapshot.open(spark, out)
+    assert dict(rows(stored.read(ORDER_ACTION), "response_id action")) == {1: "import", 2: "skip"}
+    assert stored.read(PASSED_RECORD).count() == 1
