@@ -6,13 +6,16 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORDS, documents, prose, words_of
 from tillbook.llm import plans
+from tillbook.llm.arrays import GOLDEN, mix
 from tillbook.llm.language_model import Training, train_and_score
-from tillbook.llm.maxent import MaxEnt
+from tillbook.llm.maxent import MaxEnt, Sequences
+from tillbook.llm.words import split_words
 
 SMALL = Training(width=9, hash_bits=12, steps=3, max_frequent=100)
 
@@ -20,12 +23,14 @@ SMALL = Training(width=9, hash_bits=12, steps=3, max_frequent=100)
 def random_model() -> MaxEnt:
     rng = np.random.default_rng(0)
     weights = rng.normal(scale=0.5, size=(256, 3)).astype(np.float32)
-    return MaxEnt(((1,), (1, 2), (2,)), rng.uniform(1, 9, (3, 3)), weights)
+    mass = rng.uniform(1, 9, (3, 3))
+    return MaxEnt(((1,), (1, 2)), ((2,),), mass, rng.uniform(1, 9, (3, 3, 3)), weights)
 
 
 def test_probabilities_add_up_to_one_after_any_context():
-    symbols = np.array([[4, 7, last] for last in range(9)], np.uint16).ravel()
-    logs = random_model().log10_probabilities(symbols, np.arange(0, 28, 3))
+    leaves = [(symbol, word) for symbol in range(9) for word in range(1 if symbol < 6 else 9)]
+    symbols, words = np.array([[(4, 40), (7, 70), last] for last in leaves]).reshape(-1, 2).T
+    logs = random_model().log10_probabilities(Sequences(symbols, words, np.arange(0, 100, 3)))
     assert (10 ** logs[2::3]).sum() == pytest.approx(1, rel=1e-5)
     assert np.ptp(logs[::3]) < 1e-6, "a sequence does not see the one before it"
 
@@ -34,12 +39,14 @@ def test_counts_estimate_the_gradient():
     model, sequence, copies = random_model(), np.array([4, 7, 1, 4], np.uint16), 50_000
     counts = np.zeros((2, model.weights.size), np.int64)
     seeds = np.random.default_rng(1).integers(-(2**62), 2**62, copies)
-    model.count_features(np.tile(sequence, copies), np.arange(copies + 1) * 4, seeds, counts)
+    tiled = np.tile(sequence, copies)
+    model.count_features(Sequences(tiled, tiled, np.arange(copies + 1) * 4), seeds, counts)
+    text = Sequences(sequence, sequence, np.array([0, 4]))
 
     def likelihood(weight: int, change: float) -> float:
         weights = model.weights.copy()
         weights.flat[weight] += change
-        logs = replace(model, weights=weights).log10_probabilities(sequence, np.array([0, 4]))
+        logs = replace(model, weights=weights).log10_probabilities(text)
         return logs.sum() * math.log(10)
 
     slopes = [(likelihood(w, 0.01) - likelihood(w, -0.01)) / 0.02 for w in range(counts.shape[1])]
@@ -66,6 +73,68 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark, spread_out):
         assert -math.inf < found[doc_id].score < 0
 
 
+def test_trained_scores_equal_a_plain_loop(spark):
+    rows = [(n, prose(n, 30) + f" only{n}") for n in range(40)] + [(40, None)]
+    model, scores = train_and_score(documents(spark, rows), F.col("doc_id") % 4 == 0, SMALL)
+    encoded = model.vocabulary.encode(documents(spark, rows).select("doc_id", "text")).collect()
+    symbols = {row.doc_id: np.frombuffer(row.symbols, "<u2").tolist() for row in encoded}
+    words = {n: [*(split_words(pa.array([t or ""])).hashes() % 2**32).tolist(), 0] for n, t in rows}
+    counts = Counter(token for n in words if n % 4 for token in zip(symbols[n], words[n]))
+    assert model.maxent.leaf_mass.shape == (27, 9, 9)
+
+    def path(symbol: int, word: int) -> tuple:
+        return divmod(symbol, 9) + (divmod(word % 81, 9) if symbol >= 54 else ())
+
+    unknown = [((symbol, word), 0.5 / 81) for symbol in range(54, 81) for word in range(81)]
+    mass = Counter()
+    for token, count in [*((token, count + 0.5) for token, count in counts.items()), *unknown]:
+        for level in range(len(path(*token))):
+            mass[path(*token)[: level + 1]] += count
+    classes = sorted({(), *((n,) for n in range(9)), *(node[:-1] for node in mass)})
+    numbers = {node: number for number, node in enumerate(sorted(classes, key=len))}
+
+    def scramble(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    def log10_probability(n: int, at: int) -> float:
+        features = [(words[n], template) for template in SMALL.templates]
+        features += [(symbols[n], template) for template in SMALL.symbol_templates]
+        keys = []
+        for number, (values, template) in enumerate(features, 1):
+            key = scramble(number)
+            for distance in template:
+                key = key * int(GOLDEN) + (values[at - distance] + 1 if at >= distance else 0)
+            keys.append(scramble(key))
+        token = symbols[n][at], words[n][at]
+        probability = (counts[token] + 0.5) / mass[path(*token)]
+        for level, chosen in enumerate(path(*token)):
+            node = path(*token)[:level]
+            logits = sum(model.maxent.weights[(k ^ scramble(numbers[node])) >> 52] for k in keys)
+            odds = [mass[(*node, other)] * math.exp(logits[other]) for other in range(9)]
+            probability *= odds[chosen] / sum(odds)
+        return math.log10(probability)
+
+    expected = {n: sum(log10_probability(n, at) for at in range(len(words[n]))) for n in words}
+    assert dict(scores["doc_id", "score"].collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_rare_words_with_equal_ends_are_told_apart(spark):
+    phrases = ["rail station waits", "wild stallion runs"]
+    texts = [prose(n, 400) for n in range(200)] + phrases * 60
+    model, _ = train_and_score(documents(spark, list(enumerate(texts))), F.lit(False), SMALL)
+    probes = ["rail station", "rail stallion", "station waits", "station runs"]
+    probes = documents(spark, list(enumerate(probes))).select("doc_id", "text")
+    station, stallion = model.vocabulary.encode(probes).orderBy("doc_id").take(2)
+    assert station.symbols == stallion.symbols
+    scores = [row.score for row in model.score(probes).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
+def test_the_table_grows_with_the_vocabulary_within_its_memory_bound():
+    sizes = [Training(max_weights=1 << 26).table_rows(n) for n in (0, 100_000, 10**6, 10**9)]
+    assert sizes == [1 << 16, 1 << 17, 1 << 20, 1 << 20]
+
+
 def echoing(seed: int) -> str:
     """Every word repeats the one three places before it, which only a skip feature can see."""
     return " ".join(random.Random(seed).choices(WORDS[:20], k=3) * 10)
@@ -73,7 +142,7 @@ def echoing(seed: int) -> str:
 
 def test_skip_features_are_learned_alike_on_any_partitioning(spark):
     rows = documents(spark, [(n, echoing(n)) for n in range(1500)])
-    training = replace(SMALL, templates=((1,), (3,)))
+    training = replace(SMALL, templates=((1,), (3,)), symbol_templates=())
     model, _ = train_and_score(rows, F.lit(False), training)
     again, _ = train_and_score(rows.repartition(5), F.lit(False), training)
     assert np.array_equal(model.maxent.weights, again.maxent.weights)

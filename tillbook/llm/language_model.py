@@ -5,7 +5,7 @@ are read twice: to count their words, and to store them as symbols. Training is
 synchronous gradient steps, each over its own part of the stored symbols.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import from_binary, row_sums
-from tillbook.llm.maxent import MaxEnt
-from tillbook.llm.texts import text_function, text_slices
+from tillbook.llm.maxent import MaxEnt, Sequences, Templates, gradient_step
+from tillbook.llm.texts import text_slices
 from tillbook.llm.vocabulary import SMOOTHING, Vocabulary, count_vocabulary
 from tillbook.session import materialize, scratch_folder
 
 _GRADIENT_BLOCKS = 256
-_BLOCK_SCHEMA = "block int, counts binary"
-# A task sends a whole gradient, so it should have at least this many tokens to show for it.
-_TOKENS_PER_TASK = 1_000_000
+_BLOCK_SCHEMA = "block int, values binary"
+# A task sends a whole gradient, so it should have a token to show for every so many weights.
+_WEIGHTS_PER_TOKEN = 3
+# Bounds the memory of a task that adds gradients up.
+_WEIGHTS_PER_ADDER = 1 << 21
+_MIN_HASH_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -30,30 +33,46 @@ class Training:
     """The size of the model and how it learns.
 
     Attributes:
-        templates: per feature, how far back its tokens lie. The default is a bigram, a trigram and
-            two skip features.
-        width: the number of classes and of symbols in a class, from 3 to 256.
-        hash_bits: the table has 2 to this power rows of ``width`` weights; at least 8.
+        templates: per feature, how far back its words lie. The default is a bigram, a trigram and
+            a skip feature.
+        symbol_templates: the same for features that see of a rare word only how it begins and ends.
+        width: the number of alternatives in each choice, from 3 to 256.
+        hash_bits: the table has 2 to this power rows of ``width`` weights; at least 8. By default
+            it has a row for every distinct word.
         steps: the number of gradient steps. Every training text takes part in exactly one.
         rate: the length of the first step, which the features share.
         damping: how many sightings a weight needs to move half as fast as a common one.
         max_frequent: how many word counts tasks keep at hand; the rest are joined.
+        max_weights: tasks hold the whole model, so the table and the leaves of the class tree each
+            stop growing at this many numbers. A task needs 16 bytes for each.
     """
 
-    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    templates: Templates = ((1,), (1, 2), (2,))
+    symbol_templates: Templates = ((1,), (3,))
     width: int = 48
-    hash_bits: int = 16
+    hash_bits: int | None = None
     steps: int = 8
     rate: float = 1.8
     damping: float = 3.0
     max_frequent: int = 1 << 20
+    max_weights: int = 1 << 24
 
     def __post_init__(self):
-        if not (3 <= self.width <= 256 and self.hash_bits >= 8 and self.steps >= 1):
-            raise ValueError("width must be 3 to 256, hash_bits at least 8 and steps at least 1")
-        if min(map(min, self.templates)) < 1:
+        if not (3 <= self.width <= 256 and self.table_rows(0) >= 256 and self.steps >= 1):
+            raise ValueError("width must be 3 to 256, the table 256 rows and steps 1 at least")
+        if min(map(min, self.templates + self.symbol_templates)) < 1:
             raise ValueError("a feature can only look at earlier tokens")
 
+    def table_rows(self, n_words: int) -> int:
+        """The rows of weights for a vocabulary of ``n_words``."""
+        most = max(self.max_weights // self.width, 1).bit_length() - 1
+        fitted = min(max((n_words - 1).bit_length(), _MIN_HASH_BITS), most)
+        return 1 << (fitted if self.hash_bits is None else self.hash_bits)
+
+    def rate_at(self, step: int) -> float:
+        """Each feature's share of a step's length, which falls towards half of the first."""
+        return self.rate / len(self.templates + self.symbol_templates) * (1 - step / self.steps / 2)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -83,7 +102,9 @@ def train_and_score(
         counts alone), ``score`` (that by the model) and ``perplexity``.
     """
     rows = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    vocabulary = count_vocabulary(rows.where("NOT held_out"), training.width, training.max_frequent)
+    vocabulary = count_vocabulary(
+        rows.where("NOT held_out"), training.width, training.max_frequent, training.max_weights
+    )
 
     seeded = rows.withColumn("seed", F.xxhash64("doc_id", "text"))
     encoded = _numbered(vocabulary.encode(seeded)).withColumn(
@@ -94,13 +115,13 @@ def train_and_score(
     encoded.write.partitionBy("step").parquet(folder)
     encoded = spark.read.schema(encoded.schema).parquet(folder)
 
-    weights = np.zeros((1 << training.hash_bits, training.width), np.float32)
-    maxent = MaxEnt(training.templates, vocabulary.mass, weights)
-    tasks = vocabulary.n_tokens // (training.steps * _TOKENS_PER_TASK) + 1
+    weights = np.zeros((training.table_rows(vocabulary.n_words), training.width), np.float32)
+    features = training.templates, training.symbol_templates
+    maxent = MaxEnt(*features, vocabulary.mass, vocabulary.leaf_mass, weights)
+    tasks = vocabulary.n_tokens * _WEIGHTS_PER_TOKEN // (training.steps * weights.size) + 1
     for step in range(training.steps):
-        counts = _feature_counts(encoded.where(F.col("step") == step), maxent, tasks)
-        rate = training.rate / len(training.templates) * (1 - step / training.steps / 2)
-        maxent = maxent.updated(counts, rate, training.damping)
+        texts = encoded.where(F.col("step") == step)
+        maxent = _descend(texts, maxent, training.rate_at(step), training.damping, tasks)
     model = LanguageModel(vocabulary, maxent)
     return model, _scores(encoded, model)
 
@@ -109,61 +130,68 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row", F.monotonically_increasing_id())
 
 
-def _feature_counts(encoded: DataFrame, maxent: MaxEnt, tasks: int) -> np.ndarray:
-    """The two halves of the gradient. Tasks' counts are added up block by block on the cluster."""
+def _sequences(symbols: pa.Array, words: pa.Array) -> Iterator[tuple[slice, Sequences]]:
+    """A batch of encoded texts in slices of bounded size."""
+    for part in text_slices(words):
+        values, offsets = from_binary(symbols[part], "<u2")
+        yield part, Sequences(values, from_binary(words[part], "<u4")[0], offsets)
+
+
+def _descend(encoded: DataFrame, maxent: MaxEnt, rate: float, damping: float, tasks: int) -> MaxEnt:
+    """One gradient step. Counts are added up and turned into steps by blocks on the cluster."""
     shared = encoded.sparkSession.sparkContext.broadcast(vars(maxent))
-    size = 2 * maxent.weights.size
+    block_size = maxent.weights.size // _GRADIENT_BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts = MaxEnt(**shared.value), np.zeros(size, np.int64)
+        model = MaxEnt(**shared.value)
+        counts = np.zeros((2, _GRADIENT_BLOCKS, block_size), np.uint32)
         for batch in batches:
-            for part in text_slices(batch["symbols"], 1 << 18):
-                symbols, offsets = from_binary(batch["symbols"][part], "<u2")
-                seeds = batch["seed"][part].to_numpy()
-                model.count_features(symbols, offsets, seeds, counts.reshape(2, -1))
-        yield _to_blocks(counts)
+            for part, texts in _sequences(batch["symbols"], batch["words"]):
+                model.count_features(texts, batch["seed"][part].to_numpy(), counts.reshape(2, -1))
+        for block, highest in enumerate(counts.max(axis=(0, 2))):
+            if highest:
+                yield _block(block, counts[:, block].astype(np.min_scalar_type(highest)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _to_blocks(_add_blocks(batches, size))
-
-    partial = encoded.select("seed", "symbols").coalesce(tasks).mapInArrow(count, _BLOCK_SCHEMA)
-    by_block = partial.repartitionById(min(tasks, _GRADIENT_BLOCKS), "block")
-    total = by_block.mapInArrow(add, _BLOCK_SCHEMA).toArrow()
+        sums = {}
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["values"]):
+                packed = packed.as_buffer()
+                counts = np.frombuffer(packed, f"u{len(packed) // (2 * block_size)}")
+                sums[block] = sums.get(block, 0) + counts.astype(np.int64)
+        for block, counts in sums.items():
+            yield _block(block, gradient_step(counts.reshape(2, -1), rate, damping).astype("<f2"))
+
+    texts = encoded.select("seed", "symbols", "words").coalesce(tasks)
+    adders = min(max(tasks, maxent.weights.size // _WEIGHTS_PER_ADDER), _GRADIENT_BLOCKS)
+    by_block = texts.mapInArrow(count, _BLOCK_SCHEMA).repartitionById(adders, "block")
+    moves = by_block.mapInArrow(add, _BLOCK_SCHEMA).toArrow()
     shared.destroy()
-    return _add_blocks(total.to_batches(), size)
-
-
-def _to_blocks(counts: np.ndarray) -> pa.RecordBatch:
-    """The blocks that hold any count, each in the narrowest type that fits it."""
-    blocks = counts.reshape(_GRADIENT_BLOCKS, -1)
-    highest = blocks.max(axis=1)
-    used = np.flatnonzero(highest).astype(np.int32)
-    packed = [blocks[block].astype(np.min_scalar_type(highest[block])).tobytes() for block in used]
-    return pa.record_batch({"block": used, "counts": pa.array(packed, pa.binary())})
+    step = np.zeros((_GRADIENT_BLOCKS, block_size), np.float16)
+    for block, packed in zip(moves["block"].to_pylist(), moves["values"]):
+        step[block] = np.frombuffer(packed.as_buffer(), "<f2")
+    return maxent.moved(step)
 
 
-def _add_blocks(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    blocks = np.zeros((_GRADIENT_BLOCKS, size // _GRADIENT_BLOCKS), np.uint64)
-    for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["counts"]):
-            packed = packed.as_buffer()
-            blocks[block] += np.frombuffer(packed, f"u{len(packed) // blocks.shape[1]}")
-    return blocks.ravel()
+def _block(number: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": pa.array([number], pa.int32()), "values": [values.tobytes()]})
 
 
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model.maxent))
 
-    def per_count(texts: pa.Array) -> pa.Array:
-        """A word's probability is its smoothed count times its symbol's probability per count."""
-        maxent = MaxEnt(**shared.value)
-        symbols, offsets = from_binary(texts, "<u2")
-        logs = maxent.log10_probabilities(symbols, offsets) - np.log10(maxent.mass.take(symbols))
-        return pa.array(row_sums(logs, offsets))
+    @F.arrow_udf("double")
+    def per_count(symbols: pa.Array, words: pa.Array) -> pa.Array:
+        """A word's probability is its smoothed count times its leaf's probability per count."""
+        maxent, sums = MaxEnt(**shared.value), np.zeros(len(symbols))
+        for part, texts in _sequences(symbols, words):
+            logs = maxent.log10_probabilities(texts) - np.log10(maxent.masses(texts))
+            sums[part] = row_sums(logs, texts.offsets)
+        return pa.array(sums)
 
     vocabulary = model.vocabulary
     log_total = float(np.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_words + 1)))
-    modelled = encoded.withColumn("log_per_count", text_function(per_count, "double")("symbols"))
+    modelled = encoded.withColumn("log_per_count", per_count("symbols", "words"))
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     scores = modelled.join(vocabulary.rare_sums(encoded), "row", "left").select(
         "doc_id",

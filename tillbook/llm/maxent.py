@@ -1,13 +1,14 @@
-"""A hashed maximum-entropy model of symbol sequences with a class-factored softmax.
+"""A hashed maximum-entropy model of word sequences with a class-factored softmax.
 
 There are ``width`` classes of ``width`` consecutive symbols. A symbol's probability is that of its
-class times that of the symbol within the class (Goodman, 2001). Each context feature is hashed to
-one row of weights for the first choice and, together with the class, to another for the second. A
-token thus touches a few rows, however large the table is.
+class times that of the symbol within the class (Goodman, 2001). A symbol that many words share is
+a class in turn, and is divided level by level by the digits of the whole word's hash. Each context
+feature is hashed, together with the class, to one row of weights per choice. A token thus touches a
+few rows, however large the table and the vocabulary are.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,99 +20,141 @@ _TOKENS_AT_ONCE = 2048
 # Bounds the logits, so that they can be exponentiated in single precision as they are.
 _MAX_LOGIT = 40.0
 
+Templates = tuple[tuple[int, ...], ...]
+
+
+class Sequences(NamedTuple):
+    """Texts as their tokens' symbols and 32-bit word hashes, and where each text starts."""
+
+    symbols: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
+
 
 class Choices(NamedTuple):
-    """One of the two softmaxes for a run of tokens.
+    """One softmax for each of some tokens.
 
     Attributes:
         tokens: which tokens these are.
-        level: 0 for the choice of the class, 1 for that within it.
+        level: 0 for the choice of the class, 1 for that within it, and so on.
         rows: the row of weights of each feature and token.
         observed: what each token chose.
         odds: the unnormalized probability of each token's alternatives.
     """
 
-    tokens: slice
+    tokens: np.ndarray
     level: int
     rows: np.ndarray
     observed: np.ndarray
     odds: np.ndarray
 
 
+def gradient_step(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
+    """How far weights move, given how often each fired and how often it should have.
+
+    The gradient is scaled by the curvature, which is about the number of times that the weight
+    fires; ``damping`` is added to it to hold back weights with little evidence.
+    """
+    observed, expected = counts.astype(np.float32)
+    return rate * (observed - expected) / ((observed + expected) / 2 + damping)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """The model's parameters. With weights of zero it is the unigram model of ``mass``.
+    """The model's parameters. With weights of zero it is the unigram model of the masses.
 
     Attributes:
-        templates: per feature, how far back its symbols lie: (1, 2) is a trigram's context and
-            (3,) skips two symbols.
+        templates: per feature, how far back its words lie: (1, 2) is a trigram's context and (3,)
+            skips two words.
+        symbol_templates: the same for features that see only the words' symbols, and so say
+            something after a word that was never seen.
         mass: the smoothed count of each symbol, by class and place in the class.
+        leaf_mass: how the last symbols' counts are divided: an axis for the symbol, and one of
+            ``width`` for each further level.
         weights: a power of two of rows, each with a weight per alternative.
     """
 
-    templates: tuple[tuple[int, ...], ...]
+    templates: Templates
+    symbol_templates: Templates
     mass: np.ndarray
+    leaf_mass: np.ndarray
     weights: np.ndarray
 
-    def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log probability of each symbol after those before it in its own sequence."""
-        probabilities = np.ones(len(symbols))
+    def log10_probabilities(self, texts: Sequences) -> np.ndarray:
+        """The log probability of all of a token's choices, after the tokens before it."""
+        probabilities = np.ones(len(texts.symbols))
         ones = np.ones(len(self.mass), np.float32)
-        for tokens, _, _, observed, odds in self._choices(symbols, offsets):
+        for tokens, _, _, observed, odds in self._choices(texts):
             probabilities[tokens] *= odds[np.arange(len(odds)), observed]
             probabilities[tokens] /= odds @ ones
         return np.log10(probabilities)
 
-    def count_features(
-        self, symbols: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, counts: np.ndarray
-    ) -> None:
+    def masses(self, texts: Sequences) -> np.ndarray:
+        """The smoothed count of the words that make all the same choices as each token."""
+        masses = self.mass.take(texts.symbols)
+        tokens, leaves = self._leaves(texts)
+        masses[tokens] = self.leaf_mass.take(leaves)
+        return masses
+
+    def count_features(self, texts: Sequences, seeds: np.ndarray, counts: np.ndarray) -> None:
         """Add to ``counts[0]`` how often each weight fires, to ``counts[1]`` how often it should.
 
         Their difference is the gradient of the log likelihood. The expectation is taken from one
         draw from the model per choice, which is unbiased and keeps the update sparse. The draws
-        follow from each sequence's seed, so the sums depend on neither partitions nor retries.
+        follow from each text's seed, so the sums depend on neither partitions nor retries.
         """
         width = len(self.mass)
-        noise = mix(ranges(seeds >> 1, np.diff(offsets)).view(np.uint64)).view(np.uint32)
-        uniform = ((noise >> 9).astype(np.float32) / (1 << 23)).reshape(-1, 2)
+        noise = mix(ranges(seeds >> 1, np.diff(texts.offsets)).view(np.uint64))
         up_to = np.triu(np.ones((width, width), np.float32))
         one = counts.dtype.type(1)
-        for tokens, level, rows, observed, odds in self._choices(symbols, offsets):
+        for tokens, level, rows, observed, odds in self._choices(texts):
+            uniform = (mix(noise[tokens] + level) >> 41).astype(np.float32) / (1 << 23)
             running = odds @ up_to
-            drawn = (running > (uniform[tokens, level] * running[:, -1])[:, None]).argmax(axis=1)
+            drawn = (running > (uniform * running[:, -1])[:, None]).argmax(axis=1)
             firsts = rows * width
             np.add.at(counts[0], (firsts + observed).ravel(), one)
             np.add.at(counts[1], (firsts + drawn).ravel(), one)
 
-    def updated(self, counts: np.ndarray, rate: float, damping: float) -> "MaxEnt":
-        """The model after a gradient step, scaled by each weight's curvature.
-
-        The curvature is about the number of times that the weight fires; ``damping`` is added to it
-        to hold back weights with little evidence.
-        """
-        observed, expected = counts.astype(np.float32).reshape(2, *self.weights.shape)
-        step = rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        limit = _MAX_LOGIT / len(self.templates)
-        return MaxEnt(self.templates, self.mass, np.clip(self.weights + step, -limit, limit))
-
-    def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[Choices]:
-        """For each run of tokens, the choice of the class and then the choice within it."""
+    def moved(self, step: np.ndarray) -> "MaxEnt":
+        """The model with ``step`` added to its weights."""
+        limit = _MAX_LOGIT / len(self.templates + self.symbol_templates)
+        weights = self.weights + step.reshape(self.weights.shape)
+        return replace(self, weights=weights.clip(-limit, limit, out=weights))
+
+    def _leaves(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens whose symbols are divided, and their flat places in ``leaf_mass``."""
+        first, branches = self.mass.size - len(self.leaf_mass), self.leaf_mass[0].size
+        tokens = np.flatnonzero(texts.symbols >= first)
+        symbols = texts.symbols[tokens].astype(int) - first
+        return tokens, symbols * branches + texts.words[tokens] % branches
+
+    def _levels(self, texts: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level: the tokens that reach it, their flat places in it, and its masses."""
+        width, symbols = len(self.mass), texts.symbols.astype(int)
+        everyone = np.arange(len(symbols))
+        yield everyone, symbols // width, self.mass.sum(axis=1)
+        yield everyone, symbols, self.mass
+        tokens, leaves = self._leaves(texts)
+        for levels_below in reversed(range(self.leaf_mass.ndim - 1)):
+            masses = self.leaf_mass.reshape(-1, width**levels_below)
+            yield tokens, leaves // masses.shape[1], masses.sum(axis=1) if levels_below else masses
+
+    def _choices(self, texts: Sequences) -> Iterator[Choices]:
         width = len(self.mass)
         shift = 64 - (len(self.weights) - 1).bit_length()
-        class_mass = self.mass.sum(axis=1)
-        class_prior = (class_mass / class_mass.sum()).astype(np.float32)
-        member_prior = (self.mass / np.maximum(class_mass, 0.5)[:, None]).astype(np.float32)
-        class_rows = (mix(np.arange(1, width + 1, dtype=np.uint64)) >> shift).view(np.int64)
-
-        contexts = (self._contexts(symbols, offsets) >> shift).view(np.int64)
-        all_classes, all_members = np.divmod(symbols, width)
-        for start in range(0, len(symbols), _TOKENS_AT_ONCE):
-            tokens = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = all_classes[tokens].astype(int), all_members[tokens].astype(int)
-            rows = contexts[:, tokens]
-            yield Choices(tokens, 0, rows, classes, self._odds(rows, class_prior))
-            rows = rows ^ class_rows[classes]
-            yield Choices(tokens, 1, rows, members, self._odds(rows, member_prior.take(classes, 0)))
+        contexts = (self._contexts(texts) >> shift).view(np.int64)
+        first_class = 0
+        for level, (all_tokens, places, masses) in enumerate(self._levels(texts)):
+            priors = masses.reshape(-1, width).astype(np.float32, copy=False)
+            numbers = np.arange(first_class, first_class + len(priors), dtype=np.uint64)
+            class_rows = (mix(numbers) >> shift).view(np.int64)
+            first_class += len(priors)
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                part = slice(start, start + _TOKENS_AT_ONCE)
+                tokens, classes = all_tokens[part], places[part] // width
+                rows = contexts.take(tokens, axis=1) ^ class_rows[classes]
+                odds = self._odds(rows, priors.take(classes, axis=0))
+                yield Choices(tokens, level, rows, places[part] - classes * width, odds)
 
     def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
         logits = self.weights.take(rows[0], axis=0)
@@ -119,18 +162,19 @@ class MaxEnt:
             logits += self.weights.take(feature, axis=0)
         return np.multiply(np.exp(logits, out=logits), prior, out=logits)
 
-    def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A hash per feature and token. What lies before a sequence reads as a start symbol."""
-        starts = offsets[:-1][np.diff(offsets) > 0]
-        history = [symbols.astype(np.uint64) + 1]
-        for _ in range(max(map(max, self.templates))):
-            history.append(np.roll(history[-1], 1))
-            history[-1][starts] = 0
-
-        contexts = np.empty((len(self.templates), len(symbols)), np.uint64)
-        for number, template in enumerate(self.templates):
-            key = mix(np.array([number + 1], np.uint64))
-            for distance in template:
-                key = key * GOLDEN + history[distance]
-            contexts[number] = mix(key)
-        return contexts
+    def _contexts(self, texts: Sequences) -> np.ndarray:
+        """A hash per feature and token. What lies before a text reads as a start token."""
+        starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+        views = (texts.words, self.templates), (texts.symbols, self.symbol_templates)
+        contexts = []
+        for values, templates in views:
+            history = [values.astype(np.uint64) + 1]
+            for _ in range(max(map(max, templates), default=0)):
+                history.append(np.roll(history[-1], 1))
+                history[-1][starts] = 0
+            for template in templates:
+                key = mix(np.array([len(contexts) + 1], np.uint64))
+                for distance in template:
+                    key = key * GOLDEN + history[distance]
+                contexts.append(mix(key))
+        return np.stack(contexts)

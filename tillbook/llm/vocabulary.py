@@ -1,7 +1,9 @@
-"""Exact word counts of a corpus, and the fixed set of symbols by which its words are predicted.
+"""Exact word counts of a corpus, and the tree of classes by which its words are predicted.
 
-The most frequent words are symbols of their own. Every other word shares one with the words that
-begin and end like it, and takes a part of that symbol's probability in proportion to its count.
+The most frequent words are symbols of their own and take two choices. Every other word shares a
+symbol with the words that begin and end like it, and is told from them by further choices that
+follow its hash. A larger vocabulary gets more of those levels. Words that still end in one leaf
+divide its probability in proportion to their counts.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,10 @@ from tillbook.session import materialize
 SMOOTHING = 0.5
 
 _END = 0
-_ENCODED = "symbols binary, n_tokens long, n_known long, log_counts double, rare_words array<long>"
+_ENCODED = (
+    "symbols binary, words binary, n_tokens long, n_known long, log_counts double,"
+    " rare_words array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class Vocabulary:
         counts: a table of every ``word`` (a 64-bit hash) and its ``count``.
         frequent: the counts of a bounded number of words, highest first, which tasks keep at hand.
         mass: the smoothed count of each symbol, by class and place in the class.
+        leaf_mass: the same for the leaves below each shared symbol, with an axis per level.
         n_tokens: how many tokens there are.
         n_words: how many of them differ.
     """
@@ -41,11 +47,12 @@ class Vocabulary:
     counts: DataFrame
     frequent: pd.Series
     mass: np.ndarray
+    leaf_mass: np.ndarray
     n_tokens: int
     n_words: int
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each ``text`` by its ``symbols`` and by what the frequent words tell of it.
+        """Replace each ``text`` by its ``symbols``, its ``words`` and what frequent ones tell.
 
         That is ``n_tokens``, ``n_known`` and ``log_counts`` (the sum of the smoothed counts'
         logarithms). The other words are listed in ``rare_words`` and taken to be unknown until
@@ -62,6 +69,7 @@ class Vocabulary:
             smoothed[known] += shared.value.to_numpy()[rank[known]]
             return [
                 to_binary(symbols.astype("<u2"), offsets),
+                to_binary(words.astype("<u4"), offsets),
                 np.diff(offsets),
                 row_sums(known, offsets),
                 row_sums(np.log10(smoothed), offsets),
@@ -80,8 +88,10 @@ class Vocabulary:
         )
 
 
-def count_vocabulary(documents: DataFrame, width: int, max_frequent: int) -> Vocabulary:
-    """Count the tokens of ``documents`` and sort them into ``width`` classes of as many symbols."""
+def count_vocabulary(
+    documents: DataFrame, width: int, max_frequent: int, max_leaves: int
+) -> Vocabulary:
+    """Count the tokens of ``documents`` and sort them into classes of ``width`` alternatives."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +127,34 @@ def count_vocabulary(documents: DataFrame, width: int, max_frequent: int) -> Voc
     mass[: len(own)] = own_mass
     frequent = pd.Series(top["count"].to_numpy(), top["word"].to_numpy())
     mass = mass.reshape(width, width)
-    return Vocabulary(counts, frequent, mass, int(tokens.sum()), int(words.sum()))
+    n_words = int(words.sum())
+    leaf_mass = _leaf_mass(counts, own, width, _depth(n_words, width, max_leaves))
+    return Vocabulary(counts, frequent, mass, leaf_mass, int(tokens.sum()), n_words)
+
+
+def _depth(n_words: int, width: int, max_leaves: int) -> int:
+    """How many levels below the shared symbols give a leaf per word, within ``max_leaves``."""
+    depth, leaves = 0, width**2 - _own_symbols(width)
+    while leaves < n_words and leaves * width <= max_leaves:
+        depth, leaves = depth + 1, leaves * width
+    return depth
+
+
+def _leaf_mass(counts: DataFrame, own: pa.Table, width: int, depth: int) -> np.ndarray:
+    """The smoothed counts of the words after ``own``, the most frequent ones, by leaf.
+
+    A symbol's allowance for unknown words is spread evenly over its leaves.
+    """
+    if len(own):
+        least, last = own["count"][-1].as_py(), own["word"][-1].as_py()
+        counts = counts.where(f"count < {least} OR count = {least} AND word > {last}")
+    first, branches = _own_symbols(width), width**depth
+    leaf = F.expr(f"int((spelling - {first}) * {branches} + (word & {2**32 - 1}) % {branches})")
+    smoothed = F.sum("count") + SMOOTHING * F.count("*")
+    leaves, sums = counts.groupBy(leaf).agg(smoothed.cast("float")).toArrow().columns
+    mass = np.full((width**2 - first) * branches, SMOOTHING / branches, np.float32)
+    mass[leaves.to_numpy()] += sums.to_numpy()
+    return mass.reshape(-1, *[width] * depth)
 
 
 def _own_symbols(width: int) -> int:
