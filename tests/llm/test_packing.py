@@ -52,6 +52,24 @@ def sequences(counts: dict[int, int], capacity: int) -> int:
     return sum(pattern.repeats for pattern in plan_patterns(counts, capacity))
 
 
+def fewest_sequences(pieces: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """The optimum, by trying each piece in every open sequence and in a new one."""
+    if not pieces:
+        return len(loads)
+    return min(
+        fewest_sequences(pieces[1:], capacity, (*loads[:at], load + pieces[0], *loads[at + 1 :]))
+        for at, load in enumerate((*loads, 0))
+        if load + pieces[0] <= capacity
+    )
+
+
+def test_plans_are_nearly_always_the_exhaustive_optimum():
+    rng = random.Random(0)
+    cases = [rng.choices(range(2, 20), k=rng.randint(1, 9)) for _ in range(300)]
+    excess = Counter(sequences(Counter(case), 24) - fewest_sequences(case, 24) for case in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 0.97 * len(cases)
+
+
 def test_complements_beat_best_fit_alone():
     # Best fit decreasing pairs the fours and then needs a third sequence.
     assert sequences({4: 2, 3: 4}, 10) == 2

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix, row_sums, to_binary, to_lists
 from tillbook.llm.bloom import BloomFilter
-from tillbook.llm.bloom import BloomFilter
 from tillbook.llm.grouping import collapse_copies, with_components
 from tillbook.llm.set_links import confirm_links
 from tillbook.llm.shingles import half_keys, shingle_sets
