@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import WORDS, documents, prose, words_of
 from tillbook.llm import plans
 from tillbook.llm.arrays import GOLDEN, mix
-from tillbook.llm.language_model import Training, train_and_score
+from tillbook.llm.language_model import Training, pack_counts, train_and_score, unpack_counts
 from tillbook.llm.maxent import MaxEnt, Sequences
 from tillbook.llm.words import split_words
 
@@ -53,6 +53,12 @@ def test_counts_estimate_the_gradient():
     assert (counts[0] - counts[1]) / copies == pytest.approx(slopes, abs=0.015)
 
 
+@pytest.mark.parametrize("largest", [15, 16, 2**32 - 1])
+def test_packed_counts_round_trip(largest):
+    counts = np.array([[0, 15, largest], [largest, 1, 14]], np.uint32)
+    assert np.array_equal(unpack_counts(pack_counts(counts), 3), counts)
+
+
 def test_counts_and_base_scores_are_exact_on_odd_rows(spark, spread_out):
     rows = [(n, prose(n, 40) + f" Rare{n // 2} the THE") for n in range(60)]
     rows += [(60, None), (61, ""), (62, " \n"), (63, prose(63, 50_000)), rows[1], (None, "É é")]

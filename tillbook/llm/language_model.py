@@ -22,7 +22,8 @@ from tillbook.session import materialize, scratch_folder
 _GRADIENT_BLOCKS = 256
 _BLOCK_SCHEMA = "block int, values binary"
 # A task sends a whole gradient, so it should have a token to show for every so many weights.
-_WEIGHTS_PER_TOKEN = 3
+_WEIGHTS_PER_TOKEN = 5
+_SMALL_COUNT = 15
 # Bounds the memory of a task that adds gradients up.
 _WEIGHTS_PER_ADDER = 1 << 21
 _MIN_HASH_BITS = 16
@@ -121,7 +122,7 @@ def train_and_score(
     tasks = vocabulary.n_tokens * _WEIGHTS_PER_TOKEN // (training.steps * weights.size) + 1
     for step in range(training.steps):
         texts = encoded.where(F.col("step") == step)
-        maxent = _descend(texts, maxent, training.rate_at(step), training.damping, tasks)
+        _descend(texts, maxent, training.rate_at(step), training.damping, tasks)
     model = LanguageModel(vocabulary, maxent)
     return model, _scores(encoded, model)
 
@@ -137,8 +138,8 @@ def _sequences(symbols: pa.Array, words: pa.Array) -> Iterator[tuple[slice, Sequ
         yield part, Sequences(values, from_binary(words[part], "<u4")[0], offsets)
 
 
-def _descend(encoded: DataFrame, maxent: MaxEnt, rate: float, damping: float, tasks: int) -> MaxEnt:
-    """One gradient step. Counts are added up and turned into steps by blocks on the cluster."""
+def _descend(encoded: DataFrame, maxent: MaxEnt, rate: float, damping: float, tasks: int) -> None:
+    """Move ``maxent`` by one gradient step, which the cluster works out block by block."""
     shared = encoded.sparkSession.sparkContext.broadcast(vars(maxent))
     block_size = maxent.weights.size // _GRADIENT_BLOCKS
 
@@ -148,33 +149,44 @@ def _descend(encoded: DataFrame, maxent: MaxEnt, rate: float, damping: float, ta
         for batch in batches:
             for part, texts in _sequences(batch["symbols"], batch["words"]):
                 model.count_features(texts, batch["seed"][part].to_numpy(), counts.reshape(2, -1))
-        for block, highest in enumerate(counts.max(axis=(0, 2))):
-            if highest:
-                yield _block(block, counts[:, block].astype(np.min_scalar_type(highest)))
+        for block in np.flatnonzero(counts.any(axis=(0, 2))):
+            yield _block(block, pack_counts(counts[:, block]))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["values"]):
-                packed = packed.as_buffer()
-                counts = np.frombuffer(packed, f"u{len(packed) // (2 * block_size)}")
-                sums[block] = sums.get(block, 0) + counts.astype(np.int64)
+                sums[block] = sums.get(block, 0) + unpack_counts(packed.as_buffer(), block_size)
         for block, counts in sums.items():
-            yield _block(block, gradient_step(counts.reshape(2, -1), rate, damping).astype("<f2"))
+            yield _block(block, gradient_step(counts, rate, damping).astype("<f2").tobytes())
 
     texts = encoded.select("seed", "symbols", "words").coalesce(tasks)
     adders = min(max(tasks, maxent.weights.size // _WEIGHTS_PER_ADDER), _GRADIENT_BLOCKS)
     by_block = texts.mapInArrow(count, _BLOCK_SCHEMA).repartitionById(adders, "block")
     moves = by_block.mapInArrow(add, _BLOCK_SCHEMA).toArrow()
     shared.destroy()
-    step = np.zeros((_GRADIENT_BLOCKS, block_size), np.float16)
-    for block, packed in zip(moves["block"].to_pylist(), moves["values"]):
-        step[block] = np.frombuffer(packed.as_buffer(), "<f2")
-    return maxent.moved(step)
+    for block, step in zip(moves["block"].to_pylist(), moves["values"]):
+        maxent.move(block * block_size, np.frombuffer(step.as_buffer(), "<f2"))
 
 
-def _block(number: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([number], pa.int32()), "values": [values.tobytes()]})
+def _block(number: int, values: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"block": pa.array([number], pa.int32()), "values": [values]})
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Two counts per weight in one byte, followed by the places and values of the few larger."""
+    observed, expected = np.minimum(counts, _SMALL_COUNT).astype(np.uint8)
+    places = np.flatnonzero(counts > _SMALL_COUNT)
+    larger = np.stack([places, counts.take(places)]).astype("<u4")
+    return (observed << 4 | expected).tobytes() + larger.tobytes()
+
+
+def unpack_counts(packed: bytes | pa.Buffer, n_weights: int) -> np.ndarray:
+    """The counts that ``pack_counts`` was given."""
+    small = np.frombuffer(packed, np.uint8, n_weights)
+    counts = np.stack([small >> 4, small & _SMALL_COUNT], dtype=np.int64)
+    counts.put(*np.frombuffer(packed, "<u4", offset=n_weights).reshape(2, -1))
+    return counts
 
 
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:

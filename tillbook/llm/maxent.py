@@ -8,7 +8,7 @@ few rows, however large the table and the vocabulary are.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -115,11 +115,11 @@ class MaxEnt:
             np.add.at(counts[0], (firsts + observed).ravel(), one)
             np.add.at(counts[1], (firsts + drawn).ravel(), one)
 
-    def moved(self, step: np.ndarray) -> "MaxEnt":
-        """The model with ``step`` added to its weights."""
+    def move(self, first: int, step: np.ndarray) -> None:
+        """Add ``step`` to the weights from the flat place ``first`` on."""
         limit = _MAX_LOGIT / len(self.templates + self.symbol_templates)
-        weights = self.weights + step.reshape(self.weights.shape)
-        return replace(self, weights=weights.clip(-limit, limit, out=weights))
+        weights = self.weights.reshape(-1)[first : first + len(step)]
+        np.clip(weights + step, -limit, limit, out=weights)
 
     def _leaves(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """The tokens whose symbols are divided, and their flat places in ``leaf_mass``."""
