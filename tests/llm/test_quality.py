@@ -36,6 +36,26 @@ def model(spark):
     return train_quality(documents(spark, rows), labels(spark, marks), passage_words=16)
 
 
+def test_scores_and_attention_equal_a_plain_loop(spark, model):
+    texts, w = [prose(1, 40), spoiled(2, 5, 3), "one"], model.weights
+    for row in score_quality(documents(spark, list(enumerate(texts))), model).collect():
+        bags = cut_passages(pa.array([texts[row.doc_id]]), model.passage_words)
+        encodings, relevance = [], []
+        for passage, statistics in enumerate(bags.statistics):
+            buckets = bags.buckets[bags.word_offsets[passage] : bags.word_offsets[passage + 1]]
+            words = sum(w["embedding"][bucket] for bucket in buckets) / len(buckets)
+            surface = [min(max(z, -6), 6) for z in (statistics - model.centre) / model.spread]
+            encoding = np.tanh([*words, *surface] @ w["encoder"] + w["encoder_bias"])
+            gated = np.tanh(encoding @ w["content"]) / (1 + np.exp(-encoding @ w["gate"]))
+            encodings.append(encoding)
+            relevance.append(np.exp(gated @ w["attention"]))
+        attention = [value / sum(relevance) for value in relevance]
+        pooled = sum(share * encoding for share, encoding in zip(attention, encodings))
+        logit = pooled @ w["output"] + w["output_bias"][0]
+        assert row.attention == pytest.approx(attention, rel=1e-3)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-3)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     weights = {k: rng.normal(scale=0.4, size=v.shape) for k, v in initial_weights(rng).items()}
