@@ -115,7 +115,8 @@ def test_trained_scores_equal_a_plain_loop(spark):
         probability = (counts[token] + 0.5) / mass[path(*token)]
         for level, chosen in enumerate(path(*token)):
             node = path(*token)[:level]
-            logits = sum(model.maxent.weights[(k ^ scramble(numbers[node])) >> 52] for k in keys)
+            places = [(key ^ scramble(numbers[node])) >> 52 for key in keys]
+            logits = sum(model.maxent.weights[place] * model.maxent.unit for place in places)
             odds = [mass[(*node, other)] * math.exp(logits[other]) for other in range(9)]
             probability *= odds[chosen] / sum(odds)
         return math.log10(probability)

@@ -45,7 +45,7 @@ class Training:
         damping: how many sightings a weight needs to move half as fast as a common one.
         max_frequent: how many word counts tasks keep at hand; the rest are joined.
         max_weights: tasks hold the whole model, so the table and the leaves of the class tree each
-            stop growing at this many numbers. A task needs 16 bytes for each.
+            stop growing at this many numbers. A task needs up to 13 bytes for each.
     """
 
     templates: Templates = ((1,), (1, 2), (2,))
@@ -123,7 +123,7 @@ def train_and_score(
     for step in range(training.steps):
         texts = encoded.where(F.col("step") == step)
         _descend(texts, maxent, training.rate_at(step), training.damping, tasks)
-    model = LanguageModel(vocabulary, maxent)
+    model = LanguageModel(vocabulary, maxent.rounded())
     return model, _scores(encoded, model)
 
 
@@ -140,7 +140,7 @@ def _sequences(symbols: pa.Array, words: pa.Array) -> Iterator[tuple[slice, Sequ
 
 def _descend(encoded: DataFrame, maxent: MaxEnt, rate: float, damping: float, tasks: int) -> None:
     """Move ``maxent`` by one gradient step, which the cluster works out block by block."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(maxent))
+    shared = encoded.sparkSession.sparkContext.broadcast(vars(maxent.rounded()))
     block_size = maxent.weights.size // _GRADIENT_BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

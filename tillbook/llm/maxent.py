@@ -8,7 +8,7 @@ few rows, however large the table and the vocabulary are.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +72,7 @@ class MaxEnt:
         leaf_mass: how the last symbols' counts are divided: an axis for the symbol, and one of
             ``width`` for each further level.
         weights: a power of two of rows, each with a weight per alternative.
+        unit: what a weight of 1 adds to a logit.
     """
 
     templates: Templates
@@ -79,6 +80,13 @@ class MaxEnt:
     mass: np.ndarray
     leaf_mass: np.ndarray
     weights: np.ndarray
+    unit: float = 1.0
+
+    def rounded(self) -> "MaxEnt":
+        """The model with weights of one byte, whose random reads miss the cache far less often."""
+        scale = max(float(self.weights.max()), -float(self.weights.min()), 1e-6) / 127
+        steps = self.weights / scale
+        return replace(self, weights=np.rint(steps, out=steps).astype("i1"), unit=self.unit * scale)
 
     def log10_probabilities(self, texts: Sequences) -> np.ndarray:
         """The log probability of all of a token's choices, after the tokens before it."""
@@ -105,15 +113,18 @@ class MaxEnt:
         """
         width = len(self.mass)
         noise = mix(ranges(seeds >> 1, np.diff(texts.offsets)).view(np.uint64))
-        up_to = np.triu(np.ones((width, width), np.float32))
-        one = counts.dtype.type(1)
+        up_to = np.tril(np.ones((width, width), np.float32))
+        fired = []
         for tokens, level, rows, observed, odds in self._choices(texts):
             uniform = (mix(noise[tokens] + level) >> 41).astype(np.float32) / (1 << 23)
-            running = odds @ up_to
-            drawn = (running > (uniform * running[:, -1])[:, None]).argmax(axis=1)
-            firsts = rows * width
-            np.add.at(counts[0], (firsts + observed).ravel(), one)
-            np.add.at(counts[1], (firsts + drawn).ravel(), one)
+            running = up_to @ odds.T
+            drawn = (running <= uniform * running[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            chosen = np.array([observed, drawn], np.uint32)[:, None]
+            fired.append((rows.astype(np.uint32) * width + chosen).reshape(2, -1))
+        # In sorted order the counts are swept once instead of being read at random.
+        for half, places in zip(counts, np.concatenate(fired, axis=1)):
+            places.sort()
+            np.add.at(half, places, counts.dtype.type(1))
 
     def move(self, first: int, step: np.ndarray) -> None:
         """Add ``step`` to the weights from the flat place ``first`` on."""
@@ -157,9 +168,10 @@ class MaxEnt:
                 yield Choices(tokens, level, rows, places[part] - classes * width, odds)
 
     def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        logits = self.weights.take(rows[0], axis=0)
-        for feature in rows[1:]:
-            logits += self.weights.take(feature, axis=0)
+        wide_enough = np.result_type(self.weights, np.int16)
+        logits = self.weights.take(rows, axis=0).astype(wide_enough).sum(axis=0, dtype=wide_enough)
+        logits = logits.astype(np.float32)
+        logits *= self.unit
         return np.multiply(np.exp(logits, out=logits), prior, out=logits)
 
     def _contexts(self, texts: Sequences) -> np.ndarray:
