@@ -10,7 +10,13 @@ from tests.books import table, write_dump
 from tests.support import rows, sorted_rows, stored_plans
 from tillbook import Ledger, Settings
 from tillbook.reports import DeliveryRequest, PaymentRequest, delivery_report, export_report
-from tillbook.reports.month_end import KINDS, file_reports, filed_reports, read_filed_report
+from tillbook.reports.month_end import (
+    KINDS,
+    file_reports,
+    filed_reports,
+    monthly_report,
+    read_filed_report,
+)
 from tillbook.reports.moves import seed_moves
 from tillbook.reports.payments import seed_payments
 from tillbook.session import session_defaults
@@ -140,3 +146,12 @@ def test_a_filed_report_equals_the_one_exported_alone(spark, data_folder, spread
         cells, summary = read_filed_report(spark, str(tmp_path / "filed"), kind, "JP01", "2024-02")
         assert rows(cells) == rows(read_export(spark, KINDS[kind][1], alone)) != []
         assert rows(summary) == rows(read_export_summary(spark, alone))
+
+
+@pytest.mark.parametrize("kind, count", [("delivery", 6), ("receipt", 1)])
+def test_labelled_rows_are_stored_only_once(ledger, kind, count):
+    plans = []
+    with stored_plans(plans.append):
+        report = monthly_report(ledger, kind, Periods())
+    assert sum("shop_name" in plan for plan in plans) == 1
+    assert report.count() == count

@@ -16,6 +16,7 @@ from tillbook.operators.ordered import (
     Ordered,
     following,
     latest,
+    number_large_groups,
     number_rows,
     previous,
     running_count,
@@ -73,6 +74,16 @@ def test_rows_are_numbered_across_slices(spark, spread_out):
     assert rows(numbered) == [(299 - at, at + 1) for at in range(300)]
 
 
+def test_large_groups_are_each_numbered_from_one(spark, spread_out, skewed):
+    frame = spark.createDataFrame(skewed, "key string, step int, value int")
+    numbered = number_large_groups(frame, ["step"], "place", ["key"])
+    in_order = sorted(skewed, key=lambda row: (row[0] is not None, row[0], row[1]))
+    assert rows(numbered, "step place") == [
+        (step, sum(other == key and before <= step for other, before, _ in skewed))
+        for key, step, _ in in_order
+    ]
+
+
 def test_ordering_nothing_gives_nothing(spark):
     ordered = Ordered.by(spark.range(0), ["id"]).numbered("place").scan(total=running_sum("id"))
     assert ordered.count == 0 and rows(ordered.rows) == []

@@ -86,15 +86,16 @@ def file_reports(
 
 
 def monthly_report(ledger: Ledger, kind: str, periods: Periods) -> DataFrame:
-    """One kind of report for each ``report_company`` and month, given as its ``first_day``."""
+    """One kind of report for each ``report_company`` and month (its ``first_day``), in order."""
     if kind == "payment":
         payments = ledger.posted_payments.join(_payment_scopes(ledger, periods), "payment_id")
-        return materialize(payment_rows(ledger, payments, per=_PER))
+        return payment_rows(ledger, payments, per=_PER)
     first_day = F.trunc(local_date("scheduled_ts", ledger.settings.time_zone), "month")
     seeds = seed_moves(ledger, periods, KINDS[kind][0].direction).where("scheduled_ts IS NOT NULL")
     seeds = seeds.withColumns({"report_company": F.col("company"), "first_day": first_day})
     report_rows = delivery_rows if kind == "delivery" else receipt_rows
-    return materialize(report_rows(ledger, seeds, per=_PER))
+    whole_ledger = not (periods.companies or periods.spans)
+    return report_rows(ledger, seeds, per=_PER, whole_ledger=whole_ledger)
 
 
 def filed_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +140,13 @@ def _summaries(ledger: Ledger, kind: str, layout: Layout, reports: DataFrame) ->
     days = (date_label(day, pattern) for day in ("first_day", "last_day(first_day)"))
     lines = F.posexplode(F.lit(list(map(layout.label, labels)))).alias("row_no", "label")
     value = F.when(F.col("row_no") == 1, F.concat_ws(" ~ ", *days)).otherwise("")
-    return reports.select(*_PER, lines).withColumn("value", value)
+    return reports.select(*_PER, lines).withColumn("value", value).orderBy(*_PER, "row_no")
 
 
 def _write(rows: DataFrame, cells: list, folder: str, filing: str, part: str) -> None:
-    """The sort spreads a large report over many tasks, whose files are in order by name."""
+    """Write ``rows`` that come in order. A large report's many files are then in order by name."""
     placed = rows.withColumns(dict(zip(_FOLDERS, [*_folder_names(), F.lit(filing), F.lit(part)])))
-    ordered = placed.orderBy(*_FOLDERS, "row_no").select(*_FOLDERS, *cells)
+    ordered = placed.sortWithinPartitions(*_FOLDERS, "row_no").select(*_FOLDERS, *cells)
     csv_writer(ordered, header=part == "rows").mode("append").partitionBy(*_FOLDERS).csv(folder)
 
 
