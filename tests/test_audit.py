@@ -6,9 +6,10 @@ from string import ascii_lowercase, ascii_uppercase
 import pytest
 
 from tests.books import table, write_dump
-from tests.support import duck, rows, sorted_rows
+from tests.support import duck, physical_plan, rows, sorted_rows
 from tillbook.audit.families import refund_chains
 from tillbook.audit.invoices import audit_sample, number_gaps
+from tillbook.audit.links import link_integrity
 from tillbook.audit.payments import duplicate_payments
 from tillbook.plans.audit import document_families, origin_link_audit
 
@@ -145,3 +146,20 @@ def test_the_audit_sample_is_complete_weighted_unbiased_and_repeatable(make_ledg
     reordered = make_ledger(invoice=invoices[::-1])
     assert sorted_rows(audit_sample(reordered)) == sorted_rows(sample)
     assert sorted_rows(audit_sample(reordered, seed=1)) != sorted_rows(sample)
+
+
+def test_links_are_counted_each_on_its_own_without_a_join_or_sort(make_ledger, spread_out):
+    ledger = make_ledger(
+        invoice=table("id refund_invoice_id", (1, None), (2, 1), (3, 9)),
+        invoice_payment=table("invoice_id payment_id", (1, 5), (8, 5), (8, 4), (9, 4)),
+    )
+    audit = link_integrity(ledger)
+    assert "Join" not in physical_plan(audit) and "Sort" not in physical_plan(audit)
+    assert sorted_rows(audit) == [
+        ("invoice.partner_id", 3, 0, 0, None),
+        ("invoice.refund_invoice_id", 3, 1, 1, 9),
+        ("invoice_payment.invoice_id", 4, 0, 3, 8),
+        ("invoice_payment.payment_id", 4, 0, 4, 4),
+        ("ledger_setup.coupon_product_id", 1, 1, 0, None),
+        ("ledger_setup.sale_partner_id", 1, 1, 0, None),
+    ]

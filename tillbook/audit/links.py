@@ -5,7 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import total
 from tillbook.functions.stock import has_done_line
 from tillbook.operators.groups import union_all
 from tillbook.operators.joins import lookup
@@ -14,27 +13,33 @@ from tillbook.sources.tables import LINKS_TO
 
 
 def link_integrity(ledger: Ledger) -> DataFrame:
-    """For each link column that has rows: how many are null, and how many name a missing row."""
+    """For each link column that has rows: how many are null, and how many name a missing row.
 
-    def resolved(target: str, columns: list[str]) -> DataFrame:
-        named = (
-            ledger[table].selectExpr(f"'{table}.{column}' AS link", f"{column} AS id")
-            for table, column in (name.split(".") for name in columns)
-        )
-        existing = ledger[target].selectExpr("id", "true AS found")
-        return union_all(*named).groupBy("link", "id").count().join(existing, "id", "left")
+    A table's ids and the links to them meet in one grouping, with a counter per link. So a task
+    holds one small row per id, however often it is named, and nothing is sorted or joined.
+    """
 
-    dangles = "id IS NOT NULL AND found IS NULL"
-    return (
-        union_all(*(resolved(target, columns) for target, columns in LINKS_TO.items()))
-        .groupBy("link")
-        .agg(
-            total("count", "bigint").alias("row_count"),
-            total("count", "bigint", where="id IS NULL").alias("null_rows"),
-            total("count", "bigint", where=dangles).alias("dangling_rows"),
-            F.expr(f"min(IF({dangles}, id, NULL)) AS first_missing_id"),
+    def audited(target: str, links: list[str]) -> DataFrame:
+        sources = [name.split(".") for name in (f"{target}.id", *links)]
+        ids = (
+            ledger[table].selectExpr(f"{column} AS id", f"{at} AS source")
+            for at, (table, column) in enumerate(sources)
         )
-    )
+        uses = (F.expr(f"count_if(source = {at}) AS uses_{at}") for at in range(len(sources)))
+        is_missing = "id IS NOT NULL AND uses_0 = 0"
+        totals = ", ".join(
+            f"""struct('{link}' AS link,
+                       sum(uses_{at}) AS row_count,
+                       sum(IF(id IS NULL, uses_{at}, 0)) AS null_rows,
+                       sum(IF({is_missing}, uses_{at}, 0)) AS dangling_rows,
+                       min(IF({is_missing} AND uses_{at} > 0, id, NULL)) AS first_missing_id)"""
+            for at, link in enumerate(links, 1)
+        )
+        per_id = union_all(*ids).groupBy("id").agg(*uses)
+        return per_id.selectExpr(f"array({totals}) AS links").selectExpr("inline(links)")
+
+    audits = (audited(target, links) for target, links in LINKS_TO.items())
+    return union_all(*audits).where("row_count > 0")
 
 
 def delivery_dropouts(ledger: Ledger) -> DataFrame:
