@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.books import write_dump
-from tests.support import rows, sorted_rows
+from tests.support import physical_plan, rows, sorted_rows
 from tillbook import Ledger
 from tillbook.session import shared_folder
 from tillbook.sources.load import LoadError, compact, load_ledger, read_dump
@@ -61,6 +61,22 @@ def test_a_small_change_to_a_table_of_many_files_writes_only_its_rows(spark, tmp
     assert counts == [(None, None, 199_900), ("x", "me", 100)]
 
 
+def test_reading_a_rewritten_table_neither_sorts_it_nor_reads_other_columns(spark, store):
+    changed = store.stage(update={NOTES: spark.sql("SELECT 1 AS id, 'you' AS owner")}).publish()
+    mine = changed.read(NOTES).where("owner = 'me'").select("id")
+    plan = physical_plan(mine)
+    assert "Sort" not in plan and "text#" not in plan
+    assert rows(mine) == [(2,)]
+
+
+def test_the_last_merge_of_a_key_wins_even_if_it_is_null(spark, store):
+    for text in "ab":
+        notes = spark.sql(f"SELECT explode(array(1, NULL)) AS id, '{text}' AS text, 'me' AS owner")
+        store = store.stage(merge={NOTES: notes}).publish()
+    store = store.stage(update={NOTES: spark.sql("SELECT NULL AS id, 'c' AS text")}).publish()
+    assert sorted_rows(store.read(NOTES), "id text") == [(None, "b"), (1, "b"), (2, "old")]
+
+
 def test_the_marker_does_not_grow_with_the_batches(spark, store):
     for text in "abcd":
         change = spark.sql(f"SELECT 1 AS id, '{text}' AS text")
