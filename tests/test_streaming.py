@@ -17,6 +17,7 @@ from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import FEED_RESPONSE, PAYMENT, QUARANTINE, STOCK_MOVE
 from tillbook.streaming import backlog, feed, moves, payments
 from tillbook.streaming.runner import STATE_ON_DISK, landed_stream, replayed_stream
+from tillbook.sync.outcome import Outcome
 
 CANCEL = {"CANCEL_DATE": "2025-01-20 09:00:00"}
 LANDED = {
@@ -164,3 +165,18 @@ def test_unsound_items_are_quarantined_once_and_the_session_is_left_as_it_was(sp
     assert quarantined == [(70, "wrong_type"), (90, "missing_field")]
     assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
     assert list(Path(shared_folder(spark).removeprefix("file:")).glob("batches/*/1/rows-*"))
+
+
+def test_a_batch_of_one_file_is_decoded_on_all_cores(spark, dump, tmp_path, monkeypatch):
+    tasks = []
+
+    def count_tasks(ledger, batch, run_time):
+        tasks.append(feed.check_records(batch, "order").rdd.getNumPartitions())
+        return Outcome(ledger, batch)
+
+    monkeypatch.setattr(feed, "sync_feed", count_tasks)
+    write_rows(FEED_RESPONSE, LANDED[FEED_RESPONSE], tmp_path / "landing" / "0.parquet")
+    stream = landed_stream(spark, FEED_RESPONSE, str(tmp_path / "landing"))
+    ledger = Ledger.open(spark, dump).branch(str(tmp_path / "ledger"))
+    feed.sync_stream(stream, ledger, datetime(2025, 2, 1))
+    assert tasks == [spark.sparkContext.defaultParallelism]

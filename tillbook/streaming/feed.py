@@ -79,7 +79,9 @@ def sync_stream(responses: DataFrame, ledger: Ledger, run_time: datetime) -> Led
     """Run the whole import on each batch, publishing one ledger version per batch."""
 
     def sync(current: Ledger, batch: DataFrame) -> Ledger:
-        return sync_feed(current, batch, run_time).ledger
+        # A batch comes as opaque rows, which each step would read whole and decode in only as many
+        # tasks as have rows. From a table it reads the columns that it needs, on all cores.
+        return sync_feed(current, materialize(batch), run_time).ledger
 
     return run_available(responses, ledger, sync, "sync")
 
