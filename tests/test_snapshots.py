@@ -9,7 +9,7 @@ import pytest
 from tests.books import write_dump
 from tests.support import physical_plan, rows, sorted_rows
 from tillbook import Ledger
-from tillbook.session import shared_folder
+from tillbook.session import session_defaults, shared_folder
 from tillbook.sources.load import LoadError, compact, load_ledger, read_dump
 from tillbook.sources.markers import PublishConflict
 from tillbook.sources.snapshot import Snapshot
@@ -147,6 +147,23 @@ def test_a_failed_load_leaves_the_previous_version_readable(spark, tmp_path):
     assert rows(compact(ledger)["partner"]) == rows(good[PARTNER])
 
 
+def test_a_load_leaves_the_search_for_nulls_to_parquet(spark, tmp_path, monkeypatch):
+    # Made up to be invalid: two partners without an id, of which one also lacks a name.
+    broken = write_dump(tmp_path, partner=[{"id": None}, {"id": None, "name": None}, {"id": 6}])
+    partners, plans = read_dump(spark, broken)[PARTNER], []
+
+    def watched(collected, collect=type(partners).collect):
+        plans.append(physical_plan(collected))
+        return collect(collected)
+
+    monkeypatch.setattr(type(partners), "collect", watched)
+    found = r"id is null \(2\); partner.id is repeated \(1\); partner.name is null \(1\)"
+    with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with pytest.raises(LoadError, match=found):
+            load_ledger(spark, {PARTNER: partners}, str(tmp_path / "ledger"))
+    assert "Or(IsNull(id),IsNull(name))" in "".join(plans)
+
+
 def test_a_dump_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
     path = PARTNER.path_in(write_dump(tmp_path))
     partners = pq.read_table(path).drop_columns("ref")

@@ -118,11 +118,11 @@ def _check_columns(tables: Mapping[Table, DataFrame]) -> None:
 
 def _violations(table: Table, rows: DataFrame) -> DataFrame:
     """The ``rule`` that is broken, once per null value or repeated id."""
-    nulls = ", ".join(
-        f"IF({name} IS NULL, '{table.name}.{name} is null', NULL)"
-        for name in (*table.key, *table.required)
-    )
-    broken = rows.selectExpr(f"explode(array({nulls})) AS rule").dropna()
+    names = (*table.key, *table.required)
+    nulls = ", ".join(f"IF({name} IS NULL, '{table.name}.{name} is null', NULL)" for name in names)
+    # Parquet counts the nulls of each row group, so this filter skips the sound ones unread.
+    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in names))
+    broken = incomplete.selectExpr(f"explode(array({nulls})) AS rule").dropna()
     if table.key != ("id",):
         return broken
     repeated = rows.groupBy("id").count().where("count > 1")
