@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows, sorted_rows
+from tests.support import physical_plan, rows, sorted_rows, stored_plans
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.graphs import connected_components, trace_to_roots
 from tillbook.operators.joins import having, lacking, lookup, upsert
@@ -84,6 +84,28 @@ def test_large_groups_are_each_numbered_from_one(spark, spread_out, skewed):
     ]
 
 
+def test_large_groups_are_numbered_from_one_pass_over_the_sorted_rows(spark, skewed, monkeypatch):
+    frame, plans = spark.createDataFrame(skewed, "key string, step int, value int"), []
+
+    def watched(collected, collect=type(frame).collect):
+        plans.append(physical_plan(collected))
+        return collect(collected)
+
+    monkeypatch.setattr(type(frame), "collect", watched)
+    with stored_plans(plans.append):
+        number_large_groups(frame, ["step"], "place", ["key"])
+    assert "".join(plans).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("copies", [0, 40])
+def test_large_groups_may_be_empty_or_hold_equal_rows(spark, spread_out, copies):
+    equal = [(key, step) for key in (None, "") for step in (None, 1)] * copies
+    frame = spark.createDataFrame(equal, "key string, step int")
+    assert rows(number_large_groups(frame, ["step"], "place", ["key"]), "key place") == [
+        (key, place + 1) for key in (None, "") for place in range(2 * copies)
+    ]
+
+
 def test_ordering_nothing_gives_nothing(spark):
     ordered = Ordered.by(spark.range(0), ["id"]).numbered("place").scan(total=running_sum("id"))
     assert ordered.count == 0 and rows(ordered.rows) == []
