@@ -14,6 +14,7 @@ from tillbook.plans.statements import statement
 from tillbook.plans.streaming import overlap_dedup_stream
 from tillbook.sources.snapshot import Snapshot
 from tillbook.sources.tables import FEED_RESPONSE
+from tillbook.streaming import runner
 from tillbook.streaming.order_actions import log_order_actions
 from tillbook.streaming.overlap import LATE_RECORD, MEMORY_USE, PASSED_RECORD, drop_overlap
 from tillbook.streaming.runner import landed_stream
@@ -94,6 +95,61 @@ def test_each_order_is_imported_and_cancelled_once_across_stops(make_ledger, lan
     assert {row[3] for row in expected} == {"ignore", "import", "cancel", "skip"}
 
 
+@pytest.fixture
+def queries(monkeypatch):
+    """The streaming queries that the test has run."""
+    seen, wait = [], runner._await_batches
+
+    def watched(query, finished):
+        seen.append(query)
+        wait(query, finished)
+
+    monkeypatch.setattr(runner, "_await_batches", watched)
+    return seen
+
+
+def test_the_orders_stores_reserve_no_disk(make_ledger, land, tmp_path, queries):
+    log_order_actions(land(order_record(1, 7)), make_ledger(), str(tmp_path / "log"))
+    settings = queries[0]._jsq.streamingQuery().sparkSessionForStream().conf()
+    assert settings.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
+
+
+def test_orders_are_decoded_once_and_advance_in_the_jvm(make_ledger, land, tmp_path, queries):
+    log_order_actions(land(order_record(1, 7)), make_ledger(), str(tmp_path / "log"))
+    plan = queries[0]._jsq.explainInternal(False)
+    assert plan.count("inline(array(from_json(") == 1 and "Pandas" not in plan
+
+
+def test_odd_records_and_a_ledger_that_changes_between_runs(make_ledger, land, tmp_path):
+    cancel, folder = {"CANCEL_DATE": "2025-01-20 09:00:00"}, str(tmp_path / "log")
+    # Made up to be odd: no shop, no key, no body, no fetch time, and later a reused id.
+    first = [
+        order_record(1, 1),
+        order_record(2, 2, SEND_DATE=None),
+        order_record(3, 3) | {"backend_id": None},
+        order_record(4, 4) | {"external_id": None},
+        order_record(5, 5) | {"body": None},
+        order_record(6, 6) | {"ingest_ts": None},
+        order_record(7, 6),
+    ]
+    second = [order_record(8, 1, **cancel), order_record(9, 2), order_record(7, 6, **cancel)]
+    sales = [(1, SHOP, "1", True), (2, SHOP, "2", None)]
+
+    assert rows(log_order_actions(land(), make_ledger(), folder)) == []
+    log_order_actions(land(*first), make_ledger(), folder)
+    later = make_ledger(trade_order=table("id backend_id external_id is_cancelled", *sales))
+    log = log_order_actions(land(*second, order_record(10, 6)), later, folder)
+    assert sorted_rows(log, "response_id action state") == [
+        (1, "import", "live"),
+        (2, "ignore", "unknown"),
+        (6, "skip", "unknown"),
+        (7, "import", "live"),
+        (8, "cancel", "cancelled"),
+        (9, "skip", "live"),
+        (10, "skip", "cancelled"),
+    ]
+
+
 def test_old_bodies_are_forgotten_and_no_record_is_lost(land, tmp_path):
     folder, window = str(tmp_path / "out"), timedelta(hours=10)
 
