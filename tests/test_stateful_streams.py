@@ -120,6 +120,16 @@ def test_orders_are_decoded_once_and_advance_in_the_jvm(make_ledger, land, tmp_p
     assert plan.count("inline(array(from_json(") == 1 and "Pandas" not in plan
 
 
+def test_each_run_reads_its_landed_orders_once(make_ledger, land, tmp_path, queries):
+    ledger = make_ledger(trade_order=table("id backend_id external_id", (1, SHOP, "1")))
+    for ids in ((1, 2, 3), (4, 5)):
+        stream = land(*(order_record(id, id % 2) for id in ids))
+        log_order_actions(stream, ledger, str(tmp_path / "log"))
+    assert [query.lastProgress.numInputRows for query in queries] == [3, 2]
+    plans = [query._jsq.explainInternal(False) for query in queries]
+    assert [plan.count("ReusedExchange") for plan in plans] == [2, 2]
+
+
 def test_odd_records_and_a_ledger_that_changes_between_runs(make_ledger, land, tmp_path):
     cancel, folder = {"CANCEL_DATE": "2025-01-20 09:00:00"}, str(tmp_path / "log")
     # Made up to be odd: no shop, no key, no body, no fetch time, and later a reused id.

Decode each landed order once in order_action_stream

Symptom: order_action_stream scanned every batch and parsed and validated its JSON twice, although its three branches were meant to share one shuffle.
Evidence: for 29,110 landed rows it read 58,220 in six decoding stages, which took 13.0 of 34.9 JVM CPU seconds. Spark keeps redundant aliases in a union's first branch only, so that branch's shuffle did not match the others.
Fix: give the first branch columns of its own above the shuffle, so that all three reuse it. The stateful operators and their order are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4374 -> 1489 s, shuffle 0.10 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.39 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 19028 -> 2686 s, shuffle 1.09 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 8.26 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 84 -> 204 MB; with hot keys, at 1 GB of input CPU 4012 -> 1420 s, shuffle 0.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.38 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 117 -> 118 MB.

@@ -63,8 +63,11 @@ def log_order_actions(responses: DataFrame, ledger: Ledger, folder: str) -> Data
     )
     # The three parts of the stream read this one shuffle, so each body is decoded once.
     records = records.repartition(int(ledger.spark.conf.get("spark.sql.shuffle.partitions")))
+    # A union keeps the aliases behind its first part's columns and drops those of the others. The
+    # first part gets columns of its own here, or its shuffle would differ and not be shared.
+    unlogged = first_seen(records, ["response_id"]).toDF(*records.columns)
     parts = union_all(
-        first_seen(records, ["response_id"]).withColumn("part", F.lit("unlogged")),
+        unlogged.withColumn("part", F.lit("unlogged")),
         records.withColumn("part", F.lit("landed")),
         _opening_states(records, ledger).withColumn("part", F.lit("opening")),
     )
